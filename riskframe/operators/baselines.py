@@ -1,0 +1,38 @@
+"""What a card usually spends, and how a new payment compares with that."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from riskframe.functions.numbers import nan_to_null
+from riskframe.operators.ordered import lower_medians
+from riskframe.schema import AMOUNT, KEY
+
+
+def card_baselines(history: DataFrame, card: str = "card1") -> DataFrame:
+    """Each positive card code's ``history_rows`` with an amount, and their exact median ``baseline_amount``."""
+    amounts = history.select(card, nan_to_null(AMOUNT).alias("value"))
+    known = amounts.where((F.col(card) > 0) & F.col("value").isNotNull())
+    counts = known.groupBy(card, "value").agg(F.count("*").alias("row_count"))
+    return lower_medians(counts, [card], cuts_from=known).toDF(card, "history_rows", "baseline_amount")
+
+
+def compare_with_baselines(payments: DataFrame, baselines: DataFrame, card: str = "card1") -> DataFrame:
+    """Each payment's ``amount_ratio`` to its card's baseline, where that is positive.
+
+    Pass the baselines as a stored table. Spark then knows their size, and where they are too large to
+    broadcast, adaptive execution splits the partition of a busy card.
+    """
+    baseline = F.col("baseline_amount")
+    return (
+        payments.select(KEY, card, AMOUNT)
+        .join(baselines, card, "left")
+        .select(
+            KEY,
+            card,
+            F.zeroifnull("history_rows").alias("history_rows"),
+            baseline,
+            F.when(baseline > 0, nan_to_null(AMOUNT) / baseline).alias("amount_ratio"),
+        )
+    )

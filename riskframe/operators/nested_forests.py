@@ -1,0 +1,100 @@
+"""Reading smaller forests off a fitted one.
+
+A forest contains its smaller relatives: its first 100 trees are a forest of 100, and its trees cut
+off at depth 8 are the trees that a fit to depth 8 would have grown.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskframe.functions.numbers import ratio_or_zero
+from riskframe.sources.folders import child, scratch_folder
+from riskframe.sources.tables import small_table
+
+
+def nested_scores(
+    forest: RandomForestClassificationModel, rows: DataFrame, sizes: Sequence[int], depths: Sequence[int]
+) -> DataFrame:
+    """Replace ``features`` by a ``probability`` for each ``num_trees`` and ``max_depth``, in a row of its own.
+
+    The trees are walked once. What a leaf stands for at each depth comes from a lookup table that is
+    smaller than the forest itself.
+    """
+    spark = rows.sparkSession
+    nodes = _Nodes.of(spark, forest)
+    shares = [nodes.leaf_fraud_shares(depth) for depth in depths]
+    lookup = small_table(spark, [(shares,)], "shares array<array<array<double>>>").scalar()
+    walked = forest.transform(rows, {forest.leafCol: "leaves"}).withColumns(
+        {"leaves": vector_to_array(F.col("leaves")).cast("array<int>"), "shares": lookup}
+    )
+    votes = {
+        f"votes_{depth}": F.zip_with(F.col("shares")[place], "leaves", lambda tree, leaf: tree[leaf])
+        for place, depth in enumerate(depths)
+    }
+
+    def score(size: int, depth: int) -> Column:
+        mean = F.aggregate(F.slice(f"votes_{depth}", 1, size), F.lit(0.0), lambda total, vote: total + vote) / size
+        return F.struct(F.lit(size).alias("num_trees"), F.lit(depth).alias("max_depth"), mean.alias("probability"))
+
+    scores = F.array(*(score(size, depth) for size, depth in product(sizes, depths)))
+    return walked.withColumns(votes).select(*(name for name in rows.columns if name != "features"), F.inline(scores))
+
+
+@dataclass(frozen=True)
+class _Nodes:
+    """The nodes of all trees, tree after tree in preorder. Children are given by index; a leaf has -1."""
+
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    predicted: np.ndarray
+    fraud_share: np.ndarray
+
+    @classmethod
+    def of(cls, spark: SparkSession, forest: RandomForestClassificationModel) -> _Nodes:
+        """Read the nodes from a saved copy, which is the only place where PySpark shows them."""
+        saved = child(scratch_folder(spark), "forest")
+        forest.save(saved)
+        legit, fraud = F.col("impurityStats")[0], F.col("impurityStats")[1]
+        table = (
+            spark.read.parquet(child(saved, "data"))
+            .select("treeID", "nodeData.*")
+            .select("treeID", "id", "leftChild", "rightChild", "prediction", ratio_or_zero(fraud, legit + fraud))
+            .toArrow()
+            .sort_by([("treeID", "ascending"), ("id", "ascending")])
+        )
+        _, node_no, left, right, predicted, fraud_share = (column.to_numpy() for column in table.columns)
+        root = np.arange(len(node_no)) - node_no
+        left, right = (np.where(side < 0, -1, root + side) for side in (left, right))
+        return cls(np.unique(root), left, right, predicted, fraud_share)
+
+    def leaf_fraud_shares(self, depth: int) -> list[np.ndarray]:
+        """Per tree and leaf, the share of fraud in the leaf that its rows would end in at a smaller depth."""
+        is_leaf = self.left < 0
+        splits = [self.roots[~is_leaf[self.roots]]]
+        while len(splits[-1]):
+            children = np.concatenate([self.left[splits[-1]], self.right[splits[-1]]])
+            splits.append(children[~is_leaf[children]])
+
+        # Like a fit to that depth, undo every split whose two leaves predict the same class.
+        ends = is_leaf.copy()
+        for level, nodes in reversed(list(enumerate(splits))):
+            left, right = self.left[nodes], self.right[nodes]
+            pointless = ends[left] & ends[right] & (self.predicted[left] == self.predicted[right])
+            ends[nodes] = pointless | (level >= depth)
+
+        shares = self.fraud_share.copy()
+        for nodes in splits:
+            undone = nodes[ends[nodes]]
+            shares[self.left[undone]] = shares[self.right[undone]] = shares[undone]
+        leaves_before_tree = np.searchsorted(np.flatnonzero(is_leaf), self.roots[1:])
+        return np.split(shares[is_leaf], leaves_before_tree)

@@ -1,0 +1,18 @@
+"""Submit independent Spark jobs side by side, so that one's idle cores serve the others."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_JOBS = 8
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], limit: int = MAX_CONCURRENT_JOBS) -> list:
+    """Run the steps, at most ``limit`` at a time, in the caller's job group; results keep their order."""
+    with ThreadPoolExecutor(limit) as pool:
+        return list(pool.map(lambda step: step(), [inheritable_thread_target(spark)(step) for step in steps]))
