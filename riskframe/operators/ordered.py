@@ -39,7 +39,7 @@ def value_blocks(df: DataFrame, value: str, cuts_from: DataFrame | None = None)
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     source = df if cuts_from is None else cuts_from
     cuts = source.agg(quantiles(value, min(_BLOCKS_PER_TASK * tasks, _MAX_BLOCKS))).first()[0]
-    splits = sorted({-math.inf, *(cuts or ()), math.inf})
+    splits = sorted({-math.inf, *(cuts or [0.0]), math.inf})
     blocks = Bucketizer(splits=splits, inputCol=value, outputCol=BLOCK, handleInvalid="keep").transform(df)
     return blocks.withColumn(BLOCK, F.col(BLOCK).cast("int"))
 

@@ -37,6 +37,17 @@ from riskframe.sources.model_store import save_preparation
 from riskframe.sources.payments import read_joined
 from riskframe.sources.tables import read_table, small_table, write_table
 
+__all__ = [
+    "drop_sparse_columns",
+    "fill_unknown",
+    "fit_fill_values",
+    "train_holdout_split",
+    "impute_median_train_only",
+    "class_balance",
+    "class_weights",
+    "prepare_training_data",
+]
+
 log = logging.getLogger(__name__)
 
 

@@ -13,6 +13,16 @@ from riskframe.sources.exports import export_csv
 from riskframe.sources.folders import job_folder
 from riskframe.sources.tables import read_table
 
+__all__ = [
+    "batch_summary",
+    "label_distribution",
+    "risk_bands",
+    "amount_score_grid",
+    "flagged_rows",
+    "top_risk",
+    "export_scored_rows",
+]
+
 TOP_RISK_ROWS = 100
 
 

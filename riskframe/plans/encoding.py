@@ -34,6 +34,18 @@ from riskframe.sources.model_store import save_preparation
 from riskframe.sources.payments import read_joined
 from riskframe.sources.tables import read_table, stage, write_table
 
+__all__ = [
+    "category_index",
+    "fold_rare_categories",
+    "unseen_categories",
+    "index_categories",
+    "one_hot",
+    "assemble_vector",
+    "standard_scale",
+    "prepare_tree",
+    "prepare_linear",
+]
+
 NOT_INPUTS = (KEY, LABEL, TIME)
 
 

@@ -18,6 +18,15 @@ from riskframe.schema import DATASETS, KEY, TIME
 from riskframe.sources.folders import job_folder
 from riskframe.sources.tables import read_table, stack, write_table
 
+__all__ = [
+    "feat_time",
+    "feat_amount",
+    "feat_email_card",
+    "feat_count_recency",
+    "feature_table",
+    "card_spending_baseline",
+]
+
 
 def _feature_sources(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
     payments = read_table(spark, data_dir, f"{dataset}_transaction")

@@ -18,6 +18,8 @@ from riskframe.sources.folders import job_folder
 from riskframe.sources.payments import read_dataset, read_template
 from riskframe.sources.tables import read_table, small_table, stack, write_table
 
+__all__ = ["ingest_raw_csv", "merge_identity", "identity_coverage", "export_json_records", "sample_template_export"]
+
 
 def ingest_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage the four raw CSV inputs as Parquet tables, and return control totals for each staged column.

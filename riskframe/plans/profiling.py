@@ -26,6 +26,18 @@ from riskframe.schema import CATEGORICAL_COLUMNS, DATASETS, KEY, LABEL, RAW_TABL
 from riskframe.sources.payments import read_joined
 from riskframe.sources.tables import read_table, stack
 
+__all__ = [
+    "profile_dataset",
+    "profile_text_columns",
+    "duplicate_report",
+    "missing_report",
+    "approx_cardinality",
+    "approx_medians",
+    "train_test_shift",
+    "fraud_rate_by_category",
+    "fraud_rate_by_feature",
+]
+
 DISCRETE_FEATURES = (*TIME_FEATURES, "high_amount", *EMAIL_CARD_FEATURES)
 
 

@@ -34,6 +34,19 @@ from riskframe.sources.model_store import load_scorer, new_run_id, publish, save
 from riskframe.sources.payments import read_joined
 from riskframe.sources.tables import small_table, stack, stage, write_table
 
+__all__ = [
+    "score_logistic",
+    "score_tree",
+    "score_forest",
+    "score_gbt",
+    "logistic_coefficients",
+    "forest_feature_importance",
+    "boosting_loss_curve",
+    "tune_random_forest",
+    "publish_model_run",
+    "train_end_to_end",
+]
+
 _TRIALS = (
     "num_trees int, max_depth int, min_leaf_rows int, subsample_pct int, "
     "train_rows bigint, fold_pr_auc array<double>, mean_pr_auc double, is_best boolean"

@@ -18,6 +18,8 @@ from riskframe.sources.tables import table_path
 from riskframe.streaming.sinks import KeyedTable, read_sink
 from riskframe.streaming.streams import Pace, checkpoint_folder, first_deliveries, read_stream, run_stream
 
+__all__ = ["stream_summary", "stream_latest_score"]
+
 LATE_AFTER = "interval 1 hour"
 
 # Payments that are scored together have nearby ids. Runs of 2^20 ids share a bucket, so a batch touches few.
