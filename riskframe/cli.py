@@ -57,7 +57,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description, takes = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
         if "output_dir" in takes:
             command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job writes")

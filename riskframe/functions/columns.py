@@ -42,8 +42,8 @@ def double_sql(value: float) -> str:
 
 
 def number_sql(name: str) -> str:
-    """SQL for a numeric column as a double, with NaN read as null."""
-    return f"nanvl(cast({quoted(name)} as double), cast(null as double))"
+    """SQL for a column as a double; null for NaN and for text that is no number."""
+    return f"nanvl(try_cast({quoted(name)} as double), null)"
 
 
 def array_of(elements: Iterable[str], element_type: str) -> Column:
@@ -53,11 +53,8 @@ def array_of(elements: Iterable[str], element_type: str) -> Column:
 
 def count_true(conditions: Iterable[str]) -> Column:
     """How many of the SQL conditions hold in a row; none of them may be null."""
-    terms = [f"cast({condition} as int)" for condition in conditions] or ["0"]
-    # Adding in pairs keeps the expression shallow: a chain of hundreds of "+" exhausts the stack.
-    while len(terms) > 1:
-        terms = [f"({' + '.join(terms[start : start + 2])})" for start in range(0, len(terms), 2)]
-    return F.expr(terms[0])
+    # An array keeps the expression flat, where a chain of hundreds of "+" would exhaust the stack.
+    return F.size(F.array_remove(array_of(conditions, "boolean"), False))
 
 
 def replace_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:

@@ -1,15 +1,15 @@
-"""The twelve row-level features. Training and every scoring path share these expressions."""
+"""The twelve row-level features. Training and every scoring path share these formulas.
+
+Their arguments are column names or other SQL expressions, so they fit any table and aligned rows alike.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskframe.functions.numbers import nan_to_null
 from riskframe.schema import AMOUNT, TIME, UNKNOWN
 
 # The feature names, in the order of a model's input vector.
@@ -32,62 +32,64 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
-def flag(condition: Column) -> Column:
-    """1 where the condition is true; 0 where it is false or null."""
-    return F.when(condition, 1).otherwise(0)
+def _flag(condition: str) -> str:
+    return f"if({condition}, 1, 0)"
 
 
-def is_weekend_day(day: Column) -> Column:
-    """Whether a day number is among the last two of its week. Weeks start at day 0, not on a calendar."""
-    return day % 7 >= 5
+def _named(names: Iterable[str], *formulas: str) -> dict[str, Column]:
+    return dict(zip(names, map(F.expr, formulas), strict=True))
 
 
-def is_high_amount(amount: Column) -> Column:
-    """Whether an amount is above :data:`HIGH_AMOUNT`; null for a null or NaN amount."""
-    return nan_to_null(amount) > HIGH_AMOUNT
+def is_weekend_sql(day: str) -> str:
+    """SQL for whether a day number is among the last two of its week. Weeks start at day 0, not on a calendar."""
+    return f"{day} % 7 >= 5"
 
 
-def time_features(seconds: Column) -> dict[str, Column]:
+def time_features(seconds: str) -> dict[str, Column]:
     """Hour, day number and weekend flag of an offset in seconds, truncating toward zero."""
-    day = (seconds / SECONDS_PER_DAY).try_cast("int")
-    hour = (seconds % SECONDS_PER_DAY / SECONDS_PER_HOUR).cast("int")
-    return dict(zip(TIME_FEATURES, (hour, day, flag(is_weekend_day(day)))))
+    hour = f"cast({seconds} % {SECONDS_PER_DAY} / {SECONDS_PER_HOUR} as int)"
+    day = f"try_cast({seconds} / {SECONDS_PER_DAY} as int)"
+    return _named(TIME_FEATURES, hour, day, _flag(is_weekend_sql(day)))
 
 
-def amount_features(amount: Column, card: Column) -> dict[str, Column]:
+def amount_features(amount: str, card: str) -> dict[str, Column]:
     """Log amount (null at -1 and below), the high-amount flag, and amount over a positive card code."""
-    ratio = F.when(card > 0, amount / (card + 1.0)).otherwise(0.0)
-    return dict(zip(AMOUNT_FEATURES, (F.log1p(amount), flag(is_high_amount(amount)), ratio)))
+    ratio = f"if({card} > 0, {amount} / ({card} + 1D), 0D)"
+    return _named(AMOUNT_FEATURES, f"log1p({amount})", _flag(f"{amount} > {HIGH_AMOUNT}"), ratio)
 
 
-def email_card_features(purchaser: Column, recipient: Column, card_type: Column) -> dict[str, Column]:
+def email_card_features(purchaser: str, recipient: str, card_type: str) -> dict[str, Column]:
     """Flags for equal mail domains, a digit in the purchaser's, and an unknown domain or card type."""
     conditions = (
-        purchaser == recipient,
-        purchaser.rlike("[0-9]"),
-        F.coalesce(purchaser, F.lit(UNKNOWN)) == UNKNOWN,
-        F.coalesce(card_type, F.lit(UNKNOWN)) == UNKNOWN,
+        f"{purchaser} = {recipient}",
+        f"{purchaser} rlike '[0-9]'",
+        *(f"coalesce({text}, '{UNKNOWN}') = '{UNKNOWN}'" for text in (purchaser, card_type)),
     )
-    return dict(zip(EMAIL_CARD_FEATURES, map(flag, conditions)))
+    return _named(EMAIL_CARD_FEATURES, *map(_flag, conditions))
 
 
-def activity_features(counts: Iterable[Column], day_gaps: Iterable[Column]) -> dict[str, Column]:
+def activity_features(counts: Iterable[str], day_gaps: Iterable[str]) -> dict[str, Column]:
     """The sum of the counts (null if one is) and the largest day gap (null only if all are)."""
-    return dict(zip(ACTIVITY_FEATURES, (reduce(operator.add, counts), F.greatest(*day_gaps))))
+    return _named(ACTIVITY_FEATURES, " + ".join(counts), f"greatest({', '.join(day_gaps)})")
 
 
-def all_features(sources: Mapping[str, Column]) -> dict[str, Column]:
-    """All features from the :data:`SOURCES` at hand.
+def all_features(sources: Mapping[str, str]) -> dict[str, Column]:
+    """All features, given where to find each of the :data:`SOURCES` that are at hand.
 
     NaN counts as null. A source that is lacking altogether counts as 0, or as unknown if it is text.
     """
 
-    def number(name: str) -> Column:
-        return nan_to_null(sources[name].try_cast("double")) if name in sources else F.lit(0.0)
+    def number(name: str) -> str:
+        return f"nanvl(try_cast({sources[name]} as double), null)" if name in sources else "0D"
 
     return {
         **time_features(number(TIME)),
         **amount_features(number(AMOUNT), number("card1")),
-        **email_card_features(*(sources.get(name, F.lit(UNKNOWN)) for name in TEXT_SOURCES)),
+        **email_card_features(*(sources.get(name, f"'{UNKNOWN}'") for name in TEXT_SOURCES)),
         **activity_features(map(number, COUNT_COLUMNS), map(number, DAY_GAP_COLUMNS)),
     }
+
+
+def features_of(columns: Iterable[str]) -> dict[str, Column]:
+    """All features of a table with these columns."""
+    return all_features({name: name for name in columns if name in SOURCES})

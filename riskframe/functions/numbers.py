@@ -14,7 +14,7 @@ DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?
 
 def nan_to_null(number: Column | str) -> Column:
     """A number as a double, with NaN read as null."""
-    return F.nanvl(number, F.lit(None).cast("double"))
+    return F.nanvl(number, F.lit(None))
 
 
 def parse_number(text: Column) -> Column:

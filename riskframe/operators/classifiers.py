@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Estimator, Model
+from functools import partial
+
+from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassificationModel,
@@ -16,12 +18,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.balance import WEIGHT, ClassSizes, holdout_rows, training_rows
+from riskframe.execution import concurrently
+from riskframe.operators.balance import WEIGHT, ClassSizes
 from riskframe.operators.encoding import LinearVectors, Vectors
+from riskframe.operators.frames import small_table
 from riskframe.operators.preparation import Preparation
 from riskframe.operators.vocabulary import MAX_BINS
 from riskframe.schema import LABEL
-from riskframe.sources.tables import small_table
 
 SEED = 42
 
@@ -61,12 +64,6 @@ def boosted_trees(iterations: int = 100, max_depth: int = 5, step_size: float =
     return GBTClassifier(maxIter=iterations, maxDepth=max_depth, stepSize=step_size, **_TREES)
 
 
-def fit(estimator: Estimator, vectors: Vectors) -> Model:
-    """Fit a classifier on the training rows. Long fits checkpoint their lineage in the shared folder."""
-    with vectors.training_set() as training:
-        return estimator.fit(training)
-
-
 def with_probability(model: Model, rows: DataFrame) -> DataFrame:
     """Replace the vector ``features`` by the model's fraud ``probability``."""
     kept = [name for name in rows.columns if name != "features"]
@@ -97,10 +94,12 @@ def loss_curve(model: GBTClassificationModel, vectors: Vectors) -> DataFrame:
         # MLlib's boosting loss is twice the negative log likelihood.
         return [loss / 2 for loss in model.evaluateEachIteration(rows)]
 
-    holdout = holdout_rows(vectors.rows).withColumn(WEIGHT, F.lit(1.0))
-    holdout_size = holdout.count()
-    train_losses = losses(training_rows(vectors.rows))
-    holdout_losses = losses(holdout) if holdout_size else [None] * len(train_losses)
+    holdout = vectors.holdout.withColumn(WEIGHT, F.lit(1.0))
+    train_losses, holdout_losses, holdout_size = concurrently(
+        holdout.sparkSession, [partial(losses, vectors.training), partial(losses, holdout), holdout.count]
+    )
+    if not holdout_size:
+        holdout_losses = [None] * len(train_losses)
     best = holdout_losses.index(min(holdout_losses)) if holdout_size else 0
     return small_table(
         holdout.sparkSession,

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from riskframe.execution import cached, checkpointed
 from riskframe.functions.columns import (
     count_true,
     double_sql,
@@ -16,10 +16,9 @@ from riskframe.functions.columns import (
     replace_columns,
     text_columns,
 )
-from riskframe.functions.features import SOURCES, all_features
+from riskframe.functions.features import features_of
 from riskframe.operators.profile import column_medians, column_modes, for_all_columns, value_counts
 from riskframe.schema import UNKNOWN
-from riskframe.sources.tables import cached, stage
 
 # A column is dropped when strictly more than this share of it is null.
 MAX_NULL_SHARE = 0.80
@@ -34,20 +33,32 @@ def sparse_columns(
     return [name for name, share in null_shares.items() if share > max_null_share and name not in protect]
 
 
+def _text_fills(df: DataFrame) -> dict[str, str]:
+    return {name: f"coalesce({quoted(name)}, '{UNKNOWN}')" for name in text_columns(df)}
+
+
+def _number_fills(df: DataFrame, values: Mapping[str, float]) -> dict[str, str]:
+    def filled(name: str, data_type: str) -> str:
+        value = double_sql(values[name]) if data_type == "double" else f"{data_type}({double_sql(values[name])})"
+        given = f"coalesce({quoted(name)}, {value})"
+        return f"nanvl({given}, {value})" if data_type in _FLOATING_TYPES else given
+
+    return {name: filled(name, data_type) for name, data_type in df.dtypes if name in values}
+
+
 def fill_text(df: DataFrame) -> DataFrame:
     """Replace null in every text column by the unknown marker; empty text stays."""
-    return replace_columns(df, {name: f"coalesce({quoted(name)}, '{UNKNOWN}')" for name in text_columns(df)})
+    return replace_columns(df, _text_fills(df))
 
 
 def fill_numbers(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
     """Replace null and NaN in the named columns, keeping each column's type."""
+    return replace_columns(df, _number_fills(df, values))
 
-    def filled(name: str, data_type: str) -> str:
-        value = f"cast({double_sql(values[name])} as {data_type})"
-        given = f"nanvl({quoted(name)}, {value})" if data_type in _FLOATING_TYPES else quoted(name)
-        return f"coalesce({given}, {value})"
 
-    return replace_columns(df, {name: filled(name, data_type) for name, data_type in df.dtypes if name in values})
+def fill_gaps(df: DataFrame, values: Mapping[str, float]) -> DataFrame:
+    """Both :func:`fill_text` and :func:`fill_numbers`."""
+    return replace_columns(df, _text_fills(df) | _number_fills(df, values))
 
 
 def nans_to_null(df: DataFrame, count_as: str) -> DataFrame:
@@ -81,12 +92,11 @@ def fit_medians(df: DataFrame, columns: list[str]) -> dict[str, float]:
 
 def typical_values(df: DataFrame) -> DataFrame:
     """Each column's ``value_count`` and its exact ``median_value`` or, for text, its ``mode_text``."""
-    medians = column_medians(stage(value_counts(df, numeric_columns(df), "double")))
+    medians = column_medians(checkpointed(value_counts(df, numeric_columns(df), "double")))
     modes = column_modes(value_counts(df, text_columns(df), "string"))
     return for_all_columns(medians.unionByName(modes, allowMissingColumns=True), df.columns, zero=["value_count"])
 
 
 def add_features(df: DataFrame) -> DataFrame:
     """Add the twelve engineered features, from whichever of their source columns the table has."""
-    present = set(df.columns)
-    return df.withColumns(all_features({name: F.col(name) for name in SOURCES if name in present}))
+    return df.withColumns(features_of(df.columns))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.ordered import BLOCK, quantiles, running_totals, value_blocks
+from riskframe.execution import stage
+from riskframe.operators.ordered import quantiles, running_totals, value_blocks
 from riskframe.schema import LABEL
 
 # Thinned curves are cut at quantiles of all scores and, to follow the rare class, of the fraud scores.
@@ -44,7 +45,7 @@ def curve_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     judged = judged_rows(scores)
     counts = class_counts(judged, [*keys, "probability"]).withColumn("points", F.lit(1))
-    blocks = value_blocks(counts, "probability", cuts_from=judged).withColumn(BLOCK, -F.col(BLOCK))
+    blocks = value_blocks(counts, "probability", cuts_from=judged, descending=True)
     return running_totals(blocks, keys, [F.desc("probability")], ["fraud", "legit", "points"])
 
 
@@ -58,23 +59,16 @@ def thinned_curve_points(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraud_cuts = quantiles(F.when(F.col(LABEL) == 1, probability), _FRAUD_QUANTILES)
     cuts = F.array_union(quantiles(probability, _ROW_QUANTILES), F.coalesce(fraud_cuts, F.array()))
     has_many = F.approx_count_distinct(probability, _ESTIMATE_ERROR) > _UNTHINNED_SCORES
-    per_model = judged.groupBy(*keys).agg(F.when(has_many, F.sort_array(cuts)).alias("cuts"))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get("cuts", passed + step - 1) <= probability, passed + step).otherwise(passed)
-
-    def group_no(passed: Column) -> Column:
-        return F.when(F.get("cuts", passed - 1) == probability, 2 * passed - 1).otherwise(2 * passed)
-
-    searched = F.aggregate(F.lit(list(_SEARCH_STEPS)), F.lit(0), advance, group_no)
-    level = F.when(F.col("cuts").isNull(), probability).otherwise(searched).alias("level")
-    groups = class_counts(judged.join(per_model, list(keys)), [*keys, level])
-    model = Window.partitionBy(*keys).orderBy(F.desc("level"))
-    whole = model.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return groups.withColumns(
-        {f"running_{name}": F.sum(name).over(model) for name in ("fraud", "legit")}
-        | {f"total_{name}": F.sum(name).over(whole) for name in ("fraud", "legit")}
-    )
+    # Once staged, the cuts have a known size: Spark broadcasts them if they are few, and else shuffles.
+    per_model = stage(judged.groupBy(*keys).agg(F.when(has_many, F.sort_array(cuts)).alias("cuts")))
+
+    # A binary search for the number of cuts that a probability has passed.
+    searched = judged.join(per_model, list(keys), "left").withColumn("passed", F.lit(0))
+    for step in _SEARCH_STEPS:
+        advanced = f"if(get(cuts, passed + {step - 1}) <= probability, passed + {step}, passed)"
+        searched = searched.withColumn("passed", F.expr(advanced))
+    level = F.expr("if(cuts is null, probability, 2 * passed - int(get(cuts, passed - 1) <=> probability)) as level")
+    return running_totals(class_counts(searched, [*keys, level]), keys, [F.desc("level")], ["fraud", "legit"])
 
 
 def _precision() -> Column:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -13,74 +11,88 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.execution import checkpointed
 from riskframe.functions.columns import literal
 from riskframe.functions.features import FEATURES
-from riskframe.operators.balance import SPLIT, WEIGHT, ClassSizes, training_rows
+from riskframe.operators.balance import SPLIT, WEIGHT, ClassSizes, holdout_rows, training_rows
+from riskframe.operators.frames import small_table
 from riskframe.operators.preparation import CATEGORICAL, LabelledData
-from riskframe.operators.vocabulary import Vocabulary, category_counts, number_categories
-from riskframe.parallel import concurrently
+from riskframe.operators.vocabulary import Vocabulary, number_categories
 from riskframe.schema import KEY, LABEL
-from riskframe.sources.tables import cached, small_table, stage
 
 ROW_COLUMNS = (KEY, SPLIT, LABEL, WEIGHT)
 
 # Every partition sends its own histogram of every tree node, so small fits want few partitions.
 _FEW_PARTITIONS = 8
 _MIN_PARTITION_ROWS = 2_000
-_MAX_PARTITION_ROWS = 250_000
+MAX_PARTITION_ROWS = 200_000
+_RUNS_PER_PARTITION = 16
+
+
+def _nominal(values: int) -> dict:
+    return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
 @dataclass(frozen=True)
 class Vectors:
-    """Staged training and hold-out rows with a ``features`` vector, ready for a classifier."""
+    """Checkpointed training and hold-out rows with a ``features`` vector, ready for a classifier."""
 
     rows: DataFrame
     class_sizes: ClassSizes
 
-    @contextmanager
-    def training_set(self, few_partitions: int = _FEW_PARTITIONS) -> Iterator[DataFrame]:
-        """The training rows, cached in a layout that follows from their content.
-
-        MLlib draws its samples by partition and position. With both fixed, a seed gives the same
-        model whatever the input's order and the cluster's size, and after the loss of an executor.
-        """
-        total = self.class_sizes.total
-        if not total:
+    @property
+    def training(self) -> DataFrame:
+        """The rows to fit on. The label is declared to have two classes, even if only one occurs."""
+        if not self.class_sizes.total:
             raise ValueError("There are no training rows to fit a model on")
-        partitions = max(min(few_partitions, total // _MIN_PARTITION_ROWS), total // _MAX_PARTITION_ROWS + 1)
-        training = training_rows(self.rows)
-        # Fewer keys than there are partitions can overfill one; their copies are dealt out by file position.
-        crowded = training.groupBy(KEY).count().where(F.col("count") > total / partitions)
-        salt = F.when(F.col(KEY).isin([row[KEY] for row in crowded.collect()]), F.col("file_position"))
-        arranged = training.repartition(partitions, F.col(KEY), salt).sortWithinPartitions(KEY, "features")
-        two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-        with cached(arranged.select(KEY, F.col(LABEL).alias(LABEL, metadata=two_classes), WEIGHT, "features")) as ready:
-            yield ready
-
+        return training_rows(self.rows).withMetadata(LABEL, _nominal(2))
 
-def _staged_with_position(df: DataFrame) -> DataFrame:
-    return stage(df, [SPLIT]).withColumn("file_position", F.col("_metadata.row_index"))
+    @property
+    def holdout(self) -> DataFrame:
+        """The rows to judge a fit on."""
+        return holdout_rows(self.rows)
 
 
 def tree_arrays(data: LabelledData) -> DataFrame:
     """Each row's tree inputs as the array ``features``."""
-    aligned = data.preparation.align(data.rows, ROW_COLUMNS)
-    return aligned.select(*ROW_COLUMNS, data.preparation.tree_inputs().alias("features"))
+    return data.preparation.with_tree_inputs(data.preparation.align(data.rows, ROW_COLUMNS))
 
 
 def tree_vectors(data: LabelledData) -> Vectors:
     """The tree inputs as vectors whose category indexes are marked as unordered."""
-    inputs = data.preparation.inputs
+    inputs, training_size = data.preparation.inputs, data.class_sizes.total
     # MLlib wants no more categories than rows; a set that small has nothing in the last bucket anyway.
     nominal = [
-        {"idx": slot, "num_vals": min(len(data.preparation.categories[name]) + 1, data.class_sizes.total)}
+        {"idx": slot, "num_vals": min(len(data.preparation.categories[name]) + 1, training_size)}
         for slot, name, kind in inputs
         if kind == CATEGORICAL
     ]
     attributes = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(inputs)}}
     vector = array_to_vector(F.col("features")).alias("features", metadata=attributes)
-    staged = _staged_with_position(tree_arrays(data))
-    return Vectors(staged.select(*ROW_COLUMNS, "file_position", vector), data.class_sizes)
+    rows = arrange_by_content(tree_arrays(data), training_size)
+    return Vectors(checkpointed(rows.select(*ROW_COLUMNS, vector)), data.class_sizes)
+
+
+def arrange_by_content(rows: DataFrame, training_size: int) -> DataFrame:
+    """Give rows with ``features`` evenly filled partitions and an order that follow from their content alone.
+
+    MLlib draws its samples by partition and position. With both fixed, a seed gives the same trees
+    whatever the input's order and the cluster's size, and after the loss of an executor.
+
+    Where a key has very many rows, equal rows travel as runs with a count and are restored on arrival.
+    """
+    few = min(_FEW_PARTITIONS, training_size // _MIN_PARTITION_ROWS)
+    partitions = max(few, training_size // MAX_PARTITION_ROWS + 1)
+    run = training_size // (partitions * _RUNS_PER_PARTITION) + 1
+    # Grouping by the key itself would reuse the partitioning of the identity join, and keep it from being split.
+    if not rows.groupBy(F.xxhash64(KEY)).count().where(F.col("count") > run).isEmpty():
+        counted = rows.groupBy(*rows.columns).count()
+        runs = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {run})) as start")
+        runs = runs.withColumn("copies", F.expr(f"int(least(count - start, {run}))"))
+    else:
+        runs = rows.selectExpr("*", "0L as start", "1 as copies")
+    arranged = runs.repartition(partitions, KEY, "start", "features").sortWithinPartitions(KEY, "features")
+    return arranged.withColumn("copy", F.expr("explode_outer(array_repeat(0, copies))")).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -95,33 +107,26 @@ def linear_vectors(data: LabelledData) -> LinearVectors:
     """The continuous inputs and one indicator per training category, scaled by their training deviations."""
     preparation = data.preparation
     continuous, categorical = [*preparation.numeric_inputs, *FEATURES], list(preparation.categories)
-    inputs = preparation.align(data.rows, ROW_COLUMNS).select(
-        *ROW_COLUMNS, preparation.continuous_inputs().alias("continuous"), "categories"
-    )
-    counts = category_counts(training_rows(data.rows), categorical)
-    staged, vocabulary = concurrently(
-        inputs.sparkSession,
-        [lambda: _staged_with_position(inputs), lambda: Vocabulary.of(stage(number_categories(counts)), categorical)],
-    )
+    vocabulary = Vocabulary.of(number_categories(data.category_counts), categorical)
 
     # With all sizes stated in the metadata, only the scaler has to read rows in order to be fitted.
-    indexes = [
-        F.col("indexes")[place].alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
-        for place, (name, size) in enumerate(vocabulary.sizes.items())
-    ]
-    dense = array_to_vector(F.col("continuous")).alias("dense", metadata={"ml_attr": {"num_attrs": len(continuous)}})
-    indexed = vocabulary.with_indexes(staged).select(*ROW_COLUMNS, "file_position", dense, *indexes)
+    indexed = vocabulary.with_indexes(preparation.align(data.rows, ROW_COLUMNS))
+    dense, indexes, sizes = array_to_vector(preparation.continuous_inputs()), F.col("indexes"), vocabulary.sizes
+    inputs = indexed.select(
+        *ROW_COLUMNS,
+        dense.alias("dense", metadata={"ml_attr": {"num_attrs": len(continuous)}}),
+        *(indexes[no].alias(name, metadata=_nominal(sizes[name] + 1)) for no, name in enumerate(categorical)),
+    )
     blocks = [f"{name}_indicators" for name in categorical]
-    stages = [
-        OneHotEncoder(inputCols=categorical, outputCols=blocks, dropLast=True),
-        VectorAssembler(inputCols=["dense", *blocks], outputCol="unscaled"),
-        StandardScaler(inputCol="unscaled", outputCol="features", withMean=False),
-    ]
-    scaled = Pipeline(stages=stages).fit(training_rows(indexed)).transform(indexed)
+    encoder = OneHotEncoder(inputCols=categorical, outputCols=blocks, dropLast=True)
+    assembler = VectorAssembler(inputCols=["dense", *blocks], outputCol="unscaled")
+    assembled = Pipeline(stages=[encoder, assembler]).fit(inputs).transform(inputs)
+    unscaled = checkpointed(assembled.select(*ROW_COLUMNS, "unscaled"))
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=False).fit(training_rows(unscaled))
     return LinearVectors(
-        rows=scaled.select(*ROW_COLUMNS, "file_position", "features"),
+        rows=scaler.transform(unscaled).drop("unscaled"),
         class_sizes=data.class_sizes,
-        size=len(continuous) + sum(vocabulary.sizes.values()),
+        size=len(continuous) + sum(sizes.values()),
         slot_names=_slot_names(continuous, vocabulary),
     )
 
@@ -132,4 +137,5 @@ def _slot_names(continuous: list[str], vocabulary: Vocabulary) -> DataFrame:
         literal(starts, "map<string, int>")[F.col("column_name")] + F.col("category_no"),
         F.concat_ws("=", "column_name", "category"),
     )
-    return small_table(indicators.sparkSession, enumerate(continuous), "slot_no int, input_name string").union(indicators)
+    named = small_table(indicators.sparkSession, enumerate(continuous), "slot_no int, input_name string")
+    return named.union(indicators)

@@ -5,16 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.execution import input_bytes
 from riskframe.schema import KEY
 
+# A key is crowded above this many identity rows and this share of them, so there are at most 1,000 such keys.
+CROWDED_ROWS = 50_000
+CROWDED_SHARE = 0.001
+UNCHECKED_BYTES = 512 * 1024
 
-def attach_identity(transactions: DataFrame, identities: DataFrame, key: str = KEY, how: str = "left") -> DataFrame:
-    """One row per payment and matching identity row, with a single key column.
 
-    Both tables grow with the data, so there is no broadcast hint: Spark chooses by their sizes, and
-    adaptive execution splits the partition of a payment that is repeated very often.
+def attach_identity(transactions: DataFrame, identities: DataFrame, key: str = KEY) -> DataFrame:
+    """Left-join identities to payments: one row per payment and matching identity row, with a single key column.
+
+    Both tables grow with the data, so there is no broadcast hint and Spark chooses by their sizes.
+    Adaptive execution splits the partition of a payment that is repeated very often, but it cannot
+    split the right side of a left join. Keys with very many identity rows therefore take an inner
+    join, which for them has the same result and can be split on both sides.
     """
-    return transactions.join(identities, key, how)
+    crowded = crowded_keys(identities, key)
+    if not crowded:
+        return transactions.join(identities, key, "left")
+    is_crowded = F.col(key).isNotNull() & F.col(key).isin(crowded)
+    ordinary = transactions.where(~is_crowded).join(identities.where(~is_crowded), key, "left")
+    return ordinary.union(transactions.where(is_crowded).join(identities.where(is_crowded), key))
+
+
+def crowded_keys(df: DataFrame, key: str) -> list:
+    """The keys with more rows than one task should get. A table of a few tiny files is taken to have none."""
+    if input_bytes(df) <= UNCHECKED_BYTES:
+        return []
+    most_rows = max(CROWDED_ROWS, CROWDED_SHARE * df.count())
+    return [row[0] for row in df.groupBy(key).count().where(F.col("count") > most_rows).dropna().collect()]
 
 
 def join_coverage(transactions: DataFrame, identities: DataFrame, key: str = KEY) -> DataFrame:

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numbers import ratio_or_zero
+from riskframe.operators.frames import small_table
 from riskframe.sources.folders import child, scratch_folder
-from riskframe.sources.tables import small_table
 
 
 def nested_scores(
@@ -31,15 +31,12 @@ def nested_scores(
     """
     spark = rows.sparkSession
     nodes = _Nodes.of(spark, forest)
-    shares = [nodes.leaf_fraud_shares(depth) for depth in depths]
-    lookup = small_table(spark, [(shares,)], "shares array<array<array<double>>>").scalar()
+    shares = {f"shares_{depth}": nodes.leaf_fraud_shares(depth) for depth in depths}
+    lookups = {name: small_table(spark, [[own]], "trees array<array<double>>").scalar() for name, own in shares.items()}
     walked = forest.transform(rows, {forest.leafCol: "leaves"}).withColumns(
-        {"leaves": vector_to_array(F.col("leaves")).cast("array<int>"), "shares": lookup}
+        {"leaves": vector_to_array(F.col("leaves")).cast("array<int>"), **lookups}
     )
-    votes = {
-        f"votes_{depth}": F.zip_with(F.col("shares")[place], "leaves", lambda tree, leaf: tree[leaf])
-        for place, depth in enumerate(depths)
-    }
+    votes = {f"votes_{depth}": F.zip_with(f"shares_{depth}", "leaves", lambda tree, no: tree[no]) for depth in depths}
 
     def score(size: int, depth: int) -> Column:
         mean = F.aggregate(F.slice(f"votes_{depth}", 1, size), F.lit(0.0), lambda total, vote: total + vote) / size

@@ -1,9 +1,9 @@
 """Running totals, ranks and medians within groups of any size.
 
-A plain window sends a whole group to one task. Here each group is cut into blocks that follow its
-order. Only the blocks' sums meet in one place, to give every block its starting offset; the rows
-themselves are windowed block by block. Results are exact and do not depend on where the cuts fall.
-Group keys must not be null.
+A plain window sends a whole group to one task, so it is used only for tables that were counted and
+found small. Otherwise each group is cut into blocks that follow its order. Only the blocks' sums meet
+in one place, to give every block its starting offset; the rows themselves are windowed block by
+block. Results are exact and do not depend on where the cuts fall.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.execution import checkpointed, shuffle_tasks
 from riskframe.functions.columns import array_of, double_sql
-from riskframe.sources.tables import stage
 
 BLOCK = "block_no"
+MAX_UNCUT_ROWS = 150_000
 
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 20_000
@@ -30,61 +31,65 @@ def quantiles(value: Column | str, parts: int) -> Column:
     return F.percentile_approx(value, shares, 10 * parts)
 
 
-def value_blocks(df: DataFrame, value: str, cuts_from: DataFrame | None = None) -> DataFrame:
-    """Add a block number that rises with a numeric column, cutting at the column's quantiles.
+def value_blocks(df: DataFrame, value: str, cuts_from: DataFrame | None = None, descending: bool = False) -> DataFrame:
+    """Give a large table a block number that follows a numeric column, cutting at the column's quantiles.
 
     ``cuts_from`` names a cheaper table with the same values, such as the input of an aggregation.
     """
-    spark = df.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    source = df if cuts_from is None else cuts_from
-    cuts = source.agg(quantiles(value, min(_BLOCKS_PER_TASK * tasks, _MAX_BLOCKS))).first()[0]
-    splits = sorted({-math.inf, *(cuts or [0.0]), math.inf})
-    blocks = Bucketizer(splits=splits, inputCol=value, outputCol=BLOCK, handleInvalid="keep").transform(df)
-    return blocks.withColumn(BLOCK, F.col(BLOCK).cast("int"))
+    parts = min(_BLOCKS_PER_TASK * shuffle_tasks(df.sparkSession), _MAX_BLOCKS)
+    rows, cuts = (df if cuts_from is None else cuts_from).agg(F.count("*"), quantiles(value, parts)).first()
+    if rows <= MAX_UNCUT_ROWS:
+        return df
+    blocks = Bucketizer(splits=sorted({-math.inf, *cuts, math.inf}), inputCol=value, outputCol=BLOCK).transform(df)
+    return blocks.withColumn(BLOCK, F.col(BLOCK).cast("int") * (-1 if descending else 1))
+
+
+def _windowed(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
+    frames = {
+        "running": group.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return df.withColumns({f"{kind}_{name}": F.sum(name).over(frames[kind]) for kind in frames for name in measures})
 
 
 def block_offsets(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """One row per group and block: for each measure its ``block_``, ``offset_`` and ``total_`` sums."""
-    group = Window.partitionBy(*keys).orderBy(BLOCK)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = df.groupBy(*keys, BLOCK).agg(*(F.sum(name).alias(f"block_{name}") for name in measures))
-    return sums.withColumns(
-        {f"offset_{name}": F.sum(f"block_{name}").over(so_far) - F.col(f"block_{name}") for name in measures}
-        | {f"total_{name}": F.sum(f"block_{name}").over(whole) for name in measures}
-    )
+    """One row per group and block: each measure summed over the earlier blocks, and its ``total_<measure>``."""
+    sums = df.groupBy(*keys, BLOCK).agg(*(F.sum(name).alias(name) for name in measures))
+    offsets = (f"running_{name} - {name} as {name}" for name in measures)
+    totals = (f"total_{name}" for name in measures)
+    return _windowed(sums, keys, [BLOCK], measures).selectExpr(*keys, BLOCK, *offsets, *totals)
 
 
 def running_totals(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    measures: Sequence[str],
-    only_blocks: Column | None = None,
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<measure>``, up to and including the row, and the group's ``total_<measure>``.
 
-    ``df`` needs a block number that rises along ``order``. ``only_blocks`` is a condition on the
-    columns of :func:`block_offsets`; rows of other blocks are counted, but neither sorted nor returned.
+    Unless its groups are known to be small, ``df`` needs a block number that rises along ``order``.
     """
-    offsets = block_offsets(df, keys, measures)
-    if only_blocks is not None:
-        offsets = offsets.where(only_blocks)
-    in_block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.join(offsets, [*keys, BLOCK]).select(
-        *(name for name in df.columns if name != BLOCK),
-        *((F.col(f"offset_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in measures),
-        *(f"total_{name}" for name in measures),
+    if BLOCK not in df.columns:
+        return _windowed(df, keys, order, measures)
+    # Each block's offset goes ahead of its rows as one more row, which needs neither join nor broadcast.
+    leads = block_offsets(df, keys, measures).withColumn("is_lead", F.lit(True))
+    block = Window.partitionBy(*keys, BLOCK).orderBy(F.desc("is_lead"), *order)
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totalled = df.unionByName(leads, allowMissingColumns=True).select(
+        *df.columns,
+        "is_lead",
+        *(F.sum(name).over(so_far).alias(f"running_{name}") for name in measures),
+        *(F.first(f"total_{name}").over(so_far).alias(f"total_{name}") for name in measures),
     )
+    return totalled.where("is_lead is null").drop("is_lead", BLOCK)
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 1 along any order, text and ties included."""
-    # Range boundaries are sampled anew by every action, so the blocks are fixed by writing them down.
-    blocks = stage(df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
-    numbered = running_totals(blocks.withColumn("one", F.lit(1)), keys, order, ["one"])
+    """Number each group's rows from 1 along any order, text and ties included. Reads ``df`` more than once."""
+    rows = df
+    if df.count() > MAX_UNCUT_ROWS:
+        # Range boundaries are sampled anew by every action, so the blocks are fixed by writing them down.
+        rows = checkpointed(df.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+    numbered = running_totals(rows.withColumn("one", F.lit(1)), keys, order, ["one"])
     return numbered.select(*df.columns, F.col("running_one").alias(name))
 
 
@@ -103,13 +108,6 @@ def lower_medians(counts: DataFrame, keys: Sequence[str], cuts_from: DataFrame |
 
     Per group: ``value_count`` n, and ``median_value``, the value at place ceil(n/2).
     """
-
-    def holds_middle(before: Column, rows: Column) -> Column:
-        total = F.col("total_row_count")
-        return (2 * before < total) & (2 * (before + rows) >= total)
-
-    middle_block = holds_middle(F.col("offset_row_count"), F.col("block_row_count"))
-    totals = running_totals(value_blocks(counts, "value", cuts_from), keys, ["value"], ["row_count"], middle_block)
-    return totals.where(holds_middle(F.col("running_row_count") - F.col("row_count"), F.col("row_count"))).select(
-        *keys, F.col("total_row_count").alias("value_count"), F.col("value").alias("median_value")
-    )
+    totals = running_totals(value_blocks(counts, "value", cuts_from), keys, ["value"], ["row_count"])
+    middle = totals.where("(total_row_count + 1) div 2 between running_row_count - row_count + 1 and running_row_count")
+    return middle.selectExpr(*keys, "total_row_count as value_count", "value as median_value")

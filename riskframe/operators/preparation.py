@@ -15,16 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import numeric_columns, text_columns
-from riskframe.functions.features import FEATURES, SOURCES, all_features
+from riskframe.execution import cached, checkpointed, concurrently
+from riskframe.functions.columns import array_of, numeric_columns, quoted, text_columns
+from riskframe.functions.features import FEATURES, all_features
 from riskframe.operators.balance import SPLIT, TRAIN, ClassSizes, training_rows, with_class_weights, with_split
-from riskframe.operators.cleaning import add_features, collect_medians, fill_numbers, fill_text, sparse_columns
+from riskframe.operators.cleaning import add_features, collect_medians, fill_gaps, sparse_columns
 from riskframe.operators.profile import value_counts
 from riskframe.operators.vectors import filled_numbers, filled_texts
-from riskframe.operators.vocabulary import category_counts, commonest_categories, position_among
-from riskframe.parallel import concurrently
+from riskframe.operators.vocabulary import category_counts, commonest_categories, with_positions
 from riskframe.schema import CATEGORICAL_COLUMNS, KEY, LABEL, TIME
-from riskframe.sources.tables import cached
 
 NUMERIC = "numeric"
 ENGINEERED = "engineered"
@@ -41,9 +40,9 @@ class ModelInput(NamedTuple):
 
 def aligned_features(numeric: Sequence[str], categorical: Sequence[str], with_time: bool = True) -> dict[str, Column]:
     """The twelve features of aligned rows whose arrays hold the named columns."""
-    sources = {name: F.col("numbers")[place] for place, name in enumerate(numeric) if name in SOURCES}
-    sources |= {name: F.col("categories")[place] for place, name in enumerate(categorical) if name in SOURCES}
-    return all_features(sources | ({TIME: F.col(TIME)} if with_time else {}))
+    sources = {name: f"numbers[{place}]" for place, name in enumerate(numeric)}
+    sources |= {name: f"categories[{place}]" for place, name in enumerate(categorical)}
+    return all_features(sources | ({TIME: TIME} if with_time else {}))
 
 
 @dataclass(frozen=True)
@@ -61,14 +60,14 @@ class Preparation:
 
     @property
     def inputs(self) -> list[ModelInput]:
-        """The entries of :meth:`tree_inputs`."""
+        """The entries of :meth:`with_tree_inputs`."""
         stretches = ((NUMERIC, self.numeric_inputs), (ENGINEERED, FEATURES), (CATEGORICAL, self.categories))
         described = [(name, kind) for kind, names in stretches for name in names]
         return [ModelInput(input_no, *entry) for input_no, entry in enumerate(described)]
 
     def clean(self, df: DataFrame) -> DataFrame:
         """The rows as a wide table: sparse columns dropped, gaps filled and features added."""
-        return add_features(fill_numbers(fill_text(df.drop(*self.dropped)), self.medians))
+        return add_features(fill_gaps(df.drop(*self.dropped), self.medians))
 
     def aligned_columns(self, df: DataFrame) -> list[Column]:
         """The aligned form of a table's rows. Gaps and absent columns take the medians."""
@@ -88,39 +87,48 @@ class Preparation:
         features = aligned_features(self.numeric_inputs, list(self.categories), TIME in self.medians)
         return F.concat("numbers", F.array(*(F.zeroifnull(value).cast("double") for value in features.values())))
 
-    def tree_inputs(self) -> Column:
-        """For an aligned row: the continuous inputs followed by one index per categorical column."""
-        values = F.col("categories")
-        indexes = (position_among(values[place], known) for place, known in enumerate(self.categories.values()))
-        return F.concat(self.continuous_inputs(), F.array(*indexes).cast("array<double>"))
+    def with_tree_inputs(self, aligned: DataFrame) -> DataFrame:
+        """Replace the aligned columns by ``features``: the continuous inputs, then an index per categorical column."""
+        features = F.concat(self.continuous_inputs(), F.col("indexes").cast("array<double>"))
+        indexed = with_positions(aligned, list(self.categories.values()))
+        return indexed.withColumn("features", features).drop(TIME, "numbers", "categories", "indexes")
 
 
 @dataclass(frozen=True)
 class LabelledData:
-    """Labelled rows with their split and class weight, and what was learned from the training side."""
+    """Labelled payments, and what was learned from their training side.
 
-    rows: DataFrame
+    ``category_counts`` covers all training categories of the kept columns, rare ones included.
+    """
+
+    payments: DataFrame
     preparation: Preparation
     class_sizes: ClassSizes
+    category_counts: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """The payments with their split and class weight."""
+        return with_class_weights(with_split(self.payments), self.class_sizes)
 
 
-def fit_preparation(labelled: DataFrame) -> LabelledData:
+def fit_preparation(labelled: DataFrame, categorical: Sequence[str] = CATEGORICAL_COLUMNS) -> LabelledData:
     """Split labelled rows and learn their preparation.
 
     Null shares are taken over all rows; medians, categories and class sizes over training rows only.
     Numeric and text columns are read side by side, and only per-column results are collected.
     """
-    rows = with_split(labelled)
     numeric, text = numeric_columns(labelled, exclude=(KEY, LABEL)), text_columns(labelled)
-    (medians, filled_numeric, row_count, sizes), filled_text, categories = concurrently(
+    texts = with_split(labelled.select(KEY, LABEL, *map(quoted, text)))
+    (medians, given_numbers), (given_texts, row_count, sizes), (counts, categories) = concurrently(
         labelled.sparkSession,
         [
-            partial(_learn_numbers, rows, numeric),
-            partial(_count_filled, labelled, text),
-            partial(_learn_categories, training_rows(rows), [name for name in CATEGORICAL_COLUMNS if name in text]),
+            partial(_learn_numbers, with_split(labelled), numeric),
+            partial(_count_rows, texts, text),
+            partial(_learn_categories, training_rows(texts), [name for name in categorical if name in text]),
         ],
     )
-    filled = filled_numeric | filled_text
+    filled = given_numbers | given_texts
     null_shares = {name: (row_count - filled[name]) / max(row_count, 1) for name in labelled.columns if name in filled}
     dropped = sparse_columns(null_shares)
     preparation = Preparation(
@@ -128,34 +136,30 @@ def fit_preparation(labelled: DataFrame) -> LabelledData:
         categories={name: known for name, known in categories.items() if name not in dropped},
         dropped=dropped,
     )
-    return LabelledData(with_class_weights(rows, sizes), preparation, sizes)
-
-
-def _learn_numbers(rows: DataFrame, columns: list[str]) -> tuple[dict[str, float], dict[str, int], int, ClassSizes]:
-    """Training medians, non-null counts, the row count and the class sizes, from one table of value counts."""
-    in_training = F.col(SPLIT) == TRAIN
+    kept_counts = counts.where(F.col("column_name").isin(list(preparation.categories)))
+    return LabelledData(labelled, preparation, sizes, kept_counts)
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
-    with cached(value_counts(rows, [LABEL, *columns], "double", by=[SPLIT])) as counts:
-        per_column = counts.groupBy("column_name").agg(
-            F.sum("row_count"), rows_where(in_training), rows_where(in_training & (F.col("value") == 1))
-        )
-        totals = dict.fromkeys([LABEL, *columns], (0, 0, 0)) | {row[0]: row[1:] for row in per_column.collect()}
-        medians = collect_medians(counts.where(in_training), columns)
-    row_count, training, training_fraud = totals.pop(LABEL)
-    filled = {name: total[0] for name, total in totals.items()}
-    return medians, filled, row_count, ClassSizes(training - training_fraud, training_fraud)
+def _learn_numbers(rows: DataFrame, columns: list[str]) -> tuple[dict[str, float], dict[str, int]]:
+    """The training medians and the non-null counts over all rows, from one table of value counts."""
+    in_training = F.count_if(F.col("is_training")).alias("training_count")
+    marked = rows.selectExpr("*", f"{SPLIT} = '{TRAIN}' as is_training")
+    with cached(value_counts(marked, columns, "double", ["is_training"], [in_training])) as counts:
+        filled = dict(counts.groupBy("column_name").agg(F.sum("row_count")).collect())
+        training = counts.where("training_count > 0").selectExpr("column_name", "value", "training_count as row_count")
+        return collect_medians(training, columns), {name: filled.get(name, 0) for name in columns}
 
 
-def _count_filled(df: DataFrame, columns: list[str]) -> dict[str, int]:
-    return dict(zip(columns, df.agg(F.array(*map(F.count, columns))).first()[0]))
+def _count_rows(rows: DataFrame, columns: list[str]) -> tuple[dict[str, int], int, ClassSizes]:
+    """The columns' non-null counts, the number of rows, and the sizes of the training classes."""
+    classes = (F.expr(f"count_if({SPLIT} = '{TRAIN}' and {LABEL} {test} 1)") for test in ("!=", "="))
+    filled = array_of((f"count({quoted(name)})" for name in columns), "bigint")
+    counts, row_count, legit, fraud = rows.agg(filled, F.count("*"), *classes).first()
+    return dict(zip(columns, counts)), row_count, ClassSizes(legit, fraud)
 
 
-def _learn_categories(training: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    categories = {name: [] for name in columns}
-    kept = commonest_categories(category_counts(training, columns)).collect()
-    for row in sorted(kept, key=lambda row: row.category_no):
+def _learn_categories(training: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    counts, categories = checkpointed(category_counts(training, columns)), {name: [] for name in columns}
+    for row in sorted(commonest_categories(counts).collect(), key=lambda row: row.category_no):
         categories[row.column_name].append(row.category)
-    return categories
+    return counts, categories

@@ -2,25 +2,56 @@
 
 Rows are unrolled into cells and grouped by column number. The cells are combined in the task that
 reads them, so only per-column state is shuffled, and the plan stays small however wide the table is.
+Columns are read a group at a time, so the table should come from a columnar source.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import NUMERIC_TYPES, array_of, literal, numeric_columns, quoted, text_columns
+from riskframe.functions.columns import (
+    NUMERIC_TYPES,
+    array_of,
+    literal,
+    number_sql,
+    numeric_columns,
+    quoted,
+    text_columns,
+)
 from riskframe.functions.numbers import nan_to_null, percent
+from riskframe.operators.frames import small_table
 from riskframe.operators.ordered import lower_medians
-from riskframe.sources.tables import small_table
 
-# Rank error of 1/2000, and 2^14 sketch buckets for a standard error under 1%.
-MEDIAN_ACCURACY = 2_000
+# Beyond 100 columns Spark gives up batched reading and whole-stage code, and beyond 128 groups in a
+# task it sorts the input of sketches. Groups of columns also put several cores on a single row group.
+COLUMNS_PER_SCAN = 88
+
+# Sketch sizes for a rank error of about 0.04% of the values, and a standard error under 1% in distinct counts.
+MEDIAN_SKETCH_SIZE = 8_192
 CARDINALITY_LOG2_BUCKETS = 14
 
 
+def _cells(df: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``df`` and SQL expression, with the expression's ``position`` and its ``value``."""
+    scans = math.ceil(len(values) / COLUMNS_PER_SCAN) or 1
+    starts = [scan * len(values) // scans for scan in range(scans + 1)]
+    groups = (
+        df.select(*keep, F.expr(f"{start} as start"), array_of(values[start:end], value_type).alias("values"))
+        for start, end in zip(starts, starts[1:])
+    )
+    unrolled = reduce(DataFrame.union, groups).selectExpr(*keep, "start", "posexplode_outer(values)")
+    return unrolled.where("pos >= 0").selectExpr(*keep, "start + pos as position", "col as value")
+
+
+def _column_name(columns: Iterable[str]) -> Column:
+    return F.get(literal(list(columns), "array<string>"), "position").alias("column_name")
+
+
 def column_catalog(df: DataFrame) -> DataFrame:
     """The schema as a table: ``column_no`` from 1, ``column_name``, ``data_type`` and ``kind``.
 
@@ -31,67 +62,69 @@ def column_catalog(df: DataFrame) -> DataFrame:
     return small_table(df.sparkSession, rows, "column_no int, column_name string, data_type string, kind string")
 
 
-def _cells(df: DataFrame, values: Column, keep: Sequence[str] = ()) -> DataFrame:
-    # Packing first leaves the explode a narrow input, which whole-stage code generation requires.
-    packed = df.select(*keep, values.alias("values"))
-    return packed.select(*keep, F.posexplode_outer("values").alias("position", "value")).where("position >= 0")
+def for_all_columns(summary: DataFrame, columns: Sequence[str], zero: Sequence[str]) -> DataFrame:
+    """Give columns without values their row in a per-column summary, with 0 for the counts in ``zero``."""
+    names = small_table(summary.sparkSession, [(name,) for name in columns], "column_name string")
+    return names.join(summary, "column_name", "left").fillna(0, list(zero))
+
+
+def _null_figures(rows: Column, filled: Column) -> list[Column]:
+    nulls = rows - filled
+    return [
+        rows.alias("row_count"),
+        nulls.alias("null_count"),
+        (nulls / F.greatest(rows, F.lit(1))).alias("null_share"),
+        F.bround(percent(nulls, rows), 2).alias("null_pct"),
+    ]
+
+
+def null_counts(df: DataFrame) -> DataFrame:
+    """Each column's ``row_count``, ``null_count``, ``null_share`` and ``null_pct``. NaN and empty text aren't null."""
+    counts = [f"struct(count(*), count({quoted(name)}))" for name in df.columns]
+    return _cells(df, counts, "struct<rows: bigint, filled: bigint>").select(
+        F.expr("position + 1 as column_no"),
+        _column_name(df.columns),
+        *_null_figures(F.col("value.rows"), F.col("value.filled")),
+    )
+
+
+def missing_values(df: DataFrame) -> DataFrame:
+    """Each column's nulls, ranked by their rounded percentage and then by column order."""
+    # The window covers one row per column of the table.
+    rank = F.row_number().over(Window.orderBy(F.desc("null_pct"), "column_no"))
+    ranked = null_counts(df).withColumn("report_rank", rank)
+    return ranked.selectExpr("column_name", "null_count as missing_count", "null_pct as missing_pct", "report_rank")
 
 
 def column_stats(df: DataFrame) -> DataFrame:
-    """The :func:`column_catalog` with each column's statistics, from one pass.
+    """The :func:`column_catalog` with the figures of :func:`null_counts` and more, from one pass.
 
-    All columns get ``row_count``, ``null_count``, ``null_share`` and ``null_pct``; NaN and empty text
-    aren't null. Numeric ones get ``mean_value``, ``stddev_value``, ``min_value``, ``max_value`` and
-    ``number_sum`` over what is neither null nor NaN, and text ones their total ``text_length``.
+    Numeric columns get ``mean_value``, ``stddev_value``, ``min_value``, ``max_value`` and ``number_sum``
+    over what is neither null nor NaN, and text columns their total ``text_length``.
     """
 
     def measured(name: str, data_type: str) -> str:
-        if data_type in NUMERIC_TYPES:
-            return f"cast({quoted(name)} as double)"
-        return f"cast(length(cast({quoted(name)} as string)) as double)"
-
-    def only_for(kind: str, value: Column) -> Column:
-        return F.when(F.col("kind") == kind, value)
+        return f"double({quoted(name)})" if data_type in NUMERIC_TYPES else f"double(length(string({quoted(name)})))"
 
-    cells = _cells(df, array_of((measured(*column) for column in df.dtypes), "double"))
+    moments = {"mean_value": F.avg, "stddev_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
     stats = (
-        cells.withColumn("number", nan_to_null("value"))
-        .groupBy((F.col("position") + 1).alias("column_no"))
+        _cells(df, [measured(*column) for column in df.dtypes], "double")
+        .withColumn("number", nan_to_null("value"))
+        .groupBy(F.expr("position + 1 as column_no"))
         .agg(
             F.count("*").alias("cells"),
             F.count("value").alias("filled_cells"),
-            F.avg("number").alias("mean_value"),
-            F.stddev_samp("number").alias("stddev_value"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
             F.sum("number").alias("total"),
+            *(moment("number").alias(name) for name, moment in moments.items()),
         )
     )
-    rows = F.zeroifnull("cells")
-    nulls = rows - F.zeroifnull("filled_cells")
-    moments = ("mean_value", "stddev_value", "min_value", "max_value")
     catalog = column_catalog(df)
     return catalog.join(stats, "column_no", "left").select(
         *catalog.columns,
-        rows.alias("row_count"),
-        nulls.alias("null_count"),
-        (nulls / F.greatest(rows, F.lit(1))).alias("null_share"),
-        F.bround(percent(nulls, rows), 2).alias("null_pct"),
-        *(only_for("numeric", F.col(name)).alias(name) for name in moments),
-        only_for("numeric", F.zeroifnull("total")).alias("number_sum"),
-        only_for("text", F.zeroifnull("total")).cast("bigint").alias("text_length"),
-    )
-
-
-def missing_values(df: DataFrame) -> DataFrame:
-    """Each column's nulls, ranked by their rounded percentage and then by column order."""
-    # The window covers one row per column of the table.
-    rank = F.row_number().over(Window.orderBy(F.desc("null_pct"), "column_no"))
-    return column_stats(df).select(
-        "column_name",
-        F.col("null_count").alias("missing_count"),
-        F.col("null_pct").alias("missing_pct"),
-        rank.alias("report_rank"),
+        *_null_figures(F.zeroifnull("cells"), F.zeroifnull("filled_cells")),
+        *(F.expr(f"if(kind = 'numeric', {name}, null) as {name}") for name in moments),
+        F.expr("if(kind = 'numeric', zeroifnull(total), null) as number_sum"),
+        F.expr("if(kind = 'text', bigint(zeroifnull(total)), null) as text_length"),
     )
 
 
@@ -99,32 +132,30 @@ def value_counts(
     df: DataFrame,
     columns: Sequence[str],
     value_type: str,
-    by: Sequence[str] = (),
     carry: Sequence[str] = (),
     aggregates: Sequence[Column] = (),
     count_nulls: bool = False,
 ) -> DataFrame:
-    """One row per ``column_name``, ``value`` and ``by`` key, with its ``row_count``.
+    """One row per ``column_name`` and ``value``, with its ``row_count``.
 
     Null is a value only with ``count_nulls``. Further ``aggregates`` may use the columns named in ``carry``.
     """
-    values = array_of((f"cast({quoted(name)} as {value_type})" for name in columns), value_type)
+    cells = _cells(df, [f"cast({quoted(name)} as {value_type})" for name in columns], value_type, carry)
+    # Whole numbers held as doubles all end in zero bits, and would collide in Spark's fast aggregation map.
     counts = (
-        _cells(df, values, [*by, *carry])
-        .where(F.col("value").isNotNull() | count_nulls)
-        .groupBy("position", "value", *by)
+        (cells if count_nulls else cells.where("value is not null"))
+        .groupBy("position", F.hash("value"), "value")
         .agg(F.count("*").alias("row_count"), *aggregates)
     )
-    name = F.get(literal(list(columns), "array<string>"), F.col("position"))
-    return counts.select(name.alias("column_name"), *counts.columns[1:])
+    return counts.select(_column_name(columns), *counts.columns[2:])
 
 
 def column_medians(number_counts: DataFrame) -> DataFrame:
     """Exact ``median_value`` and ``value_count`` of each column that has a number other than NaN.
 
-    Takes the :func:`value_counts` of numeric columns and reads them more than once: cache or stage them.
+    Takes the :func:`value_counts` of numeric columns and reads them more than once: cache or checkpoint them.
     """
-    return lower_medians(number_counts.where(~F.isnan("value")), ["column_name"])
+    return lower_medians(number_counts.where("not isnan(value)"), ["column_name"])
 
 
 def column_modes(text_counts: DataFrame) -> DataFrame:
@@ -151,36 +182,26 @@ def text_profile(df: DataFrame) -> DataFrame:
     return for_all_columns(summary, columns, zero=("value_count", "distinct_count", "empty_count"))
 
 
-def for_all_columns(summary: DataFrame, columns: Sequence[str], zero: Sequence[str]) -> DataFrame:
-    """Give columns without values their row in a per-column summary, with 0 for the counts in ``zero``."""
-    names = small_table(summary.sparkSession, [(name,) for name in columns], "column_name string")
-    return names.join(summary, "column_name", "left").fillna(0, list(zero))
-
-
-def _sketch_columns(df: DataFrame, columns: Sequence[str], value_sql: str, sketch_sql: str, name: str) -> DataFrame:
-    # Sketches are object aggregates, which Spark sorts beyond 128 groups; so they stay side by side.
-    values = df.selectExpr(*(f"{value_sql.format(quoted(column))} as c{no}" for no, column in enumerate(columns)))
-    entries = (f"struct(count(c{no}), {sketch_sql.format(f'c{no}')})" for no in range(len(columns)))
-    sketched = values.selectExpr(f"array({', '.join(entries)}) as entries").select(F.posexplode_outer("entries"))
-    return sketched.select(
-        F.get(literal(list(columns), "array<string>"), F.col("pos")).alias("column_name"),
-        F.col("col.col1").alias("value_count"),
-        F.col("col.col2").alias(name),
-    )
+def _sketched(cells: DataFrame, columns: Sequence[str], estimate: Column) -> DataFrame:
+    sketches = cells.where("value is not null").groupBy("position").agg(F.count("*").alias("value_count"), estimate)
+    return sketches.select(_column_name(columns), *sketches.columns[1:])
 
 
 def approximate_medians(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """For each numeric column a ``median_value`` of its own, off by at most 1/2000 of the values in rank."""
-    value = "nanvl(cast({} as double), cast(null as double))"
-    sketch = f"percentile_approx({{}}, 0.5D, {MEDIAN_ACCURACY})"
-    return _sketch_columns(df, numeric_columns(df, exclude), value, sketch, "median_value")
+    """For each numeric column a ``median_value`` of its own, within 0.1% of the middle by rank."""
+    columns = numeric_columns(df, exclude)
+    sketch = F.kll_sketch_agg_double("value", MEDIAN_SKETCH_SIZE)
+    median = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)).alias("median_value")
+    medians = _sketched(_cells(df, [number_sql(name) for name in columns], "double"), columns, median)
+    return for_all_columns(medians, columns, zero=["value_count"])
 
 
 def approximate_cardinalities(df: DataFrame) -> DataFrame:
     """Each column's exact ``value_count`` and its ``approx_distinct`` values, from fixed-size sketches."""
-    value = "if({0} is null, cast(null as bigint), xxhash64({0}))"
-    sketch = f"hll_sketch_estimate(hll_sketch_agg({{}}, {CARDINALITY_LOG2_BUCKETS}))"
-    return _sketch_columns(df, df.columns, value, sketch, "approx_distinct")
+    hashes = [f"if({quoted(name)} is null, null, xxhash64({quoted(name)}))" for name in df.columns]
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("value", CARDINALITY_LOG2_BUCKETS)).alias("approx_distinct")
+    estimates = _sketched(_cells(df, hashes, "bigint"), df.columns, distinct)
+    return for_all_columns(estimates, df.columns, zero=["value_count", "approx_distinct"])
 
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
@@ -189,20 +210,20 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     Rows of one key are told apart by a 128-bit fingerprint, so 24 bytes a row are shuffled rather
     than the whole table. Null equals null, NaN equals NaN, and text compares exactly.
     """
-    names = [quoted(name) for name in df.columns]
-    # Hashes pass over nulls, so which columns are null has to be hashed as well.
-    values = df.select(
-        key,
-        array_of((f"{name} is null" for name in names), "boolean").alias("nulls"),
-        F.expr(f"xxhash64({', '.join(names)})").alias("forward"),
-        F.expr(f"xxhash64({', '.join(reversed(names))})").alias("backward"),
+    # Arrays are hashed in a loop; hundreds of single columns would make a method too long to be compiled.
+    same_type = (
+        array_of((quoted(name) for name, own in df.dtypes if own == data_type), data_type)
+        for data_type in sorted({data_type for _, data_type in df.dtypes})
     )
-    variants = values.groupBy(key, F.xxhash64("nulls", "forward"), F.xxhash64("nulls", "backward")).count()
+    # Hashes pass over nulls, so which columns are null has to be hashed as well.
+    nulls = array_of((f"{quoted(name)} is null" for name in df.columns), "boolean")
+    rows = df.select(key, F.struct(nulls, *same_type).alias("row"))
+    variants = rows.groupBy(key, F.xxhash64("row"), F.xxhash64(F.lit(1), "row")).count()
     return (
         variants.groupBy(key)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
-        .withColumn("duplicate_rows", F.col("row_count") - F.col("distinct_rows"))
+        .where("row_count > 1")
+        .withColumn("duplicate_rows", F.expr("row_count - distinct_rows"))
     )
 
 

@@ -6,14 +6,15 @@ Spark's JSON reader. So it needs no shuffle and works on streams as it does on t
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from riskframe.functions.columns import count_true, literal, quoted
-from riskframe.functions.csv_text import field_position
-from riskframe.functions.features import SECONDS_PER_DAY, all_features, is_weekend_day, time_features
+from riskframe.functions.columns import array_of, literal
+from riskframe.functions.features import SECONDS_PER_DAY, features_of, is_weekend_sql, time_features
 from riskframe.functions.numbers import parse_number, parse_whole_number
 from riskframe.operators.cleaning import fill_text
 from riskframe.operators.serving import InputLayout, Template
@@ -79,96 +80,91 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 
 
 def _first_fault(record: Column) -> Column:
-    def text(name: str) -> Column:
-        return record[name].try_cast("string")
+    def text(value: Column) -> Column:
+        return value.try_cast("string")
 
-    def breaks(name: str, rule: Column) -> Column:
-        return record[name].isNotNull() & ~rule.eqNullSafe(True)
+    def breaks(value: Column, rule: Callable[[Column], Column]) -> Column:
+        return value.isNotNull() & ~rule(text(value)).eqNullSafe(True)
 
-    def has_wrong_type(name: str, data_type: str) -> Column:
-        if data_type == "string":
-            return ~F.schema_of_variant(record[name]).isin("STRING", "VOID")
-        return text(name).isNotNull() & parse_number(text(name)).isNull()
+    def other_fields(data_type: str) -> Column:
+        return F.array(*(record[name] for name, (own, _) in FORM.items() if own == data_type and name != AMOUNT))
 
-    fault = F.when(breaks(AMOUNT, parse_number(text(AMOUNT)) > 0), "bad_amount")
-    fault = fault.when(breaks(TIME, parse_whole_number(text(TIME)) >= 0), "bad_time")
-    for name, (data_type, _) in FORM.items():
-        if name not in (AMOUNT, TIME):
-            fault = fault.when(has_wrong_type(name, data_type), "bad_field")
-    return fault
+    no_number = F.exists(other_fields("double"), lambda v: text(v).isNotNull() & parse_number(text(v)).isNull())
+    no_text = F.exists(other_fields("string"), lambda v: ~F.schema_of_variant(v).isin("STRING", "VOID"))
+    return (
+        F.when(breaks(record[AMOUNT], lambda amount: parse_number(amount) > 0), "bad_amount")
+        .when(breaks(record[TIME], lambda time: parse_whole_number(time) >= 0), "bad_time")
+        .when(no_number | no_text, "bad_field")
+    )
 
 
 def accepted_records(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record of each accepted request, with its ``keys`` and their ``texts``.
+    """One row per record of each accepted request, with its JSON text as ``record``."""
+    records = F.when(F.col("accepted"), F.from_json("request_body", "array<string>"))
+    exploded = judged.select("request_id", *keep, F.posexplode(records).alias("position", "record"))
+    return exploded.selectExpr("request_id", "position + 1 as record_no", *keep, "record")
 
-    A string is unescaped, null is null and any other value is its JSON text. The arrays run from the
-    record's end to its start, so that a search finds the last value of a repeated key.
-    """
-    records = F.when(F.col("accepted"), F.from_json("request_body", "array<map<string, string>>"))
-    return judged.select("request_id", *keep, F.posexplode(records).alias("position", "record")).select(
-        "request_id",
-        (F.col("position") + 1).alias("record_no"),
-        *keep,
-        F.reverse(F.map_keys("record")).alias("keys"),
-        F.reverse(F.map_values("record")).alias("texts"),
-    )
 
+def _members(json_object: Column) -> Column:
+    """The text between the braces of a JSON object; null if there is none."""
+    return F.nullif(F.trim(F.substring(json_object, 2, F.length(json_object) - 2)), F.lit(""))
 
-def _text_of(key: Column | str) -> Column:
-    return F.get("texts", field_position(F.col("keys"), key))
 
+def _preceded_by(*members: Column) -> Column:
+    """The record with other members put first. The last value of a key counts, so the record's own prevail."""
+    return F.concat(F.lit("{"), F.concat_ws(",", *members, _members(F.col("record"))), F.lit("}"))
 
-def _form_values() -> list[Column]:
-    return [_READERS[data_type](_text_of(name)).alias(name) for name, (data_type, _) in FORM.items()]
 
+def _default_members() -> Column:
+    return F.lit(json.dumps({name: default for name, (_, default) in FORM.items()})[1:-1])
 
-def _with_defaults(records: DataFrame) -> DataFrame:
-    """Append the form's defaults, where a search reaches them only for keys that the record lacks."""
-    defaults = [None if default is None else str(default) for _, default in FORM.values()]
-    return records.withColumns(
-        {
-            "keys": F.concat("keys", literal(list(FORM), "array<string>")),
-            "texts": F.concat("texts", literal(defaults, "array<string>")),
-        }
-    )
+
+def _respelled_members() -> Column:
+    """The record's members with hyphens in their keys, spelled with underscores."""
+
+    def respelled(entry: Column) -> Column:
+        member = F.to_json(F.create_map(F.translate(entry["key"], "-", "_"), entry["value"]))
+        return F.when(entry["key"].contains("-"), F.btrim(member, F.lit("{}")))
+
+    entries = F.map_entries(F.from_json("record", "map<string, string>"))
+    return F.when(F.col("record").contains("-"), F.transform(entries, respelled))
+
+
+def _texts(record: Column | str, keys: Iterable[str]) -> Column:
+    """A struct of the keys' values: a string unescaped, null for null or absent, anything else as JSON text."""
+    return F.from_json(record, StructType([StructField(key, StringType()) for key in keys]))
+
+
+def _form_values() -> list[Column]:
+    return [_READERS[data_type](F.col(f"form.{name}")).alias(name) for name, (data_type, _) in FORM.items()]
 
 
 def form_records(records: DataFrame) -> DataFrame:
-    """Records as typed form fields with defaults, their other ``extra_keys``, and those keys' ``extras``."""
-    extra_keys = F.sort_array(F.array_except("keys", literal(list(FORM), "array<string>")))
-    extras = F.map_from_arrays("extra_keys", F.transform("extra_keys", _text_of)).alias("extras")
-    with_extra_keys = _with_defaults(records).withColumn("extra_keys", extra_keys)
-    return with_extra_keys.select(*RECORD_KEY, *_form_values(), "extra_keys", extras)
+    """Records as typed form fields with defaults, their other ``extra_keys``, and the ``record`` that holds those."""
+    extra_keys = F.sort_array(F.array_except(F.json_object_keys("record"), literal(list(FORM), "array<string>")))
+    forms = records.withColumn("form", _texts(_preceded_by(_default_members()), FORM))
+    return forms.select(*RECORD_KEY, *_form_values(), extra_keys.alias("extra_keys"), "record")
 
 
 def align_records(records: DataFrame, layout: InputLayout, keep: Sequence[str] = ()) -> DataFrame:
     """Records in a model's aligned form, with their own id or one that follows from their place.
 
-    A key may be spelled with hyphens, but yields to the same key with underscores.
+    A key may be spelled with hyphens, but yields to the same key with underscores. The JSON reader
+    puts each value in its place, so a record costs its size plus the model's, not their product.
     """
-    keys = F.col("keys")
-    spellings = _with_defaults(records).withColumns(
-        {
-            "keys": F.concat(
-                F.transform(keys, lambda key: F.when(~key.contains("-"), key)),
-                F.transform(keys, lambda key: F.when(key.contains("-"), F.translate(key, "-", "_"))),
-            ),
-            "texts": F.concat("texts", "texts"),
-        }
-    )
+    completed = records.withColumn("record", _preceded_by(_respelled_members(), _default_members()))
+    wanted = {"own": [KEY, TIME], "numeric": layout.number_defaults, "categorical": layout.categorical}
     numbers = F.zip_with(
-        literal(list(layout.number_defaults), "array<string>"),
+        array_of(["numeric.*"], "string"),
         literal(list(layout.number_defaults.values()), "array<double>"),
-        lambda name, default: F.coalesce(parse_number(_text_of(name)), default),
+        lambda text, default: F.coalesce(parse_number(text), default),
     )
-    categories = F.transform(
-        literal(list(layout.categorical), "array<string>"), lambda name: F.coalesce(_text_of(name), F.lit(UNKNOWN))
-    )
-    return spellings.select(
+    categories = F.transform(array_of(["categorical.*"], "string"), lambda text: F.coalesce(text, F.lit(UNKNOWN)))
+    return completed.withColumns({name: _texts("record", keys) for name, keys in wanted.items()}).select(
         *RECORD_KEY,
         *keep,
-        F.coalesce(parse_whole_number(_text_of(KEY)), F.col("record_no") + (FIRST_SURROGATE_ID - 1)).alias(KEY),
-        parse_whole_number(_text_of(TIME)).alias(TIME),
+        F.coalesce(parse_whole_number(F.col(f"own.{KEY}")), F.col("record_no") + (FIRST_SURROGATE_ID - 1)).alias(KEY),
+        parse_whole_number(F.col(f"own.{TIME}")).alias(TIME),
         numbers.alias("numbers"),
         categories.alias("categories"),
     )
@@ -177,39 +173,39 @@ def align_records(records: DataFrame, layout: InputLayout, keep: Sequence[str] =
 def overlay_records(records: DataFrame, template: Template) -> DataFrame:
     """Whole what-if payments: the template row with the form fields that a record fills in laid over it."""
 
-    def completed(name: str, data_type: str) -> Column:
-        value = F.coalesce(name, F.lit(template.row[name]).cast(data_type))
-        return F.when(value == "", UNKNOWN).otherwise(value) if name.endswith("emaildomain") else value
+    def completed(name: str, data_type: str) -> str:
+        value = f"coalesce({name}, {data_type}(template.{name}))"
+        return f"coalesce(nullif({value}, ''), '{UNKNOWN}')" if name.endswith("emaildomain") else value
 
-    form = records.select(*RECORD_KEY, *_form_values()).withColumns(
-        {name: completed(name, data_type) for name, (data_type, _) in FORM.items()}
-        | {"overridden": count_true(f"{name} is not null" for name in FORM), "template": template.as_struct()}
+    forms = records.withColumn("form", _texts("record", FORM))
+    return forms.select(*RECORD_KEY, *_form_values(), template.as_struct().alias("template")).selectExpr(
+        *RECORD_KEY,
+        *(f"{completed(name, data_type)} as {name}" for name, (data_type, _) in FORM.items()),
+        " + ".join(f"int({name} is not null)" for name in FORM) + " as overridden",
+        f"template.* except ({', '.join(FORM)})",
     )
-    rest = (f"template.{quoted(name)}" for name in template.types if name not in FORM)
-    return form.selectExpr(*RECORD_KEY, *FORM, "overridden", *rest)
 
 
 def risk_signals(forms: DataFrame) -> DataFrame:
     """The features of :func:`form_records` as an analyst reads them: rounded, and yes or no.
 
     They are a little more lenient than the model's: any script's digits count, and so does an empty
-    domain as an unknown one.
+    domain as an unknown one. Times keep all their 64 bits.
     """
-    features = all_features({name: F.col(name) for name in FORM})
-    domain = F.col("p_emaildomain")
-    day = F.expr(f"{TIME} div {SECONDS_PER_DAY}")
-    return fill_text(forms).select(
+    day = f"({TIME} div {SECONDS_PER_DAY})"
+    with_features = fill_text(forms).withColumns(features_of(FORM) | time_features(TIME))
+    return with_features.selectExpr(
         *RECORD_KEY,
-        time_features(F.col(TIME))["transaction_hour"].alias("hour_no"),
-        day.alias("day_no"),
-        is_weekend_day(day).alias("is_weekend"),
-        (features["high_amount"] == 1).alias("high_amount"),
-        F.bround(features["amt_log"], 3).alias("amt_log"),
-        F.bround(features["amt_to_card1_ratio"], 4).alias("amt_to_card1_ratio"),
-        (features["email_match"] == 1).alias("email_match"),
-        domain.rlike(r"\p{Nd}").alias("p_email_has_digit"),
-        domain.isin("", UNKNOWN).alias("p_email_unknown"),
-        (features["card_type_unknown"] == 1).alias("card_type_unknown"),
+        "transaction_hour as hour_no",
+        f"{day} as day_no",
+        f"{is_weekend_sql(day)} as is_weekend",
+        "high_amount = 1 as high_amount",
+        "bround(amt_log, 3) as amt_log",
+        "bround(amt_to_card1_ratio, 4) as amt_to_card1_ratio",
+        "email_match = 1 as email_match",
+        r"p_emaildomain rlike r'\p{Nd}' as p_email_has_digit",
+        f"p_emaildomain in ('', '{UNKNOWN}') as p_email_unknown",
+        "card_type_unknown = 1 as card_type_unknown",
         "device_type",
     )
 

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import NUMERIC_TYPES, literal, quoted
 from riskframe.functions.features import FEATURES
-from riskframe.operators.identity import attach_identity
-from riskframe.operators.ordered import top_rows
 from riskframe.operators.preparation import CATEGORICAL, ENGINEERED, NUMERIC, ModelInput
 from riskframe.schema import KEY, LABEL, UNKNOWN
 
@@ -34,12 +32,12 @@ class Template:
         The key column alone says which payments those are. Only their rows are then read and joined.
         """
         keys = [row[KEY] for row in transactions.select(KEY).orderBy(KEY).limit(rows).collect()]
-        wanted = F.col(KEY).isin(keys)
-        order = [quoted(name) for name in identities.columns]
-        first_identities = top_rows(identities.where(wanted), [KEY], order, rows, "place").drop("place")
-        joined = attach_identity(transactions.drop(LABEL).where(wanted), first_identities)
+        wanted, order = F.col(KEY).isin(keys), [KEY, *map(quoted, identities.columns)]
+        # No more rows of either side can be among the first of the join, however often a key repeats.
+        first_transactions = transactions.drop(LABEL).where(wanted).orderBy(KEY).limit(rows)
+        joined = first_transactions.join(identities.where(wanted).orderBy(*order).limit(rows), KEY, "left")
         types = dict(joined.dtypes)
-        first = joined.orderBy(KEY, *order).limit(rows).collect()
+        first = joined.orderBy(*order).limit(rows).collect()
         return cls(types, [_filled(row.asDict(), types) for row in first])
 
     @property

@@ -2,6 +2,7 @@
 
 Whatever depends on a file's layout is worked out once, on its header. One file may hold most of the
 lines, so lines meet their header by file *and* block of line numbers: no task gets a whole file.
+Blocks grow along the file, so that both their number and their size go with the root of its length.
 """
 
 from __future__ import annotations
@@ -11,17 +12,18 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.execution import shuffle_tasks
 from riskframe.functions.columns import literal
 from riskframe.functions.csv_text import cell_at, field_position, join_fields, split_fields
 from riskframe.functions.numbers import DECIMAL_TEXT, parse_integer, parse_number
+from riskframe.operators.frames import small_table
 from riskframe.operators.ordered import BLOCK, block_offsets
 from riskframe.operators.preparation import ENGINEERED, NUMERIC, ModelInput
 from riskframe.operators.serving import InputLayout
 from riskframe.schema import AMOUNT, FIRST_SURROGATE_ID, KEY, TIME, UNKNOWN
-from riskframe.sources.tables import small_table
 
 LINE_KEY = ("upload_id", "line_no")
-BLOCK_LINES = 65_536
+FIRST_BLOCK_LINES = 128
 PART_LINES = 1_000_000
 
 # The types that a column can be given, in order of preference, each with its bit in a mask of types.
@@ -57,35 +59,41 @@ def check_headers(headers: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame
     )
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame, how: str) -> DataFrame:
-    """Non-blank lines with their header's columns, their ``fields`` and their ``line_index`` in the file, from 0."""
-    keys = ["upload_id", BLOCK]
-    blocked = lines.withColumns({BLOCK: F.expr(f"line_no div {BLOCK_LINES}"), "filled": F.trim("line_text") != ""})
-    # Where no line index is needed, Spark prunes these counts and this scan reads only the key columns.
-    counted = block_offsets(blocked.withColumn("lines", F.col("filled").cast("int")), ["upload_id"], ["lines"])
-    blocks = counted.select(*keys, "offset_lines").join(headers, "upload_id", how)
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("line_no")) - 1
-    joined = blocked.where("filled").withColumn("place", place).join(blocks, keys)
-    return joined.select(
-        *LINE_KEY,
-        "line_text",
-        *(name for name in headers.columns if name != "upload_id"),
-        (F.col("offset_lines") + F.col("place")).alias("line_index"),
-        split_fields(F.col("line_text")).alias("fields"),
-    )
-
-
-def read_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines that are read: not blank, and of a known file that is not refused."""
-    return _with_headers(lines, headers.where(~F.col("name_clash")), "inner")
+def _with_headers(lines: DataFrame, headers: DataFrame, how: str, **per_file: Column) -> DataFrame:
+    """Non-blank lines with their ``fields``, their ``line_index`` in the file, from 0, and what their header says."""
+    names = F.col("column_names")
+    per_file |= {f"{name}_place": field_position(names, name) for name in (KEY, TIME, AMOUNT)}
+    keys, tasks = ["upload_id", BLOCK], shuffle_tasks(lines.sparkSession)
+    block = f"floor(sqrt(greatest(line_no, 0) / {FIRST_BLOCK_LINES})) as {BLOCK}"
+    blocked = lines.selectExpr("*", block, "int(trim(line_text) != '') as filled")
+
+    # Where no line index is used, Spark prunes the offsets and the window, and this scan reads only the keys.
+    offsets = block_offsets(blocked, ["upload_id"], ["filled"]).selectExpr(*keys, "filled as lines_before")
+    blocks = offsets.join(headers, "upload_id", how).repartition(tasks, *keys)
+    described = blocks.withColumns({"column_count": F.size(names), **per_file})
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("line_no"))
+    placed = blocked.where("filled = 1").repartition(tasks, *keys).withColumn("place", place)
+    # Both sides grow with the data, and a broadcast of the lines would leave all work to the headers' few tasks.
+    joined = placed.join(described.hint("merge"), keys)
+    return joined.withColumns(
+        {"line_index": F.expr("lines_before + place - 1"), "fields": split_fields(F.col("line_text"))}
+    ).drop(BLOCK, "filled", "place", "lines_before")
+
+
+def read_lines(lines: DataFrame, headers: DataFrame, **per_file: Column) -> DataFrame:
+    """The lines that are read: not blank, and of a known file that is not refused.
+
+    Columns named in ``per_file`` are computed from a header's ``column_names`` once, not for each line.
+    """
+    return _with_headers(lines, headers.where("not name_clash"), "inner", **per_file)
 
 
 def _has_column(name: str) -> Column:
-    return F.array_contains("column_names", name)
+    return F.expr(f"{name}_place >= 0")
 
 
 def _cell(name: str) -> Column:
-    return F.get("fields", field_position(F.col("column_names"), name))
+    return F.get("fields", f"{name}_place")
 
 
 def _positions(names: Iterable[str]) -> Column:
@@ -114,7 +122,7 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("column_names").isNull(), "no_file")
         .when(F.col("name_clash"), "name_clash")
-        .when(F.size("fields") != F.size("column_names"), "field_count")
+        .when(F.size("fields") != F.col("column_count"), "field_count")
         .when(_has_column(AMOUNT) & ~(amount > 0).eqNullSafe(True), "bad_amount")
         .when(_has_column(TIME) & ~((time >= 0) & (time % 1 == 0)).eqNullSafe(True), "bad_time")
     )
@@ -166,9 +174,7 @@ def infer_column_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
 def align_lines(lines: DataFrame, headers: DataFrame, layout: InputLayout, keep: Sequence[str] = ()) -> DataFrame:
     """The lines that are read, in a model's aligned form. A missing amount or time is 0, not the template's."""
     defaults = [0.0 if name == AMOUNT else default for name, default in layout.number_defaults.items()]
-    located = headers.withColumns(
-        {"number_places": _positions(layout.number_defaults), "category_places": _positions(layout.categorical)}
-    )
+    places = {"number_places": _positions(layout.number_defaults), "category_places": _positions(layout.categorical)}
     fields = F.col("fields")
     numbers = F.zip_with(
         "number_places",
@@ -176,7 +182,7 @@ def align_lines(lines: DataFrame, headers: DataFrame, layout: InputLayout, keep:
         lambda place, default: F.coalesce(parse_number(F.get(fields, place)), default),
     )
     categories = F.transform("category_places", lambda place: F.coalesce(cell_at(fields, place), F.lit(UNKNOWN)))
-    return with_transaction_ids(read_lines(lines, located)).select(
+    return with_transaction_ids(read_lines(lines, headers, **places)).select(
         *LINE_KEY,
         *keep,
         KEY,
@@ -189,7 +195,6 @@ def align_lines(lines: DataFrame, headers: DataFrame, layout: InputLayout, keep:
 def input_supply(lines: DataFrame, headers: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
     """Per model input that clients supply: the lines that give it, lack its column, leave it empty or spoil it."""
     supplied = [entry for entry in inputs if entry.kind != ENGINEERED]
-    located = headers.withColumn("places", _positions(entry.feature for entry in supplied))
     cell = cell_at(F.col("fields"), F.col("place"))
     wants_number = F.get(literal([entry.kind == NUMERIC for entry in supplied], "array<boolean>"), F.col("position"))
     states = ["given_lines", "absent_lines", "empty_lines", "unusable_lines"]
@@ -200,7 +205,7 @@ def input_supply(lines: DataFrame, headers: DataFrame, inputs: Sequence[ModelInp
         .otherwise("given_lines")
     )
     counts = (
-        read_lines(lines, located)
+        read_lines(lines, headers, places=_positions(entry.feature for entry in supplied))
         .select("fields", F.posexplode_outer("places").alias("position", "place"))
         .select("position", state.alias("state"))
         .groupBy("position")

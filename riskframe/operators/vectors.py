@@ -26,7 +26,7 @@ def filled_numbers(fill: Mapping[str, float], present: Collection[str]) -> Colum
     """The columns named in ``fill`` as an array; a null, a NaN or an absent column takes the value given there."""
 
     def entry(name: str, value: str) -> str:
-        return f"coalesce({number_sql(name)}, {value})" if name in present else value
+        return f"nanvl(coalesce(try_cast({quoted(name)} as double), {value}), {value})" if name in present else value
 
     return array_of((entry(name, double_sql(value)) for name, value in fill.items()), "double")
 
@@ -54,7 +54,7 @@ def scaled_numbers(scales: Mapping[str, float]) -> Column:
 
 def non_zero_entries(vector: str) -> dict[str, Column]:
     """An MLlib vector, dense or sparse, as its non-zero ``slots`` and their ``slot_values``."""
-    parts = F.unwrap_udt(vector)
+    indices, values = (F.unwrap_udt(vector)[part] for part in ("indices", "values"))
     # A dense vector has no indices: its values sit at their own places.
-    slots = F.transform(parts["values"], lambda x, at: F.when(x != 0, F.coalesce(F.get(parts["indices"], at), at)))
-    return {"slots": F.array_compact(slots), "slot_values": F.filter(parts["values"], lambda x: x != 0)}
+    slots = F.transform(values, lambda x, at: F.when(x == 0, -1).otherwise(F.coalesce(F.get(indices, at), at)))
+    return {"slots": F.array_remove(slots, -1), "slot_values": F.array_remove(values, 0.0)}

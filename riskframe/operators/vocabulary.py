@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.execution import stage
 from riskframe.functions.columns import array_of, count_true, literal
 from riskframe.operators.cleaning import fill_text
 from riskframe.operators.ordered import row_numbers, top_rows
@@ -36,7 +37,7 @@ def _by_frequency() -> list[Column]:
 
 
 def number_categories(counts: DataFrame) -> DataFrame:
-    """Make a vocabulary: number each column's categories from 0, commonest first, ties by code point."""
+    """Make a vocabulary of checkpointed counts: number each column's from 0, commonest first, ties by code point."""
     numbered = row_numbers(counts, ["column_name"], _by_frequency(), "category_no")
     return numbered.withColumn("category_no", (F.col("category_no") - 1).cast("int"))
 
@@ -69,17 +70,23 @@ def folding_report(counts: DataFrame, kept: DataFrame) -> DataFrame:
 
 def unseen_values(df: DataFrame, known: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Categories of ``df`` that ``known`` lacks, with their rows, share of rows and first payment."""
-    first_payment = F.min(KEY).alias("first_transaction_id")
-    counts = value_counts(fill_text(df.select(KEY, *columns)), columns, "string", carry=[KEY], aggregates=[first_payment])
+    texts, first_payment = fill_text(df.select(KEY, *columns)), F.min(KEY).alias("first_transaction_id")
+    counts = value_counts(texts, columns, "string", carry=[KEY], aggregates=[first_payment])
     unseen = counts.withColumnRenamed("value", "category").join(known, ["column_name", "category"], "left_anti")
     share = F.col("row_count") / df.agg(F.count("*")).scalar()
     return unseen.select("column_name", "category", "row_count", share.alias("row_share"), "first_transaction_id")
 
 
-def position_among(value: Column, categories: Sequence[str]) -> Column:
-    """A value's place in a short list of categories, from 0; the length of the list if it isn't there."""
-    # The list is in order of frequency, so the search mostly ends within its first entries.
-    return F.pmod(F.array_position(literal(list(categories), "array<string>"), value) - 1, len(categories) + 1)
+def with_positions(df: DataFrame, known: Sequence[Sequence[str]]) -> DataFrame:
+    """Add ``indexes``: for each of a row's ``categories``, its place in that column's short list.
+
+    Places count from 0, and a value that is not listed gets the length of the list.
+    """
+    # The lists are in order of frequency, so a search mostly ends within the first entries.
+    sizes = enumerate(map(len, known))
+    places = (f"pmod(array_position(known[{no}], categories[{no}]) - 1, {size + 1})" for no, size in sizes)
+    with_lists = df.withColumn("known", literal(list(known), "array<array<string>>"))
+    return with_lists.withColumn("indexes", array_of(places, "int")).drop("known")
 
 
 @dataclass(frozen=True)
@@ -108,22 +115,20 @@ class Vocabulary:
         An unseen value gets its column's size. Values in the head are looked up in place; only a
         column with more categories than that costs a join.
         """
-        encoded, indexes = df, []
-        for position, (name, size) in enumerate(self.sizes.items()):
-            value, head = F.col("categories")[position], self.heads[name]
-            index = position_among(value, head)
-            if size > len(head):
-                in_head = index < len(head)
-                encoded = self._join_tail(encoded, name, value, in_head, f"tail_{position}")
-                index = F.coalesce(F.when(in_head, index), F.col(f"tail_{position}"), F.lit(size))
-            indexes.append(index)
-        return encoded.select(*df.columns, F.array(*indexes).cast("array<int>").alias("indexes"))
-
-    def _join_tail(self, df: DataFrame, name: str, value: Column, in_head: Column, result: str) -> DataFrame:
+        encoded = with_positions(df, list(self.heads.values()))
+        indexes = [f"indexes[{no}]" for no in range(len(self.sizes))]
+        for no, (name, size) in enumerate(self.sizes.items()):
+            if size > len(self.heads[name]):
+                in_head = f"{indexes[no]} < {len(self.heads[name])}"
+                encoded = self._join_tail(encoded, name, no, in_head)
+                indexes[no] = f"if({in_head}, {indexes[no]}, coalesce(tail_{no}, {size}))"
+        return encoded.select(*df.columns, array_of(indexes, "int").alias("indexes"))
+
+    def _join_tail(self, df: DataFrame, name: str, no: int, in_head: str) -> DataFrame:
         tail = self.table.where((F.col("column_name") == name) & (F.col("category_no") >= len(self.heads[name])))
-        entries = tail.select("category", F.lit(0).cast("bigint").alias("salt"), F.col("category_no").alias(result))
+        entries = stage(tail.selectExpr("category", "0L as salt", f"category_no as tail_{no}"))
         # Rows with a common value need no partner; salting scatters them instead of piling them up.
-        salted = df.withColumns({"category": value, "salt": F.when(in_head, F.xxhash64(KEY)).otherwise(0)})
+        salted = df.selectExpr("*", f"categories[{no}] as category", f"if({in_head}, xxhash64({KEY}), 0L) as salt")
         return salted.join(entries, ["category", "salt"], "left").drop("category", "salt")
 
     def unseen_count(self) -> Column:
@@ -134,5 +139,5 @@ class Vocabulary:
         """The slots that a row's ``indexes`` set in a vector with one block per column; unseen values set none."""
         sizes = list(self.sizes.values())
         blocks = enumerate(zip(sizes, accumulate(sizes, initial=0)))
-        slots = (f"if(indexes[{no}] < {size}, indexes[{no}] + {start}, null)" for no, (size, start) in blocks)
-        return F.array_compact(array_of(slots, "int"))
+        slots = (f"if(indexes[{no}] < {size}, indexes[{no}] + {start}, -1)" for no, (size, start) in blocks)
+        return F.array_remove(array_of(slots, "int"), -1)

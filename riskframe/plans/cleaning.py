@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.execution import concurrently, spread
 from riskframe.functions.columns import numeric_columns, text_columns
 from riskframe.functions.features import FEATURES
 from riskframe.operators.balance import (
@@ -28,14 +29,13 @@ from riskframe.operators.cleaning import (
     sparse_columns,
     typical_values,
 )
-from riskframe.operators.preparation import fit_preparation
-from riskframe.operators.profile import column_stats
-from riskframe.parallel import concurrently
+from riskframe.operators.frames import small_table
+from riskframe.operators.profile import null_counts
 from riskframe.schema import AMOUNT, KEY, LABEL, TIME, UNKNOWN
 from riskframe.sources.folders import job_folder
 from riskframe.sources.model_store import save_preparation
-from riskframe.sources.payments import read_joined
-from riskframe.sources.tables import read_table, small_table, write_table
+from riskframe.sources.payments import Payments, read_joined, read_labelled
+from riskframe.sources.tables import read_table, write_table
 
 __all__ = [
     "drop_sparse_columns",
@@ -53,18 +53,18 @@ log = logging.getLogger(__name__)
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``train_dense``, the joined training data without its mostly null columns, and say which stayed."""
-    joined = read_joined(spark, data_dir, "train", spread=True)
-    null_shares = dict(column_stats(joined).select("column_name", "null_share").collect())
-    dense = joined.drop(*sparse_columns(null_shares))
+    payments = Payments.read(spark, data_dir, "train")
+    null_shares = dict(null_counts(payments.joined()).select("column_name", "null_share").collect())
+    dense = payments.joined(spread_out=True).drop(*sparse_columns(null_shares))
     write_table(dense, job_folder(spark, output_dir, "drop_sparse_columns"), "train_dense")
     kept_no = {name: place for place, name in enumerate(dense.columns, 1)}
-    rows = [(name, null_shares[name], name in kept_no, kept_no.get(name)) for name in joined.columns]
+    rows = [(name, share, name in kept_no, kept_no.get(name)) for name, share in null_shares.items()]
     return small_table(spark, rows, "column_name string, null_share double, kept boolean, kept_no int")
 
 
 def fill_unknown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``train_filled``, the joined training data without null text, and return a few of its columns."""
-    joined = read_joined(spark, data_dir, "train", spread=True)
+    joined = read_joined(spark, data_dir, "train", spread_out=True)
     filled = fill_text(joined.withColumn("filled_cells", missing_texts(text_columns(joined))))
     return write_table(filled, job_folder(spark, output_dir, "fill_unknown"), "train_filled").select(
         KEY, "product_cd", "card2", "card6", "p_emaildomain", "m4", "id_15", "device_info", "filled_cells"
@@ -73,13 +73,13 @@ def fill_unknown(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def fit_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``fill_values``: each training column's exact median or commonest text, as a default row for serving."""
-    values = typical_values(read_joined(spark, data_dir, "train", spread=True).drop(KEY, LABEL))
+    values = typical_values(read_joined(spark, data_dir, "train").drop(KEY, LABEL))
     return write_table(values, job_folder(spark, output_dir, "fit_fill_values"), "fill_values")
 
 
 def train_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``train_split``, the labelled payments with one partition for each side of the 80/20 split."""
-    rows = with_split(read_table(spark, data_dir, "train_transaction", spread=True))
+    rows = with_split(spread(read_table(spark, data_dir, "train_transaction")))
     folder = job_folder(spark, output_dir, "train_holdout_split")
     return write_table(rows, folder, "train_split", [SPLIT]).select(KEY, LABEL, SPLIT)
 
@@ -87,10 +87,10 @@ def train_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | No
 def impute_median_train_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill the gaps of both sides with medians of the training side; write ``train_imputed`` and ``medians``."""
     folder = job_folder(spark, output_dir, "impute_median_train_only")
-    rows = with_split(read_table(spark, data_dir, "train_transaction", spread=True))
+    rows = with_split(read_table(spark, data_dir, "train_transaction"))
     medians = fit_medians(training_rows(rows), numeric_columns(rows, exclude=(KEY, LABEL)))
     stored = small_table(spark, medians.items(), "column_name string, median_value double").coalesce(1)
-    imputed = fill_numbers(rows.withColumn("imputed_cells", missing_numbers(medians)), medians)
+    imputed = fill_numbers(spread(rows).withColumn("imputed_cells", missing_numbers(medians)), medians)
     written, _ = concurrently(
         spark, [partial(write_table, imputed, folder, "train_imputed"), partial(write_table, stored, folder, "medians")]
     )
@@ -116,7 +116,7 @@ def prepare_training_data(spark: SparkSession, data_dir: str, output_dir: str |
     columns; a source that was dropped shows as 0 or unknown, which is how it counted.
     """
     folder = job_folder(spark, output_dir, "prepare_training_data")
-    data = fit_preparation(read_joined(spark, data_dir, "train", spread=True))
+    data = read_labelled(spark, data_dir)
     prepared, _, balance = concurrently(
         spark,
         [

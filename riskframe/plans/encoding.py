@@ -7,10 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.execution import checkpointed, concurrently
 from riskframe.functions.columns import numeric_columns, text_columns
 from riskframe.operators.balance import SPLIT
 from riskframe.operators.encoding import ROW_COLUMNS, linear_vectors, tree_arrays
-from riskframe.operators.preparation import fit_preparation
 from riskframe.operators.vectors import (
     deviations,
     filled_texts,
@@ -27,12 +27,11 @@ from riskframe.operators.vocabulary import (
     number_categories,
     unseen_values,
 )
-from riskframe.parallel import concurrently
 from riskframe.schema import CATEGORICAL_COLUMNS, KEY, LABEL, TIME
 from riskframe.sources.folders import job_folder
 from riskframe.sources.model_store import save_preparation
-from riskframe.sources.payments import read_joined
-from riskframe.sources.tables import read_table, stage, write_table
+from riskframe.sources.payments import read_joined, read_labelled
+from riskframe.sources.tables import read_table, write_table
 
 __all__ = [
     "category_index",
@@ -49,22 +48,26 @@ __all__ = [
 NOT_INPUTS = (KEY, LABEL, TIME)
 
 
+def _training_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return category_counts(read_joined(spark, data_dir, "train"))
+
+
 def category_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``vocabulary``: the training categories of the 27 categorical columns, numbered by frequency."""
-    vocabulary = number_categories(category_counts(read_joined(spark, data_dir, "train")))
+    vocabulary = number_categories(checkpointed(_training_categories(spark, data_dir)))
     return write_table(vocabulary, job_folder(spark, output_dir, "category_index"), "vocabulary")
 
 
 def fold_rare_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``kept_categories``, those that fit the trees' bins, and report what each column loses by it."""
-    counts = stage(category_counts(read_joined(spark, data_dir, "train")))
+    counts = checkpointed(_training_categories(spark, data_dir))
     folder = job_folder(spark, output_dir, "fold_rare_categories")
     return folding_report(counts, write_table(commonest_categories(counts), folder, "kept_categories"))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of the unlabelled payments that training never saw, and how many rows each affects."""
-    return unseen_values(read_joined(spark, data_dir, "test"), category_counts(read_joined(spark, data_dir, "train")))
+    return unseen_values(read_joined(spark, data_dir, "test"), _training_categories(spark, data_dir))
 
 
 def _indexed_test_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, Vocabulary]:
@@ -96,7 +99,7 @@ def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the training ``deviations``, and divide the numbers of each unlabelled payment by them."""
-    labelled = read_table(spark, data_dir, "train_transaction", spread=True)
+    labelled = read_table(spark, data_dir, "train_transaction")
     fitted = deviations(labelled.drop(*NOT_INPUTS, *text_columns(labelled)))
     stored = write_table(fitted, job_folder(spark, output_dir, "standard_scale"), "deviations")
     scales = {row.column_name: row.deviation for row in sorted(stored.collect())}
@@ -106,14 +109,14 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 def prepare_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``tree_vectors``, the weighted inputs of tree models with a partition per side, and the ``preparation``."""
     folder = job_folder(spark, output_dir, "prepare_tree")
-    data = fit_preparation(read_joined(spark, data_dir, "train", spread=True))
+    data = read_labelled(spark, data_dir)
     write_vectors = partial(write_table, tree_arrays(data), folder, "tree_vectors", [SPLIT])
     return concurrently(spark, [write_vectors, partial(save_preparation, spark, data.preparation, folder)])[0]
 
 
 def prepare_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``linear_vectors``, the weighted, one-hot and scaled inputs of linear models, a partition per side."""
-    vectors = linear_vectors(fit_preparation(read_joined(spark, data_dir, "train", spread=True)))
+    vectors = linear_vectors(read_labelled(spark, data_dir))
     sparse = {"vector_size": F.lit(vectors.size), **non_zero_entries("features")}
     rows = vectors.rows.withColumns(sparse).select(*ROW_COLUMNS, *sparse)
     return write_table(rows, job_folder(spark, output_dir, "prepare_linear"), "linear_vectors", [SPLIT])

@@ -14,9 +14,10 @@ from riskframe.functions.features import (
 )
 from riskframe.operators.baselines import card_baselines, compare_with_baselines
 from riskframe.operators.cleaning import add_features, fill_text
+from riskframe.operators.frames import stack
 from riskframe.schema import DATASETS, KEY, TIME
 from riskframe.sources.folders import job_folder
-from riskframe.sources.tables import read_table, stack, write_table
+from riskframe.sources.tables import read_table, write_table
 
 __all__ = [
     "feat_time",

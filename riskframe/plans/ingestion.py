@@ -7,16 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.execution import concurrently, spread
 from riskframe.operators.cleaning import nans_to_null
+from riskframe.operators.frames import small_table, stack
 from riskframe.operators.identity import attach_identity, join_coverage
 from riskframe.operators.profile import column_stats
 from riskframe.operators.serving import SAMPLE_ROWS
-from riskframe.parallel import concurrently
 from riskframe.schema import AMOUNT, DATASETS, KEY, LABEL, RAW_TABLES, TIME
 from riskframe.sources.exports import export_csv, export_json
 from riskframe.sources.folders import job_folder
-from riskframe.sources.payments import read_dataset, read_template
-from riskframe.sources.tables import read_table, small_table, stack, write_table
+from riskframe.sources.payments import HAS_IDENTITY, read_dataset, read_template
+from riskframe.sources.tables import read_csv_table, read_table, write_table
 
 __all__ = ["ingest_raw_csv", "merge_identity", "identity_coverage", "export_json_records", "sample_template_export"]
 
@@ -28,7 +29,7 @@ def ingest_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = job_folder(spark, output_dir, "ingest_raw_csv")
     # All four are opened before any is written, so a missing or clashing input leaves the old tables whole.
-    raw = concurrently(spark, [partial(read_table, spark, data_dir, name, formats=["csv"]) for name in RAW_TABLES])
+    raw = concurrently(spark, [partial(read_csv_table, spark, data_dir, name) for name in RAW_TABLES])
     staged = concurrently(spark, [partial(write_table, table, folder, name) for table, name in zip(raw, RAW_TABLES)])
     return stack({name: column_stats(table) for name, table in zip(RAW_TABLES, staged)}, "table_name").select(
         "table_name", "column_name", "column_no", "data_type", "row_count", "null_count", "text_length", "number_sum"
@@ -36,16 +37,19 @@ def ingest_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def merge_identity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``train_joined`` and ``test_joined``, all payments with their identities, and return their main columns."""
+    """Write ``train_joined`` and ``test_joined``, all payments with their identities, and return their main columns.
+
+    Given the output folder as their data folder, jobs over joined payments do not join them again.
+    """
     folder = job_folder(spark, output_dir, "merge_identity")
 
     def merge(dataset: str) -> DataFrame:
-        transactions, identities = read_dataset(spark, data_dir, dataset, spread=True)
-        joined = attach_identity(transactions, identities.withColumn("has_identity", F.lit(True)))
-        marked = joined.withColumn("has_identity", F.col("has_identity").isNotNull())
+        transactions, identities = read_dataset(spark, data_dir, dataset)
+        joined = attach_identity(spread(transactions), identities.withColumn(HAS_IDENTITY, F.lit(True)))
+        marked = joined.withColumn(HAS_IDENTITY, F.col(HAS_IDENTITY).isNotNull())
         label = LABEL if LABEL in joined.columns else F.lit(None).cast("int").alias(LABEL)
         return write_table(marked, folder, f"{dataset}_joined").select(
-            KEY, label, AMOUNT, "card1", "has_identity", "id_01", "id_31", "device_type", "device_info"
+            KEY, label, AMOUNT, "card1", HAS_IDENTITY, "id_01", "id_31", "device_type", "device_info"
         )
 
     merged = concurrently(spark, [partial(merge, dataset) for dataset in DATASETS])
@@ -59,7 +63,7 @@ def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the unlabelled payments as standard JSON, which has no NaN, and return a few columns as read back."""
-    records = nans_to_null(read_table(spark, data_dir, "test_transaction", spread=True), count_as="nan_cells")
+    records = nans_to_null(spread(read_table(spark, data_dir, "test_transaction")), count_as="nan_cells")
     exported = export_json(records, job_folder(spark, output_dir, "export_json_records"), "test_records")
     return exported.select(KEY, AMOUNT, "dist1", "d4", "d15", "p_emaildomain", "nan_cells")
 

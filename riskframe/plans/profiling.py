@@ -8,9 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.execution import concurrently
 from riskframe.functions.features import EMAIL_CARD_FEATURES, SOURCES, TIME_FEATURES
 from riskframe.operators.balance import balance_by_value
 from riskframe.operators.cleaning import MAX_NULL_SHARE, add_features, fill_text
+from riskframe.operators.frames import stack
 from riskframe.operators.profile import (
     approximate_cardinalities,
     approximate_medians,
@@ -21,10 +23,9 @@ from riskframe.operators.profile import (
     text_profile,
 )
 from riskframe.operators.vocabulary import MAX_BINS
-from riskframe.parallel import concurrently
 from riskframe.schema import CATEGORICAL_COLUMNS, DATASETS, KEY, LABEL, RAW_TABLES
 from riskframe.sources.payments import read_joined
-from riskframe.sources.tables import read_table, stack
+from riskframe.sources.tables import read_table
 
 __all__ = [
     "profile_dataset",
@@ -69,25 +70,25 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the joined training data, ranked by their share of nulls."""
-    return missing_values(read_joined(spark, data_dir, "train", spread=True))
+    return missing_values(read_joined(spark, data_dir, "train"))
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every training column, to spot constant ones and ones beyond the trees' bins."""
-    estimates = approximate_cardinalities(read_joined(spark, data_dir, "train", spread=True))
+    estimates = approximate_cardinalities(read_joined(spark, data_dir, "train"))
     return estimates.withColumn("over_bin_limit", F.col("approx_distinct") > MAX_BINS)
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputation medians with a bounded rank error, for when exact ones are not worth a shuffle of value counts."""
-    return approximate_medians(read_joined(spark, data_dir, "train", spread=True), exclude=(KEY, LABEL))
+    return approximate_medians(read_joined(spark, data_dir, "train"), exclude=(KEY, LABEL))
 
 
 def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null shares, means and deviations of training and new data side by side, to see if the cleaning still suits."""
 
     def described(dataset: str) -> DataFrame:
-        return column_stats(read_joined(spark, data_dir, dataset, spread=True).drop(KEY, LABEL)).select(
+        return column_stats(read_joined(spark, data_dir, dataset).drop(KEY, LABEL)).select(
             "column_name",
             F.col("null_share").alias(f"{dataset}_null_share"),
             F.col("mean_value").alias(f"{dataset}_mean"),

@@ -8,13 +8,13 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.execution import checkpointed, concurrently
 from riskframe.functions.decisions import prediction
 from riskframe.operators.balance import holdout_rows
 from riskframe.operators.classifiers import (
     boosted_trees,
     coefficient_table,
     decision_tree,
-    fit,
     importance_rows,
     logistic_regression,
     loss_curve,
@@ -22,17 +22,17 @@ from riskframe.operators.classifiers import (
     with_probability,
 )
 from riskframe.operators.encoding import Vectors, linear_vectors, tree_vectors
+from riskframe.operators.frames import small_table, stack
 from riskframe.operators.metrics import COUNTS, MODEL_NAMES, RATIOS, evaluate
-from riskframe.operators.preparation import LabelledData, fit_preparation
+from riskframe.operators.preparation import LabelledData
 from riskframe.operators.scoring import Scorer, score_side_by_side
 from riskframe.operators.tuning import ForestGrid, Trial, best_trial, cross_validate
-from riskframe.parallel import concurrently
 from riskframe.schema import KEY, LABEL
 from riskframe.sources.folders import job_folder
 from riskframe.sources.metrics_store import load_metrics, save_metrics
 from riskframe.sources.model_store import load_scorer, new_run_id, publish, save_scorer, version_folder
-from riskframe.sources.payments import read_joined
-from riskframe.sources.tables import small_table, stack, stage, write_table
+from riskframe.sources.payments import read_labelled
+from riskframe.sources.tables import write_table
 
 __all__ = [
     "score_logistic",
@@ -53,57 +53,53 @@ _TRIALS = (
 )
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> LabelledData:
-    return fit_preparation(read_joined(spark, data_dir, "train", spread=True))
-
-
 def _holdout_scores(estimator: Estimator, vectors: Vectors) -> DataFrame:
-    scored = with_probability(fit(estimator, vectors), holdout_rows(vectors.rows))
+    scored = with_probability(estimator.fit(vectors.training), vectors.holdout)
     return scored.select(KEY, LABEL, "probability", prediction().alias("prediction"))
 
 
 def _forest_scorer(data: LabelledData) -> Scorer:
-    return Scorer(data.preparation, fit(random_forest(), tree_vectors(data)))
+    return Scorer(data.preparation, random_forest().fit(tree_vectors(data).training))
 
 
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted logistic regression and score the hold-out rows."""
-    vectors = linear_vectors(_labelled(spark, data_dir))
+    vectors = linear_vectors(read_labelled(spark, data_dir))
     return _holdout_scores(logistic_regression(vectors.class_sizes), vectors)
 
 
 def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted decision tree and score the hold-out rows."""
-    return _holdout_scores(decision_tree(), tree_vectors(_labelled(spark, data_dir)))
+    return _holdout_scores(decision_tree(), tree_vectors(read_labelled(spark, data_dir)))
 
 
 def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the class-weighted random forest and score the hold-out rows."""
-    return _holdout_scores(random_forest(), tree_vectors(_labelled(spark, data_dir)))
+    return _holdout_scores(random_forest(), tree_vectors(read_labelled(spark, data_dir)))
 
 
 def score_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit class-weighted gradient-boosted trees and score the hold-out rows."""
-    return _holdout_scores(boosted_trees(), tree_vectors(_labelled(spark, data_dir)))
+    return _holdout_scores(boosted_trees(), tree_vectors(read_labelled(spark, data_dir)))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic regression and list its coefficients by input name, to show what drives risk."""
-    vectors = linear_vectors(_labelled(spark, data_dir))
-    return coefficient_table(fit(logistic_regression(vectors.class_sizes), vectors), vectors)
+    vectors = linear_vectors(read_labelled(spark, data_dir))
+    return coefficient_table(logistic_regression(vectors.class_sizes).fit(vectors.training), vectors)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest and list its inputs by name, each with its share of the impurity that the splits remove."""
-    scorer = _forest_scorer(_labelled(spark, data_dir))
+    scorer = _forest_scorer(read_labelled(spark, data_dir))
     schema = "slot_no int, input_name string, kind string, importance double, importance_rank int"
     return small_table(spark, importance_rows(scorer.forest, scorer.preparation), schema)
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the boosted trees and follow training and hold-out loss tree by tree, to see where more stop helping."""
-    vectors = tree_vectors(_labelled(spark, data_dir))
-    return loss_curve(fit(boosted_trees(), vectors), vectors)
+    vectors = tree_vectors(read_labelled(spark, data_dir))
+    return loss_curve(boosted_trees().fit(vectors.training), vectors)
 
 
 def _tune(data: LabelledData, vectors: Vectors, grid: ForestGrid, folder: str) -> tuple[DataFrame, Scorer]:
@@ -116,7 +112,7 @@ def _tune(data: LabelledData, vectors: Vectors, grid: ForestGrid, folder: str) -
 
     table = small_table(data.rows.sparkSession, map(row, trials), _TRIALS)
     write_table(table.coalesce(1), folder, "tuning")
-    return table, Scorer(data.preparation, fit(random_forest(*best.settings), vectors))
+    return table, Scorer(data.preparation, random_forest(*best.settings).fit(vectors.training))
 
 
 def tune_random_forest(
@@ -124,7 +120,7 @@ def tune_random_forest(
 ) -> DataFrame:
     """Cross-validate the forest's settings, and save the refitted winner as the output folder's latest model."""
     folder = job_folder(spark, output_dir, "tune_random_forest")
-    data = _labelled(spark, data_dir)
+    data = read_labelled(spark, data_dir)
     trials, winner = _tune(data, tree_vectors(data), grid, folder)
     save_scorer(spark, winner, version_folder(folder))
     return trials
@@ -133,7 +129,7 @@ def tune_random_forest(
 def publish_model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the forest, publish it as a dated run and as the latest model, and score the hold-out rows with all three."""
     folder = job_folder(spark, output_dir, "publish_model_run")
-    data = _labelled(spark, data_dir)
+    data = read_labelled(spark, data_dir)
     fitted, run_id = _forest_scorer(data), new_run_id()
     publish(spark, fitted, folder, run_id)
     copies = (version_folder(folder), version_folder(folder, run_id))
@@ -145,7 +141,7 @@ def publish_model_run(spark: SparkSession, data_dir: str, output_dir: str | None
 def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None, folder: str) -> Scorer:
     """Load the latest model of ``model_dir``. If none is named, fit the forest and save it in ``folder`` first."""
     if model_dir is None:
-        save_scorer(spark, _forest_scorer(_labelled(spark, data_dir)), version_folder(folder))
+        save_scorer(spark, _forest_scorer(read_labelled(spark, data_dir)), version_folder(folder))
     return load_scorer(spark, version_folder(model_dir or folder))
 
 
@@ -159,18 +155,18 @@ def train_end_to_end(
     """
     folder = job_folder(spark, output_dir, "train_end_to_end")
     run_id = new_run_id()
-    data = _labelled(spark, data_dir)
+    data = read_labelled(spark, data_dir)
     linear, tree = concurrently(spark, [partial(linear_vectors, data), partial(tree_vectors, data)])
-    if holdout_rows(tree.rows).isEmpty():
+    if tree.holdout.isEmpty():
         raise ValueError("There are no hold-out rows to evaluate the models on")
 
-    def staged_scores(estimator: Estimator, vectors: Vectors) -> DataFrame:
-        return stage(_holdout_scores(estimator, vectors))
+    def stored_scores(estimator: Estimator, vectors: Vectors) -> DataFrame:
+        return checkpointed(_holdout_scores(estimator, vectors))
 
     def compare_classifiers() -> None:
         candidates = [(logistic_regression(data.class_sizes), linear)]
         candidates += [(estimator, tree) for estimator in (decision_tree(), random_forest(), boosted_trees())]
-        scores = concurrently(spark, [partial(staged_scores, *candidate) for candidate in candidates])
+        scores = concurrently(spark, [partial(stored_scores, *candidate) for candidate in candidates])
         metrics = evaluate(stack(dict(zip(MODEL_NAMES, scores)), "model_name"), ["model_name"])
         save_metrics(metrics.withColumn("run_id", F.lit(run_id)), folder)
 

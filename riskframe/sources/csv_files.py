@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.functions.columns import quoted
 
+SPLIT_FROM_BYTES = 64 * 1024**2
+
 # RFC 4180 quoting, with padding kept as part of the value.
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -37,21 +41,28 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
 
     With ``types`` the columns may come in any order, undeclared ones are text, and a value that does
     not fit its type fails the read. Without them the types are inferred, which costs an extra pass.
-    Values may hold line breaks, so a file is read by one task: deliver large inputs as many files.
-    """
-
-    def reader():
-        return spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
 
-    first_line = reader().csv(path).first()
+    Large files are split over many tasks. That is impossible if values hold line breaks, since no
+    task could tell where its first record starts: such input should come as many files.
+    """
+    lines = spark.read.text(path)
+    first_line = lines.where(F.trim("value") != "").first()
     if first_line is None:
         raise ValueError(f"No header line in {path}")
-    header = [name or f"_c{place}" for place, name in enumerate(first_line)]
+    header = next(csv.reader([first_line.value]))
     names = normalise_names(header, types or ())
+    reader = spark.read.options(**_DIALECT, header=True, mode="FAILFAST", multiLine=not _worth_splitting(lines))
     if types is None:
-        return reader().csv(path, header=True, inferSchema=True, enforceSchema=False).toDF(*names)
+        return reader.csv(path, inferSchema=True, enforceSchema=False).toDF(*names)
     schema = ", ".join(f"{quoted(raw)} {types.get(name, 'string')}" for raw, name in zip(header, names))
-    return reader().csv(path, schema=schema, header=True, enforceSchema=False).toDF(*names)
+    return reader.csv(path, schema=schema, enforceSchema=False).toDF(*names)
+
+
+def _worth_splitting(lines: DataFrame) -> bool:
+    """Whether some file is too large for one task, and no line ends within a quoted value."""
+    if lines.where(F.col("_metadata.file_size") > SPLIT_FROM_BYTES).isEmpty():
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -12,12 +12,13 @@ from functools import partial
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
+from riskframe.execution import concurrently
+from riskframe.operators.frames import small_table
 from riskframe.operators.preparation import CATEGORICAL, Preparation
 from riskframe.operators.scoring import Scorer
-from riskframe.parallel import concurrently
 from riskframe.schema import TIME
 from riskframe.sources.folders import child, exists
-from riskframe.sources.tables import small_table, table_path, write_table
+from riskframe.sources.tables import table_path, write_table
 
 _FOREST = "forest"
 _PREPARATION = "preparation"

@@ -2,27 +2,58 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.execution import concurrently, spread
 from riskframe.operators.identity import attach_identity
-from riskframe.operators.preparation import ModelInput
+from riskframe.operators.preparation import LabelledData, ModelInput, fit_preparation
 from riskframe.operators.serving import InputLayout, Template, collect_inputs
-from riskframe.parallel import concurrently
 from riskframe.sources.model_store import load_preparation, version_folder
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import has_table, read_table
 
+# Marks the rows of a stored join that found an identity. It is no model input.
+HAS_IDENTITY = "has_identity"
 
-def read_dataset(spark: SparkSession, data_dir: str, dataset: str, spread: bool = False) -> tuple[DataFrame, DataFrame]:
+
+def read_dataset(spark: SparkSession, data_dir: str, dataset: str) -> tuple[DataFrame, DataFrame]:
     """The transaction table and the identity table of ``train`` or ``test``."""
-    transactions = read_table(spark, data_dir, f"{dataset}_transaction", spread)
-    return transactions, read_table(spark, data_dir, f"{dataset}_identity")
+    names = (f"{dataset}_transaction", f"{dataset}_identity")
+    return tuple(concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names]))
+
+
+@dataclass(frozen=True)
+class Payments:
+    """The payments of a dataset, and the identities that have yet to be joined to them, if any."""
+
+    transactions: DataFrame
+    identities: DataFrame | None
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, dataset: str) -> Payments:
+        """Read the raw tables or, in a folder without them, their stored join, which saves every job the shuffle."""
+        stored = f"{dataset}_joined"
+        if has_table(spark, data_dir, f"{dataset}_transaction") or not has_table(spark, data_dir, stored):
+            return cls(*read_dataset(spark, data_dir, dataset))
+        return cls(read_table(spark, data_dir, stored).drop(HAS_IDENTITY), None)
 
-def read_joined(spark: SparkSession, data_dir: str, dataset: str, spread: bool = False) -> DataFrame:
+    def joined(self, spread_out: bool = False) -> DataFrame:
+        """The payments with their identities. Jobs that work on whole rows have small tables ``spread_out``."""
+        transactions = spread(self.transactions) if spread_out else self.transactions
+        return transactions if self.identities is None else attach_identity(transactions, self.identities)
+
+
+def read_joined(spark: SparkSession, data_dir: str, dataset: str, spread_out: bool = False) -> DataFrame:
     """The payments of ``train`` or ``test`` with their identities."""
-    return attach_identity(*read_dataset(spark, data_dir, dataset, spread))
+    return Payments.read(spark, data_dir, dataset).joined(spread_out)
+
+
+def read_labelled(spark: SparkSession, data_dir: str) -> LabelledData:
+    """The labelled payments with their identities, and the preparation learned from them."""
+    payments = Payments.read(spark, data_dir, "train")
+    return replace(fit_preparation(payments.joined()), payments=payments.joined(spread_out=True))
 
 
 def read_template(spark: SparkSession, data_dir: str, rows: int = 1) -> Template:

@@ -2,24 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from riskframe.functions.columns import quoted
+from riskframe.execution import cached, stage
 from riskframe.schema import RAW_TABLES
 from riskframe.sources.csv_files import read_csv
-from riskframe.sources.folders import child, exists, scratch_folder, size_in_bytes
-
-# Tables up to this size may hold too few row groups to occupy the cores; larger ones are left alone.
-_SPREAD_UP_TO_BYTES = 256 * 1024**2
-_SPREAD_BYTES_PER_TASK = 192 * 1024
+from riskframe.sources.folders import child, exists
 
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
@@ -27,31 +17,29 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return child(folder, f"{name}.{file_format}")
 
 
-def read_table(
-    spark: SparkSession, folder: str, name: str, spread: bool = False, formats: Sequence[str] = ("parquet", "csv")
-) -> DataFrame:
-    """Read a table from Parquet or, failing that, from CSV with a header.
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether :func:`read_table` would find the table."""
+    return any(exists(spark, table_path(folder, name, file_format)) for file_format in ("parquet", "csv"))
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table from Parquet or, failing that, from CSV.
 
-    Jobs that do much work per row ask to ``spread`` the table: one that is a few small files is then
-    dealt out over the cores. Any other table is read in its own splits, without a shuffle.
+    Jobs read a table several times and a few columns at a time, so CSV is parsed once and staged.
     """
-    for file_format in formats:
-        path = table_path(folder, name, file_format)
-        if exists(spark, path):
-            table = read_csv(spark, path, RAW_TABLES.get(name)) if file_format == "csv" else spark.read.parquet(path)
-            return _spread(table, path) if spread else table
-    expected = " or ".join(f"{name}.{file_format}" for file_format in formats)
-    raise FileNotFoundError(f"Input {name} is missing: {folder} has no {expected}")
+    if exists(spark, table_path(folder, name)):
+        return spark.read.parquet(table_path(folder, name))
+    if exists(spark, table_path(folder, name, "csv")):
+        return stage(read_csv_table(spark, folder, name))
+    raise FileNotFoundError(f"Input {name} is missing: {folder} has neither {name}.parquet nor {name}.csv")
 
 
-def _spread(table: DataFrame, path: str) -> DataFrame:
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    files = len(table.inputFiles())
-    if files >= cores:
-        return table
-    size = size_in_bytes(table.sparkSession, path)
-    tasks = min(cores, size // _SPREAD_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks > files and size <= _SPREAD_UP_TO_BYTES else table
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table from CSV with a header; the raw payment tables get their declared types."""
+    path = table_path(folder, name, "csv")
+    if not exists(spark, path):
+        raise FileNotFoundError(f"Input {name} is missing: {folder} has no {name}.csv")
+    return read_csv(spark, path, RAW_TABLES.get(name))
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -59,38 +47,10 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     path = table_path(folder, name)
     df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=list(partition_by))
     written = df.sparkSession.read.schema(df.schema).parquet(path)
-    return written.selectExpr(*map(quoted, df.columns)) if partition_by else written
+    return written.to(df.schema.toNullable()) if partition_by else written
 
 
-def write_routed(df: DataFrame, passes: Column, folder: str, passed: str, failed: str) -> DataFrame:
-    """Write the rows that pass a check to one table and the rest to another; return all as read from there."""
+def write_routed(df: DataFrame, passes: Column, folder: str, passed: str, failed: str) -> tuple[DataFrame, DataFrame]:
+    """Write the rows that pass a check to one table and the rest to another, checking each row once."""
     with cached(df):
-        return write_table(df.where(passes), folder, passed).union(write_table(df.where(~passes), folder, failed))
-
-
-def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once into the shared folder. This cuts their lineage and outlives any executor."""
-    return write_table(df, scratch_folder(df.sparkSession), "staged", partition_by)
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for several actions; lost partitions are computed again."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A table of fitted values or column descriptions, built without starting Python workers."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def stack(tables: Mapping[str, DataFrame], name_column: str) -> DataFrame:
-    """Tables with the same columns as one, with each row's table named in a new first column."""
-    named = (table.select(F.lit(name).alias(name_column), "*") for name, table in tables.items())
-    return reduce(DataFrame.unionByName, named)
+        return write_table(df.where(passes), folder, passed), write_table(df.where(~passes), folder, failed)

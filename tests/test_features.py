@@ -6,7 +6,7 @@ import math
 
 from riskframe.functions.features import ACTIVITY_FEATURES, AMOUNT_FEATURES, EMAIL_CARD_FEATURES, TIME_FEATURES
 from riskframe.operators.cleaning import add_features
-from riskframe.sources.tables import small_table
+from riskframe.operators.frames import small_table
 from tests.support import assert_rows
 
 

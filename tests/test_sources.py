@@ -8,13 +8,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from riskframe.execution import stage
+from riskframe.operators.frames import small_table
 from riskframe.plans.evaluation import evaluate_models, metrics_report, stored_metrics_report
 from riskframe.plans.ingestion import ingest_raw_csv
 from riskframe.schema import RAW_TABLES
 from riskframe.sources.csv_files import normalise_names, read_csv, write_csv
 from riskframe.sources.exports import export_csv
 from riskframe.sources.folders import job_folder, shared_folder
-from riskframe.sources.tables import read_table, small_table, stage, write_table
+from riskframe.sources.tables import read_table, write_table
 from tests.support import assert_rows, rows_of, settings
 
 

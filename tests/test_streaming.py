@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from riskframe.sources.tables import small_table
+from riskframe.operators.frames import small_table
 from riskframe.streaming import requests, requests_sql, scores, scores_sql
 from riskframe.streaming.sinks import KeyedTable
 from riskframe.streaming.streams import Pace

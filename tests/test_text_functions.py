@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import count_true, literal
 from riskframe.functions.csv_text import join_fields, split_fields
 from riskframe.functions.numbers import parse_integer, parse_number, parse_whole_number
-from riskframe.sources.tables import small_table
+from riskframe.operators.frames import small_table
 
 
 def apply(spark, function, texts):
