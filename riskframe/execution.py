@@ -6,22 +6,29 @@ Everything kept here survives the loss of an executor: it is computed again, or
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.sources.folders import child, scratch_folder, shared_folder, size_in_bytes
 
 MAX_CONCURRENT_JOBS = 8
 
+# Defaults for actions over hundreds of columns. Batches of 4,096 such rows overflow the processor's
+# caches, and the JVM only ever interprets a generated method of more than 8,000 bytes.
+WIDE_ROWS = {"spark.sql.parquet.columnarReaderBatchSize": "256", "spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Inputs up to this size may hold too few row groups to occupy the cores; larger ones are left alone.
 _SPREAD_UP_TO_BYTES = 256 * 1024**2
 _SPREAD_BYTES_PER_TASK = 96 * 1024
-_FEW_FILES = 4
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
+_FEW_TASKS = 3
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], limit: int = MAX_CONCURRENT_JOBS) -> list:
@@ -30,6 +37,19 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], limit:
         return list(pool.map(lambda step: step(), [inheritable_thread_target(spark)(step) for step in steps]))
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The partitions for a shuffle that is followed by much work per byte, and so must not be merged."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
@@ -38,16 +58,24 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def input_bytes(df: DataFrame) -> float:
     """The size of the few files behind some rows; infinite if they come from many files or from none."""
-    files = df.inputFiles()
-    return sum(size_in_bytes(df.sparkSession, file) for file in files) if 0 < len(files) <= _FEW_FILES else math.inf
+    files = _input_files(df)
+    return sum(size_in_bytes(df.sparkSession, file) for file in files) if 0 < len(files) <= _FEW_TASKS else math.inf
+
+
+def _input_files(df: DataFrame) -> list[str]:
+    return [unquote(uri) for uri in df.inputFiles()]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal rows that come from a few small files out over the cores. Any other rows are not shuffled."""
-    size = input_bytes(df)
+    """Deal rows out over the cores if they come from a few small Parquet row groups. Other rows are not shuffled."""
+    spark, size = df.sparkSession, input_bytes(df)
     if not 2 * _SPREAD_BYTES_PER_TASK <= size <= _SPREAD_UP_TO_BYTES:
         return df
-    return df.repartition(min(df.sparkSession.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK))
+    if size > _FEW_TASKS * _SMALLEST_SPLIT_BYTES:
+        busy_tasks = spark.read.parquet(*_input_files(df)).select(F.spark_partition_id()).distinct().count()
+        if busy_tasks > _FEW_TASKS:
+            return df
+    return df.repartition(min(spark.sparkContext.defaultParallelism, size // _SPREAD_BYTES_PER_TASK))
 
 
 @contextmanager
@@ -63,7 +91,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, cutting their lineage and keeping their partitions and order."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    with session_defaults(df.sparkSession, WIDE_ROWS):
+        return df.checkpoint()
 
 
 def stage(df: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ that comes from data travels through :func:`literal`.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +38,8 @@ def literal(value: list | dict, data_type: str) -> Column:
 
 
 def double_sql(value: float) -> str:
-    """A finite number as an SQL double, without loss."""
-    return f"{float(value)!r}D"
+    """A number as an SQL double, without loss."""
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
 
 
 def number_sql(name: str) -> str:
@@ -46,9 +47,14 @@ def number_sql(name: str) -> str:
     return f"nanvl(try_cast({quoted(name)} as double), null)"
 
 
+def array_sql(elements: Iterable[str], element_type: str) -> str:
+    """SQL for an array of SQL expressions, typed even when there are none."""
+    return f"cast(array({', '.join(elements)}) as array<{element_type}>)"
+
+
 def array_of(elements: Iterable[str], element_type: str) -> Column:
-    """An array of SQL expressions, typed even when there are none."""
-    return F.expr(f"cast(array({', '.join(elements)}) as array<{element_type}>)")
+    """The column of :func:`array_sql`."""
+    return F.expr(array_sql(elements, element_type))
 
 
 def count_true(conditions: Iterable[str]) -> Column:

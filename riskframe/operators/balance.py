@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import quoted
 from riskframe.operators.profile import value_counts
 from riskframe.schema import KEY, LABEL
 
@@ -18,14 +19,18 @@ WEIGHT = "class_weight"
 TRAIN_PERCENT = 80
 
 
-def with_split(df: DataFrame, key: str = KEY, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Add ``split_name``, decided by the MD5 digest of the key.
+def is_training_sql(key: str = KEY, train_percent: int = TRAIN_PERCENT) -> str:
+    """SQL for whether a row is on the training side, decided by the MD5 digest of its key.
 
     Unlike a random split this is the same under any partitioning and after any task retry, and
     copies of a payment cannot leak from one side to the other.
     """
-    draw = F.conv(F.substring(F.md5(F.col(key).cast("string")), 1, 8), 16, 10).cast("bigint") % 100
-    return df.withColumn(SPLIT, F.when(draw < train_percent, TRAIN).otherwise(HOLDOUT))
+    return f"bigint(conv(substring(md5(string({quoted(key)})), 1, 8), 16, 10)) % 100 < {train_percent}"
+
+
+def with_split(df: DataFrame, key: str = KEY, train_percent: int = TRAIN_PERCENT) -> DataFrame:
+    """Add ``split_name``, the side that :func:`is_training_sql` puts each row on."""
+    return df.withColumn(SPLIT, F.expr(f"if({is_training_sql(key, train_percent)}, '{TRAIN}', '{HOLDOUT}')"))
 
 
 def training_rows(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 
-from riskframe.execution import cached, checkpointed
+from riskframe.execution import checkpointed
 from riskframe.functions.columns import (
     count_true,
     double_sql,
@@ -17,6 +17,7 @@ from riskframe.functions.columns import (
     text_columns,
 )
 from riskframe.functions.features import features_of
+from riskframe.operators.identity import Payments
 from riskframe.operators.profile import column_medians, column_modes, for_all_columns, value_counts
 from riskframe.schema import UNKNOWN
 
@@ -86,15 +87,15 @@ def collect_medians(number_counts: DataFrame, columns: Iterable[str]) -> dict[st
 
 def fit_medians(df: DataFrame, columns: list[str]) -> dict[str, float]:
     """The values for :func:`fill_numbers`, from one pass over the rows."""
-    with cached(value_counts(df, columns, "double")) as counts:
-        return collect_medians(counts, columns)
+    return collect_medians(checkpointed(value_counts(df, columns, "double")), columns)
 
 
-def typical_values(df: DataFrame) -> DataFrame:
-    """Each column's ``value_count`` and its exact ``median_value`` or, for text, its ``mode_text``."""
-    medians = column_medians(checkpointed(value_counts(df, numeric_columns(df), "double")))
-    modes = column_modes(value_counts(df, text_columns(df), "string"))
-    return for_all_columns(medians.unionByName(modes, allowMissingColumns=True), df.columns, zero=["value_count"])
+def typical_values(payments: Payments, exclude: Collection[str] = ()) -> DataFrame:
+    """Each joined column's ``value_count`` and its exact ``median_value`` or, for text, its ``mode_text``."""
+    numbers = payments.per_column(lambda part: value_counts(part, numeric_columns(part, exclude), "double"))
+    texts = payments.per_column(lambda part: value_counts(part, text_columns(part), "string"))
+    values = column_medians(checkpointed(numbers)).unionByName(column_modes(texts), allowMissingColumns=True)
+    return for_all_columns(values, [name for name in payments.types if name not in exclude], zero=["value_count"])
 
 
 def add_features(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 from pyspark.ml import Pipeline
@@ -11,11 +12,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import checkpointed
+from riskframe.execution import checkpointed, concurrently
 from riskframe.functions.columns import literal
 from riskframe.functions.features import FEATURES
 from riskframe.operators.balance import SPLIT, WEIGHT, ClassSizes, holdout_rows, training_rows
 from riskframe.operators.frames import small_table
+from riskframe.operators.identity import Payments
 from riskframe.operators.preparation import CATEGORICAL, LabelledData
 from riskframe.operators.vocabulary import Vocabulary, number_categories
 from riskframe.schema import KEY, LABEL
@@ -55,7 +57,7 @@ class Vectors:
 
 def tree_arrays(data: LabelledData) -> DataFrame:
     """Each row's tree inputs as the array ``features``."""
-    return data.preparation.with_tree_inputs(data.preparation.align(data.rows, ROW_COLUMNS))
+    return data.preparation.with_tree_inputs(data.aligned()).select(*ROW_COLUMNS, "features")
 
 
 def tree_vectors(data: LabelledData) -> Vectors:
@@ -69,11 +71,17 @@ def tree_vectors(data: LabelledData) -> Vectors:
     ]
     attributes = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(inputs)}}
     vector = array_to_vector(F.col("features")).alias("features", metadata=attributes)
-    rows = arrange_by_content(tree_arrays(data), training_size)
+    steps = [partial(tree_arrays, data), partial(_largest_key_rows, data.payments)]
+    rows = arrange_by_content(*concurrently(data.category_counts.sparkSession, steps), training_size)
     return Vectors(checkpointed(rows.select(*ROW_COLUMNS, vector)), data.class_sizes)
 
 
-def arrange_by_content(rows: DataFrame, training_size: int) -> DataFrame:
+def _largest_key_rows(payments: Payments) -> int:
+    # Grouping by the key itself would reuse the partitioning of the identity join, and keep it from being split.
+    return payments.select(KEY).groupBy(F.xxhash64(KEY)).count().selectExpr("zeroifnull(max(count))").first()[0]
+
+
+def arrange_by_content(rows: DataFrame, largest_key_rows: int, training_size: int) -> DataFrame:
     """Give rows with ``features`` evenly filled partitions and an order that follow from their content alone.
 
     MLlib draws its samples by partition and position. With both fixed, a seed gives the same trees
@@ -84,8 +92,7 @@ def arrange_by_content(rows: DataFrame, training_size: int) -> DataFrame:
     few = min(_FEW_PARTITIONS, training_size // _MIN_PARTITION_ROWS)
     partitions = max(few, training_size // MAX_PARTITION_ROWS + 1)
     run = training_size // (partitions * _RUNS_PER_PARTITION) + 1
-    # Grouping by the key itself would reuse the partitioning of the identity join, and keep it from being split.
-    if not rows.groupBy(F.xxhash64(KEY)).count().where(F.col("count") > run).isEmpty():
+    if largest_key_rows > run:
         counted = rows.groupBy(*rows.columns).count()
         runs = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {run})) as start")
         runs = runs.withColumn("copies", F.expr(f"int(least(count - start, {run}))"))
@@ -110,7 +117,7 @@ def linear_vectors(data: LabelledData) -> LinearVectors:
     vocabulary = Vocabulary.of(number_categories(data.category_counts), categorical)
 
     # With all sizes stated in the metadata, only the scaler has to read rows in order to be fitted.
-    indexed = vocabulary.with_indexes(preparation.align(data.rows, ROW_COLUMNS))
+    indexed = vocabulary.with_indexes(data.aligned())
     dense, indexes, sizes = array_to_vector(preparation.continuous_inputs()), F.col("indexes"), vocabulary.sizes
     inputs = indexed.select(
         *ROW_COLUMNS,

@@ -1,7 +1,16 @@
-"""Joining payments with the facts about the device they came from."""
+"""Joining payments with the facts about the device they came from.
+
+Transactions have some 400 columns and both tables grow with the data, so this join is the most
+expensive step of most jobs. :class:`Payments` lets each job make only as much of it as it needs.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,35 +20,108 @@ from riskframe.schema import KEY
 # A key is crowded above this many identity rows and this share of them, so there are at most 1,000 such keys.
 CROWDED_ROWS = 50_000
 CROWDED_SHARE = 0.001
+
+# The repeated keys of the identities, without any other column, are broadcast up to this many rows.
+MAX_BROADCAST_KEYS = 4_000_000
+
+# Identities in files of up to this size are left to Spark, without a look at their keys.
 UNCHECKED_BYTES = 512 * 1024
 
+Transformation = Callable[[DataFrame], DataFrame]
+
+
+class KeyRepeats(NamedTuple):
+    """How many ``rows`` of a table share their key with another, and the ``crowded`` keys, too large for one task."""
+
+    rows: int
+    crowded: list
+
+
+def _rows_per_key(df: DataFrame, key: str) -> DataFrame:
+    return df.where(F.col(key).isNotNull()).groupBy(key).count()
+
 
-def attach_identity(transactions: DataFrame, identities: DataFrame, key: str = KEY) -> DataFrame:
-    """Left-join identities to payments: one row per payment and matching identity row, with a single key column.
+def count_repeats(df: DataFrame, key: str) -> KeyRepeats:
+    """Measure a table's repeats from its key column alone."""
+    per_key = _rows_per_key(df, key)
+    figures = ("sum(count)", "sum(count) filter (where count > 1)", "max(count)")
+    all_rows, repeated_rows, largest = per_key.selectExpr(*(f"zeroifnull({figure})" for figure in figures)).first()
+    limit = max(CROWDED_ROWS, CROWDED_SHARE * all_rows)
+    crowded = per_key.where(F.col("count") > limit).collect() if largest > limit else []
+    return KeyRepeats(repeated_rows, [row[key] for row in crowded])
 
-    Both tables grow with the data, so there is no broadcast hint and Spark chooses by their sizes.
-    Adaptive execution splits the partition of a payment that is repeated very often, but it cannot
-    split the right side of a left join. Keys with very many identity rows therefore take an inner
-    join, which for them has the same result and can be split on both sides.
+
+@dataclass(frozen=True)
+class Payments:
+    """Transactions left-joined with identities: one row per transaction row and matching identity row.
+
+    Without ``identities``, the transactions are taken as joined already; any table can be passed that way.
     """
-    crowded = crowded_keys(identities, key)
-    if not crowded:
-        return transactions.join(identities, key, "left")
-    is_crowded = F.col(key).isNotNull() & F.col(key).isin(crowded)
-    ordinary = transactions.where(~is_crowded).join(identities.where(~is_crowded), key, "left")
-    return ordinary.union(transactions.where(is_crowded).join(identities.where(is_crowded), key))
 
+    transactions: DataFrame
+    identities: DataFrame | None = None
+    key: str = KEY
+
+    @cached_property
+    def identity_columns(self) -> list[str]:
+        """The columns that the join adds."""
+        return [] if self.identities is None else [name for name in self.identities.columns if name != self.key]
+
+    @property
+    def types(self) -> dict[str, str]:
+        """The type of each joined column, in order."""
+        return dict(self.transactions.dtypes + ([] if self.identities is None else self.identities.dtypes))
+
+    @cached_property
+    def _repeats(self) -> KeyRepeats | None:
+        return count_repeats(self.identities, self.key) if input_bytes(self.identities) > UNCHECKED_BYTES else None
+
+    def joined(self, before_join: Transformation | None = None) -> DataFrame:
+        """The joined rows. ``before_join`` may filter the transactions, or pack their columns into fewer.
+
+        There is no broadcast hint: Spark chooses by the tables' sizes. Adaptive execution splits the
+        partition of a transaction that is repeated very often, but it cannot split the right side of
+        a left join. Keys with very many identity rows therefore take an inner join, which for them
+        has the same result and can be split on both sides.
+        """
+        transactions = before_join(self.transactions) if before_join else self.transactions
+        if self.identities is None:
+            return transactions
+        if self._repeats is None or not self._repeats.crowded:
+            return transactions.join(self.identities, self.key, "left")
+        is_crowded = F.col(self.key).isNotNull() & F.col(self.key).isin(self._repeats.crowded)
+        ordinary = transactions.where(~is_crowded).join(self.identities.where(~is_crowded), self.key, "left")
+        return ordinary.union(transactions.where(is_crowded).join(self.identities.where(is_crowded), self.key))
+
+    def select(self, *columns: str) -> DataFrame:
+        """A few columns of the joined rows."""
+        own = [name for name in self.transactions.columns if name == self.key or name in columns]
+        return self.joined(lambda transactions: transactions.select(*own)).select(*columns)
+
+    def per_column(self, summarise: Transformation, keep_key: bool = False) -> DataFrame:
+        """Summarise each joined column on its own, as a rule without shuffling the transactions.
+
+        ``summarise`` is applied to the transaction columns and to the identity columns, and its results
+        are stacked. Both parts have a row for every joined row; the second has the key only on request.
+        """
+        if self.identities is None:
+            return summarise(self.transactions)
+        facts = self.joined(lambda transactions: transactions.select(self.key))
+        return summarise(self._multiplied_transactions()).union(summarise(facts if keep_key else facts.drop(self.key)))
 
-def crowded_keys(df: DataFrame, key: str) -> list:
-    """The keys with more rows than one task should get. A table of a few tiny files is taken to have none."""
-    if input_bytes(df) <= UNCHECKED_BYTES:
-        return []
-    most_rows = max(CROWDED_ROWS, CROWDED_SHARE * df.count())
-    return [row[0] for row in df.groupBy(key).count().where(F.col("count") > most_rows).dropna().collect()]
+    def _multiplied_transactions(self) -> DataFrame:
+        """The transaction columns of the join. Only keys with several identity rows make a difference to them."""
+        if self._repeats is None or self._repeats.crowded or self._repeats.rows > MAX_BROADCAST_KEYS:
+            return self.joined().drop(*self.identity_columns)
+        if not self._repeats.rows:
+            return self.transactions
+        repeated = _rows_per_key(self.identities, self.key).where("count > 1")
+        keys = repeated.select(F.explode(F.array_repeat(self.key, F.col("count").cast("int"))).alias(self.key))
+        return self.transactions.join(F.broadcast(keys), self.key, "left")
 
 
 def join_coverage(transactions: DataFrame, identities: DataFrame, key: str = KEY) -> DataFrame:
-    """One row that says what :func:`attach_identity` would match, lose and multiply, from key counts alone."""
+    """One row that says what the join would match, lose and multiply, from key counts alone."""
     payments, facts = F.col("payments"), F.col("facts")
     keys = transactions.select(key, F.lit(1).alias("payments"), F.lit(0).alias("facts")).union(
         identities.select(key, F.lit(0), F.lit(1))

@@ -7,20 +7,22 @@ batch scoring, uploads and requests cannot drift apart.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import starmap, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import cached, checkpointed, concurrently
-from riskframe.functions.columns import array_of, numeric_columns, quoted, text_columns
+from riskframe.execution import checkpointed, concurrently, spread
+from riskframe.functions.columns import NUMERIC_TYPES, quoted
 from riskframe.functions.features import FEATURES, all_features
-from riskframe.operators.balance import SPLIT, TRAIN, ClassSizes, training_rows, with_class_weights, with_split
+from riskframe.operators.balance import ClassSizes, is_training_sql, with_class_weights, with_split
 from riskframe.operators.cleaning import add_features, collect_medians, fill_gaps, sparse_columns
-from riskframe.operators.profile import value_counts
+from riskframe.operators.identity import Payments
+from riskframe.operators.profile import expression_counts
 from riskframe.operators.vectors import filled_numbers, filled_texts
 from riskframe.operators.vocabulary import category_counts, commonest_categories, with_positions
 from riskframe.schema import CATEGORICAL_COLUMNS, KEY, LABEL, TIME
@@ -69,18 +71,13 @@ class Preparation:
         """The rows as a wide table: sparse columns dropped, gaps filled and features added."""
         return add_features(fill_gaps(df.drop(*self.dropped), self.medians))
 
-    def aligned_columns(self, df: DataFrame) -> list[Column]:
-        """The aligned form of a table's rows. Gaps and absent columns take the medians."""
-        present = set(df.columns)
-        return [
-            filled_numbers({TIME: self.medians.get(TIME, 0.0)}, present)[0].alias(TIME),
-            filled_numbers({name: self.medians[name] for name in self.numeric_inputs}, present).alias("numbers"),
-            filled_texts(self.categories, present).alias("categories"),
-        ]
+    def filled_numbers(self, names: Iterable[str], df: DataFrame) -> Column:
+        """The named columns of a table as an array. Gaps and absent columns take the medians."""
+        return filled_numbers({name: self.medians.get(name, 0.0) for name in names}, dict(df.dtypes))
 
-    def align(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """A table's rows in aligned form, with the columns in ``keep``."""
-        return df.select(*keep, *self.aligned_columns(df))
+    def align(self, payments: Payments, keep: Sequence[str]) -> DataFrame:
+        """The joined payments in aligned form, with the columns in ``keep``."""
+        return align_side_by_side(payments, {"aligned": self}, keep).select(*keep, "aligned.*")
 
     def continuous_inputs(self) -> Column:
         """For an aligned row: its numbers followed by the features, an undefined feature being 0."""
@@ -94,6 +91,36 @@ class Preparation:
         return indexed.withColumn("features", features).drop(TIME, "numbers", "categories", "indexes")
 
 
+def align_side_by_side(payments: Payments, preparations: Mapping[str, Preparation], keep: Sequence[str]) -> DataFrame:
+    """Align the joined payments to several preparations in one pass, into a struct named after each.
+
+    The transactions' numbers are packed first, so that the join copies one array and not hundreds of fields.
+    """
+    leading = {
+        name: list(takewhile(lambda column: column not in payments.identity_columns, preparation.numeric_inputs))
+        for name, preparation in preparations.items()
+    }
+
+    def pack(transactions: DataFrame) -> DataFrame:
+        done_with = ({*own, *preparations[name].dropped} for name, own in leading.items())
+        packed = set.intersection(*done_with) - set(keep)
+        arrays = (preparations[name].filled_numbers(own, transactions).alias(name) for name, own in leading.items())
+        others = (quoted(name) for name in transactions.columns if name not in packed)
+        return spread(transactions.select(*others, *arrays))
+
+    joined = payments.joined(pack)
+
+    def aligned(name: str, preparation: Preparation) -> Column:
+        trailing = preparation.filled_numbers(preparation.numeric_inputs[len(leading[name]) :], joined)
+        return F.struct(
+            preparation.filled_numbers([TIME], joined)[0].alias(TIME),
+            F.concat(name, trailing).alias("numbers"),
+            filled_texts(preparation.categories, joined.columns).alias("categories"),
+        ).alias(name)
+
+    return joined.select(*keep, *starmap(aligned, preparations.items()))
+
+
 @dataclass(frozen=True)
 class LabelledData:
     """Labelled payments, and what was learned from their training side.
@@ -101,35 +128,33 @@ class LabelledData:
     ``category_counts`` covers all training categories of the kept columns, rare ones included.
     """
 
-    payments: DataFrame
+    payments: Payments
     preparation: Preparation
     class_sizes: ClassSizes
     category_counts: DataFrame
 
-    @property
-    def rows(self) -> DataFrame:
-        """The payments with their split and class weight."""
-        return with_class_weights(with_split(self.payments), self.class_sizes)
+    def weighted(self, rows: DataFrame) -> DataFrame:
+        """Add the split and the class weight to rows with a key and a label."""
+        return with_class_weights(with_split(rows), self.class_sizes)
+
+    def aligned(self) -> DataFrame:
+        """All payments in aligned form, with their key, label, split and class weight."""
+        return self.weighted(self.preparation.align(self.payments, (KEY, LABEL)))
 
 
-def fit_preparation(labelled: DataFrame, categorical: Sequence[str] = CATEGORICAL_COLUMNS) -> LabelledData:
-    """Split labelled rows and learn their preparation.
+def fit_preparation(payments: Payments, categorical: Sequence[str] = CATEGORICAL_COLUMNS) -> LabelledData:
+    """Split labelled payments and learn their preparation.
 
     Null shares are taken over all rows; medians, categories and class sizes over training rows only.
-    Numeric and text columns are read side by side, and only per-column results are collected.
+    Numbers and categories are counted side by side, and only per-column results are collected.
     """
-    numeric, text = numeric_columns(labelled, exclude=(KEY, LABEL)), text_columns(labelled)
-    texts = with_split(labelled.select(KEY, LABEL, *map(quoted, text)))
-    (medians, given_numbers), (given_texts, row_count, sizes), (counts, categories) = concurrently(
-        labelled.sparkSession,
-        [
-            partial(_learn_numbers, with_split(labelled), numeric),
-            partial(_count_rows, texts, text),
-            partial(_learn_categories, training_rows(texts), [name for name in categorical if name in text]),
-        ],
+    types = {name: kind for name, kind in payments.types.items() if name not in (KEY, LABEL)}
+    numeric = [name for name, kind in types.items() if kind in NUMERIC_TYPES]
+    categorical = [name for name in categorical if types.get(name) == "string"]
+    (medians, (null_shares, sizes)), (counts, categories) = concurrently(
+        payments.transactions.sparkSession,
+        [partial(_learn_numbers, payments, list(types), numeric), partial(_learn_categories, payments, categorical)],
     )
-    filled = given_numbers | given_texts
-    null_shares = {name: (row_count - filled[name]) / max(row_count, 1) for name in labelled.columns if name in filled}
     dropped = sparse_columns(null_shares)
     preparation = Preparation(
         medians={name: median for name, median in medians.items() if name not in dropped},
@@ -137,28 +162,45 @@ def fit_preparation(labelled: DataFrame, categorical: Sequence[str] = CATEGORICA
         dropped=dropped,
     )
     kept_counts = counts.where(F.col("column_name").isin(list(preparation.categories)))
-    return LabelledData(labelled, preparation, sizes, kept_counts)
-
-
-def _learn_numbers(rows: DataFrame, columns: list[str]) -> tuple[dict[str, float], dict[str, int]]:
-    """The training medians and the non-null counts over all rows, from one table of value counts."""
-    in_training = F.count_if(F.col("is_training")).alias("training_count")
-    marked = rows.selectExpr("*", f"{SPLIT} = '{TRAIN}' as is_training")
-    with cached(value_counts(marked, columns, "double", ["is_training"], [in_training])) as counts:
-        filled = dict(counts.groupBy("column_name").agg(F.sum("row_count")).collect())
-        training = counts.where("training_count > 0").selectExpr("column_name", "value", "training_count as row_count")
-        return collect_medians(training, columns), {name: filled.get(name, 0) for name in columns}
-
-
-def _count_rows(rows: DataFrame, columns: list[str]) -> tuple[dict[str, int], int, ClassSizes]:
-    """The columns' non-null counts, the number of rows, and the sizes of the training classes."""
-    classes = (F.expr(f"count_if({SPLIT} = '{TRAIN}' and {LABEL} {test} 1)") for test in ("!=", "="))
-    filled = array_of((f"count({quoted(name)})" for name in columns), "bigint")
-    counts, row_count, legit, fraud = rows.agg(filled, F.count("*"), *classes).first()
-    return dict(zip(columns, counts)), row_count, ClassSizes(legit, fraud)
+    return LabelledData(payments, preparation, sizes, kept_counts)
+
+
+def _learn_numbers(payments: Payments, columns: Sequence[str], numeric: Sequence[str]) -> list:
+    """The training medians, and the null shares with the class sizes, from one pass over the payments."""
+    counts = checkpointed(payments.per_column(_count_numbers, keep_key=True))
+    training = counts.where("training_count > 0").selectExpr("column_name", "value", "training_count as row_count")
+    steps = [partial(collect_medians, training, numeric), partial(_null_shares_and_class_sizes, counts, columns)]
+    return concurrently(counts.sparkSession, steps)
+
+
+def _count_numbers(rows: DataFrame) -> DataFrame:
+    """Value counts of all columns but the key, each with its ``training_count``. Values of other types count as 0."""
+    values = {
+        name: f"double({quoted(name)})" if kind in NUMERIC_TYPES else f"if({quoted(name)} is null, null, 0D)"
+        for name, kind in rows.dtypes
+        if name != KEY
+    }
+    in_training = F.count_if("is_training").alias("training_count")
+    return expression_counts(rows, values, "double", {"is_training": is_training_sql()}, [in_training])
+
+
+def _null_shares_and_class_sizes(numbers: DataFrame, columns: Sequence[str]) -> tuple[dict[str, float], ClassSizes]:
+    """Both follow from the value counts. The label is never null, so its counts cover every row."""
+    sums = numbers.groupBy("column_name").agg(
+        F.sum("row_count").alias("filled"),
+        F.expr("sum(if(value != 1, training_count, 0)) as legit"),
+        F.expr("sum(if(value = 1, training_count, 0)) as fraud"),
+    )
+    per_column = {row.column_name: row for row in sums.collect()}
+    if LABEL not in per_column:
+        return dict.fromkeys(columns, 0.0), ClassSizes(0, 0)
+    label, filled = per_column[LABEL], {name: row.filled for name, row in per_column.items()}
+    null_shares = {name: (label.filled - filled.get(name, 0)) / label.filled for name in columns}
+    return null_shares, ClassSizes(label.legit, label.fraud)
 
 
-def _learn_categories(training: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+def _learn_categories(payments: Payments, columns: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    training = payments.select(KEY, *columns).where(is_training_sql())
     counts, categories = checkpointed(category_counts(training, columns)), {name: [] for name in columns}
     for row in sorted(commonest_categories(counts).collect(), key=lambda row: row.category_no):
         categories[row.column_name].append(row.category)

@@ -8,8 +8,9 @@ Columns are read a group at a time, so the table should come from a columnar sou
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import (
     NUMERIC_TYPES,
     array_of,
+    array_sql,
     literal,
     number_sql,
     numeric_columns,
@@ -36,16 +38,21 @@ MEDIAN_SKETCH_SIZE = 8_192
 CARDINALITY_LOG2_BUCKETS = 14
 
 
-def _cells(df: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per row of ``df`` and SQL expression, with the expression's ``position`` and its ``value``."""
+def _cells(df: DataFrame, values: Sequence[str], value_type: str, carry: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per row of ``df`` and SQL expression, with the expression's ``position`` and its ``value``.
+
+    The expressions in ``carry`` are worked out once per row, and go along with its cells under their names.
+    """
+    carry = carry or {}
+    carried = [f"{expression} as {name}" for name, expression in carry.items()]
     scans = math.ceil(len(values) / COLUMNS_PER_SCAN) or 1
     starts = [scan * len(values) // scans for scan in range(scans + 1)]
     groups = (
-        df.select(*keep, F.expr(f"{start} as start"), array_of(values[start:end], value_type).alias("values"))
-        for start, end in zip(starts, starts[1:])
+        df.selectExpr(*carried, f"{start} as start", f"{array_sql(values[start:end], value_type)} as values")
+        for start, end in pairwise(starts)
     )
-    unrolled = reduce(DataFrame.union, groups).selectExpr(*keep, "start", "posexplode_outer(values)")
-    return unrolled.where("pos >= 0").selectExpr(*keep, "start + pos as position", "col as value")
+    unrolled = reduce(DataFrame.union, groups).selectExpr(*carry, "start", "posexplode_outer(values)")
+    return unrolled.where("pos >= 0").selectExpr(*carry, "start + pos as position", "col as value")
 
 
 def _column_name(columns: Iterable[str]) -> Column:
@@ -80,19 +87,15 @@ def _null_figures(rows: Column, filled: Column) -> list[Column]:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """Each column's ``row_count``, ``null_count``, ``null_share`` and ``null_pct``. NaN and empty text aren't null."""
-    counts = [f"struct(count(*), count({quoted(name)}))" for name in df.columns]
-    return _cells(df, counts, "struct<rows: bigint, filled: bigint>").select(
-        F.expr("position + 1 as column_no"),
-        _column_name(df.columns),
-        *_null_figures(F.col("value.rows"), F.col("value.filled")),
-    )
+    filled = _cells(df, [f"count({quoted(name)})" for name in df.columns], "bigint", {"row_count": "count(*)"})
+    return filled.select(_column_name(df.columns), *_null_figures(F.col("row_count"), F.col("value")))
 
 
-def missing_values(df: DataFrame) -> DataFrame:
-    """Each column's nulls, ranked by their rounded percentage and then by column order."""
+def rank_by_nulls(nulls: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rank the :func:`null_counts` of a table by their rounded percentage, and then by the order of its columns."""
+    column_no = F.array_position(literal(list(columns), "array<string>"), F.col("column_name"))
     # The window covers one row per column of the table.
-    rank = F.row_number().over(Window.orderBy(F.desc("null_pct"), "column_no"))
-    ranked = null_counts(df).withColumn("report_rank", rank)
+    ranked = nulls.withColumn("report_rank", F.row_number().over(Window.orderBy(F.desc("null_pct"), column_no)))
     return ranked.selectExpr("column_name", "null_count as missing_count", "null_pct as missing_pct", "report_rank")
 
 
@@ -140,14 +143,27 @@ def value_counts(
 
     Null is a value only with ``count_nulls``. Further ``aggregates`` may use the columns named in ``carry``.
     """
-    cells = _cells(df, [f"cast({quoted(name)} as {value_type})" for name in columns], value_type, carry)
+    values = {name: f"cast({quoted(name)} as {value_type})" for name in columns}
+    return expression_counts(df, values, value_type, {name: name for name in carry}, aggregates, count_nulls)
+
+
+def expression_counts(
+    df: DataFrame,
+    values: Mapping[str, str],
+    value_type: str,
+    carry: Mapping[str, str] | None = None,
+    aggregates: Sequence[Column] = (),
+    count_nulls: bool = False,
+) -> DataFrame:
+    """Like :func:`value_counts` for named SQL expressions, which saves a projection of the whole wide table."""
+    cells = _cells(df, list(values.values()), value_type, carry)
     # Whole numbers held as doubles all end in zero bits, and would collide in Spark's fast aggregation map.
     counts = (
         (cells if count_nulls else cells.where("value is not null"))
         .groupBy("position", F.hash("value"), "value")
         .agg(F.count("*").alias("row_count"), *aggregates)
     )
-    return counts.select(_column_name(columns), *counts.columns[2:])
+    return counts.select(_column_name(values), *counts.columns[2:])
 
 
 def column_medians(number_counts: DataFrame) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.execution import WIDE_ROWS, session_defaults
 from riskframe.functions.columns import NUMERIC_TYPES, literal, quoted
 from riskframe.functions.features import FEATURES
+from riskframe.operators.identity import Payments
 from riskframe.operators.preparation import CATEGORICAL, ENGINEERED, NUMERIC, ModelInput
-from riskframe.schema import KEY, LABEL, UNKNOWN
+from riskframe.schema import IDENTITY_TYPES, KEY, LABEL, UNKNOWN
 
 SAMPLE_ROWS = 50
 INDEX_SUFFIX = "_idx"
@@ -26,19 +28,26 @@ class Template:
     samples: Sequence[Mapping[str, object]]
 
     @classmethod
-    def take(cls, transactions: DataFrame, identities: DataFrame, rows: int = 1) -> Template:
-        """Take the first rows of the join, ordered by key and then by each identity column.
+    def take(cls, payments: Payments, rows: int = 1, columns: Collection[str] | None = None) -> Template:
+        """Take the first rows of the join, ordered by key and then by each identity column; all columns by default.
 
         The key column alone says which payments those are. Only their rows are then read and joined.
         """
-        keys = [row[KEY] for row in transactions.select(KEY).orderBy(KEY).limit(rows).collect()]
-        wanted, order = F.col(KEY).isin(keys), [KEY, *map(quoted, identities.columns)]
+        keys = [row[KEY] for row in payments.transactions.select(KEY).orderBy(KEY).limit(rows).collect()]
+        order = [name for name in payments.types if name in IDENTITY_TYPES or name in payments.identity_columns]
+        unwanted = set() if columns is None else set(payments.types) - {*columns, *order}
+
+        def first(table: DataFrame) -> DataFrame:
+            by = F.expr(f"struct({', '.join(quoted(name) for name in order if name in table.columns)})")
+            return table.where(F.col(KEY).isin(keys)).drop(LABEL, *unwanted).orderBy(by).limit(rows)
+
         # No more rows of either side can be among the first of the join, however often a key repeats.
-        first_transactions = transactions.drop(LABEL).where(wanted).orderBy(KEY).limit(rows)
-        joined = first_transactions.join(identities.where(wanted).orderBy(*order).limit(rows), KEY, "left")
-        types = dict(joined.dtypes)
-        first = joined.orderBy(*order).limit(rows).collect()
-        return cls(types, [_filled(row.asDict(), types) for row in first])
+        sample = first(payments.transactions)
+        if payments.identities is not None:
+            sample = first(sample.join(first(payments.identities), KEY, "left"))
+        types = dict(sample.dtypes)
+        with session_defaults(sample.sparkSession, WIDE_ROWS):
+            return cls(types, [_filled(row.asDict(), types) for row in sample.collect()])
 
     @property
     def row(self) -> Mapping[str, object]:

@@ -22,11 +22,17 @@ def nan_entries(array: str) -> Column:
     return F.size(array) - F.size(F.array_remove(array, float("nan")))
 
 
-def filled_numbers(fill: Mapping[str, float], present: Collection[str]) -> Column:
-    """The columns named in ``fill`` as an array; a null, a NaN or an absent column takes the value given there."""
+def filled_numbers(fill: Mapping[str, float], types: Mapping[str, str]) -> Column:
+    """The columns named in ``fill`` as an array, for a table with these column types.
+
+    A null, a NaN, text that is no number and an absent column take the value given in ``fill``.
+    """
 
     def entry(name: str, value: str) -> str:
-        return f"nanvl(coalesce(try_cast({quoted(name)} as double), {value}), {value})" if name in present else value
+        if name not in types:
+            return value
+        number = quoted(name) if types[name] == "double" else f"try_cast({quoted(name)} as double)"
+        return f"nanvl(coalesce({number}, {value}), {value})"
 
     return array_of((entry(name, double_sql(value)) for name, value in fill.items()), "double")
 

@@ -82,11 +82,12 @@ def with_positions(df: DataFrame, known: Sequence[Sequence[str]]) -> DataFrame:
 
     Places count from 0, and a value that is not listed gets the length of the list.
     """
-    # The lists are in order of frequency, so a search mostly ends within the first entries.
-    sizes = enumerate(map(len, known))
-    places = (f"pmod(array_position(known[{no}], categories[{no}]) - 1, {size + 1})" for no, size in sizes)
-    with_lists = df.withColumn("known", literal(list(known), "array<array<string>>"))
-    return with_lists.withColumn("indexes", array_of(places, "int")).drop("known")
+
+    def place(listed: Column, category: Column) -> Column:
+        # The lists are in order of frequency, so a search mostly ends within the first entries.
+        return F.pmod(F.array_position(listed, category) - 1, F.size(listed) + 1).cast("int")
+
+    return df.withColumn("indexes", F.zip_with(literal(list(known), "array<array<string>>"), "categories", place))
 
 
 @dataclass(frozen=True)

@@ -34,7 +34,7 @@ from riskframe.operators.profile import null_counts
 from riskframe.schema import AMOUNT, KEY, LABEL, TIME, UNKNOWN
 from riskframe.sources.folders import job_folder
 from riskframe.sources.model_store import save_preparation
-from riskframe.sources.payments import Payments, read_joined, read_labelled
+from riskframe.sources.payments import read_labelled, read_payments
 from riskframe.sources.tables import read_table, write_table
 
 __all__ = [
@@ -53,9 +53,9 @@ log = logging.getLogger(__name__)
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``train_dense``, the joined training data without its mostly null columns, and say which stayed."""
-    payments = Payments.read(spark, data_dir, "train")
-    null_shares = dict(null_counts(payments.joined()).select("column_name", "null_share").collect())
-    dense = payments.joined(spread_out=True).drop(*sparse_columns(null_shares))
+    payments = read_payments(spark, data_dir, "train")
+    null_shares = dict(payments.per_column(null_counts).select("column_name", "null_share").collect())
+    dense = payments.joined(spread).drop(*sparse_columns(null_shares))
     write_table(dense, job_folder(spark, output_dir, "drop_sparse_columns"), "train_dense")
     kept_no = {name: place for place, name in enumerate(dense.columns, 1)}
     rows = [(name, share, name in kept_no, kept_no.get(name)) for name, share in null_shares.items()]
@@ -64,7 +64,7 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def fill_unknown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``train_filled``, the joined training data without null text, and return a few of its columns."""
-    joined = read_joined(spark, data_dir, "train", spread_out=True)
+    joined = read_payments(spark, data_dir, "train").joined(spread)
     filled = fill_text(joined.withColumn("filled_cells", missing_texts(text_columns(joined))))
     return write_table(filled, job_folder(spark, output_dir, "fill_unknown"), "train_filled").select(
         KEY, "product_cd", "card2", "card6", "p_emaildomain", "m4", "id_15", "device_info", "filled_cells"
@@ -73,7 +73,7 @@ def fill_unknown(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def fit_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write ``fill_values``: each training column's exact median or commonest text, as a default row for serving."""
-    values = typical_values(read_joined(spark, data_dir, "train").drop(KEY, LABEL))
+    values = typical_values(read_payments(spark, data_dir, "train"), exclude=(KEY, LABEL))
     return write_table(values, job_folder(spark, output_dir, "fit_fill_values"), "fill_values")
 
 
@@ -99,7 +99,7 @@ def impute_median_train_only(spark: SparkSession, data_dir: str, output_dir: str
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class sizes and fraud rate of the joined training rows, the hold-out rows and both together."""
-    return split_balance(with_split(read_joined(spark, data_dir, "train").select(KEY, LABEL)))
+    return split_balance(with_split(read_payments(spark, data_dir, "train").select(KEY, LABEL)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,15 +117,10 @@ def prepare_training_data(spark: SparkSession, data_dir: str, output_dir: str |
     """
     folder = job_folder(spark, output_dir, "prepare_training_data")
     data = read_labelled(spark, data_dir)
-    prepared, _, balance = concurrently(
-        spark,
-        [
-            partial(write_table, data.preparation.clean(data.rows), folder, "prepared", [SPLIT]),
-            partial(save_preparation, spark, data.preparation, folder),
-            partial(write_table, split_balance(data.rows), folder, "prepared_balance"),
-        ],
-    )
-    for side in balance.collect():
+    rows = data.weighted(data.preparation.clean(data.payments.joined(spread)))
+    write_rows = partial(write_table, rows, folder, "prepared", [SPLIT])
+    prepared, _ = concurrently(spark, [write_rows, partial(save_preparation, spark, data.preparation, folder)])
+    for side in write_table(split_balance(prepared), folder, "prepared_balance").collect():
         log.info("Prepared %s: %d rows, fraud rate %s", side.split_name, side.total_rows, side.fraud_rate)
     blanks = {AMOUNT: 0.0, "dist1": 0.0, "dist2": 0.0, "d6": 0.0, "device_type": UNKNOWN}
     sources = (F.lit(blank).alias(name) if name in data.preparation.dropped else name for name, blank in blanks.items())

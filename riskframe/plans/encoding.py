@@ -30,7 +30,7 @@ from riskframe.operators.vocabulary import (
 from riskframe.schema import CATEGORICAL_COLUMNS, KEY, LABEL, TIME
 from riskframe.sources.folders import job_folder
 from riskframe.sources.model_store import save_preparation
-from riskframe.sources.payments import read_joined, read_labelled
+from riskframe.sources.payments import read_labelled, read_payments
 from riskframe.sources.tables import read_table, write_table
 
 __all__ = [
@@ -48,8 +48,12 @@ __all__ = [
 NOT_INPUTS = (KEY, LABEL, TIME)
 
 
+def _categorical_columns(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return read_payments(spark, data_dir, dataset).select(KEY, *CATEGORICAL_COLUMNS)
+
+
 def _training_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_counts(read_joined(spark, data_dir, "train"))
+    return category_counts(_categorical_columns(spark, data_dir, "train"))
 
 
 def category_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,12 +71,13 @@ def fold_rare_categories(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories of the unlabelled payments that training never saw, and how many rows each affects."""
-    return unseen_values(read_joined(spark, data_dir, "test"), _training_categories(spark, data_dir))
+    return unseen_values(_categorical_columns(spark, data_dir, "test"), _training_categories(spark, data_dir))
 
 
 def _indexed_test_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[DataFrame, Vocabulary]:
-    vocabulary = Vocabulary.of(category_index(spark, data_dir, output_dir))
-    rows = read_joined(spark, data_dir, "test")
+    learn = partial(category_index, spark, data_dir, output_dir)
+    table, rows = concurrently(spark, [learn, partial(_categorical_columns, spark, data_dir, "test")])
+    vocabulary = Vocabulary.of(table)
     texts = rows.select(KEY, filled_texts(CATEGORICAL_COLUMNS, rows.columns).alias("categories"))
     return vocabulary.with_indexes(texts), vocabulary
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from riskframe.execution import concurrently, spread
 from riskframe.operators.cleaning import nans_to_null
 from riskframe.operators.frames import small_table, stack
-from riskframe.operators.identity import attach_identity, join_coverage
+from riskframe.operators.identity import Payments, join_coverage
 from riskframe.operators.profile import column_stats
-from riskframe.operators.serving import SAMPLE_ROWS
+from riskframe.operators.serving import SAMPLE_ROWS, Template
 from riskframe.schema import AMOUNT, DATASETS, KEY, LABEL, RAW_TABLES, TIME
 from riskframe.sources.exports import export_csv, export_json
 from riskframe.sources.folders import job_folder
-from riskframe.sources.payments import HAS_IDENTITY, read_dataset, read_template
+from riskframe.sources.payments import HAS_IDENTITY, read_dataset, read_payments
 from riskframe.sources.tables import read_csv_table, read_table, write_table
 
 __all__ = ["ingest_raw_csv", "merge_identity", "identity_coverage", "export_json_records", "sample_template_export"]
@@ -45,7 +45,7 @@ def merge_identity(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def merge(dataset: str) -> DataFrame:
         transactions, identities = read_dataset(spark, data_dir, dataset)
-        joined = attach_identity(spread(transactions), identities.withColumn(HAS_IDENTITY, F.lit(True)))
+        joined = Payments(transactions, identities.withColumn(HAS_IDENTITY, F.lit(True))).joined(spread)
         marked = joined.withColumn(HAS_IDENTITY, F.col(HAS_IDENTITY).isNotNull())
         label = LABEL if LABEL in joined.columns else F.lit(None).cast("int").alias(LABEL)
         return write_table(marked, folder, f"{dataset}_joined").select(
@@ -70,7 +70,7 @@ def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def sample_template_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the first 50 unlabelled payments, gaps filled, as a CSV file that clients can model uploads on."""
-    template = read_template(spark, data_dir, SAMPLE_ROWS)
+    template = Template.take(read_payments(spark, data_dir, "test"), SAMPLE_ROWS)
     rows = [(sample_no, *sample.values()) for sample_no, sample in enumerate(template.samples, 1)]
     sample = small_table(spark, rows, f"sample_no int, {template.schema}")
     folder = job_folder(spark, output_dir, "sample_template_export")

@@ -17,14 +17,15 @@ from riskframe.operators.profile import (
     approximate_cardinalities,
     approximate_medians,
     column_stats,
-    missing_values,
+    null_counts,
+    rank_by_nulls,
     repeated_keys,
     table_profile,
     text_profile,
 )
 from riskframe.operators.vocabulary import MAX_BINS
 from riskframe.schema import CATEGORICAL_COLUMNS, DATASETS, KEY, LABEL, RAW_TABLES
-from riskframe.sources.payments import read_joined
+from riskframe.sources.payments import read_payments
 from riskframe.sources.tables import read_table
 
 __all__ = [
@@ -70,25 +71,27 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the joined training data, ranked by their share of nulls."""
-    return missing_values(read_joined(spark, data_dir, "train"))
+    payments = read_payments(spark, data_dir, "train")
+    return rank_by_nulls(payments.per_column(null_counts), list(payments.types))
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct values of every training column, to spot constant ones and ones beyond the trees' bins."""
-    estimates = approximate_cardinalities(read_joined(spark, data_dir, "train"))
+    estimates = read_payments(spark, data_dir, "train").per_column(approximate_cardinalities)
     return estimates.withColumn("over_bin_limit", F.col("approx_distinct") > MAX_BINS)
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputation medians with a bounded rank error, for when exact ones are not worth a shuffle of value counts."""
-    return approximate_medians(read_joined(spark, data_dir, "train"), exclude=(KEY, LABEL))
+    return read_payments(spark, data_dir, "train").per_column(partial(approximate_medians, exclude=(KEY, LABEL)))
 
 
 def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null shares, means and deviations of training and new data side by side, to see if the cleaning still suits."""
 
     def described(dataset: str) -> DataFrame:
-        return column_stats(read_joined(spark, data_dir, dataset).drop(KEY, LABEL)).select(
+        stats = read_payments(spark, data_dir, dataset).per_column(column_stats)
+        return stats.where(~F.col("column_name").isin(KEY, LABEL)).select(
             "column_name",
             F.col("null_share").alias(f"{dataset}_null_share"),
             F.col("mean_value").alias(f"{dataset}_mean"),
@@ -105,7 +108,7 @@ def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of every category of the columns that models see, and its share of all fraud."""
-    rows = fill_text(read_joined(spark, data_dir, "train").select(LABEL, *CATEGORICAL_COLUMNS))
+    rows = fill_text(read_payments(spark, data_dir, "train").select(LABEL, *CATEGORICAL_COLUMNS))
     return balance_by_value(rows, CATEGORICAL_COLUMNS, "string").withColumnRenamed("value", "category").drop("lift")
 
 

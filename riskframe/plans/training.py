@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.ml import Estimator
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.execution import checkpointed, concurrently
 from riskframe.functions.decisions import prediction
-from riskframe.operators.balance import holdout_rows
+from riskframe.operators.balance import is_training_sql
 from riskframe.operators.classifiers import (
     boosted_trees,
     coefficient_table,
@@ -110,7 +111,7 @@ def _tune(data: LabelledData, vectors: Vectors, grid: ForestGrid, folder: str) -
     def row(trial: Trial) -> tuple:
         return (*trial.settings, data.class_sizes.total, trial.fold_areas, trial.mean_area, trial is best)
 
-    table = small_table(data.rows.sparkSession, map(row, trials), _TRIALS)
+    table = small_table(vectors.rows.sparkSession, map(row, trials), _TRIALS)
     write_table(table.coalesce(1), folder, "tuning")
     return table, Scorer(data.preparation, random_forest(*best.settings).fit(vectors.training))
 
@@ -135,7 +136,8 @@ def publish_model_run(spark: SparkSession, data_dir: str, output_dir: str | None
     copies = (version_folder(folder), version_folder(folder, run_id))
     latest, run = concurrently(spark, [partial(load_scorer, spark, copy) for copy in copies])
     scorers = {"fitted_probability": fitted, "latest_probability": latest, "run_probability": run}
-    return score_side_by_side(holdout_rows(data.rows), scorers).select(KEY, F.lit(run_id).alias("run_id"), *scorers)
+    holdout = replace(data.payments, transactions=data.payments.transactions.where(f"not {is_training_sql()}"))
+    return score_side_by_side(holdout, scorers).select(KEY, F.lit(run_id).alias("run_id"), *scorers)
 
 
 def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None, folder: str) -> Scorer:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -52,9 +51,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, uri: str) -> int:
-    """The size of a file, given as ``DataFrame.inputFiles`` names it."""
-    file_system, location = _locate(spark, unquote(uri))
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file."""
+    file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getLen()
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.execution import concurrently, spread
-from riskframe.operators.identity import attach_identity
+from riskframe.execution import concurrently
+from riskframe.operators.identity import Payments
 from riskframe.operators.preparation import LabelledData, ModelInput, fit_preparation
 from riskframe.operators.serving import InputLayout, Template, collect_inputs
 from riskframe.sources.model_store import load_preparation, version_folder
@@ -24,41 +24,22 @@ def read_dataset(spark: SparkSession, data_dir: str, dataset: str) -> tuple[Data
     return tuple(concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names]))
 
 
-@dataclass(frozen=True)
-class Payments:
-    """The payments of a dataset, and the identities that have yet to be joined to them, if any."""
-
-    transactions: DataFrame
-    identities: DataFrame | None
-
-    @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, dataset: str) -> Payments:
-        """Read the raw tables or, in a folder without them, their stored join, which saves every job the shuffle."""
-        stored = f"{dataset}_joined"
-        if has_table(spark, data_dir, f"{dataset}_transaction") or not has_table(spark, data_dir, stored):
-            return cls(*read_dataset(spark, data_dir, dataset))
-        return cls(read_table(spark, data_dir, stored).drop(HAS_IDENTITY), None)
-
-    def joined(self, spread_out: bool = False) -> DataFrame:
-        """The payments with their identities. Jobs that work on whole rows have small tables ``spread_out``."""
-        transactions = spread(self.transactions) if spread_out else self.transactions
-        return transactions if self.identities is None else attach_identity(transactions, self.identities)
-
-
-def read_joined(spark: SparkSession, data_dir: str, dataset: str, spread_out: bool = False) -> DataFrame:
-    """The payments of ``train`` or ``test`` with their identities."""
-    return Payments.read(spark, data_dir, dataset).joined(spread_out)
+def read_payments(spark: SparkSession, data_dir: str, dataset: str) -> Payments:
+    """The payments of ``train`` or ``test``: the raw tables or, in a folder without them, their stored join."""
+    stored = f"{dataset}_joined"
+    if has_table(spark, data_dir, f"{dataset}_transaction") or not has_table(spark, data_dir, stored):
+        return Payments(*read_dataset(spark, data_dir, dataset))
+    return Payments(read_table(spark, data_dir, stored).drop(HAS_IDENTITY))
 
 
 def read_labelled(spark: SparkSession, data_dir: str) -> LabelledData:
     """The labelled payments with their identities, and the preparation learned from them."""
-    payments = Payments.read(spark, data_dir, "train")
-    return replace(fit_preparation(payments.joined()), payments=payments.joined(spread_out=True))
+    return fit_preparation(read_payments(spark, data_dir, "train"))
 
 
-def read_template(spark: SparkSession, data_dir: str, rows: int = 1) -> Template:
-    """The serving template, taken from the first unlabelled payments."""
-    return Template.take(*read_dataset(spark, data_dir, "test"), rows)
+def read_template(spark: SparkSession, data_dir: str, columns: Collection[str] | None = None) -> Template:
+    """The serving template, taken from the first unlabelled payment: the named columns, or all."""
+    return Template.take(read_payments(spark, data_dir, "test"), columns=columns)
 
 
 def read_inputs(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> list[ModelInput]:
@@ -71,9 +52,10 @@ def read_inputs(spark: SparkSession, data_dir: str, model_dir: str | None = None
 def read_inputs_and_template(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> tuple[list[ModelInput], Template]:
-    """Both :func:`read_inputs` and :func:`read_template`."""
-    steps = [partial(read_inputs, spark, data_dir, model_dir), partial(read_template, spark, data_dir)]
-    return tuple(concurrently(spark, steps))
+    """The inputs of :func:`read_inputs`, and the template's values for them."""
+    steps = [partial(read_inputs, spark, data_dir, model_dir), partial(read_payments, spark, data_dir, "test")]
+    inputs, payments = concurrently(spark, steps)
+    return inputs, Template.take(payments, columns=[entry.feature for entry in inputs])
 
 
 def read_layout(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> InputLayout:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from riskframe.execution import cached, stage
+from riskframe.execution import WIDE_ROWS, cached, session_defaults, stage
 from riskframe.schema import RAW_TABLES
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.folders import child, exists
@@ -45,7 +45,8 @@ def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one of that name, and return it as read from there."""
     path = table_path(folder, name)
-    df.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    with session_defaults(df.sparkSession, WIDE_ROWS):
+        df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
     written = df.sparkSession.read.schema(df.schema).parquet(path)
     return written.to(df.schema.toNullable()) if partition_by else written
 

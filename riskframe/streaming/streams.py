@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from riskframe.execution import session_defaults
 from riskframe.sources.folders import child, exists
 from riskframe.sources.tables import table_path
 
@@ -75,22 +75,10 @@ def checkpoint_folder(folder: str, job: str) -> str:
 def run_stream(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, pace: Pace) -> None:
     """Start a stream where its checkpoint left off, and wait for it to end."""
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    with _defaults(spark, _STATE_ON_DISK):
+    # A stream copies the session's settings when it starts.
+    with session_defaults(spark, _STATE_ON_DISK):
         query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

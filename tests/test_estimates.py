@@ -14,7 +14,7 @@ from riskframe.operators.curves import curve_points, pr_area, roc_area, thinned_
 from riskframe.operators.profile import approximate_cardinalities, approximate_medians
 from riskframe.plans.evaluation import binned_auc, pr_auc, roc_auc
 from riskframe.plans.profiling import approx_cardinality, approx_medians
-from riskframe.sources.payments import read_joined
+from riskframe.sources.payments import read_payments
 from tests.support import assert_rows
 
 
@@ -38,7 +38,7 @@ def check_cardinalities(estimates, table):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_estimates_of_the_training_columns(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    table = read_joined(spark, data_dir, "train").toArrow()
+    table = read_payments(spark, data_dir, "train").joined().toArrow()
     medians, cardinalities = (spark.createDataFrame(job(spark, data_dir).toArrow()) for job in (approx_medians, approx_cardinality))
     assert (medians.count(), cardinalities.count()) == (401, 434)
     assert cardinalities.where("over_bin_limit != (approx_distinct > 128)").isEmpty()
