@@ -13,6 +13,8 @@ SHOWN_DECIMALS = 4
 MEDIUM_RISK_FROM = 0.25
 HIGH_RISK_FROM = 0.75
 
+PROBABILITY_BINS = 10
+
 
 def probability_or_zero(probability: str = "probability") -> Column:
     """The probability, with a missing one counting as no risk."""
@@ -43,3 +45,8 @@ def risk_band(probability: str = "probability") -> Column:
     """``low``, ``medium`` or ``high``; a band includes its lower bound."""
     risk = probability_or_zero(probability)
     return F.when(risk < MEDIUM_RISK_FROM, "low").when(risk < HIGH_RISK_FROM, "medium").otherwise("high")
+
+
+def probability_bin(probability: str = "probability") -> Column:
+    """The tenth of the scale that a probability lies in, from 0 to 9; certainty belongs to the last."""
+    return F.least(F.floor(probability_or_zero(probability) * PROBABILITY_BINS), F.lit(PROBABILITY_BINS - 1)).cast("int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml import Model
@@ -28,6 +29,9 @@ from riskframe.schema import LABEL
 
 SEED = 42
 
+# Stands in for the infinite intercept of a fit to a single class; its loss is below a double's precision.
+_CERTAIN_MARGIN = 40.0
+
 _COLUMNS = {"labelCol": LABEL, "weightCol": WEIGHT}
 _TREES = {**_COLUMNS, "maxBins": MAX_BINS, "seed": SEED}
 
@@ -74,7 +78,8 @@ def coefficient_table(model: LogisticRegressionModel, vectors: LinearVectors) ->
     """Every slot's coefficient by name, the intercept as slot -1, and the objective that the fit reached."""
     spark = vectors.rows.sparkSession
     objective = model.summary.objectiveHistory[-1]
-    values = enumerate([model.intercept, *model.coefficients.toArray().tolist()], start=-1)
+    intercept = math.copysign(_CERTAIN_MARGIN, model.intercept) if math.isinf(model.intercept) else model.intercept
+    values = enumerate([intercept, *model.coefficients.toArray().tolist()], start=-1)
     names = small_table(spark, [(-1, "(intercept)")], vectors.slot_names.schema).union(vectors.slot_names)
     coefficients = small_table(spark, values, "slot_no int, coefficient double")
     return names.join(coefficients, "slot_no").withColumn("objective", F.lit(objective))

@@ -12,9 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import stage
+from riskframe.execution import checkpointed, stage
+from riskframe.functions.columns import numeric_columns
+from riskframe.operators.identity import Payments
 from riskframe.operators.ordered import quantiles, running_totals, value_blocks
-from riskframe.schema import LABEL
+from riskframe.operators.profile import value_counts
+from riskframe.schema import KEY, LABEL
 
 # Thinned curves are cut at quantiles of all scores and, to follow the rare class, of the fraud scores.
 # Every cut is a group of its own and so is every gap between two, which makes about 1,000 groups.
@@ -104,3 +107,20 @@ def pr_area() -> Column:
     precision_before = F.coalesce(F.try_divide(fraud_before, fraud_before + legit_before), _precision())
     area = F.try_divide(F.sum(F.col("fraud") * (precision_before + _precision()) / 2), F.sum("fraud"))
     return F.when(F.sum("legit") > 0, area)
+
+
+def column_areas(payments: Payments) -> DataFrame:
+    """Take each numeric column as a score of its own: its ``value_count``, ``fraud_rows`` and exact ``roc_auc``."""
+    fraud = F.count_if(F.col(LABEL) == 1).alias("fraud")
+
+    def count_values(part: DataFrame) -> DataFrame:
+        return value_counts(part, numeric_columns(part, (KEY, LABEL)), "double", [LABEL], [fraud])
+
+    counts = checkpointed(payments.per_column(count_values, shared=[LABEL]))
+    numbers = counts.where("not isnan(value)").selectExpr("*", "row_count - fraud as legit")
+    blocks = value_blocks(numbers, "value", descending=True)
+    return (
+        running_totals(blocks, ["column_name"], [F.desc("value")], ["fraud"])
+        .groupBy("column_name")
+        .agg(F.sum("row_count").alias("value_count"), F.sum("fraud").alias("fraud_rows"), roc_area().alias("roc_auc"))
+    )

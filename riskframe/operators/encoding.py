@@ -55,12 +55,19 @@ class Vectors:
         return holdout_rows(self.rows)
 
 
+@dataclass(frozen=True)
+class TreeVectors(Vectors):
+    """Unscaled vectors with category indexes, and the ``fewest_rows`` that MLlib will fit a tree on."""
+
+    fewest_rows: int
+
+
 def tree_arrays(data: LabelledData) -> DataFrame:
     """Each row's tree inputs as the array ``features``."""
     return data.preparation.with_tree_inputs(data.aligned()).select(*ROW_COLUMNS, "features")
 
 
-def tree_vectors(data: LabelledData) -> Vectors:
+def tree_vectors(data: LabelledData) -> TreeVectors:
     """The tree inputs as vectors whose category indexes are marked as unordered."""
     inputs, training_size = data.preparation.inputs, data.class_sizes.total
     # MLlib wants no more categories than rows; a set that small has nothing in the last bucket anyway.
@@ -73,7 +80,8 @@ def tree_vectors(data: LabelledData) -> Vectors:
     vector = array_to_vector(F.col("features")).alias("features", metadata=attributes)
     steps = [partial(tree_arrays, data), partial(_largest_key_rows, data.payments)]
     rows = arrange_by_content(*concurrently(data.category_counts.sparkSession, steps), training_size)
-    return Vectors(checkpointed(rows.select(*ROW_COLUMNS, vector)), data.class_sizes)
+    most_categories = max((slot["num_vals"] for slot in nominal), default=1)
+    return TreeVectors(checkpointed(rows.select(*ROW_COLUMNS, vector)), data.class_sizes, most_categories)
 
 
 def _largest_key_rows(payments: Payments) -> int:

@@ -6,21 +6,18 @@ expensive step of most jobs. :class:`Payments` lets each job make only as much o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import input_bytes
+from riskframe.execution import checkpointed, input_bytes
+from riskframe.functions.columns import quoted
+from riskframe.operators.skew import crowded_keys, is_among, repeated_key_counts
 from riskframe.schema import KEY
 
-# A key is crowded above this many identity rows and this share of them, so there are at most 1,000 such keys.
-CROWDED_ROWS = 50_000
-CROWDED_SHARE = 0.001
-
 # The repeated keys of the identities, without any other column, are broadcast up to this many rows.
 MAX_BROADCAST_KEYS = 4_000_000
 
@@ -30,27 +27,6 @@ UNCHECKED_BYTES = 512 * 1024
 Transformation = Callable[[DataFrame], DataFrame]
 
 
-class KeyRepeats(NamedTuple):
-    """How many ``rows`` of a table share their key with another, and the ``crowded`` keys, too large for one task."""
-
-    rows: int
-    crowded: list
-
-
-def _rows_per_key(df: DataFrame, key: str) -> DataFrame:
-    return df.where(F.col(key).isNotNull()).groupBy(key).count()
-
-
-def count_repeats(df: DataFrame, key: str) -> KeyRepeats:
-    """Measure a table's repeats from its key column alone."""
-    per_key = _rows_per_key(df, key)
-    figures = ("sum(count)", "sum(count) filter (where count > 1)", "max(count)")
-    all_rows, repeated_rows, largest = per_key.selectExpr(*(f"zeroifnull({figure})" for figure in figures)).first()
-    limit = max(CROWDED_ROWS, CROWDED_SHARE * all_rows)
-    crowded = per_key.where(F.col("count") > limit).collect() if largest > limit else []
-    return KeyRepeats(repeated_rows, [row[key] for row in crowded])
-
-
 @dataclass(frozen=True)
 class Payments:
     """Transactions left-joined with identities: one row per transaction row and matching identity row.
@@ -73,8 +49,15 @@ class Payments:
         return dict(self.transactions.dtypes + ([] if self.identities is None else self.identities.dtypes))
 
     @cached_property
-    def _repeats(self) -> KeyRepeats | None:
-        return count_repeats(self.identities, self.key) if input_bytes(self.identities) > UNCHECKED_BYTES else None
+    def _repeats(self) -> DataFrame | None:
+        """The ``count`` of each key with several identity rows; None for identities too few to be worth the look."""
+        if input_bytes(self.identities) <= UNCHECKED_BYTES:
+            return None
+        return checkpointed(repeated_key_counts(self.identities, self.key))
+
+    @cached_property
+    def _crowded(self) -> list:
+        return [] if self._repeats is None else crowded_keys(self._repeats, self.key)
 
     def joined(self, before_join: Transformation | None = None) -> DataFrame:
         """The joined rows. ``before_join`` may filter the transactions, or pack their columns into fewer.
@@ -87,37 +70,38 @@ class Payments:
         transactions = before_join(self.transactions) if before_join else self.transactions
         if self.identities is None:
             return transactions
-        if self._repeats is None or not self._repeats.crowded:
+        if not self._crowded:
             return transactions.join(self.identities, self.key, "left")
-        is_crowded = F.col(self.key).isNotNull() & F.col(self.key).isin(self._repeats.crowded)
+        is_crowded = is_among(self.key, self._crowded)
         ordinary = transactions.where(~is_crowded).join(self.identities.where(~is_crowded), self.key, "left")
         return ordinary.union(transactions.where(is_crowded).join(self.identities.where(is_crowded), self.key))
 
     def select(self, *columns: str) -> DataFrame:
         """A few columns of the joined rows."""
-        own = [name for name in self.transactions.columns if name == self.key or name in columns]
-        return self.joined(lambda transactions: transactions.select(*own)).select(*columns)
+        own = [quoted(name) for name in self.transactions.columns if name == self.key or name in columns]
+        return self.joined(lambda transactions: transactions.selectExpr(*own)).selectExpr(*map(quoted, columns))
 
-    def per_column(self, summarise: Transformation, keep_key: bool = False) -> DataFrame:
+    def per_column(self, summarise: Transformation, shared: Sequence[str] = ()) -> DataFrame:
         """Summarise each joined column on its own, as a rule without shuffling the transactions.
 
         ``summarise`` is applied to the transaction columns and to the identity columns, and its results
-        are stacked. Both parts have a row for every joined row; the second has the key only on request.
+        are stacked. Both parts have a row for every joined row, and the ``shared`` transaction columns.
         """
         if self.identities is None:
             return summarise(self.transactions)
-        facts = self.joined(lambda transactions: transactions.select(self.key))
-        return summarise(self._multiplied_transactions()).union(summarise(facts if keep_key else facts.drop(self.key)))
+        facts = self.select(*shared, *self.identity_columns)
+        return summarise(self._multiplied_transactions()).union(summarise(facts))
 
     def _multiplied_transactions(self) -> DataFrame:
         """The transaction columns of the join. Only keys with several identity rows make a difference to them."""
-        if self._repeats is None or self._repeats.crowded or self._repeats.rows > MAX_BROADCAST_KEYS:
-            return self.joined().drop(*self.identity_columns)
-        if not self._repeats.rows:
-            return self.transactions
-        repeated = _rows_per_key(self.identities, self.key).where("count > 1")
-        keys = repeated.select(F.explode(F.array_repeat(self.key, F.col("count").cast("int"))).alias(self.key))
-        return self.transactions.join(F.broadcast(keys), self.key, "left")
+        if self._repeats is not None and not self._crowded:
+            repeated_rows = self._repeats.agg(F.sum("count")).first()[0]
+            if not repeated_rows:
+                return self.transactions
+            if repeated_rows <= MAX_BROADCAST_KEYS:
+                each_row = F.explode(F.array_repeat(self.key, F.col("count").cast("int"))).alias(self.key)
+                return self.transactions.join(F.broadcast(self._repeats.select(each_row)), self.key, "left")
+        return self.joined().drop(*self.identity_columns)
 
 
 def join_coverage(transactions: DataFrame, identities: DataFrame, key: str = KEY) -> DataFrame:

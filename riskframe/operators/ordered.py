@@ -16,19 +16,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.execution import checkpointed, shuffle_tasks
-from riskframe.functions.columns import array_of, double_sql
+from riskframe.functions.columns import literal
 
 BLOCK = "block_no"
 MAX_UNCUT_ROWS = 150_000
 
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 20_000
+_STEPS_PER_PART = 10
 
 
 def quantiles(value: Column | str, parts: int) -> Column:
-    """Aggregate: values that cut a column into about equal parts, each within a tenth of a part."""
-    shares = array_of((double_sql(part / parts) for part in range(1, parts)), "double")
-    return F.percentile_approx(value, shares, 10 * parts)
+    """Aggregate: distinct values that cut a column into about equal parts.
+
+    They are picked from a finer set, so that a value with a large share of the rows uses up only one of them.
+    """
+    steps = _STEPS_PER_PART * parts
+    shares = literal([step / steps for step in range(1, steps)], "array<double>")
+    finer = F.array_distinct(F.percentile_approx(value, shares, steps))
+
+    def evenly_spaced(values: Column) -> Column:
+        return F.filter(values, lambda _, place: place.cast("bigint") * parts % F.size(values) < parts)
+
+    return F.transform(F.array(finer), evenly_spaced)[0]
 
 
 def value_blocks(df: DataFrame, value: str, cuts_from: DataFrame | None = None, descending: bool = False) -> DataFrame:

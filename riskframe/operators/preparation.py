@@ -167,7 +167,7 @@ def fit_preparation(payments: Payments, categorical: Sequence[str] = CATEGORICAL
 
 def _learn_numbers(payments: Payments, columns: Sequence[str], numeric: Sequence[str]) -> list:
     """The training medians, and the null shares with the class sizes, from one pass over the payments."""
-    counts = checkpointed(payments.per_column(_count_numbers, keep_key=True))
+    counts = checkpointed(payments.per_column(_count_numbers, shared=[KEY]))
     training = counts.where("training_count > 0").selectExpr("column_name", "value", "training_count as row_count")
     steps = [partial(collect_medians, training, numeric), partial(_null_shares_and_class_sizes, counts, columns)]
     return concurrently(counts.sparkSession, steps)

@@ -52,7 +52,11 @@ log = logging.getLogger(__name__)
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``train_dense``, the joined training data without its mostly null columns, and say which stayed."""
+    """Write ``train_dense``, the joined training data without its mostly null columns, and say which stayed.
+
+    A column goes if more than 80% of it is null; at exactly 80% it stays, and NaN is not null. ``kept_no``
+    is a column's place in the written table, from 1.
+    """
     payments = read_payments(spark, data_dir, "train")
     null_shares = dict(payments.per_column(null_counts).select("column_name", "null_share").collect())
     dense = payments.joined(spread).drop(*sparse_columns(null_shares))
@@ -63,7 +67,11 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def fill_unknown(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``train_filled``, the joined training data without null text, and return a few of its columns."""
+    """Write ``train_filled``, the joined training data without null text, and return a few of its columns.
+
+    That a value is missing says something about fraud, so it becomes the category ``Unknown``. Empty text
+    and numbers stay as they are. ``filled_cells`` counts a row's replacements.
+    """
     joined = read_payments(spark, data_dir, "train").joined(spread)
     filled = fill_text(joined.withColumn("filled_cells", missing_texts(text_columns(joined))))
     return write_table(filled, job_folder(spark, output_dir, "fill_unknown"), "train_filled").select(
@@ -72,20 +80,32 @@ def fill_unknown(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def fit_fill_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``fill_values``: each training column's exact median or commonest text, as a default row for serving."""
+    """Write ``fill_values``: each training column's exact median or commonest text, as a default row for serving.
+
+    Key and label are left out. Of two middle values the lower is the median, and of equally common texts
+    the smallest wins. A column without values has neither.
+    """
     values = typical_values(read_payments(spark, data_dir, "train"), exclude=(KEY, LABEL))
     return write_table(values, job_folder(spark, output_dir, "fit_fill_values"), "fill_values")
 
 
 def train_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``train_split``, the labelled payments with one partition for each side of the 80/20 split."""
+    """Write ``train_split``, the labelled payments with one partition for each side of the 80/20 split.
+
+    The side follows from a digest of the id alone. Copies of a payment so stay together, and any cluster
+    draws the same split.
+    """
     rows = with_split(spread(read_table(spark, data_dir, "train_transaction")))
     folder = job_folder(spark, output_dir, "train_holdout_split")
     return write_table(rows, folder, "train_split", [SPLIT]).select(KEY, LABEL, SPLIT)
 
 
 def impute_median_train_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fill the gaps of both sides with medians of the training side; write ``train_imputed`` and ``medians``."""
+    """Fill the gaps of both sides with medians of the training side; write ``train_imputed`` and ``medians``.
+
+    Hold-out rows have no say in a median, so nothing leaks from them. Null and NaN are both gaps, a column
+    without training values is filled with 0, and types stay. ``imputed_cells`` counts a row's gaps.
+    """
     folder = job_folder(spark, output_dir, "impute_median_train_only")
     rows = with_split(read_table(spark, data_dir, "train_transaction"))
     medians = fit_medians(training_rows(rows), numeric_columns(rows, exclude=(KEY, LABEL)))
@@ -98,12 +118,19 @@ def impute_median_train_only(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class sizes and fraud rate of the joined training rows, the hold-out rows and both together."""
+    """Class sizes and fraud rate of the joined training rows, the hold-out rows and both together.
+
+    Always three rows. The split is not stratified, and this shows whether the two sides came out alike.
+    """
     return split_balance(with_split(read_payments(spark, data_dir, "train").select(KEY, LABEL)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each training payment's weight, under which rare fraud counts as much as all legitimate payments."""
+    """Each training payment's weight, under which rare fraud counts as much as all legitimate payments.
+
+    With N training rows, a class of n rows weighs N / 2n; if a class is absent, all rows weigh 1.
+    Identities are not joined.
+    """
     training = training_rows(with_split(read_table(spark, data_dir, "train_transaction").select(KEY, LABEL)))
     return with_class_weights(training, ClassSizes.count(training)).select(KEY, LABEL, WEIGHT)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.decisions import is_flagged, prediction, prediction_label, shown_probability
+from riskframe.operators.monitoring import daily_drift
 from riskframe.operators.ordered import top_rows
 from riskframe.operators.summaries import amount_probability_grid, band_totals, label_counts, score_totals
 from riskframe.schema import AMOUNT, KEY
@@ -18,6 +19,7 @@ __all__ = [
     "label_distribution",
     "risk_bands",
     "amount_score_grid",
+    "score_drift",
     "flagged_rows",
     "top_risk",
     "export_scored_rows",
@@ -31,33 +33,63 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, flagged rows, flagged percentage and mean amount of each scored batch."""
+    """Size, flagged rows, flagged percentage and mean amount of each scored batch.
+
+    Every logged row counts, redeliveries too. A row is flagged above a probability of 0.5, and the mean
+    skips null and NaN amounts.
+    """
     return score_totals(_scores(spark, data_dir), ["batch_id"])
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's rows by predicted label."""
+    """Each batch's rows by predicted label.
+
+    One row per batch and label that occurs, with its share and its rank by size. A row without a
+    probability is legitimate.
+    """
     return label_counts(_scores(spark, data_dir), ["batch_id"])
 
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each batch's rows by low, medium and high risk."""
+    """Each batch's rows by low, medium and high risk.
+
+    Medium starts at a probability of 0.25 and high at 0.75; a missing probability counts as 0.
+    """
     return band_totals(_scores(spark, data_dir), ["batch_id"])
 
 
 def amount_score_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount against fraud probability as a grid of counts, which can be plotted at any number of scores."""
+    """Amount against fraud probability as a grid of counts, which can be plotted at any number of scores.
+
+    Cells are 100 wide in amount and a tenth high in probability. Rows without an amount have a null
+    ``amount_bin``.
+    """
     return amount_probability_grid(_scores(spark, data_dir))
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each day's probabilities with those of the week before, to notice a broken feed before labels arrive.
+
+    One row per UTC day with a probability. ``stability_index`` is the population stability index over
+    the tenths of the scale, and ``has_drifted`` says that it exceeds 0.2; both are null without a baseline.
+    """
+    return daily_drift(_scores(spark, data_dir))
+
+
 def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every score that was predicted as fraud."""
+    """Every score that was predicted as fraud.
+
+    This is the analysts' work list: all logged rows with a probability above 0.5, unchanged.
+    """
     flagged = _scores(spark, data_dir).where(is_flagged())
     return flagged.select("score_id", "batch_id", KEY, "scored_at", AMOUNT, "product_cd", "probability")
 
 
 def top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 riskiest scores of each batch, counting a redelivered score once."""
+    """The 100 riskiest scores of each batch, counting a redelivered score once.
+
+    Rows without a probability are left out, and ties go by payment id and then by score id.
+    """
     shown = ("score_id", KEY, AMOUNT, "probability")
     scores = _scores(spark, data_dir).where(F.col("probability").isNotNull()).select("batch_id", *shown).distinct()
     riskiest = top_rows(scores, ["batch_id"], [F.desc("probability"), KEY, "score_id"], TOP_RISK_ROWS, "risk_rank")
@@ -65,7 +97,11 @@ def top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_scored_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn raw probabilities into what clients are told, and write that as ``scored_rows.csv``."""
+    """Turn raw probabilities into what clients are told, and write that as ``scored_rows.csv``.
+
+    Probabilities are shown to four decimals, but the decision is taken before rounding. A missing
+    probability counts as 0.
+    """
     results = _scores(spark, data_dir).select(
         "score_id",
         "batch_id",

@@ -30,6 +30,24 @@ SELECT floor({number("transaction_amt")} / 100)::BIGINT AS amount_bin,
 FROM served_scores GROUP BY ALL
 """
 
+SCORE_DRIFT_SQL = """
+WITH binned AS (
+    SELECT scored_at::DATE AS own_day, least(floor(10 * probability), 9) AS bin
+    FROM served_scores WHERE probability IS NOT NULL),
+cells AS (
+    SELECT scored_day, bin, count(*) FILTER (own_day = scored_day) AS today,
+           count(*) FILTER (scored_day - own_day BETWEEN 1 AND 7) AS baseline
+    FROM (SELECT DISTINCT own_day AS scored_day, unnest(range(10)) AS bin FROM binned)
+    LEFT JOIN binned USING (bin) GROUP BY scored_day, bin),
+shares AS (
+    SELECT *, (2 * today + 1) / sum(2 * today + 1) OVER own AS p, (2 * baseline + 1) / sum(2 * baseline + 1) OVER own AS q
+    FROM cells WINDOW own AS (PARTITION BY scored_day))
+SELECT scored_day, sum(today)::BIGINT AS scored_rows, sum(baseline)::BIGINT AS baseline_rows,
+       CASE WHEN baseline_rows > 0 THEN sum((p - q) * ln(p / q)) END AS stability_index,
+       stability_index > 0.2 AS has_drifted
+FROM shares GROUP BY scored_day
+"""
+
 FLAGGED_ROWS_SQL = """
 SELECT score_id, batch_id, transaction_id, scored_at, transaction_amt, product_cd, probability
 FROM served_scores WHERE probability > 0.5

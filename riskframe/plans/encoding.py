@@ -57,20 +57,32 @@ def _training_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``vocabulary``: the training categories of the 27 categorical columns, numbered by frequency."""
+    """Write ``vocabulary``: the training categories of the 27 categorical columns, numbered by frequency.
+
+    Numbers start at 0 in each column, and ties go by code point. Null counts as unknown; other text is
+    taken exactly as it is.
+    """
     vocabulary = number_categories(checkpointed(_training_categories(spark, data_dir)))
     return write_table(vocabulary, job_folder(spark, output_dir, "category_index"), "vocabulary")
 
 
 def fold_rare_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``kept_categories``, those that fit the trees' bins, and report what each column loses by it."""
+    """Write ``kept_categories``, those that fit the trees' bins, and report what each column loses by it.
+
+    A column keeps its 127 commonest categories. The others share one bucket, ``bucket_no``, with values
+    that training never saw.
+    """
     counts = checkpointed(_training_categories(spark, data_dir))
     folder = job_folder(spark, output_dir, "fold_rare_categories")
     return folding_report(counts, write_table(commonest_categories(counts), folder, "kept_categories"))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories of the unlabelled payments that training never saw, and how many rows each affects."""
+    """The categories of the unlabelled payments that training never saw, and how many rows each affects.
+
+    A model can say nothing about these, so a growing share is a reason to retrain. A known value in another
+    spelling counts as unseen. ``first_transaction_id`` points to an example.
+    """
     return unseen_values(_categorical_columns(spark, data_dir, "test"), _training_categories(spark, data_dir))
 
 
@@ -83,27 +95,42 @@ def _indexed_test_rows(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def index_categories(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The categories of each unlabelled payment as numbers of the training vocabulary, with one more for unseen."""
+    """The categories of each unlabelled payment as numbers of the training vocabulary, with one more for unseen.
+
+    ``indexes`` has one entry per categorical column. A value that training lacks gets the size of its
+    column's vocabulary, so no payment is lost to it.
+    """
     indexed, vocabulary = _indexed_test_rows(spark, data_dir, output_dir)
     return indexed.select(KEY, "indexes", vocabulary.unseen_count().alias("unseen_count"))
 
 
 def one_hot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The categories of each unlabelled payment as the set slots of one sparse indicator vector."""
+    """The categories of each unlabelled payment as the set slots of one sparse indicator vector.
+
+    The vector has a block per categorical column and a slot per training category. An unseen value sets no
+    slot in its block.
+    """
     indexed, vocabulary = _indexed_test_rows(spark, data_dir, output_dir)
     size = F.lit(sum(vocabulary.sizes.values()))
     return indexed.select(KEY, size.alias("vector_size"), vocabulary.hot_slots().alias("hot_slots"))
 
 
 def assemble_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of each labelled payment, without key, label and time, as one vector with NaN for gaps."""
+    """The numbers of each labelled payment, without key, label and time, as one vector with NaN for gaps.
+
+    Entries are in table order, neither imputed nor scaled; ``missing_entries`` counts the gaps.
+    """
     payments = read_table(spark, data_dir, "train_transaction")
     packed = payments.select(KEY, LABEL, raw_numbers(numeric_columns(payments, NOT_INPUTS)).alias("features"))
     return packed.withColumn("missing_entries", nan_entries("features"))
 
 
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the training ``deviations``, and divide the numbers of each unlabelled payment by them."""
+    """Write the training ``deviations``, and divide the numbers of each unlabelled payment by them.
+
+    No mean is taken off, so zeros stay zero and vectors sparse. Gaps stay null, and a column that does not
+    vary in training becomes 0.
+    """
     labelled = read_table(spark, data_dir, "train_transaction")
     fitted = deviations(labelled.drop(*NOT_INPUTS, *text_columns(labelled)))
     stored = write_table(fitted, job_folder(spark, output_dir, "standard_scale"), "deviations")
@@ -112,7 +139,11 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def prepare_tree(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``tree_vectors``, the weighted inputs of tree models with a partition per side, and the ``preparation``."""
+    """Write ``tree_vectors``, the weighted inputs of tree models with a partition per side, and the ``preparation``.
+
+    A vector holds the kept, imputed numbers, the twelve features, and an index per kept categorical column,
+    with rare and unseen categories in one bucket. It has no gaps and is not scaled.
+    """
     folder = job_folder(spark, output_dir, "prepare_tree")
     data = read_labelled(spark, data_dir)
     write_vectors = partial(write_table, tree_arrays(data), folder, "tree_vectors", [SPLIT])
@@ -120,7 +151,11 @@ def prepare_tree(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def prepare_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``linear_vectors``, the weighted, one-hot and scaled inputs of linear models, a partition per side."""
+    """Write ``linear_vectors``, the weighted, one-hot and scaled inputs of linear models, a partition per side.
+
+    Every training category has a slot of its own, and every slot is divided by its deviation over training
+    rows. Vectors are stored as their non-zero ``slots`` and ``slot_values``.
+    """
     vectors = linear_vectors(read_labelled(spark, data_dir))
     sparse = {"vector_size": F.lit(vectors.size), **non_zero_entries("features")}
     rows = vectors.rows.withColumns(sparse).select(*ROW_COLUMNS, *sparse)

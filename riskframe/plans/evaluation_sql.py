@@ -93,6 +93,27 @@ SELECT {_SEGMENT}, tp, fp, fn, tn,
 FROM (SELECT {_SEGMENT}, {_confusion()} FROM segments GROUP BY ALL) JOIN areas USING ({_SEGMENT})
 """
 
+SCORE_CALIBRATION_SQL = f"""
+SELECT {_MODEL}, least(floor(10 * probability), 9)::INT AS probability_bin, count(*) AS row_count,
+       sum(is_fraud)::BIGINT AS fraud_rows, avg(probability) AS mean_probability, avg(is_fraud) AS fraud_rate,
+       avg((probability - is_fraud) ** 2) AS brier_score
+FROM {_JUDGED} GROUP BY ALL
+"""
+
+ALERT_BUDGET_SQL = f"""
+WITH placed AS (
+    SELECT *, count(*) OVER (PARTITION BY {_MODEL} ORDER BY probability DESC) AS at_least_as_risky,
+           count(*) OVER (PARTITION BY {_MODEL}) AS scored_rows
+    FROM {_JUDGED}),
+budgeted AS (
+    SELECT *, 100 * at_least_as_risky <= budget_pct * scored_rows AS is_alert
+    FROM (SELECT *, unnest([1, 2, 5, 10, 20]) AS budget_pct FROM placed))
+SELECT {_MODEL}, budget_pct, min(probability) FILTER (is_alert) AS threshold, count(*) FILTER (is_alert) AS alerts,
+       count(*) FILTER (is_alert AND is_fraud = 1) AS caught_fraud, sum(is_fraud)::BIGINT AS fraud_rows,
+       caught_fraud / nullif(alerts, 0) AS fraud_precision, caught_fraud / nullif(fraud_rows, 0) AS fraud_recall
+FROM budgeted GROUP BY {_MODEL}, budget_pct
+"""
+
 EVALUATE_MODELS_SQL = f"""
 WITH {_curves()}, by_class AS ({CLASS_METRICS_SQL})
 SELECT {_MODEL}, round_even((tp + tn) / (tp + fp + fn + tn), 4) AS accuracy,

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.execution import concurrently
 from riskframe.functions.features import (
     ACTIVITY_FEATURES,
     AMOUNT_FEATURES,
@@ -12,7 +15,7 @@ from riskframe.functions.features import (
     SOURCES,
     TIME_FEATURES,
 )
-from riskframe.operators.baselines import card_baselines, compare_with_baselines
+from riskframe.operators.cards import busy_cards, card_baselines, compare_with_baselines, recent_activity
 from riskframe.operators.cleaning import add_features, fill_text
 from riskframe.operators.frames import stack
 from riskframe.schema import DATASETS, KEY, TIME
@@ -26,6 +29,7 @@ __all__ = [
     "feat_count_recency",
     "feature_table",
     "card_spending_baseline",
+    "card_velocity",
 ]
 
 
@@ -35,34 +39,69 @@ def _feature_sources(spark: SparkSession, data_dir: str, dataset: str = "train")
 
 
 def feat_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hour, day number and weekend flag of each labelled payment."""
+    """Hour, day number and weekend flag of each labelled payment.
+
+    Time is an offset in seconds with no calendar: a weekend is the last two days of every seven. Negative
+    offsets truncate toward zero, and a missing one gives no hour, no day and no weekend.
+    """
     return add_features(_feature_sources(spark, data_dir)).select(KEY, TIME, *TIME_FEATURES)
 
 
 def feat_amount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log amount, high-amount flag and ratio of amount to card code of each labelled payment."""
+    """Log amount, high-amount flag and ratio of amount to card code of each labelled payment.
+
+    An amount is high above 500, and NaN counts as missing. Without a positive card code the ratio is 0.
+    """
     return add_features(_feature_sources(spark, data_dir)).select(KEY, *AMOUNT_FEATURES)
 
 
 def feat_email_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mail-domain and card-type flags from unfilled text, where two missing domains do not match."""
+    """The mail-domain and card-type flags from unfilled text, where two missing domains do not match.
+
+    Text compares exactly, only ASCII digits count as digits, and no flag is ever null.
+    """
     return add_features(_feature_sources(spark, data_dir)).select(KEY, *EMAIL_CARD_FEATURES)
 
 
 def feat_count_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sum of each labelled payment's activity counts and the largest of its day gaps."""
+    """The sum of each labelled payment's activity counts and the largest of its day gaps.
+
+    ``c_sum`` covers c1 to c9 and needs them all; ``d_max`` covers d1, d2, d4, d10 and d15 and needs just
+    one. A column that the input lacks altogether counts as 0.
+    """
     return add_features(_feature_sources(spark, data_dir)).select(KEY, *ACTIVITY_FEATURES)
 
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``features``: all twelve features of labelled and unlabelled payments, a partition for each."""
+    """Write ``features``: all twelve features of labelled and unlabelled payments, a partition for each.
+
+    Missing text is filled first, as in training, so two missing mail domains match. Numbers are not
+    imputed.
+    """
     payments = stack({dataset: _feature_sources(spark, data_dir, dataset) for dataset in DATASETS}, "dataset")
     features = add_features(fill_text(payments)).select("dataset", KEY, *FEATURES)
     return write_table(features, job_folder(spark, output_dir, "feature_table"), "features", ["dataset"])
 
 
 def card_spending_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write ``card_baselines``, each card's median training amount, and compare every new payment with it."""
-    baselines = card_baselines(read_table(spark, data_dir, "train_transaction"))
-    stored = write_table(baselines, job_folder(spark, output_dir, "card_spending_baseline"), "card_baselines")
-    return compare_with_baselines(read_table(spark, data_dir, "test_transaction"), stored)
+    """Write ``card_baselines``, each card's median training amount, and compare every new payment with it.
+
+    An amount far above what a card usually spends is a classic sign of fraud. Only positive card codes have
+    a history, and there is a ratio only to a positive baseline.
+    """
+    folder = job_folder(spark, output_dir, "card_spending_baseline")
+    payments = read_table(spark, data_dir, "test_transaction")
+
+    def learn() -> DataFrame:
+        return write_table(card_baselines(read_table(spark, data_dir, "train_transaction")), folder, "card_baselines")
+
+    return compare_with_baselines(payments, *concurrently(spark, [learn, partial(busy_cards, payments)]))
+
+
+def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each new payment's card was used in the hour and the day up to it, to spot bursts on a stolen card.
+
+    One row per unlabelled payment with a positive card code and a time; copies of a payment count once.
+    A span includes the payment's own second, and not the one exactly an hour or a day earlier.
+    """
+    return recent_activity(read_table(spark, data_dir, "test_transaction"))

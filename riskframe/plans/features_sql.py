@@ -31,3 +31,11 @@ FROM test_transaction
 LEFT JOIN (SELECT card1, count(*) AS amounts, quantile_disc(transaction_amt, 0.5) AS baseline_amount
            FROM train_transaction WHERE card1 > 0 AND NOT isnan(transaction_amt) GROUP BY card1) USING (card1)
 """
+
+CARD_VELOCITY_SQL = """
+SELECT *, count(*) OVER (card RANGE 3599 PRECEDING) AS payments_last_hour,
+       count(*) OVER (card RANGE 86399 PRECEDING) AS payments_last_day
+FROM (SELECT DISTINCT transaction_id, card1, transaction_dt FROM test_transaction)
+WHERE card1 > 0 AND transaction_dt IS NOT NULL
+WINDOW card AS (PARTITION BY card1 ORDER BY transaction_dt::BIGINT)
+"""

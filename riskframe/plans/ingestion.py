@@ -57,19 +57,32 @@ def merge_identity(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each dataset's identity join before relying on it: coverage, orphans and keys that multiply rows."""
+    """Check each dataset's identity join before relying on it: coverage, orphans and keys that multiply rows.
+
+    One row for ``train`` and one for ``test``. Orphans are identity rows without a payment; a multiplying
+    id has a payment and several identity rows, and is why ``joined_rows`` can exceed ``transaction_rows``.
+    """
     return stack({dataset: join_coverage(*read_dataset(spark, data_dir, dataset)) for dataset in DATASETS}, "dataset")
 
 
 def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the unlabelled payments as standard JSON, which has no NaN, and return a few columns as read back."""
+    """Export the unlabelled payments as standard JSON, which has no NaN, and return a few columns as read back.
+
+    Writes ``test_records.json`` with all columns. Each NaN becomes null and is counted in the row's
+    ``nan_cells``; text is left alone, even the text ``NaN``.
+    """
     records = nans_to_null(spread(read_table(spark, data_dir, "test_transaction")), count_as="nan_cells")
     exported = export_json(records, job_folder(spark, output_dir, "export_json_records"), "test_records")
     return exported.select(KEY, AMOUNT, "dist1", "d4", "d15", "p_emaildomain", "nan_cells")
 
 
 def sample_template_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the first 50 unlabelled payments, gaps filled, as a CSV file that clients can model uploads on."""
+    """Export the first 50 unlabelled payments, gaps filled, as a CSV file that clients can model uploads on.
+
+    First means by id and then by the identity columns, so the file does not depend on how the tables are
+    stored. Missing numbers become 0 and missing text unknown. Row 1 is the template that serving takes its
+    defaults from.
+    """
     template = Template.take(read_payments(spark, data_dir, "test"), SAMPLE_ROWS)
     rows = [(sample_no, *sample.values()) for sample_no, sample in enumerate(template.samples, 1)]
     sample = small_table(spark, rows, f"sample_no int, {template.schema}")

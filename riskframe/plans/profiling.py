@@ -12,6 +12,7 @@ from riskframe.execution import concurrently
 from riskframe.functions.features import EMAIL_CARD_FEATURES, SOURCES, TIME_FEATURES
 from riskframe.operators.balance import balance_by_value
 from riskframe.operators.cleaning import MAX_NULL_SHARE, add_features, fill_text
+from riskframe.operators.curves import column_areas
 from riskframe.operators.frames import stack
 from riskframe.operators.profile import (
     approximate_cardinalities,
@@ -38,6 +39,7 @@ __all__ = [
     "train_test_shift",
     "fraud_rate_by_category",
     "fraud_rate_by_feature",
+    "column_signal",
 ]
 
 DISCRETE_FEATURES = (*TIME_FEATURES, "high_amount", *EMAIL_CARD_FEATURES)
@@ -52,7 +54,11 @@ def _for_raw_tables(spark: SparkSession, data_dir: str, report: Callable[[DataFr
 
 
 def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape, duplicates, nulls and summary statistics for every column of the four raw tables."""
+    """Shape, duplicates, nulls and summary statistics for every column of the four raw tables.
+
+    The first look at a new delivery: one row per table and column. NaN and empty text do not count as null,
+    and the moments skip both null and NaN. ``duplicate_rows`` is how many rows merely repeat another one.
+    """
     return _for_raw_tables(spark, data_dir, partial(table_profile, key=KEY)).select(
         *("table_name", "column_name", "column_no", "kind", "row_count", "column_count", "duplicate_rows"),
         *("null_count", "null_pct", "mean_value", "stddev_value", "min_value", "max_value"),
@@ -60,34 +66,57 @@ def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filled, distinct and empty values, range and greatest length for every text column of the raw tables."""
+    """Filled, distinct and empty values, range and greatest length for every text column of the raw tables.
+
+    Nothing is trimmed or folded, so stray padding and spellings show up as values of their own. Order and
+    length go by code point.
+    """
     return _for_raw_tables(spark, data_dir, text_profile)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that repeat in each raw table, telling exact copies from rows that disagree."""
+    """The keys that repeat in each raw table, telling exact copies from rows that disagree.
+
+    One row per table and key with several rows. Copies are harmless redeliveries; more than one of
+    ``distinct_rows`` means that the source contradicts itself.
+    """
     return _for_raw_tables(spark, data_dir, partial(repeated_keys, key=KEY))
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the joined training data, ranked by their share of nulls."""
+    """The columns of the joined training data, ranked by their share of nulls.
+
+    This shows what cleaning will drop. A payment without an identity counts as null in every identity
+    column. Percentages have two decimals, and equal ones keep the order of the columns.
+    """
     payments = read_payments(spark, data_dir, "train")
     return rank_by_nulls(payments.per_column(null_counts), list(payments.types))
 
 
 def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct values of every training column, to spot constant ones and ones beyond the trees' bins."""
+    """Estimated distinct values of every training column, to spot constant ones and ones beyond the trees' bins.
+
+    ``value_count`` is exact and includes NaN. The estimate has a standard error under 1%.
+    """
     estimates = read_payments(spark, data_dir, "train").per_column(approximate_cardinalities)
     return estimates.withColumn("over_bin_limit", F.col("approx_distinct") > MAX_BINS)
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Imputation medians with a bounded rank error, for when exact ones are not worth a shuffle of value counts."""
+    """Imputation medians with a bounded rank error, for when exact ones are not worth a shuffle of value counts.
+
+    Each is a value of its column that lies within 0.1% of the middle by rank; null for a column without
+    numbers.
+    """
     return read_payments(spark, data_dir, "train").per_column(partial(approximate_medians, exclude=(KEY, LABEL)))
 
 
 def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null shares, means and deviations of training and new data side by side, to see if the cleaning still suits."""
+    """Null shares, means and deviations of training and new data side by side, to see if the cleaning still suits.
+
+    One row per joined column but key and label. ``drop_differs`` marks a column that is too sparse to keep
+    in just one of the two datasets.
+    """
 
     def described(dataset: str) -> DataFrame:
         stats = read_payments(spark, data_dir, dataset).per_column(column_stats)
@@ -107,13 +136,30 @@ def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class balance of every category of the columns that models see, and its share of all fraud."""
+    """The class balance of every category of the columns that models see, and its share of all fraud.
+
+    One row per column and category, however rare; null counts as unknown.
+    """
     rows = fill_text(read_payments(spark, data_dir, "train").select(LABEL, *CATEGORICAL_COLUMNS))
     return balance_by_value(rows, CATEGORICAL_COLUMNS, "string").withColumnRenamed("value", "category").drop("lift")
 
 
 def fraud_rate_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class balance and lift at each value of the flags and time features, to check that they separate fraud."""
+    """The class balance and lift at each value of the flags and time features, to check that they separate fraud.
+
+    Null is a value of its own. A ``lift`` of 2 means twice the fraud rate of the whole table.
+    """
     rows = add_features(fill_text(read_table(spark, data_dir, "train_transaction").select(LABEL, *SOURCES)))
     balance = balance_by_value(rows, DISCRETE_FEATURES, "int").drop("share_of_fraud")
     return balance.withColumnsRenamed({"column_name": "feature", "value": "feature_value"})
+
+
+def column_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each numeric training column alone tells fraud apart, to find useless columns and leaks of the label.
+
+    One row per joined column with a number. ``roc_auc`` takes its values as scores, over the rows where
+    it is neither null nor NaN. ``separation`` is 0 for a column that says nothing and 1 for one that gives
+    the label away, in either direction. Both are null unless both classes have a value.
+    """
+    areas = column_areas(read_payments(spark, data_dir, "train"))
+    return areas.withColumn("separation", F.abs(2 * F.col("roc_auc") - 1))

@@ -11,6 +11,7 @@ from riskframe.plans.common_sql import (
     cells,
     column_stats,
     features,
+    numbers_of,
     texts_of,
     with_unknowns,
 )
@@ -80,3 +81,16 @@ SELECT column_name AS feature, value AS feature_value, count(*) AS row_count, su
 FROM {cells(features(with_unknowns("train_transaction", TEXT_SOURCES)), DISCRETE_FEATURES, "INT", "is_fraud")}
 GROUP BY column_name, value
 """
+
+COLUMN_SIGNAL_SQL = f"""
+WITH ranked AS (
+    SELECT *, rank() OVER (PARTITION BY column_name ORDER BY value)
+              + (count(*) OVER (PARTITION BY column_name, value) - 1) / 2 AS middle_rank
+    FROM {cells(TRAIN_JOINED, numbers_of(TRAIN_JOINED_TYPES, "transaction_id", "is_fraud"), "DOUBLE", "is_fraud")}
+    WHERE NOT isnan(value))
+SELECT column_name, count(*) AS value_count, sum(is_fraud)::BIGINT AS fraud_rows,
+       (sum(is_fraud * middle_rank) - fraud_rows * (fraud_rows + 1) / 2)
+           / nullif(fraud_rows * (value_count - fraud_rows), 0) AS roc_auc,
+       abs(2 * roc_auc - 1) AS separation
+FROM ranked GROUP BY column_name
+"""

@@ -22,7 +22,7 @@ from riskframe.operators.classifiers import (
     random_forest,
     with_probability,
 )
-from riskframe.operators.encoding import Vectors, linear_vectors, tree_vectors
+from riskframe.operators.encoding import TreeVectors, Vectors, linear_vectors, tree_vectors
 from riskframe.operators.frames import small_table, stack
 from riskframe.operators.metrics import COUNTS, MODEL_NAMES, RATIOS, evaluate
 from riskframe.operators.preparation import LabelledData
@@ -64,46 +64,70 @@ def _forest_scorer(data: LabelledData) -> Scorer:
 
 
 def score_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the class-weighted logistic regression and score the hold-out rows."""
+    """Fit the class-weighted logistic regression and score the hold-out rows.
+
+    The linear baseline: an L2 penalty of 0.01 and at most 100 iterations.
+    """
     vectors = linear_vectors(read_labelled(spark, data_dir))
     return _holdout_scores(logistic_regression(vectors.class_sizes), vectors)
 
 
 def score_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the class-weighted decision tree and score the hold-out rows."""
+    """Fit the class-weighted decision tree and score the hold-out rows.
+
+    One tree of depth 10 at most. A row's probability is the weighted share of fraud in its leaf.
+    """
     return _holdout_scores(decision_tree(), tree_vectors(read_labelled(spark, data_dir)))
 
 
 def score_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the class-weighted random forest and score the hold-out rows."""
+    """Fit the class-weighted random forest and score the hold-out rows.
+
+    The model that is served: 100 trees of depth 10 at most, whose leaves' shares of fraud are averaged.
+    """
     return _holdout_scores(random_forest(), tree_vectors(read_labelled(spark, data_dir)))
 
 
 def score_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit class-weighted gradient-boosted trees and score the hold-out rows."""
+    """Fit class-weighted gradient-boosted trees and score the hold-out rows.
+
+    100 trees of depth 5 at most, added with a step of 0.1 and no early stop.
+    """
     return _holdout_scores(boosted_trees(), tree_vectors(read_labelled(spark, data_dir)))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic regression and list its coefficients by input name, to show what drives risk."""
+    """Fit the logistic regression and list its coefficients by input name, to show what drives risk.
+
+    Coefficients apply to scaled inputs, so their sizes can be compared. Indicators are named
+    ``column=category``, slot -1 is the intercept, and ``objective`` is the penalised loss that the fit
+    reached.
+    """
     vectors = linear_vectors(read_labelled(spark, data_dir))
     return coefficient_table(logistic_regression(vectors.class_sizes).fit(vectors.training), vectors)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the forest and list its inputs by name, each with its share of the impurity that the splits remove."""
+    """Fit the forest and list its inputs by name, each with its share of the impurity that the splits remove.
+
+    Shares sum to 1 unless no tree splits. Rank 1 is the most important input, and ties go by slot.
+    """
     scorer = _forest_scorer(read_labelled(spark, data_dir))
     schema = "slot_no int, input_name string, kind string, importance double, importance_rank int"
     return small_table(spark, importance_rows(scorer.forest, scorer.preparation), schema)
 
 
 def boosting_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the boosted trees and follow training and hold-out loss tree by tree, to see where more stop helping."""
+    """Fit the boosted trees and follow training and hold-out loss tree by tree, to see where more stop helping.
+
+    The loss is the mean negative log probability of the true class, weighted on training rows only.
+    ``is_best`` marks the first point with the lowest hold-out loss.
+    """
     vectors = tree_vectors(read_labelled(spark, data_dir))
     return loss_curve(boosted_trees().fit(vectors.training), vectors)
 
 
-def _tune(data: LabelledData, vectors: Vectors, grid: ForestGrid, folder: str) -> tuple[DataFrame, Scorer]:
+def _tune(data: LabelledData, vectors: TreeVectors, grid: ForestGrid, folder: str) -> tuple[DataFrame, Scorer]:
     """Write the ``tuning`` table, and refit the best settings on all training rows."""
     trials = cross_validate(vectors, grid)
     best = best_trial(trials)
@@ -119,7 +143,11 @@ def _tune(data: LabelledData, vectors: Vectors, grid: ForestGrid, folder: str) -
 def tune_random_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: ForestGrid = ForestGrid()
 ) -> DataFrame:
-    """Cross-validate the forest's settings, and save the refitted winner as the output folder's latest model."""
+    """Cross-validate the forest's settings, and save the refitted winner as the output folder's latest model.
+
+    By default 16 settings are tried on five folds of the training rows, and compared by precision-recall
+    area, which suits rare fraud. Returns one row per setting, also written as ``tuning``.
+    """
     folder = job_folder(spark, output_dir, "tune_random_forest")
     data = read_labelled(spark, data_dir)
     trials, winner = _tune(data, tree_vectors(data), grid, folder)
@@ -128,7 +156,11 @@ def tune_random_forest(
 
 
 def publish_model_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the forest, publish it as a dated run and as the latest model, and score the hold-out rows with all three."""
+    """Fit the forest, publish it as a dated run and as the latest model, and score the hold-out rows with all three.
+
+    Both saved copies are loaded afresh and given raw rows. That their probabilities equal the fitted
+    model's proves that a copy holds all it needs. Earlier runs are kept.
+    """
     folder = job_folder(spark, output_dir, "publish_model_run")
     data = read_labelled(spark, data_dir)
     fitted, run_id = _forest_scorer(data), new_run_id()

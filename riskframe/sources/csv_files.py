@@ -17,19 +17,20 @@ SPLIT_FROM_BYTES = 64 * 1024**2
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def bare_name(name: str) -> str:
+    """A column name without case and underscores, in which its spellings agree."""
+    return name.replace("_", "").lower()
+
+
 def normalise_names(names: Sequence[str], known: Iterable[str] = ()) -> list[str]:
     """Turn hyphens into underscores, and raise if two names are then the same.
 
     A name that differs from a ``known`` one only in case and underscores takes the known spelling,
     so a header may say ``isFraud`` for ``is_fraud``.
     """
-
-    def bare(name: str) -> str:
-        return name.replace("_", "").lower()
-
-    spelling = {bare(name): name for name in known}
+    spelling = {bare_name(name): name for name in known}
     underscored = [name.replace("-", "_") for name in names]
-    normalised = [spelling.get(bare(name), name) for name in underscored]
+    normalised = [spelling.get(bare_name(name), name) for name in underscored]
     clashes = sorted(name for name, uses in Counter(normalised).items() if uses > 1)
     if clashes:
         raise ValueError(f"Column names clash after renaming: {', '.join(clashes)}")

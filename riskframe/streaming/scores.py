@@ -34,7 +34,10 @@ def _maintain(table: KeyedTable, changes: DataFrame, checkpoint: str, pace: Pace
 
 
 def stream_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep ``daily_summary``, the dashboard's totals by day and product, current; late scores correct their day."""
+    """Keep ``daily_summary``, the dashboard's totals by day and product, current; late scores correct their day.
+
+    A redelivered score counts once. ``late_rows`` are those logged more than an hour after scoring.
+    """
     folder = job_folder(spark, output_dir, "stream_summary")
     day, product = F.col("scored_at").cast("date"), F.coalesce("product_cd", F.lit(UNKNOWN))
     totals = score_totals(
@@ -51,7 +54,11 @@ def stream_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stream_latest_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``latest_scores``, each payment's most recent score and label, current. The table is the only state."""
+    """Keep ``latest_scores``, each payment's most recent score and label, current. The table is the only state.
+
+    The most recent score is the one with the greatest ``scored_at`` and then ``score_id``, so an old score
+    that arrives late replaces nothing.
+    """
     folder = job_folder(spark, output_dir, "stream_latest_score")
     scores = read_stream(spark, data_dir, "served_scores", pace).select(
         *(KEY, "score_id", "batch_id", "scored_at"),

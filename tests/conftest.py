@@ -7,6 +7,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from riskframe.operators.encoding import tree_vectors
+from riskframe.sources.payments import read_labelled
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -39,6 +41,11 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
@@ -47,3 +54,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def sample_vectors(spark, sample_dir):
+    return tree_vectors(read_labelled(spark, sample_dir))

@@ -6,6 +6,8 @@ import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -13,8 +15,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.cli import JOBS
 from riskframe.schema import RAW_TABLES
 
+# Joins are planned as they would be for large tables.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
@@ -70,14 +76,17 @@ def deliver(folder: Path, name: str, rows: Iterable[Mapping]) -> Path:
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for a while."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def physical_plan(df: DataFrame) -> str:
@@ -87,6 +96,12 @@ def physical_plan(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def statement_of(job: str) -> str | None:
+    """The SQL that stands beside a job, if any."""
+    module = f"{JOBS[job].__module__}_sql"
+    return getattr(import_module(module), f"{job.upper()}_SQL", None) if find_spec(module) else None
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

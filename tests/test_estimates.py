@@ -6,10 +6,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from riskframe.execution import checkpointed
 from riskframe.operators.curves import curve_points, pr_area, roc_area, thinned_curve_points
 from riskframe.operators.profile import approximate_cardinalities, approximate_medians
 from riskframe.plans.evaluation import binned_auc, pr_auc, roc_auc
@@ -39,7 +41,7 @@ def check_cardinalities(estimates, table):
 def test_estimates_of_the_training_columns(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     table = read_payments(spark, data_dir, "train").joined().toArrow()
-    medians, cardinalities = (spark.createDataFrame(job(spark, data_dir).toArrow()) for job in (approx_medians, approx_cardinality))
+    medians, cardinalities = (checkpointed(job(spark, data_dir)) for job in (approx_medians, approx_cardinality))
     assert (medians.count(), cardinalities.count()) == (401, 434)
     assert cardinalities.where("over_bin_limit != (approx_distinct > 128)").isEmpty()
     check_medians(medians, table)
@@ -55,7 +57,7 @@ def test_estimates_merge_across_many_partitions(spark):
 
 
 @pytest.fixture(scope="module")
-def scores(spark):
+def scores(spark, tmp_path_factory):
     rng = np.random.default_rng(2)
     size = 40_000
     fraud, rare = (rng.random(size) < 0.05).astype("int32"), (rng.random(size) < 0.0005).astype("int32")
@@ -69,7 +71,9 @@ def scores(spark):
         "coarse": (fraud, np.floor(rng.random(size) * 1000) / 1000),
     }
     tables = [pa.table({"model": [name] * size, "is_fraud": y, "probability": p}) for name, (y, p) in models.items()]
-    return spark.createDataFrame(pa.concat_tables(tables))
+    path = str(tmp_path_factory.mktemp("scores") / "scores.parquet")
+    pq.write_table(pa.concat_tables(tables), path)
+    return spark.read.parquet(path).repartition(8)
 
 
 def areas(points):

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-from importlib.util import find_spec
+from functools import partial
 
 import pytest
 
 from riskframe.cli import JOBS
-from tests.support import assert_matches_sql
+from riskframe.execution import concurrently
+from tests.support import assert_matches_sql, statement_of
 
 
-def _statement(name: str) -> str | None:
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(import_module(module), f"{name.upper()}_SQL", None) if find_spec(module) else None
+@pytest.mark.parametrize("name", list(filter(statement_of, JOBS)))
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), statement_of(name), data_dir)
 
-
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", list(filter(_statement, JOBS)))
-def test_job_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(JOBS[name](spark, data_dir), _statement(name), data_dir)
+    concurrently(spark, [partial(check, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)])
