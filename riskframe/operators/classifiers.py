@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     GBTClassificationModel,
     GBTClassifier,
@@ -49,11 +50,24 @@ def decision_tree(max_depth: int = 10) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(maxDepth=max_depth, **_TREES)
 
 
+class _Forest(RandomForestClassificationModel):
+    """PySpark 4.1 wraps every tree of a new forest, at some 60 calls to the JVM each. Here that waits for a need."""
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _ForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 def random_forest(
     num_trees: int = 100, max_depth: int = 10, min_leaf_rows: int = 1, subsample_pct: int = 100
 ) -> RandomForestClassifier:
     """A forest of Gini trees. Each row's current nodes are cached, so a level does not walk all trees again."""
-    return RandomForestClassifier(
+    return _ForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_rows,

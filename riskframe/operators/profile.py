@@ -243,7 +243,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def table_profile(df: DataFrame, key: str) -> DataFrame:
-    """The :func:`column_stats` with the table's ``column_count`` and its ``duplicate_rows``."""
-    duplicates = repeated_keys(df, key).agg(F.zeroifnull(F.sum("duplicate_rows")))
-    return column_stats(df).withColumns({"column_count": F.lit(len(df.columns)), "duplicate_rows": duplicates.scalar()})
+def table_shape(df: DataFrame, key: str) -> DataFrame:
+    """One row with the table's ``column_count`` and its ``duplicate_rows``, those that only repeat another."""
+    duplicates = F.zeroifnull(F.sum("duplicate_rows")).alias("duplicate_rows")
+    return repeated_keys(df, key).agg(F.lit(len(df.columns)).alias("column_count"), duplicates)

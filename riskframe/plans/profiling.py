@@ -21,7 +21,7 @@ from riskframe.operators.profile import (
     null_counts,
     rank_by_nulls,
     repeated_keys,
-    table_profile,
+    table_shape,
     text_profile,
 )
 from riskframe.operators.vocabulary import MAX_BINS
@@ -45,11 +45,12 @@ __all__ = [
 DISCRETE_FEATURES = (*TIME_FEATURES, "high_amount", *EMAIL_CARD_FEATURES)
 
 
-def _for_raw_tables(spark: SparkSession, data_dir: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    def of_table(name: str) -> DataFrame:
-        return report(read_table(spark, data_dir, name))
+def _raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return concurrently(spark, [partial(read_table, spark, data_dir, name) for name in RAW_TABLES])
 
-    reports = concurrently(spark, [partial(of_table, name) for name in RAW_TABLES])
+
+def _for_each(raw_tables: list[DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    reports = concurrently(raw_tables[0].sparkSession, [partial(report, table) for table in raw_tables])
     return stack(dict(zip(RAW_TABLES, reports)), "table_name")
 
 
@@ -59,7 +60,9 @@ def profile_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     The first look at a new delivery: one row per table and column. NaN and empty text do not count as null,
     and the moments skip both null and NaN. ``duplicate_rows`` is how many rows merely repeat another one.
     """
-    return _for_raw_tables(spark, data_dir, partial(table_profile, key=KEY)).select(
+    tables = _raw_tables(spark, data_dir)
+    profile = _for_each(tables, column_stats).join(_for_each(tables, partial(table_shape, key=KEY)), "table_name")
+    return profile.select(
         *("table_name", "column_name", "column_no", "kind", "row_count", "column_count", "duplicate_rows"),
         *("null_count", "null_pct", "mean_value", "stddev_value", "min_value", "max_value"),
     )
@@ -71,7 +74,7 @@ def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is trimmed or folded, so stray padding and spellings show up as values of their own. Order and
     length go by code point.
     """
-    return _for_raw_tables(spark, data_dir, text_profile)
+    return _for_each(_raw_tables(spark, data_dir), text_profile)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +83,7 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per table and key with several rows. Copies are harmless redeliveries; more than one of
     ``distinct_rows`` means that the source contradicts itself.
     """
-    return _for_raw_tables(spark, data_dir, partial(repeated_keys, key=KEY))
+    return _for_each(_raw_tables(spark, data_dir), partial(repeated_keys, key=KEY))
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
