@@ -5,25 +5,18 @@ One card may hold a large part of all payments, so no step gathers a card's paym
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.features import SECONDS_PER_DAY, SECONDS_PER_HOUR
 from riskframe.functions.numbers import nan_to_null
 from riskframe.operators.ordered import lower_medians
-from riskframe.operators.skew import crowded_keys, look_up, repeated_key_counts
+from riskframe.operators.skew import Splits, left_join
 from riskframe.schema import AMOUNT, KEY, TIME
 
 CARD = "card1"
 
 
-def busy_cards(payments: DataFrame) -> list[int]:
-    """The cards with the most payments."""
-    return crowded_keys(repeated_key_counts(payments, CARD), CARD)
-
-
 def card_baselines(history: DataFrame) -> DataFrame:
     """Each positive card code's ``history_rows`` with an amount, and their exact median ``baseline_amount``."""
     amounts = history.select(CARD, nan_to_null(AMOUNT).alias("value"))
@@ -32,10 +25,10 @@ def card_baselines(history: DataFrame) -> DataFrame:
     return lower_medians(counts, [CARD], cuts_from=known).toDF(CARD, "history_rows", "baseline_amount")
 
 
-def compare_with_baselines(payments: DataFrame, baselines: DataFrame, busy: Sequence[int]) -> DataFrame:
-    """Each payment's ``amount_ratio`` to its card's baseline, where that is positive, given the :func:`busy_cards`."""
+def compare_with_baselines(payments: DataFrame, baselines: DataFrame, busy_cards: Splits) -> DataFrame:
+    """Each payment's ``amount_ratio`` to its card's baseline, where that is positive."""
     baseline = F.col("baseline_amount")
-    return look_up(payments.select(KEY, CARD, AMOUNT), baselines, CARD, busy).select(
+    return left_join(payments.select(KEY, CARD, AMOUNT), baselines, CARD, busy_cards).select(
         KEY,
         CARD,
         F.zeroifnull("history_rows").alias("history_rows"),

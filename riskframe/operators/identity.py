@@ -8,25 +8,34 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import checkpointed, input_bytes
+from riskframe.execution import checkpointed, concurrently, input_bytes
 from riskframe.functions.columns import quoted
-from riskframe.operators.skew import crowded_keys, is_among, repeated_key_counts
+from riskframe.operators.skew import Splits, left_join, plan_splits, repeated_key_counts
 from riskframe.schema import KEY
 
 # The repeated keys of the identities, without any other column, are broadcast up to this many rows.
 MAX_BROADCAST_KEYS = 4_000_000
 
-# Identities in files of up to this size are left to Spark, without a look at their keys.
+# Spark broadcasts identities in files of up to this size, so no key has to be counted beforehand.
 UNCHECKED_BYTES = 512 * 1024
 
 Transformation = Callable[[DataFrame], DataFrame]
 
 
+class _JoinKeys(NamedTuple):
+    """What the two key columns say about the join. The repeats are None if they were not counted."""
+
+    transaction_splits: Splits
+    identity_splits: Splits
+    identity_repeats: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Payments:
     """Transactions left-joined with identities: one row per transaction row and matching identity row.
@@ -49,32 +58,28 @@ class Payments:
         return dict(self.transactions.dtypes + ([] if self.identities is None else self.identities.dtypes))
 
     @cached_property
-    def _repeats(self) -> DataFrame | None:
-        """The ``count`` of each key with several identity rows; None for identities too few to be worth the look."""
-        if input_bytes(self.identities) <= UNCHECKED_BYTES:
-            return None
-        return checkpointed(repeated_key_counts(self.identities, self.key))
+    def _keys(self) -> _JoinKeys:
+        spark = self.transactions.sparkSession
+        broadcasts = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        if broadcasts and input_bytes(self.identities) <= UNCHECKED_BYTES:
+            return _JoinKeys({}, {}, None)
 
-    @cached_property
-    def _crowded(self) -> list:
-        return [] if self._repeats is None else crowded_keys(self._repeats, self.key)
+        def of_identities() -> tuple[Splits, DataFrame]:
+            repeats = checkpointed(repeated_key_counts(self.identities, self.key))
+            return plan_splits(self.identities, self.key, repeats), repeats
+
+        left, right = concurrently(spark, [partial(plan_splits, self.transactions, self.key), of_identities])
+        return _JoinKeys(left, *right)
 
     def joined(self, before_join: Transformation | None = None) -> DataFrame:
         """The joined rows. ``before_join`` may filter the transactions, or pack their columns into fewer.
 
-        There is no broadcast hint: Spark chooses by the tables' sizes. Adaptive execution splits the
-        partition of a transaction that is repeated very often, but it cannot split the right side of
-        a left join. Keys with very many identity rows therefore take an inner join, which for them
-        has the same result and can be split on both sides.
+        There is no broadcast hint: Spark chooses by the tables' sizes. Crowded keys of either table are split.
         """
-        transactions = before_join(self.transactions) if before_join else self.transactions
+        rows = before_join(self.transactions) if before_join else self.transactions
         if self.identities is None:
-            return transactions
-        if not self._crowded:
-            return transactions.join(self.identities, self.key, "left")
-        is_crowded = is_among(self.key, self._crowded)
-        ordinary = transactions.where(~is_crowded).join(self.identities.where(~is_crowded), self.key, "left")
-        return ordinary.union(transactions.where(is_crowded).join(self.identities.where(is_crowded), self.key))
+            return rows
+        return left_join(rows, self.identities, self.key, self._keys.transaction_splits, self._keys.identity_splits)
 
     def select(self, *columns: str) -> DataFrame:
         """A few columns of the joined rows."""
@@ -94,13 +99,14 @@ class Payments:
 
     def _multiplied_transactions(self) -> DataFrame:
         """The transaction columns of the join. Only keys with several identity rows make a difference to them."""
-        if self._repeats is not None and not self._crowded:
-            repeated_rows = self._repeats.agg(F.sum("count")).first()[0]
+        repeats = self._keys.identity_repeats
+        if repeats is not None and not self._keys.identity_splits:
+            repeated_rows = repeats.agg(F.sum("count")).first()[0]
             if not repeated_rows:
                 return self.transactions
             if repeated_rows <= MAX_BROADCAST_KEYS:
                 each_row = F.explode(F.array_repeat(self.key, F.col("count").cast("int"))).alias(self.key)
-                return self.transactions.join(F.broadcast(self._repeats.select(each_row)), self.key, "left")
+                return self.transactions.join(F.broadcast(repeats.select(each_row)), self.key, "left")
         return self.joined().drop(*self.identity_columns)
 
 

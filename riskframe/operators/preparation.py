@@ -151,9 +151,10 @@ def fit_preparation(payments: Payments, categorical: Sequence[str] = CATEGORICAL
     types = {name: kind for name, kind in payments.types.items() if name not in (KEY, LABEL)}
     numeric = [name for name, kind in types.items() if kind in NUMERIC_TYPES]
     categorical = [name for name in categorical if types.get(name) == "string"]
+    texts = payments.select(KEY, *categorical).where(is_training_sql())
     (medians, (null_shares, sizes)), (counts, categories) = concurrently(
-        payments.transactions.sparkSession,
-        [partial(_learn_numbers, payments, list(types), numeric), partial(_learn_categories, payments, categorical)],
+        texts.sparkSession,
+        [partial(_learn_numbers, payments, list(types), numeric), partial(_learn_categories, texts, categorical)],
     )
     dropped = sparse_columns(null_shares)
     preparation = Preparation(
@@ -199,8 +200,8 @@ def _null_shares_and_class_sizes(numbers: DataFrame, columns: Sequence[str]) ->
     return null_shares, ClassSizes(label.legit, label.fraud)
 
 
-def _learn_categories(payments: Payments, columns: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
-    training = payments.select(KEY, *columns).where(is_training_sql())
+def _learn_categories(training: DataFrame, columns: list[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    """The counts of all categories, and per column those that fit the trees' bins, commonest first."""
     counts, categories = checkpointed(category_counts(training, columns)), {name: [] for name in columns}
     for row in sorted(commonest_categories(counts).collect(), key=lambda row: row.category_no):
         categories[row.column_name].append(row.category)

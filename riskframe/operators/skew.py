@@ -1,38 +1,83 @@
-"""Finding the keys that hold too many rows for one task, and joining around them."""
+"""A left join that splits the keys with too many rows for one task, on either side.
+
+Adaptive execution does not suffice for that. It judges a partition by its compressed size, in which
+millions of copies of one row hardly show, and it never splits the right side of a left join.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key that is not among the 1,000 largest holds at most a thousandth of the rows.
+from riskframe.execution import shuffle_tasks
+from riskframe.functions.columns import literal
+
+# A key that is not among the 1,000 largest holds at most a thousandth of the rows, and is joined as it is.
 MAX_CROWDED_KEYS = 1_000
-CROWDED_ROWS = 1_000
+MIN_PART_ROWS = 1_000
 
+# For each crowded key of a table, the number of parts that its rows are split into.
+Splits = Mapping[object, int]
 
-def repeated_key_counts(df: DataFrame, key: str) -> DataFrame:
-    """The ``count`` of every non-null key with two or more rows."""
-    return df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1")
 
+def repeated_key_counts(df: DataFrame, key: str) -> DataFrame:
+    """The ``count`` of every key with two or more rows, null included."""
+    return df.groupBy(key).count().where("count > 1")
 
-def crowded_keys(counts: DataFrame, key: str) -> list:
-    """The largest of the :func:`repeated_key_counts`; few enough to be named in a filter."""
-    largest = counts.where(F.col("count") > CROWDED_ROWS).orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS)
-    return [row[key] for row in largest.collect()]
 
+def plan_splits(df: DataFrame, key: str, counts: DataFrame | None = None) -> Splits:
+    """Find the keys with more than a quarter of a task's share of the rows, from the key column alone.
 
-def is_among(key: str, keys: Sequence) -> Column:
-    """Whether a row's key is one of these; never null, so that a filter and its opposite cover all rows."""
-    return F.col(key).isNotNull() & F.col(key).isin(list(keys))
+    A caller that has the :func:`repeated_key_counts` at hand may pass them.
+    """
+    counts = repeated_key_counts(df, key) if counts is None else counts
+    largest = counts.where(F.col("count") > MIN_PART_ROWS).orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS).collect()
+    if not largest:
+        return {}
+    part_rows = max(MIN_PART_ROWS, df.count() / shuffle_tasks(df.sparkSession) / 4)
+    return {value: math.ceil(rows / part_rows) for value, rows in largest if rows > part_rows}
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, crowded: Sequence) -> DataFrame:
-    """Left-join a table of any size that has one row per key.
+def left_join(
+    left: DataFrame, right: DataFrame, key: str, left_splits: Splits, right_splits: Splits | None = None
+) -> DataFrame:
+    """The rows of ``left.join(right, key, "left")``, whatever the splits.
 
-    Rows with a ``crowded`` key, or with none, are not shuffled: their few entries are broadcast to them.
+    The rows of a crowded key are salted with the number of a part, and their partners are repeated for
+    every part. Copies cannot be told apart by content, so the salt comes from the partition that holds
+    the row; unlike a random number or a row's position, that is the same when a task is run again.
     """
-    stays = is_among(key, crowded) | F.col(key).isNull()
-    in_place = rows.where(stays).join(F.broadcast(table.where(is_among(key, crowded))), key, "left")
-    return rows.where(~stays).join(table, key, "left").union(in_place)
+    key_type, salts = dict(left.dtypes)[key], []
+    # A null key matches nothing, and Spark drops such rows from the right side before the shuffle.
+    right_splits = {value: count for value, count in (right_splits or {}).items() if value is not None}
+
+    def parts(splits: Splits) -> Column:
+        place = F.array_position(literal(list(splits), f"array<{key_type}>"), F.col(key)).cast("int")
+        return F.coalesce(literal([1, *splits.values()], "array<int>")[place], F.lit(splits.get(None, 1)))
+
+    def own_part(splits: Splits) -> Column:
+        return F.spark_partition_id() % parts(splits)
+
+    def every_part(splits: Splits) -> Column:
+        return F.explode(F.sequence(F.lit(0), parts(splits) - 1))
+
+    if right_splits:
+        is_crowded = parts(right_splits) > 1
+        dealt_out = right.where(is_crowded).repartition(shuffle_tasks(right.sparkSession))
+        salted = dealt_out.withColumns({"right_salt": own_part(right_splits), "is_matched": F.lit(True)})
+        right = right.where(~is_crowded).selectExpr("*", "0 as right_salt", "true as is_matched").union(salted)
+        # Broadcasting these rows would leave all of a key's matches to one task again.
+        left, right = left.withColumn("right_salt", every_part(right_splits)), right.hint("merge")
+        salts.append("right_salt")
+    if left_splits:
+        left = left.withColumn("left_salt", own_part(left_splits))
+        right = right.withColumn("left_salt", every_part(left_splits))
+        salts.append("left_salt")
+    joined = left.join(right, [key, *salts], "left")
+    if right_splits:
+        # A key that is crowded on the right has partners, so a repeat that met an empty part is no result.
+        joined = joined.where(F.col("is_matched").isNotNull() | ~is_crowded).drop("is_matched")
+    return joined.drop(*salts) if salts else joined

@@ -18,6 +18,7 @@ from riskframe.functions.columns import array_of, count_true, literal
 from riskframe.operators.cleaning import fill_text
 from riskframe.operators.ordered import row_numbers, top_rows
 from riskframe.operators.profile import value_counts
+from riskframe.operators.skew import left_join, plan_splits
 from riskframe.schema import CATEGORICAL_COLUMNS, KEY
 
 # Trees split an input into at most 128 bins; one of them is kept for rare and unseen values.
@@ -116,21 +117,22 @@ class Vocabulary:
         An unseen value gets its column's size. Values in the head are looked up in place; only a
         column with more categories than that costs a join.
         """
-        encoded = with_positions(df, list(self.heads.values()))
+        encoded = placed = with_positions(df, list(self.heads.values()))
         indexes = [f"indexes[{no}]" for no in range(len(self.sizes))]
         for no, (name, size) in enumerate(self.sizes.items()):
             if size > len(self.heads[name]):
                 in_head = f"{indexes[no]} < {len(self.heads[name])}"
-                encoded = self._join_tail(encoded, name, no, in_head)
+                wanted = f"if({in_head}, null, categories[{no}]) as category"
+                splits = plan_splits(placed.selectExpr(wanted), "category")
+                tail = self._tail(name).toDF("category", f"tail_{no}")
+                encoded = left_join(encoded.selectExpr("*", wanted), tail, "category", splits).drop("category")
                 indexes[no] = f"if({in_head}, {indexes[no]}, coalesce(tail_{no}, {size}))"
         return encoded.select(*df.columns, array_of(indexes, "int").alias("indexes"))
 
-    def _join_tail(self, df: DataFrame, name: str, no: int, in_head: str) -> DataFrame:
+    def _tail(self, name: str) -> DataFrame:
+        """A column's categories beyond its head; staged, so that Spark broadcasts them only if they are few."""
         tail = self.table.where((F.col("column_name") == name) & (F.col("category_no") >= len(self.heads[name])))
-        entries = stage(tail.selectExpr("category", "0L as salt", f"category_no as tail_{no}"))
-        # Rows with a common value need no partner; salting scatters them instead of piling them up.
-        salted = df.selectExpr("*", f"categories[{no}] as category", f"if({in_head}, xxhash64({KEY}), 0L) as salt")
-        return salted.join(entries, ["category", "salt"], "left").drop("category", "salt")
+        return stage(tail.select("category", "category_no"))
 
     def unseen_count(self) -> Column:
         """How many of a row's ``indexes`` stand for unseen values."""

@@ -15,9 +15,10 @@ from riskframe.functions.features import (
     SOURCES,
     TIME_FEATURES,
 )
-from riskframe.operators.cards import busy_cards, card_baselines, compare_with_baselines, recent_activity
+from riskframe.operators.cards import CARD, card_baselines, compare_with_baselines, recent_activity
 from riskframe.operators.cleaning import add_features, fill_text
 from riskframe.operators.frames import stack
+from riskframe.operators.skew import plan_splits
 from riskframe.schema import DATASETS, KEY, TIME
 from riskframe.sources.folders import job_folder
 from riskframe.sources.tables import read_table, write_table
@@ -95,7 +96,7 @@ def card_spending_baseline(spark: SparkSession, data_dir: str, output_dir: str |
     def learn() -> DataFrame:
         return write_table(card_baselines(read_table(spark, data_dir, "train_transaction")), folder, "card_baselines")
 
-    return compare_with_baselines(payments, *concurrently(spark, [learn, partial(busy_cards, payments)]))
+    return compare_with_baselines(payments, *concurrently(spark, [learn, partial(plan_splits, payments, CARD)]))
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:

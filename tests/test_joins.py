@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators import identity
-from riskframe.operators.cards import busy_cards, recent_activity
+from riskframe.operators.cards import recent_activity
 from riskframe.operators.frames import small_table
 from riskframe.operators.identity import Payments
 from riskframe.operators.profile import value_counts
-from riskframe.operators.skew import look_up
+from riskframe.operators.skew import left_join
 from riskframe.operators.vocabulary import Vocabulary, category_counts, number_categories
 from riskframe.plans import cleaning, cleaning_sql, ingestion, ingestion_sql
 from tests.support import NO_BROADCASTS, assert_matches_sql, assert_rows, physical_plan, settings
@@ -52,27 +52,22 @@ def test_transactions_are_shuffled_only_when_too_many_keys_repeat(
         assert_rows(summary, count_values(payments.joined()))
 
 
-def test_busy_keys_on_either_side_of_the_identity_join_are_split(spark):
-    as_at_scale = NO_BROADCASTS | {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.shuffle.partitions": "32",
-    }
+def test_no_task_gets_a_busy_key_of_either_side_whole(spark):
     transactions, identities = (
-        spark.range(0, 60_000, 1, 8).selectExpr(f"if(id % 3 = 0, {key}, id) as transaction_id", f"rand(1) as {name}")
-        for key, name in ((1, "wide"), (2, "fact"))
+        spark.range(0, 60_000, 1, 8).selectExpr(f"if(id % 3 = 0, {key}, id) as transaction_id") for key in (1, 2)
     )
-    with settings(spark, as_at_scale):
-        joined = Payments(transactions, identities).joined()
-        assert joined.toArrow().num_rows == 80_000
-        assert physical_plan(joined).count("SortMergeJoin(skew=true)") == 2
-
-
-def test_a_busy_card_is_looked_up_in_place(spark):
-    rows = spark.range(6_000).selectExpr("id", "case id % 3 when 0 then 7 when 1 then id end as card1")
-    table = spark.range(3_000).selectExpr("id as card1", "id * 2 as baseline")
-    assert busy_cards(rows) == [7]
-    assert_rows(look_up(rows, table, "card1", [7]), rows.join(table, "card1", "left"))
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        per_task = Payments(transactions, identities).joined().groupBy(F.spark_partition_id()).count()
+        rows = [row["count"] for row in per_task.collect()]
+    assert sum(rows) == 80_000
+    assert max(rows) < 20_000
+
+
+def test_any_splits_leave_the_result_of_a_join_as_it_is(spark):
+    left = spark.range(0, 60, 1, 4).selectExpr("nullif(string(id % 6), '5') as key", "id % 2 as own")
+    right = spark.range(0, 12, 1, 3).selectExpr("nullif(string(id % 4), '3') as key", "id as other")
+    joined = left_join(left, right, "key", {"0": 3, "1": 9, "4": 2, None: 4}, {"1": 2, "2": 30, None: 2})
+    assert_rows(joined, left.join(right, "key", "left"))
 
 
 def test_a_card_that_pays_twice_a_second_for_days(spark):
