@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.execution import WIDE_ROWS, session_defaults
 from riskframe.plans import (
     cleaning,
     dashboard,
@@ -30,6 +31,8 @@ from riskframe.streaming.streams import Pace
 
 PREVIEW_ROWS = 20
 
+_SESSION = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 _MODULES = (
     ingestion,
     profiling,
@@ -58,7 +61,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     for name, job in JOBS.items():
         description, takes = inspect.getdoc(job), inspect.signature(job).parameters
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
+        )
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
         if "output_dir" in takes:
             command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job writes")
@@ -89,9 +94,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parse_arguments(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"riskframe {options.job}").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(f"riskframe {options.job}").config(map=_SESSION).getOrCreate()
     try:
-        run(spark, options)
+        with session_defaults(spark, WIDE_ROWS):
+            run(spark, options)
     except (FileNotFoundError, FileExistsError) as problem:
         sys.exit(f"riskframe: {problem}")
     finally:

@@ -49,4 +49,5 @@ def risk_band(probability: str = "probability") -> Column:
 
 def probability_bin(probability: str = "probability") -> Column:
     """The tenth of the scale that a probability lies in, from 0 to 9; certainty belongs to the last."""
-    return F.least(F.floor(probability_or_zero(probability) * PROBABILITY_BINS), F.lit(PROBABILITY_BINS - 1)).cast("int")
+    tenth = F.floor(probability_or_zero(probability) * PROBABILITY_BINS)
+    return F.least(tenth, F.lit(PROBABILITY_BINS - 1)).cast("int")

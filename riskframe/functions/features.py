@@ -47,7 +47,7 @@ def is_weekend_sql(day: str) -> str:
 
 def time_features(seconds: str) -> dict[str, Column]:
     """Hour, day number and weekend flag of an offset in seconds, truncating toward zero."""
-    hour = f"cast({seconds} % {SECONDS_PER_DAY} / {SECONDS_PER_HOUR} as int)"
+    hour = f"cast({seconds} / {SECONDS_PER_HOUR} % 24 as int)"
     day = f"try_cast({seconds} / {SECONDS_PER_DAY} as int)"
     return _named(TIME_FEATURES, hour, day, _flag(is_weekend_sql(day)))
 

@@ -38,20 +38,24 @@ def compare_with_baselines(payments: DataFrame, baselines: DataFrame, busy_cards
 
 
 def recent_activity(payments: DataFrame) -> DataFrame:
-    """For each payment with a card and a time: the card's payments in the hour and the day up to it, itself included.
+    """For each card and second with ``payments``: those of the hour and of the day up to it, its own included.
 
-    Payments are counted per card and second, and each day is windowed together with the day before.
-    However busy a card is, a window so holds at most two days' worth of seconds.
+    Each day is windowed together with the day before. However busy a card is, a window so holds at
+    most two days' worth of seconds.
     """
     timed = payments.where((F.col(CARD) > 0) & F.col(TIME).isNotNull()).select(KEY, CARD, TIME).distinct()
+    per_second = timed.groupBy(CARD, TIME).agg(F.min(KEY).alias("first_transaction_id"), F.count("*").alias("payments"))
     own_day = F.floor(F.col(TIME) / SECONDS_PER_DAY)
-    per_second = timed.groupBy(CARD, TIME).count().withColumn("day", F.explode(F.array(own_day, own_day + 1)))
     two_days = Window.partitionBy(CARD, "day").orderBy(F.col(TIME).cast("bigint"))
 
     def until(seconds_ago: int) -> Column:
-        return F.zeroifnull(F.sum("count").over(two_days.rangeBetween(Window.unboundedPreceding, -seconds_ago)))
+        return F.zeroifnull(F.sum("payments").over(two_days.rangeBetween(Window.unboundedPreceding, -seconds_ago)))
 
     # A difference of running totals takes one pass, where a sliding frame would be summed anew for every row.
     spans = {"payments_last_hour": SECONDS_PER_HOUR, "payments_last_day": SECONDS_PER_DAY}
-    recent = per_second.withColumns({name: until(0) - until(seconds) for name, seconds in spans.items()})
-    return timed.join(recent.where(F.col("day") == own_day), [CARD, TIME]).select(KEY, CARD, TIME, *spans)
+    return (
+        per_second.withColumn("day", F.explode(F.array(own_day, own_day + 1)))
+        .withColumns({name: until(0) - until(seconds) for name, seconds in spans.items()})
+        .where(F.col("day") == own_day)
+        .drop("day")
+    )

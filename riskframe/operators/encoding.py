@@ -7,7 +7,7 @@ from functools import partial
 from itertools import accumulate
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,23 +127,23 @@ def linear_vectors(data: LabelledData) -> LinearVectors:
     # With all sizes stated in the metadata, only the scaler has to read rows in order to be fitted.
     indexed = vocabulary.with_indexes(data.aligned())
     dense, indexes, sizes = array_to_vector(preparation.continuous_inputs()), F.col("indexes"), vocabulary.sizes
+    encoded = {name: no for no, name in enumerate(categorical) if sizes[name]}
     inputs = indexed.select(
         *ROW_COLUMNS,
         dense.alias("dense", metadata={"ml_attr": {"num_attrs": len(continuous)}}),
-        *(indexes[no].alias(name, metadata=_nominal(sizes[name] + 1)) for no, name in enumerate(categorical)),
+        *(indexes[no].alias(name, metadata=_nominal(sizes[name] + 1)) for name, no in encoded.items()),
     )
-    blocks = [f"{name}_indicators" for name in categorical]
-    encoder = OneHotEncoder(inputCols=categorical, outputCols=blocks, dropLast=True)
+    blocks, size = [f"{name}_indicators" for name in encoded], len(continuous) + sum(sizes.values())
+    encoder = OneHotEncoder(inputCols=list(encoded), outputCols=blocks, dropLast=True)
     assembler = VectorAssembler(inputCols=["dense", *blocks], outputCol="unscaled")
     assembled = Pipeline(stages=[encoder, assembler]).fit(inputs).transform(inputs)
     unscaled = checkpointed(assembled.select(*ROW_COLUMNS, "unscaled"))
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=False).fit(training_rows(unscaled))
-    return LinearVectors(
-        rows=scaler.transform(unscaled).drop("unscaled"),
-        class_sizes=data.class_sizes,
-        size=len(continuous) + sum(sizes.values()),
-        slot_names=_slot_names(continuous, vocabulary),
-    )
+    if data.class_sizes.total:
+        scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=False).fit(training_rows(unscaled))
+    else:
+        scaler = ElementwiseProduct(inputCol="unscaled", outputCol="features", scalingVec=[0.0] * size)
+    scaled = scaler.transform(unscaled).drop("unscaled")
+    return LinearVectors(scaled, data.class_sizes, size, _slot_names(continuous, vocabulary))
 
 
 def _slot_names(continuous: list[str], vocabulary: Vocabulary) -> DataFrame:

@@ -23,6 +23,7 @@ MAX_UNCUT_ROWS = 150_000
 
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 20_000
+_SAMPLED_ROWS_PER_BLOCK = 100
 _STEPS_PER_PART = 10
 
 
@@ -46,10 +47,14 @@ def value_blocks(df: DataFrame, value: str, cuts_from: DataFrame | None = None,
 
     ``cuts_from`` names a cheaper table with the same values, such as the input of an aggregation.
     """
-    parts = min(_BLOCKS_PER_TASK * shuffle_tasks(df.sparkSession), _MAX_BLOCKS)
-    rows, cuts = (df if cuts_from is None else cuts_from).agg(F.count("*"), quantiles(value, parts)).first()
+    values = (df if cuts_from is None else cuts_from).select(value)
+    rows = values.count()
     if rows <= MAX_UNCUT_ROWS:
         return df
+    # Cuts need not be exact. Taking them from a sample keeps the sketches, which one task merges, small.
+    parts = min(_BLOCKS_PER_TASK * shuffle_tasks(df.sparkSession), _MAX_BLOCKS)
+    sample = values.sample(min(1.0, _SAMPLED_ROWS_PER_BLOCK * parts / rows), seed=0)
+    cuts = sample.agg(quantiles(value, parts)).first()[0]
     blocks = Bucketizer(splits=sorted({-math.inf, *cuts, math.inf}), inputCol=value, outputCol=BLOCK).transform(df)
     return blocks.withColumn(BLOCK, F.col(BLOCK).cast("int") * (-1 if descending else 1))
 

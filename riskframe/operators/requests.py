@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from riskframe.functions.columns import array_of, literal
-from riskframe.functions.features import SECONDS_PER_DAY, features_of, is_weekend_sql, time_features
+from riskframe.functions.features import SECONDS_PER_DAY, SECONDS_PER_HOUR, features_of, is_weekend_sql
 from riskframe.functions.numbers import parse_number, parse_whole_number
 from riskframe.operators.cleaning import fill_text
 from riskframe.operators.serving import InputLayout, Template
@@ -130,9 +130,13 @@ def _respelled_members() -> Column:
     return F.when(F.col("record").contains("-"), F.transform(entries, respelled))
 
 
+def _text_struct(names: Iterable[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _texts(record: Column | str, keys: Iterable[str]) -> Column:
     """A struct of the keys' values: a string unescaped, null for null or absent, anything else as JSON text."""
-    return F.from_json(record, StructType([StructField(key, StringType()) for key in keys]))
+    return F.from_json(record, _text_struct(keys))
 
 
 def _form_values() -> list[Column]:
@@ -152,19 +156,26 @@ def align_records(records: DataFrame, layout: InputLayout, keep: Sequence[str] =
     A key may be spelled with hyphens, but yields to the same key with underscores. The JSON reader
     puts each value in its place, so a record costs its size plus the model's, not their product.
     """
-    completed = records.withColumn("record", _preceded_by(_respelled_members(), _default_members()))
-    wanted = {"own": [KEY, TIME], "numeric": layout.number_defaults, "categorical": layout.categorical}
+    inputs = dict.fromkeys([KEY, TIME, *layout.number_defaults, *layout.categorical])
+    # Fields are renamed by their place, since Spark would confuse names that differ only in case.
+    fields = {name: f"field_{no}" for no, name in enumerate(inputs) if "-" not in name}
+    texts = _texts(_preceded_by(_respelled_members(), _default_members()), fields).cast(_text_struct(fields.values()))
+
+    def given(name: str) -> str:
+        return f"texts.{fields[name]}" if name in fields else "null"
+
     numbers = F.zip_with(
-        array_of(["numeric.*"], "string"),
+        array_of(map(given, layout.number_defaults), "string"),
         literal(list(layout.number_defaults.values()), "array<double>"),
-        lambda text, default: F.coalesce(parse_number(text), default),
+        lambda text, default: F.when(text.isNull(), default).otherwise(F.coalesce(parse_number(text), default)),
     )
-    categories = F.transform(array_of(["categorical.*"], "string"), lambda text: F.coalesce(text, F.lit(UNKNOWN)))
-    return completed.withColumns({name: _texts("record", keys) for name, keys in wanted.items()}).select(
+    categories = array_of((f"coalesce({given(name)}, '{UNKNOWN}')" for name in layout.categorical), "string")
+    own_id = parse_whole_number(F.col(given(KEY)))
+    return records.withColumn("texts", texts).select(
         *RECORD_KEY,
         *keep,
-        F.coalesce(parse_whole_number(F.col(f"own.{KEY}")), F.col("record_no") + (FIRST_SURROGATE_ID - 1)).alias(KEY),
-        parse_whole_number(F.col(f"own.{TIME}")).alias(TIME),
+        F.coalesce(own_id, F.col("record_no") + (FIRST_SURROGATE_ID - 1)).alias(KEY),
+        parse_whole_number(F.col(given(TIME))).alias(TIME),
         numbers.alias("numbers"),
         categories.alias("categories"),
     )
@@ -193,10 +204,10 @@ def risk_signals(forms: DataFrame) -> DataFrame:
     domain as an unknown one. Times keep all their 64 bits.
     """
     day = f"({TIME} div {SECONDS_PER_DAY})"
-    with_features = fill_text(forms).withColumns(features_of(FORM) | time_features(TIME))
+    with_features = fill_text(forms).withColumns(features_of(FORM))
     return with_features.selectExpr(
         *RECORD_KEY,
-        "transaction_hour as hour_no",
+        f"int({TIME} div {SECONDS_PER_HOUR} % 24) as hour_no",
         f"{day} as day_no",
         f"{is_weekend_sql(day)} as is_weekend",
         "high_amount = 1 as high_amount",

@@ -17,7 +17,8 @@ FROM (SELECT batch_id, {PREDICTION_LABEL} AS prediction_label, count(*) AS row_c
 """
 
 RISK_BANDS_SQL = f"""
-SELECT batch_id, CASE WHEN probability >= 0.75 THEN 'high' WHEN probability >= 0.25 THEN 'medium' ELSE 'low' END AS band,
+SELECT batch_id,
+       CASE WHEN probability >= 0.75 THEN 'high' WHEN probability >= 0.25 THEN 'medium' ELSE 'low' END AS band,
        count(*) AS row_count, {_FLAGGED} AS flagged_rows, avg(coalesce(probability, 0)) AS mean_probability,
        {_MEAN_AMOUNT} AS mean_amount
 FROM served_scores GROUP BY ALL
@@ -40,7 +41,8 @@ cells AS (
     FROM (SELECT DISTINCT own_day AS scored_day, unnest(range(10)) AS bin FROM binned)
     LEFT JOIN binned USING (bin) GROUP BY scored_day, bin),
 shares AS (
-    SELECT *, (2 * today + 1) / sum(2 * today + 1) OVER own AS p, (2 * baseline + 1) / sum(2 * baseline + 1) OVER own AS q
+    SELECT *, (2 * today + 1) / sum(2 * today + 1) OVER own AS p,
+           (2 * baseline + 1) / sum(2 * baseline + 1) OVER own AS q
     FROM cells WINDOW own AS (PARTITION BY scored_day))
 SELECT scored_day, sum(today)::BIGINT AS scored_rows, sum(baseline)::BIGINT AS baseline_rows,
        CASE WHEN baseline_rows > 0 THEN sum((p - q) * ln(p / q)) END AS stability_index,
@@ -55,7 +57,8 @@ FROM served_scores WHERE probability > 0.5
 
 TOP_RISK_SQL = """
 SELECT batch_id,
-       (row_number() OVER (PARTITION BY batch_id ORDER BY probability DESC, transaction_id, score_id))::INT AS risk_rank,
+       (row_number() OVER (PARTITION BY batch_id ORDER BY probability DESC, transaction_id, score_id))::INT
+           AS risk_rank,
        score_id, transaction_id, transaction_amt, probability
 FROM (SELECT DISTINCT * FROM served_scores WHERE probability IS NOT NULL) QUALIFY risk_rank <= 100
 """

@@ -100,9 +100,9 @@ def card_spending_baseline(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each new payment's card was used in the hour and the day up to it, to spot bursts on a stolen card.
+    """How often a card was used in the hour and the day up to each new use, to spot bursts on a stolen card.
 
-    One row per unlabelled payment with a positive card code and a time; copies of a payment count once.
-    A span includes the payment's own second, and not the one exactly an hour or a day earlier.
+    One row per positive card code and second with an unlabelled payment; copies of a payment count once.
+    A span includes the row's own second, and not the one exactly an hour or a day earlier.
     """
     return recent_activity(read_table(spark, data_dir, "test_transaction"))

@@ -33,7 +33,9 @@ LEFT JOIN (SELECT card1, count(*) AS amounts, quantile_disc(transaction_amt, 0.5
 """
 
 CARD_VELOCITY_SQL = """
-SELECT *, count(*) OVER (card RANGE 3599 PRECEDING) AS payments_last_hour,
+SELECT DISTINCT card1, transaction_dt, min(transaction_id) OVER (card RANGE CURRENT ROW) AS first_transaction_id,
+       count(*) OVER (card RANGE CURRENT ROW) AS payments,
+       count(*) OVER (card RANGE 3599 PRECEDING) AS payments_last_hour,
        count(*) OVER (card RANGE 86399 PRECEDING) AS payments_last_day
 FROM (SELECT DISTINCT transaction_id, card1, transaction_dt FROM test_transaction)
 WHERE card1 > 0 AND transaction_dt IS NOT NULL

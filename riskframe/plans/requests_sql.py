@@ -41,7 +41,8 @@ bodies AS MATERIALIZED (
     SELECT request_id, CASE WHEN json_type(body) = 'ARRAY' THEN json_extract(body, '$[*]') END AS items
     FROM (SELECT DISTINCT request_id, CASE WHEN json_valid(request_body) THEN request_body END AS body
           FROM score_requests)),
-arrays AS MATERIALIZED (SELECT * FROM bodies WHERE len(list_filter(items, lambda x: json_type(x) = 'OBJECT')) = len(items)),
+arrays AS MATERIALIZED (
+    SELECT * FROM bodies WHERE len(list_filter(items, lambda x: json_type(x) = 'OBJECT')) = len(items)),
 records AS (SELECT request_id, generate_subscripts(items, 1)::INT AS record_no, unnest(items) AS record FROM arrays),
 entries AS MATERIALIZED (
     SELECT request_id, record_no, e.key, e.type, e.value ->> '$' AS text FROM records, json_each(record) e
@@ -111,7 +112,8 @@ supplied AS (
 wanted AS (SELECT request_id, record_no, unnest((SELECT list(i) FROM input_defaults i), recursive := true) FROM forms),
 lists AS (
     SELECT request_id, record_no,
-           list(coalesce({parsed_number("text")}, default_number) ORDER BY input_no) FILTER (kind = 'numeric') AS numbers,
+           list(coalesce({parsed_number("text")}, default_number) ORDER BY input_no)
+               FILTER (kind = 'numeric') AS numbers,
            list(coalesce(text, 'Unknown') ORDER BY input_no) FILTER (kind = 'categorical') AS categories
     FROM wanted LEFT JOIN supplied USING (request_id, record_no, feature) GROUP BY ALL)
 SELECT request_id, record_no, coalesce({_whole("text")}, 999999 + record_no) AS transaction_id, transaction_dt,

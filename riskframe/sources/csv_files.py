@@ -1,4 +1,4 @@
-"""CSV files with a header line."""
+"""Reading CSV files with a header line."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from riskframe.functions.columns import quoted
 SPLIT_FROM_BYTES = 64 * 1024**2
 
 # RFC 4180 quoting, with padding kept as part of the value.
-_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def bare_name(name: str) -> str:
@@ -52,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
         raise ValueError(f"No header line in {path}")
     header = next(csv.reader([first_line.value]))
     names = normalise_names(header, types or ())
-    reader = spark.read.options(**_DIALECT, header=True, mode="FAILFAST", multiLine=not _worth_splitting(lines))
+    reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", multiLine=not _worth_splitting(lines))
     if types is None:
         return reader.csv(path, inferSchema=True, enforceSchema=False).toDF(*names)
     schema = ", ".join(f"{quoted(raw)} {types.get(name, 'string')}" for raw, name in zip(header, names))
@@ -64,8 +64,3 @@ def _worth_splitting(lines: DataFrame) -> bool:
     if lines.where(F.col("_metadata.file_size") > SPLIT_FROM_BYTES).isEmpty():
         return False
     return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of an earlier export."""
-    df.write.options(**_DIALECT).csv(path, mode="overwrite", header=True)

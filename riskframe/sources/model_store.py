@@ -1,7 +1,8 @@
 """Saved models. A model folder holds ``latest`` and ``runs/<run id>``, each a forest with its preparation.
 
 The preparation is an ordinary table with one row per column or feature: its ``name``, its ``kind``,
-its ``slot_no`` in the input vector if it has one, and its ``median`` or its ``categories``.
+its ``slot_no`` in the input vector if it has one, its ``median`` or its ``categories``, and the id of the
+forest that was fitted with it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from riskframe.execution import concurrently
 from riskframe.operators.frames import small_table
@@ -22,7 +23,7 @@ from riskframe.sources.tables import table_path, write_table
 
 _FOREST = "forest"
 _PREPARATION = "preparation"
-_SCHEMA = "row_no int, name string, kind string, slot_no int, median double, categories array<string>"
+_SCHEMA = "row_no int, name string, kind string, slot_no int, median double, categories array<string>, forest_id string"
 
 
 def new_run_id() -> str:
@@ -35,13 +36,13 @@ def version_folder(model_dir: str, run_id: str | None = None) -> str:
     return child(model_dir, "runs", run_id) if run_id else child(model_dir, "latest")
 
 
-def save_preparation(spark: SparkSession, preparation: Preparation, folder: str) -> None:
+def save_preparation(spark: SparkSession, preparation: Preparation, folder: str, forest_id: str | None = None) -> None:
     """Store the inputs with their kinds, the medians, the categories and the dropped columns."""
     entries = [(name, kind, slot_no) for slot_no, name, kind in preparation.inputs]
     entries += [(name, "time", None) for name in preparation.medians if name == TIME]
     entries += [(name, "dropped", None) for name in preparation.dropped]
     rows = [
-        (row_no, name, kind, slot_no, preparation.medians.get(name), preparation.categories.get(name))
+        (row_no, name, kind, slot_no, preparation.medians.get(name), preparation.categories.get(name), forest_id)
         for row_no, (name, kind, slot_no) in enumerate(entries)
     ]
     write_table(small_table(spark, rows, _SCHEMA).coalesce(1), folder, _PREPARATION)
@@ -49,7 +50,16 @@ def save_preparation(spark: SparkSession, preparation: Preparation, folder: str)
 
 def load_preparation(spark: SparkSession, folder: str) -> Preparation:
     """Read what :func:`save_preparation` stored."""
-    rows = sorted(spark.read.schema(_SCHEMA).parquet(table_path(folder, _PREPARATION)).collect())
+    return _preparation_of(_preparation_rows(spark, folder))
+
+
+def _preparation_rows(spark: SparkSession, folder: str) -> list[Row]:
+    if not exists(spark, table_path(folder, _PREPARATION)):
+        raise _no_model(folder)
+    return sorted(spark.read.schema(_SCHEMA).parquet(table_path(folder, _PREPARATION)).collect())
+
+
+def _preparation_of(rows: list[Row]) -> Preparation:
     return Preparation(
         medians={row["name"]: row["median"] for row in rows if row["median"] is not None},
         categories={row["name"]: row["categories"] for row in rows if row["kind"] == CATEGORICAL},
@@ -60,15 +70,22 @@ def load_preparation(spark: SparkSession, folder: str) -> Preparation:
 def save_scorer(spark: SparkSession, scorer: Scorer, folder: str) -> None:
     """Save a forest and its preparation in a folder, in place of those that it held."""
     save_forest = partial(scorer.forest.write().overwrite().save, child(folder, _FOREST))
-    concurrently(spark, [save_forest, partial(save_preparation, spark, scorer.preparation, folder)])
+    concurrently(spark, [save_forest, partial(save_preparation, spark, scorer.preparation, folder, scorer.forest.uid)])
 
 
 def load_scorer(spark: SparkSession, folder: str) -> Scorer:
-    """Load a saved model. It needs nothing outside its folder."""
-    if not (exists(spark, child(folder, _FOREST)) and exists(spark, table_path(folder, _PREPARATION))):
-        raise FileNotFoundError(f"No saved model in {folder}: train and publish one first")
+    """Load a saved model. It needs nothing outside its folder, and is refused if only half of it was replaced."""
+    if not exists(spark, child(folder, _FOREST)):
+        raise _no_model(folder)
     load_forest = partial(RandomForestClassificationModel.load, child(folder, _FOREST))
-    return Scorer(*concurrently(spark, [partial(load_preparation, spark, folder), load_forest]))
+    rows, forest = concurrently(spark, [partial(_preparation_rows, spark, folder), load_forest])
+    if {row.forest_id for row in rows} != {forest.uid}:
+        raise ValueError(f"The forest and the preparation in {folder} are from different runs: publish again")
+    return Scorer(_preparation_of(rows), forest)
+
+
+def _no_model(folder: str) -> FileNotFoundError:
+    return FileNotFoundError(f"No saved model in {folder}: train and publish one first")
 
 
 def publish(spark: SparkSession, scorer: Scorer, model_dir: str, run_id: str) -> None:

@@ -86,7 +86,8 @@ def _uploads(rng: random.Random) -> dict[str, list[dict]]:
         for line_no in rng.sample(range(1, 400_000), count):
             text = ",".join(rng.choices(cells, k=width + rng.choice([0] * 8 + [-1, 2])))
             lines.append((upload_id, line_no, rng.choice([text] * 12 + ["", "  "])))
-    lines += [(5, 1, "2147483647,2147483648,1,TRUE,2024-02-29,2023-02-29,"), (5, 2, " -3 ,4,1.2e3, false ,2025-01-01 ,,")]
+    lines += [(5, 1, "2147483647,2147483648,1,TRUE,2024-02-29,2023-02-29,")]
+    lines += [(5, 2, " -3 ,4,1.2e3, false ,2025-01-01 ,,")]
     return {
         "upload_files": [
             {"upload_id": no, "uploaded_at": START, "header_line": header} for no, header in enumerate(headers)

@@ -74,7 +74,7 @@ def test_a_card_that_pays_twice_a_second_for_days(spark):
     payments = spark.range(400_000).selectExpr("id as transaction_id", "7 as card1", "int(id div 2) as transaction_dt")
     right = "payments_last_hour = 2 * least(transaction_dt + 1, 3600)"
     right += " and payments_last_day = 2 * least(transaction_dt + 1, 86400)"
-    assert recent_activity(payments).where(right).count() == 400_000
+    assert recent_activity(payments).where(right).agg(F.sum("payments")).first()[0] == 400_000
 
 
 @pytest.mark.parametrize("head_size", [0, 2, 100])

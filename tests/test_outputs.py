@@ -117,7 +117,7 @@ def test_a_folder_of_files_becomes_tables_with_exact_line_numbers(spark, tmp_pat
     (inbox / "later").mkdir(parents=True)
     long_file = [f"{n},x" if n % 50 else "" for n in range(1, 20_001)] + ["last,x"]
     (inbox / "long.csv").write_text("\n".join(["TransactionAmt,note", *long_file]))
-    (inbox / "later" / "short.csv").write_bytes('﻿id-01,"a, b",DeviceType\r\n1,2,mobile\r\n'.encode())
+    (inbox / "later" / "short.csv").write_bytes('\ufeffid-01,"a, b",DeviceType\r\n1,2,mobile\r\n'.encode())
     (inbox / "ignored.txt").write_text("not,an\nupload,file\n")
     for file in inbox.rglob("*.csv"):
         os.utime(file, (86_400, 86_400))

@@ -8,6 +8,7 @@ import json
 import math
 import random
 import re
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -22,7 +23,7 @@ from riskframe.plans.requests import serving_schema
 from riskframe.plans.requests_sql import ALIGN_REQUESTS_SQL, VALIDATE_REQUESTS_SQL
 from riskframe.plans.training import publish_model_run
 from riskframe.plans.uploads_sql import SURROGATE_IDS_SQL
-from riskframe.sources.model_store import load_scorer, publish, version_folder
+from riskframe.sources.model_store import load_scorer, publish, save_preparation, version_folder
 from riskframe.sources.payments import read_template
 from riskframe.sources.tables import read_csv_table, read_table
 from riskframe.streaming.requests import stream_score
@@ -107,6 +108,13 @@ def test_a_published_run_is_never_replaced(spark, published, scorer):
         publish(spark, scorer, published[0], published[1]["run_id"][0].as_py())
 
 
+def test_a_half_replaced_model_is_refused(spark, model_dir, scorer, tmp_path):
+    folder = str(shutil.copytree(version_folder(model_dir), tmp_path / "latest"))
+    save_preparation(spark, scorer.preparation, folder, forest_id="of a later run")
+    with pytest.raises(ValueError, match="different runs"):
+        load_scorer(spark, folder)
+
+
 def test_a_missing_model_is_named(spark, tiny_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="No saved model"):
         scoring.score_test_batch(spark, tiny_dir, model_dir=str(tmp_path))
@@ -152,7 +160,8 @@ def test_the_fill_effect_equals_scoring_rows_that_were_filled_by_hand(spark, awk
     filled = [row | {name: fill[name] for name in own} for row, own in zip(rows, gaps) for fill in (medians, as_served)]
     filled = [row | {"transaction_id": no} for no, row in enumerate(filled)]
     by_hand = write_tables(tmp_path, test_transaction=filled, test_identity=filled)
-    scores = [row.probability for row in sorted(scoring.score_test_batch(spark, by_hand, model_dir=model_dir).collect())]
+    scored = scoring.score_test_batch(spark, by_hand, model_dir=model_dir)
+    scores = [row.probability for row in sorted(scored.collect())]
     wanted = [
         (row["transaction_id"], len(own), median, served, (median > 0.5) != (served > 0.5))
         for row, own, median, served in zip(rows, gaps, scores[::2], scores[1::2])

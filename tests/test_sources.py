@@ -13,7 +13,7 @@ from riskframe.operators.frames import small_table
 from riskframe.plans.evaluation import evaluate_models, metrics_report, stored_metrics_report
 from riskframe.plans.ingestion import ingest_raw_csv
 from riskframe.schema import RAW_TABLES
-from riskframe.sources.csv_files import normalise_names, read_csv, write_csv
+from riskframe.sources.csv_files import normalise_names, read_csv
 from riskframe.sources.exports import export_csv
 from riskframe.sources.folders import job_folder, shared_folder
 from riskframe.sources.tables import read_table, write_table
@@ -41,14 +41,14 @@ def test_csv_round_trip_loses_only_empty_text(spark, tmp_path):
     texts = ["NA", " padded ", 'a,"b"\\', "\\", "#note", "one\ntwo", "one\r\ntwo", "one\rtwo", "\t", " ", "é", None]
     rows = [(text, no, [math.nan, None, 1e-300, -0.1][no % 4]) for no, text in enumerate(texts)]
     types = {"text": "string", "no": "int", "number": "double"}
-    write_csv(small_table(spark, [*rows, ("", -1, 0.0)], "text string, no int, number double"), str(tmp_path / "t"))
-    assert_rows(read_csv(spark, str(tmp_path / "t"), types), [*rows, (None, -1, 0.0)])
+    export_csv(small_table(spark, [*rows, ("", -1, 0.0)], "text string, no int, number double"), str(tmp_path), "t")
+    assert_rows(read_csv(spark, str(tmp_path / "t.csv"), types), [*rows, (None, -1, 0.0)])
 
 
 def test_csv_columns_are_found_by_name_whatever_the_line_ends(spark, tmp_path):
     (tmp_path / "test_identity.csv").write_bytes(b"DeviceType,id-01,TransactionID,note\r\nmobile,-5,7,x\r\n")
     table = read_table(spark, str(tmp_path), "test_identity")
-    assert table.dtypes == [("device_type", "string"), ("id_01", "double"), ("transaction_id", "bigint"), ("note", "string")]
+    assert table.schema.simpleString() == "struct<device_type:string,id_01:double,transaction_id:bigint,note:string>"
     assert_rows(table, [("mobile", -5.0, 7, "x")])
 
 

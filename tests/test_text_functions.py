@@ -21,7 +21,8 @@ def apply(spark, function, texts):
 
 def test_only_finite_decimal_text_is_a_number(spark):
     numbers = {"3": 3.0, " -1.5e3 ": -1500.0, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01, "1.7e308": 1.7e308}
-    others = [None, "", " ", ".", "NA", "nan", "NaN", "Infinity", "12,50", "1e999", "1d", "0x1p3", "1 2", "7\n", "\t7", "٣"]
+    others = [None, "", " ", ".", "NA", "nan", "NaN", "Infinity", "12,50", "1e999", "1d", "0x1p3"]
+    others += ["1 2", "7\n", "\t7", "٣"]
     assert apply(spark, parse_number, [*numbers, *others]) == [*numbers.values(), *[None] * len(others)]
 
 
@@ -40,7 +41,8 @@ def test_whole_numbers_are_exact_to_64_bits(spark):
         "-9223372036854775808": (-(2**63), -(2**63)),
         "9223372036854775808": (None, None),
     }
-    assert list(zip(apply(spark, parse_integer, cases), apply(spark, parse_whole_number, cases))) == list(cases.values())
+    parsed = zip(apply(spark, parse_integer, cases), apply(spark, parse_whole_number, cases))
+    assert list(parsed) == list(cases.values())
 
 
 def random_lines(count):
