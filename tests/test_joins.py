@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.cli import JOBS
 from riskframe.operators import identity
 from riskframe.operators.cards import recent_activity
 from riskframe.operators.frames import small_table
@@ -13,7 +14,15 @@ from riskframe.operators.profile import value_counts
 from riskframe.operators.skew import left_join
 from riskframe.operators.vocabulary import Vocabulary, category_counts, number_categories
 from riskframe.plans import cleaning, cleaning_sql, ingestion, ingestion_sql
-from tests.support import NO_BROADCASTS, assert_matches_sql, assert_rows, physical_plan, settings
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_rows,
+    physical_plan,
+    settings,
+    statement_of,
+    write_tables,
+)
 
 IDENTITY_KEYS = {"unique": "id * 2", "repeated": "id div 3", "crowded": "if(id % 3 = 0, 8, nullif(id div 2, 5))"}
 
@@ -90,6 +99,38 @@ def test_categories_beyond_the_head_of_a_vocabulary_keep_their_numbers(spark, he
     )
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """A third of the payments are copies of one, most identities belong to another, and domains hardly repeat."""
+
+    def payments(keys: range) -> list[dict]:
+        rows = [
+            {"transaction_id": key, "is_fraud": key % 2, "transaction_amt": key / 4, "card1": max(key, 700)}
+            | {"p_emaildomain": f"m{key}.test"}
+            for key in keys
+        ]
+        return rows + [rows[-1]] * 1_100
+
+    def identities(keys: range) -> list[dict]:
+        owners = [*keys[::3], keys[-1], keys[-1], *[keys[5]] * 1_500]
+        return [{"transaction_id": key, "id_01": float(no), "id_31": f"b{no % 9}"} for no, key in enumerate(owners)]
+
+    train, test = range(2_200), range(600, 2_800)
+    return write_tables(
+        tmp_path_factory.mktemp("crowded"),
+        train_transaction=payments(train),
+        train_identity=identities(train),
+        test_transaction=payments(test),
+        test_identity=identities(test),
+    )
+
+
+@pytest.mark.parametrize("name", ["merge_identity", "prepare_tree", "one_hot", "card_spending_baseline"])
+def test_jobs_return_the_same_when_their_joins_are_salted(spark, crowded_dir, name):
+    with settings(spark, NO_BROADCASTS):
+        assert_matches_sql(JOBS[name](spark, crowded_dir), statement_of(name), crowded_dir)
+
+
 def test_a_stored_join_can_stand_in_for_the_raw_tables(spark, awkward_dir, tmp_path):
     ingestion.merge_identity(spark, awkward_dir, str(tmp_path))
     for job, sql in (
