@@ -16,12 +16,9 @@ from pyspark.sql import functions as F
 
 from riskframe.execution import checkpointed, concurrently, input_bytes
 from riskframe.functions.columns import quoted
-from riskframe.operators.skew import Splits, left_join, plan_splits, repeated_key_counts
+from riskframe.operators.skew import MAX_BROADCAST_KEYS, Splits, left_join, plan_splits, repeated_key_counts
 from riskframe.schema import KEY
 
-# The repeated keys of the identities, without any other column, are broadcast up to this many rows.
-MAX_BROADCAST_KEYS = 4_000_000
-
 # Spark broadcasts identities in files of up to this size, so no key has to be counted beforehand.
 UNCHECKED_BYTES = 512 * 1024
 

@@ -28,6 +28,7 @@ from riskframe.functions.columns import (
 from riskframe.functions.numbers import nan_to_null, percent
 from riskframe.operators.frames import small_table
 from riskframe.operators.ordered import lower_medians
+from riskframe.operators.skew import narrow_to_repeats
 
 # Beyond 100 columns Spark gives up batched reading and whole-stage code, and beyond 128 groups in a
 # task it sorts the input of sketches. Groups of columns also put several cores on a single row group.
@@ -109,22 +110,25 @@ def column_stats(df: DataFrame) -> DataFrame:
     def measured(name: str, data_type: str) -> str:
         return f"double({quoted(name)})" if data_type in NUMERIC_TYPES else f"double(length(string({quoted(name)})))"
 
-    moments = {"mean_value": F.avg, "stddev_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+    moments = {
+        "mean_value": "try_divide(sum(number), count(number))",
+        "stddev_value": "stddev_samp(number)",
+        "min_value": "min(number)",
+        "max_value": "max(number)",
+    }
+    figures = {"filled": "count(*)", "total": "sum(number)", **moments}
     stats = (
         _cells(df, [measured(*column) for column in df.dtypes], "double")
+        .where("value is not null")
         .withColumn("number", nan_to_null("value"))
         .groupBy(F.expr("position + 1 as column_no"))
-        .agg(
-            F.count("*").alias("cells"),
-            F.count("value").alias("filled_cells"),
-            F.sum("number").alias("total"),
-            *(moment("number").alias(name) for name, moment in moments.items()),
-        )
+        .agg(*(F.expr(f"{figure} as {name}") for name, figure in figures.items()))
     )
     catalog = column_catalog(df)
-    return catalog.join(stats, "column_no", "left").select(
+    described = catalog.join(stats, "column_no", "left").withColumn("rows", df.agg(F.count("*")).scalar())
+    return described.select(
         *catalog.columns,
-        *_null_figures(F.zeroifnull("cells"), F.zeroifnull("filled_cells")),
+        *_null_figures(F.col("rows"), F.zeroifnull("filled")),
         *(F.expr(f"if(kind = 'numeric', {name}, null) as {name}") for name in moments),
         F.expr("if(kind = 'numeric', zeroifnull(total), null) as number_sum"),
         F.expr("if(kind = 'text', bigint(zeroifnull(total)), null) as text_length"),
@@ -233,7 +237,7 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
     # Hashes pass over nulls, so which columns are null has to be hashed as well.
     nulls = array_of((f"{quoted(name)} is null" for name in df.columns), "boolean")
-    rows = df.select(key, F.struct(nulls, *same_type).alias("row"))
+    rows = narrow_to_repeats(df, key).select(key, F.struct(nulls, *same_type).alias("row"))
     variants = rows.groupBy(key, F.xxhash64("row"), F.xxhash64(F.lit(1), "row")).count()
     return (
         variants.groupBy(key)

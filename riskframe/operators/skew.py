@@ -1,4 +1,4 @@
-"""A left join that splits the keys with too many rows for one task, on either side.
+"""Keys that repeat, and a left join that splits those with too many rows for one task, on either side.
 
 Adaptive execution does not suffice for that. It judges a partition by its compressed size, in which
 millions of copies of one row hardly show, and it never splits the right side of a left join.
@@ -12,13 +12,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import shuffle_tasks
+from riskframe.execution import checkpointed, shuffle_tasks
 from riskframe.functions.columns import literal
 
 # A key that is not among the 1,000 largest holds at most a thousandth of the rows, and is joined as it is.
 MAX_CROWDED_KEYS = 1_000
 MIN_PART_ROWS = 1_000
 
+# Repeated keys, without any other column, are counted and then broadcast up to this many rows.
+MAX_BROADCAST_KEYS = 4_000_000
+
 # For each crowded key of a table, the number of parts that its rows are split into.
 Splits = Mapping[object, int]
 
@@ -28,6 +31,14 @@ def repeated_key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).count().where("count > 1")
 
 
+def narrow_to_repeats(df: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key occurs once, if the other keys are few enough to do that without shuffling any row."""
+    repeats = checkpointed(repeated_key_counts(df, key).select(F.col(key).alias("repeated_key")))
+    if repeats.count() > MAX_BROADCAST_KEYS:
+        return df
+    return df.join(F.broadcast(repeats), F.col(key).eqNullSafe(F.col("repeated_key")), "semi")
+
+
 def plan_splits(df: DataFrame, key: str, counts: DataFrame | None = None) -> Splits:
     """Find the keys with more than a quarter of a task's share of the rows, from the key column alone.
 

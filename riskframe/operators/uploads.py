@@ -176,11 +176,11 @@ def align_lines(lines: DataFrame, headers: DataFrame, layout: InputLayout, keep:
     defaults = [0.0 if name == AMOUNT else default for name, default in layout.number_defaults.items()]
     places = {"number_places": _positions(layout.number_defaults), "category_places": _positions(layout.categorical)}
     fields = F.col("fields")
-    numbers = F.zip_with(
-        "number_places",
-        literal(defaults, "array<double>"),
-        lambda place, default: F.coalesce(parse_number(F.get(fields, place)), default),
-    )
+
+    def number(place: Column, default: Column) -> Column:
+        return F.coalesce(F.when(place >= 0, parse_number(F.get(fields, place))), default)
+
+    numbers = F.zip_with("number_places", literal(defaults, "array<double>"), number)
     categories = F.transform("category_places", lambda place: F.coalesce(cell_at(fields, place), F.lit(UNKNOWN)))
     return with_transaction_ids(read_lines(lines, headers, **places)).select(
         *LINE_KEY,

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.cli import JOBS
-from riskframe.operators import identity
+from riskframe.operators import identity, skew
 from riskframe.operators.cards import recent_activity
 from riskframe.operators.frames import small_table
 from riskframe.operators.identity import Payments
-from riskframe.operators.profile import value_counts
+from riskframe.operators.profile import repeated_keys, value_counts
 from riskframe.operators.skew import left_join
 from riskframe.operators.vocabulary import Vocabulary, category_counts, number_categories
 from riskframe.plans import cleaning, cleaning_sql, ingestion, ingestion_sql
@@ -79,6 +79,15 @@ def test_any_splits_leave_the_result_of_a_join_as_it_is(spark):
     assert_rows(joined, left.join(right, "key", "left"))
 
 
+@pytest.mark.parametrize("limit", [1, 2])
+def test_repeats_are_reported_whether_or_not_their_keys_can_be_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+    rows = small_table(spark, [(1, "a"), (1, "a"), (1, ""), (2, "a"), (None, "a"), (None, None)], "key int, a string")
+    report = repeated_keys(rows, "key")
+    assert ("Broadcast" in physical_plan(report)) == (limit == 2)
+    assert_rows(report, [(1, 3, 2, 1), (None, 2, 2, 0)])
+
+
 def test_a_card_that_pays_twice_a_second_for_days(spark):
     payments = spark.range(400_000).selectExpr("id as transaction_id", "7 as card1", "int(id div 2) as transaction_dt")
     right = "payments_last_hour = 2 * least(transaction_dt + 1, 3600)"
