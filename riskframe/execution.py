@@ -6,6 +6,8 @@ Everything kept here survives the loss of an executor: it is computed again, or
 from __future__ import annotations
 
 import math
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,6 +32,10 @@ _SPREAD_BYTES_PER_TASK = 96 * 1024
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 _FEW_TASKS = 3
 
+# How many open blocks, on any thread, rely on each default of each session.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_users_lock = threading.Lock()
+
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], limit: int = MAX_CONCURRENT_JOBS) -> list:
     """Run independent steps side by side in the caller's job group, so that one's idle cores serve the others."""
@@ -39,15 +45,25 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]], limit:
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    """Within the block, apply those of the settings that the session has not chosen itself.
+
+    Blocks may overlap across threads: a default stays until the last block that relies on it has ended.
+    """
+    with _default_users_lock:
+        held = [name for name in settings if _default_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            if not _default_users[spark, name]:
+                spark.conf.set(name, settings[name])
+            _default_users[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _default_users_lock:
+            for name in held:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
