@@ -1,0 +1,64 @@
+"""Running Python over Arrow batches on the executors."""
+
+from __future__ import annotations
+
+import threading
+import weakref
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+from pyspark import SparkContext, SparkFiles
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_supplied_lock = threading.Lock()
+
+
+def supply_library(spark: SparkSession) -> None:
+    """Have Spark hand this library's source to its Python workers, so that it need not be installed there."""
+    context = spark.sparkContext
+    with _supplied_lock:
+        # A library that was imported from an archive has been submitted as one already.
+        if context in _supplied or not _PACKAGE.is_dir():
+            return
+        archive = Path(SparkFiles.getRootDirectory(), f"{_PACKAGE.name}-source", f"{_PACKAGE.name}.zip")
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
+            for source in _PACKAGE.rglob("*.py"):
+                files.write(source, source.relative_to(_PACKAGE.parent))
+        context.addPyFile(str(archive))
+        _supplied.add(context)
+
+
+def map_batches(rows: DataFrame, work: Callable[[pa.RecordBatch], Iterable[dict]], schema: str) -> DataFrame:
+    """Apply ``work`` to every batch of rows. It yields any number of batches, each a dict of columns."""
+    supply_library(rows.sparkSession)
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for columns in work(batch):
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+
+    return rows.mapInArrow(run, struct)
+
+
+def portions(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose sizes add up to at most ``limit`` plus one row, to bound working memory."""
+    amounts = sizes.to_numpy().astype(np.int64)
+    firsts = np.unique((np.cumsum(amounts) - amounts) // limit, return_index=True)[1]
+    for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+        yield batch.slice(first, end - first)
+
+
+def binary_cells(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column whose cell ``i`` holds the bytes of ``data[bounds[i]:bounds[i + 1]]``."""
+    offsets = (bounds * data.itemsize).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
