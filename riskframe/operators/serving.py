@@ -17,7 +17,6 @@ from riskframe.schema import IDENTITY_TYPES, KEY, LABEL, UNKNOWN
 
 SAMPLE_ROWS = 50
 INDEX_SUFFIX = "_idx"
-MAX_MODEL_INPUTS = 100_000
 
 
 @dataclass(frozen=True)
@@ -80,16 +79,13 @@ def _filled(row: Mapping[str, object], types: Mapping[str, str]) -> dict[str, ob
 
 def collect_inputs(model_inputs: DataFrame) -> list[ModelInput]:
     """Read a stored list of ``input_no`` and ``input_name``, telling each input's kind from its name."""
-    stored = model_inputs.orderBy("input_no").limit(MAX_MODEL_INPUTS + 1).collect()
-    if len(stored) > MAX_MODEL_INPUTS:
-        raise ValueError(f"A model may have at most {MAX_MODEL_INPUTS} inputs")
 
     def described(input_no: int, name: str) -> ModelInput:
         if name.endswith(INDEX_SUFFIX):
             return ModelInput(input_no, name.removesuffix(INDEX_SUFFIX), CATEGORICAL)
         return ModelInput(input_no, name, ENGINEERED if name in FEATURES else NUMERIC)
 
-    return [described(row.input_no, row.input_name) for row in stored]
+    return [described(row.input_no, row.input_name) for row in model_inputs.orderBy("input_no").collect()]
 
 
 @dataclass(frozen=True)

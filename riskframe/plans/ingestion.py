@@ -22,14 +22,18 @@ from riskframe.sources.tables import read_csv_table, read_table, write_table
 __all__ = ["ingest_raw_csv", "merge_identity", "identity_coverage", "export_json_records", "sample_template_export"]
 
 
-def ingest_raw_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_raw_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, one_line_records: bool = False
+) -> DataFrame:
     """Stage the four raw CSV inputs as Parquet tables, and return control totals for each staged column.
 
     The output folder can then be the data folder of other jobs, which so read only the columns they need.
+    Values may hold line breaks, at the price of one task per file. Where none does, ``one_line_records`` lets
+    Spark split large files.
     """
     folder = job_folder(spark, output_dir, "ingest_raw_csv")
     # All four are opened before any is written, so a missing or clashing input leaves the old tables whole.
-    raw = concurrently(spark, [partial(read_csv_table, spark, data_dir, name) for name in RAW_TABLES])
+    raw = concurrently(spark, [partial(read_csv_table, spark, data_dir, name, one_line_records) for name in RAW_TABLES])
     staged = concurrently(spark, [partial(write_table, table, folder, name) for table, name in zip(raw, RAW_TABLES)])
     return stack({name: column_stats(table) for name, table in zip(RAW_TABLES, staged)}, "table_name").select(
         "table_name", "column_name", "column_no", "data_type", "row_count", "null_count", "text_length", "number_sum"
@@ -77,7 +81,7 @@ def export_json_records(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def sample_template_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the first 50 unlabelled payments, gaps filled, as a CSV file that clients can model uploads on.
+    """Export the first 50 unlabelled payments, gaps filled, as CSV and as JSON for clients to model theirs on.
 
     First means by id and then by the identity columns, so the file does not depend on how the tables are
     stored. Missing numbers become 0 and missing text unknown. Row 1 is the template that serving takes its
@@ -87,7 +91,8 @@ def sample_template_export(spark: SparkSession, data_dir: str, output_dir: str |
     rows = [(sample_no, *sample.values()) for sample_no, sample in enumerate(template.samples, 1)]
     sample = small_table(spark, rows, f"sample_no int, {template.schema}")
     folder = job_folder(spark, output_dir, "sample_template_export")
-    export_csv(sample.drop("sample_no").coalesce(1), folder, "upload_template")
+    one_file = sample.drop("sample_no").coalesce(1)
+    concurrently(spark, [partial(export, one_file, folder, "upload_template") for export in (export_csv, export_json)])
     return sample.select(
         "sample_no", KEY, TIME, AMOUNT, "product_cd", "card1", "dist1", "r_emaildomain", "id_01", "device_type"
     )

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import quoted
 
-SPLIT_FROM_BYTES = 64 * 1024**2
-
 # RFC 4180 quoting, with padding kept as part of the value.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -37,30 +35,25 @@ def normalise_names(names: Sequence[str], known: Iterable[str] = ()) -> list[str
     return normalised
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, one_line_records: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of files with the same header, and normalise the column names.
 
     With ``types`` the columns may come in any order, undeclared ones are text, and a value that does
     not fit its type fails the read. Without them the types are inferred, which costs an extra pass.
 
-    Large files are split over many tasks. That is impossible if values hold line breaks, since no
-    task could tell where its first record starts: such input should come as many files.
+    By default a quoted value may hold line breaks. A file must then keep to one kind of line ending, and is
+    read by one task, since no other could tell where a record starts. With ``one_line_records`` the caller
+    promises a record to each line: files of any size are split over tasks, and blank lines are skipped.
     """
-    lines = spark.read.text(path)
-    first_line = lines.where(F.trim("value") != "").first()
+    first_line = spark.read.text(path).where(F.trim("value") != "").first()
     if first_line is None:
         raise ValueError(f"No header line in {path}")
     header = next(csv.reader([first_line.value]))
     names = normalise_names(header, types or ())
-    reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", multiLine=not _worth_splitting(lines))
+    reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", multiLine=not one_line_records)
     if types is None:
         return reader.csv(path, inferSchema=True, enforceSchema=False).toDF(*names)
     schema = ", ".join(f"{quoted(raw)} {types.get(name, 'string')}" for raw, name in zip(header, names))
     return reader.csv(path, schema=schema, enforceSchema=False).toDF(*names)
-
-
-def _worth_splitting(lines: DataFrame) -> bool:
-    """Whether some file is too large for one task, and no line ends within a quoted value."""
-    if lines.where(F.col("_metadata.file_size") > SPLIT_FROM_BYTES).isEmpty():
-        return False
-    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

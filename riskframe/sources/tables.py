@@ -34,12 +34,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     raise FileNotFoundError(f"Input {name} is missing: {folder} has neither {name}.parquet nor {name}.csv")
 
 
-def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_csv_table(spark: SparkSession, folder: str, name: str, one_line_records: bool = False) -> DataFrame:
     """Read a table from CSV with a header; the raw payment tables get their declared types."""
     path = table_path(folder, name, "csv")
     if not exists(spark, path):
         raise FileNotFoundError(f"Input {name} is missing: {folder} has no {name}.csv")
-    return read_csv(spark, path, RAW_TABLES.get(name))
+    return read_csv(spark, path, RAW_TABLES.get(name), one_line_records)
 
 
 def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -51,6 +51,12 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[st
     return written.to(df.schema.toNullable()) if partition_by else written
 
 
+def append_table(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Add rows to a Parquet table, making it if need be, and return the whole table as read from there."""
+    df.write.parquet(table_path(folder, name), "append")
+    return read_table(df.sparkSession, folder, name)
+
+
 def write_routed(df: DataFrame, passes: Column, folder: str, passed: str, failed: str) -> tuple[DataFrame, DataFrame]:
     """Write the rows that pass a check to one table and the rest to another, checking each row once."""
     with cached(df):

@@ -76,6 +76,8 @@ def test_the_upload_template_is_one_file_with_all_columns_and_no_label(spark, aw
         header, *rows = csv.reader(text)
     assert header == list(TEST_JOINED_TYPES)
     assert [int(row[0]) for row in rows] == [row.transaction_id for row in sample]
+    (file,) = (tmp_path / "upload_template.json").glob("part-*")
+    assert [list(json.loads(line)) for line in file.read_bytes().splitlines()] == [header] * len(sample)
 
 
 def test_exported_scores_read_back_as_returned_after_a_rerun(spark, tiny_dir, awkward_dir, tmp_path):

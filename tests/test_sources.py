@@ -52,6 +52,34 @@ def test_csv_columns_are_found_by_name_whatever_the_line_ends(spark, tmp_path):
     assert_rows(table, [("mobile", -5.0, 7, "x")])
 
 
+@pytest.mark.parametrize(
+    ("body", "by_default", "line_by_line"),
+    [
+        (b"\r\n1,w,x,y\n2,w,x,y\r\n", None, [(1, "w", "x", "y"), (2, "w", "x", "y")]),
+        (b"\n1,w,x,y\n   \n", None, [(1, "w", "x", "y")]),
+        (b'\n1,5" x,"p\nq",7" y\n', [(1, '5" x', "p\nq", '7" y')], None),
+    ],
+    ids=["mixed endings", "line of spaces", "quoted line break"],
+)
+def test_the_stated_mode_alone_decides_how_a_file_is_parsed(spark, tmp_path, body, by_default, line_by_line):
+    (tmp_path / "t.csv").write_bytes(b"no,a,b,c" + body)
+    for one_line_records, expected in ((False, by_default), (True, line_by_line)):
+        table = read_csv(spark, str(tmp_path / "t.csv"), {"no": "int"}, one_line_records)
+        if expected:
+            assert_rows(table, expected)
+        else:
+            with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+                table.collect()
+
+
+def test_one_line_records_are_split_over_tasks(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("\n".join(["no", *map(str, range(10_000))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        table = read_csv(spark, str(tmp_path / "t.csv"), {"no": "int"}, one_line_records=True)
+        assert table.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_rows(table, [(no,) for no in range(10_000)])
+
+
 def test_csv_types_are_inferred_for_unknown_tables(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a-1,b,c\n1,2.5,NA\n2,3,4\n")
     assert read_table(spark, str(tmp_path), "t").dtypes == [("a_1", "int"), ("b", "double"), ("c", "string")]
