@@ -7,6 +7,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.groups import unbounded
+
 # The characters between words, for use inside a regular expression's character class.
 SPACES = r"\x20\x09-\x0D"
 
@@ -46,22 +48,23 @@ def annotated(documents: DataFrame, facts: DataFrame, columns: Callable[[Column]
     """
     key, found = unused_name(documents, "doc"), unused_name(documents, "facts")
     packed = facts.select(F.col("doc").alias(key), F.struct(*facts.drop("doc").columns).alias(found))
-    joined = documents.withColumn(key, document_key()).join(packed, key, "left")
+    joined = documents.withColumn(key, document_key()).join(unbounded(packed), key, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(key, found)
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of all documents that ``unwanted`` does not list under ``doc``."""
     key = unused_name(documents, "doc")
-    listed = unwanted.select(F.col("doc").alias(key))
+    listed = unbounded(unwanted.select(F.col("doc").alias(key)))
     return documents.withColumn(key, document_key()).join(listed, key, "left_anti").drop(key)
 
 
 def once_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of each document that ``wanted`` lists under ``doc``."""
     key, copy = unused_name(documents, "doc"), unused_name(documents, "copy_no")
-    listed = documents.withColumn(key, document_key()).join(wanted.select(F.col("doc").alias(key)), key, "left_semi")
-    numbered = listed.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
+    listed = unbounded(wanted.select(F.col("doc").alias(key)))
+    rows = documents.withColumn(key, document_key()).join(listed, key, "left_semi")
+    numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
 

@@ -26,6 +26,14 @@ def uniform(*values: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / float(2**52)
 
 
+def unbounded(table: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that neither side is broadcast.
+
+    Spark would judge by the size of the files, and those of intermediate tables can unpack to fifty times that.
+    """
+    return table.hint("merge")
+
+
 def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
     return rows.withColumn(_SALT, (uniform(*spread_by) * salts).cast("int"))
 
@@ -44,12 +52,12 @@ def with_summary(
     """
     salted = _salted(rows, spread_by, min(shuffle_tasks(rows.sparkSession), _MAX_LISTED_SALTS))
     groups = then(salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT), *aggregates))
-    return salted.join(groups.withColumn(_SALT, F.explode(_SALT)), [*keys, _SALT]).drop(_SALT)
+    return salted.join(unbounded(groups.withColumn(_SALT, F.explode(_SALT))), [*keys, _SALT]).drop(_SALT)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """An inner join for a ``table`` of any size and ``rows`` that crowd on some keys."""
-    return with_summary(rows, keys, spread_by, then=lambda groups: groups.join(table, list(keys)))
+    return with_summary(rows, keys, spread_by, then=lambda groups: groups.join(unbounded(table), list(keys)))
 
 
 def in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -66,7 +74,7 @@ def numbered_within(rows: DataFrame, key: str, spread_by: Sequence[str], name: s
     before = F.sum("count").over(Window.partitionBy(key).orderBy(_SALT)) - F.col("count")
     offsets = salted.groupBy(key, _SALT).count().select(key, _SALT, before.alias(name))
     place = F.row_number().over(Window.partitionBy(key, _SALT).orderBy(uniform(*spread_by), *spread_by))
-    return salted.join(offsets, [key, _SALT]).withColumn(name, F.col(name) + place - 1).drop(_SALT)
+    return salted.join(unbounded(offsets), [key, _SALT]).withColumn(name, F.col(name) + place - 1).drop(_SALT)
 
 
 def bounded_sample(rows: DataFrame, limit: int, by: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import annotated, keyed_texts, let
-from riskframe.llm.groups import in_order, with_summary
+from riskframe.llm.groups import in_order, unbounded, with_summary
 from riskframe.llm.suffix_array import repeats, suffix_array
 from riskframe.llm.workspace import Store, stored, workspace
 
@@ -68,7 +68,7 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
             .groupBy("sequence", "run_no")
             .agg(F.min("offset").alias("start"), F.max(end).alias("stop"))
         )
-        runs = merged.join(stretches, "sequence")
+        runs = merged.join(unbounded(stretches), "sequence")
         return stored(runs.selectExpr("doc", "line_nos[start] as first_line", "line_nos[stop - 1] as last_line"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.execution import shuffle_tasks
-from riskframe.llm.groups import in_order, with_summary
+from riskframe.llm.groups import in_order, unbounded, with_summary
 from riskframe.llm.workspace import Store
 
 # The rank of what follows a sequence's end, below that of any symbols.
@@ -74,7 +74,7 @@ def _with_common_prefixes(indexed: DataFrame, sequences: DataFrame) -> DataFrame
         (F.col("index") + 1).alias("index"), F.struct("sequence", "offset", "before", "ranks").alias("other")
     )
     equal_ranks = "size(filter(zip_with(ranks, other.ranks, (own, others) -> own = others), equal -> equal))"
-    pairs = indexed.join(earlier, "index", "left").selectExpr(
+    pairs = indexed.join(unbounded(earlier), "index", "left").selectExpr(
         "index",
         "sequence",
         "offset",
@@ -84,9 +84,9 @@ def _with_common_prefixes(indexed: DataFrame, sequences: DataFrame) -> DataFrame
         f" else shiftleft(1, {equal_ranks}) - 1 end as at_most",
     )
     compared = (
-        pairs.join(sequences.selectExpr("sequence as other_sequence", "symbols"), "other_sequence")
+        pairs.join(unbounded(sequences.selectExpr("sequence as other_sequence", "symbols")), "other_sequence")
         .selectExpr("index", "sequence", "offset", "at_most", "slice(symbols, other_offset + 1, at_most) as others")
-        .join(sequences.select("sequence", "symbols"), "sequence")
+        .join(unbounded(sequences.select("sequence", "symbols")), "sequence")
         .withColumn("equal", F.expr("zip_with(slice(symbols, offset + 1, at_most), others, (a, b) -> a <=> b)"))
         .selectExpr("index", "sequence", "offset", "offset + array_position(equal || array(false), false) - 1 as reach")
     )
