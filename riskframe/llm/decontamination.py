@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.documents import document_key, keyed_texts, let, without
-from riskframe.llm.groups import lookup
+from riskframe.llm.groups import lookup, unbounded
 from riskframe.llm.workspace import stored, workspace
 
 # The filter of benchmark seeds has at most this many 64-bit cells, however large the benchmark is.
@@ -132,7 +132,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, family: See
     )
     return (
         documents.select(document_key().alias("doc"))
-        .join(leaks, "doc", "left")
+        .join(unbounded(leaks), "doc", "left")
         .selectExpr(
             "doc.doc_id",
             "longest is not null as contaminated",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.components import connected_components
 from riskframe.llm.documents import keyed_texts, once_each, type_of
-from riskframe.llm.groups import lookup, with_summary
+from riskframe.llm.groups import lookup, unbounded, with_summary
 from riskframe.llm.lsh_forest import Forest, search
 from riskframe.llm.minhash import shingles, signature
 from riskframe.llm.workers import map_batches
@@ -95,13 +95,13 @@ def _join(documents: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame
     signed = store(map_batches(bodies.withColumn("size", F.length("text")), partial(_signed, forest), schema))
     members = store(signed.select("doc", "digest").distinct())
     holders = members.groupBy("digest").agg(F.min("doc").alias("first"), F.count("*").alias("copies"))
-    distinct = signed.drop("doc").dropDuplicates(["digest"]).join(holders, "digest")
+    distinct = signed.drop("doc").dropDuplicates(["digest"]).join(unbounded(holders), "digest")
     texts = store(distinct.withColumn("text_no", F.monotonically_increasing_id()))
 
     candidates, _ = search(texts, forest, store)
-    wanted = candidates.join(texts.select("text_no", "digest", "copies"), "text_no")
+    wanted = candidates.join(unbounded(texts.select("text_no", "digest", "copies")), "text_no")
     tiles = (
-        wanted.join(bodies.drop("doc").dropDuplicates(["digest"]), "digest")
+        wanted.join(unbounded(bodies.drop("doc").dropDuplicates(["digest"])), "digest")
         .groupBy("tile_no")
         .agg(F.collect_list(F.struct("text_no", "copies", "partners", "text")).alias("members"))
     )
@@ -137,8 +137,8 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataF
         components = connected_components(links.selectExpr("text_no as node", "leader as other"), store)
         degrees = links.groupBy("text_no").agg(*(F.sum(name).alias(name) for name in ("linked_texts", "linked_documents")))
         placed = (
-            texts.join(degrees, "text_no", "left")
-            .join(components.withColumnRenamed("node", "text_no"), "text_no", "left")
+            texts.join(unbounded(degrees), "text_no", "left")
+            .join(unbounded(components.withColumnRenamed("node", "text_no")), "text_no", "left")
             .selectExpr(
                 "digest",
                 "first",
