@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Spark's casts also take "NaN", "Infinity", "1d" and hexadecimal, so text is matched before casting.
 INTEGER_TEXT = r"\A *+[+-]?[0-9]++ *+\z"
 DECIMAL_TEXT = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DECIMAL_PARTS = r"\A *+([+-]?)([0-9]*+)\.?+([0-9]*+)[eE]?([+-]?[0-9]*+)"
+_BIGINT_DIGITS = 19
 
 
 def nan_to_null(number: Column | str) -> Column:
@@ -30,13 +32,17 @@ def parse_integer(text: Column) -> Column:
 
 
 def parse_whole_number(text: Column) -> Column:
-    """Decimal text with a whole 64-bit value (``7``, ``7.0``, ``7e2``) as an exact bigint, else null."""
-    size = F.abs(parse_number(text))
-    exact = text.try_cast("decimal(38, 18)")
-    return F.coalesce(
-        parse_integer(text),
-        F.when(size == 0, 0).when(size.between(1, 1e19), F.when(exact % 1 == 0, exact.try_cast("bigint"))),
-    )
+    """Decimal text with a whole 64-bit value (``7``, ``7.0``, ``7e2``) as an exact bigint, else null.
+
+    This is decided from the digits, since rounding would make ``1e-400`` whole and spoil long integers.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL_PARTS, no) for no in (1, 2, 3, 4))
+    digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+    power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+    zeros = power + F.length(whole) - F.length(digits)
+    spelled_out = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int"))).try_cast("bigint")
+    value = F.when(digits == "", 0).when(zeros.between(0, _BIGINT_DIGITS), spelled_out)
+    return F.coalesce(parse_integer(text), F.when(text.rlike(DECIMAL_TEXT), value))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

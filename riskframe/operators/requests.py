@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from riskframe.functions.columns import array_of, literal
 from riskframe.functions.features import SECONDS_PER_DAY, SECONDS_PER_HOUR, features_of, is_weekend_sql
+from riskframe.functions.json_text import guarded, is_string, unguarded, value_text
 from riskframe.functions.numbers import parse_number, parse_whole_number
 from riskframe.operators.cleaning import fill_text
 from riskframe.operators.serving import InputLayout, Template
@@ -58,9 +59,8 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     record rejects the request, with its first fault: ``bad_amount``, ``bad_time`` or ``bad_field``.
     """
     body, records, faults = F.col("request_body"), F.col("parsed.records"), F.col("faults")
-    # Variants keep a value's JSON type, and tell a JSON null from an absent key.
-    schema = f"records array<struct<{', '.join(f'{name}: variant' for name in FORM)}>>, unparsed string"
-    parsed = F.from_json(F.concat(F.lit('{"records":'), body, F.lit("}")), schema, _STANDARD_JSON)
+    schema = f"records array<struct<{', '.join(f'{name}: string' for name in FORM)}>>, unparsed string"
+    parsed = F.from_json(F.concat(F.lit('{"records":'), guarded(body), F.lit("}")), schema, _STANDARD_JSON)
     # Spark ignores whatever follows a document. No trailing text fits both an object and an array around it.
     nothing_trails = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     well_formed = F.col("parsed.unparsed").isNull() & nothing_trails & F.forall(records, lambda r: r.isNotNull())
@@ -80,17 +80,15 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 
 
 def _first_fault(record: Column) -> Column:
-    def text(value: Column) -> Column:
-        return value.try_cast("string")
-
     def breaks(value: Column, rule: Callable[[Column], Column]) -> Column:
-        return value.isNotNull() & ~rule(text(value)).eqNullSafe(True)
+        return value.isNotNull() & ~F.forall(F.array(value_text(value)), rule).eqNullSafe(True)
 
     def other_fields(data_type: str) -> Column:
         return F.array(*(record[name] for name, (own, _) in FORM.items() if own == data_type and name != AMOUNT))
 
-    no_number = F.exists(other_fields("double"), lambda v: text(v).isNotNull() & parse_number(text(v)).isNull())
-    no_text = F.exists(other_fields("string"), lambda v: ~F.schema_of_variant(v).isin("STRING", "VOID"))
+    numbers = F.array_compact(F.transform(other_fields("double"), value_text))
+    no_number = F.exists(numbers, lambda text: parse_number(text).isNull())
+    no_text = F.exists(other_fields("string"), lambda value: ~is_string(value) & value_text(value).isNotNull())
     return (
         F.when(breaks(record[AMOUNT], lambda amount: parse_number(amount) > 0), "bad_amount")
         .when(breaks(record[TIME], lambda time: parse_whole_number(time) >= 0), "bad_time")
@@ -99,8 +97,8 @@ def _first_fault(record: Column) -> Column:
 
 
 def accepted_records(judged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record of each accepted request, with its JSON text as ``record``."""
-    records = F.when(F.col("accepted"), F.from_json("request_body", "array<string>"))
+    """One row per record of each accepted request, with its guarded JSON text as ``record``."""
+    records = F.when(F.col("accepted"), F.from_json(guarded("request_body"), "array<string>"))
     exploded = judged.select("request_id", *keep, F.posexplode(records).alias("position", "record"))
     return exploded.selectExpr("request_id", "position + 1 as record_no", *keep, "record")
 
@@ -116,7 +114,7 @@ def _preceded_by(*members: Column) -> Column:
 
 
 def _default_members() -> Column:
-    return F.lit(json.dumps({name: default for name, (_, default) in FORM.items()})[1:-1])
+    return guarded(F.lit(json.dumps({name: default for name, (_, default) in FORM.items()})[1:-1]))
 
 
 def _respelled_members() -> Column:
@@ -135,19 +133,19 @@ def _text_struct(names: Iterable[str]) -> StructType:
 
 
 def _texts(record: Column | str, keys: Iterable[str]) -> Column:
-    """A struct of the keys' values: a string unescaped, null for null or absent, anything else as JSON text."""
+    """A struct of the keys' guarded values; null for an absent key."""
     return F.from_json(record, _text_struct(keys))
 
 
 def _form_values() -> list[Column]:
-    return [_READERS[data_type](F.col(f"form.{name}")).alias(name) for name, (data_type, _) in FORM.items()]
+    return [_READERS[kind](value_text(F.col(f"form.{name}"))).alias(name) for name, (kind, _) in FORM.items()]
 
 
 def form_records(records: DataFrame) -> DataFrame:
     """Records as typed form fields with defaults, their other ``extra_keys``, and the ``record`` that holds those."""
     extra_keys = F.sort_array(F.array_except(F.json_object_keys("record"), literal(list(FORM), "array<string>")))
     forms = records.withColumn("form", _texts(_preceded_by(_default_members()), FORM))
-    return forms.select(*RECORD_KEY, *_form_values(), extra_keys.alias("extra_keys"), "record")
+    return forms.select(*RECORD_KEY, *_form_values(), extra_keys.alias("extra_keys"), unguarded("record").alias("record"))
 
 
 def align_records(records: DataFrame, layout: InputLayout, keep: Sequence[str] = ()) -> DataFrame:
@@ -167,15 +165,18 @@ def align_records(records: DataFrame, layout: InputLayout, keep: Sequence[str] =
     numbers = F.zip_with(
         array_of(map(given, layout.number_defaults), "string"),
         literal(list(layout.number_defaults.values()), "array<double>"),
-        lambda text, default: F.when(text.isNull(), default).otherwise(F.coalesce(parse_number(text), default)),
+        lambda value, default: F.coalesce(F.when(value.isNotNull(), parse_number(value_text(value))), default),
+    )
+    categories = F.transform(
+        array_of(map(given, layout.categorical), "string"), lambda value: F.coalesce(value_text(value), F.lit(UNKNOWN))
     )
-    categories = array_of((f"coalesce({given(name)}, '{UNKNOWN}')" for name in layout.categorical), "string")
-    own_id = parse_whole_number(F.col(given(KEY)))
-    return records.withColumn("texts", texts).select(
+    own = {name: value_text(F.col(given(name))) for name in (KEY, TIME)}
+    parsed = records.withColumn("texts", texts).withColumns(own)
+    return parsed.select(
         *RECORD_KEY,
         *keep,
-        F.coalesce(own_id, F.col("record_no") + (FIRST_SURROGATE_ID - 1)).alias(KEY),
-        parse_whole_number(F.col(given(TIME))).alias(TIME),
+        F.coalesce(parse_whole_number(F.col(KEY)), F.col("record_no") + (FIRST_SURROGATE_ID - 1)).alias(KEY),
+        parse_whole_number(F.col(TIME)).alias(TIME),
         numbers.alias("numbers"),
         categories.alias("categories"),
     )

@@ -35,6 +35,11 @@ def test_whole_numbers_are_exact_to_64_bits(spark):
         "-0.0": (None, 0),
         "7.5": (None, None),
         "1e-30": (None, None),
+        "1e-400": (None, None),
+        "7.0000000000000000001": (None, None),
+        "1200e-2": (None, 12),
+        "-.00000000000000000000005e23": (None, -5),
+        "0e99999999999": (None, 0),
         "1e999999999": (None, None),
         "9007199254740993.0": (None, 9007199254740993),
         "9223372036854775807": (2**63 - 1, 2**63 - 1),
