@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.documents import document_key, keyed_texts, let, without
 from riskframe.llm.groups import lookup, unbounded
 from riskframe.llm.workspace import stored, workspace
-
-# The filter of benchmark seeds has at most this many 64-bit cells, however large the benchmark is.
-_FILTER_CELLS = 2**20
+from riskframe.operators.bloom import perhaps_among
 
 
 @dataclass(frozen=True)
@@ -58,14 +56,6 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
     return hashed.withColumn("place", F.explode(places)).withColumn("seed", F.explode(F.array(*map(seed, family.masks))))
 
 
-def _likely_hits(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop most seeds that are not wanted, and none that is, before anything is shuffled: a Bloom filter."""
-    cell = F.col("seed").bitwiseAND(_FILTER_CELLS - 1)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (40, 48, 56)))
-    cells = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("set_bits"))
-    return seeds.join(F.broadcast(cells), (cell == F.col("cell")) & (bits.bitwiseAND(F.col("set_bits")) == bits), "left_semi")
-
-
 def _agreeing_stretch(family: SeedFamily) -> Column:
     """The ``first`` and ``last`` place in a hit's surroundings of windows with enough equal words; null without."""
     needed = F.least(F.lit(family.window - family.substitutions), "item_words")
@@ -104,7 +94,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedF
                 (F.size("words") - family.lookback).alias("item_words"),
             )
         )
-        likely = _likely_hits(_seeds(keyed_texts(documents), family), wanted)
+        # A filter of bounded size drops nearly all of the corpus's seeds in the task that makes them.
+        likely = perhaps_among(_seeds(keyed_texts(documents), family), wanted, F.col("seed"))
         hits = lookup(store(likely.select("seed", "doc", "place", around.alias("around"))), wanted, ["seed"], ["doc"])
         verified = hits.select("*", F.inline(F.array(_agreeing_stretch(family)))).where("first is not null")
         origin = F.col("place") - family.lookback

@@ -28,6 +28,8 @@ _ENDED_BY = {
     "head": {"body"},
 }
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# No character has a number of over eight digits, and Python refuses to read one of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -124,7 +126,7 @@ def parse_page(html: str | None) -> list[Node]:
     block. Missing and stray end tags are tolerated, and a tag or comment that the page's end cuts off is dropped.
     """
     builder = _TreeBuilder()
-    builder.feed((html or "").removeprefix("﻿"))
+    builder.feed(_LONG_REFERENCE.sub(r"&#\1", html or "").removeprefix("\ufeff"))
     if re.match(r"<[a-zA-Z/!?]", builder.rawdata):
         builder.rawdata = ""
     builder.close()

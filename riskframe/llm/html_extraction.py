@@ -20,7 +20,7 @@ from riskframe.llm.dom import TEXT, Node, parse_page
 from riskframe.llm.dom_features import node_features
 from riskframe.llm.groups import bounded_sample
 from riskframe.llm.tree_model import TreeModel, Trees, fit_tree_model
-from riskframe.llm.workers import portions, supply_library
+from riskframe.workers import portions, supply_library
 
 _STATES = _BOILERPLATE, _FRAME, _CONTENT = range(3)
 # An edge leads to a block of text, to an element that is meant for prose, or to any other element.
@@ -70,23 +70,30 @@ def _node_labels(nodes: list[Node], main_text: str) -> list[int]:
     return [_BOILERPLATE if not blocks else _FRAME if no < article else _CONTENT for no, blocks in enumerate(found)]
 
 
-def fit_content_model(labelled_pages: DataFrame, max_pages: int = 1000, max_page_bytes: int = 256 * 1024) -> ContentModel:
+def _fitted(sample: list[tuple[str, str]]) -> ContentModel:
+    pages = [parse_page(html) for html, _ in sample]
+    seen = Counter(feature for nodes in pages for feature in set().union(*node_features(nodes)))
+    common = (feature for feature, count in seen.items() if count >= min(_MIN_FEATURE_PAGES, len(pages)))
+    vocabulary = {feature: no for no, feature in enumerate(sorted(common, key=repr))}
+    labels = np.concatenate([_node_labels(nodes, main_text) for nodes, (_, main_text) in zip(pages, sample)])
+    return ContentModel(vocabulary, fit_tree_model(_trees(pages, vocabulary), labels, len(_STATES), len(_EDGE_KINDS)))
+
+
+def fit_content_model(
+    labelled_pages: DataFrame, max_pages: int = 1000, max_page_bytes: int = 256 * 1024
+) -> ContentModel:
     """Learn from pages whose ``html`` comes with its ``main_text``, a block to a line.
 
     The sample has at most ``max_pages`` distinct pages of at most ``max_page_bytes``, picked by a hash, which
     bounds what is collected. Rows with a null in either column are ignored; an empty main text teaches that a
     page has none. Raises ``ValueError`` if no page is left.
     """
-    usable = labelled_pages.select("html", "main_text").where(F.octet_length(F.concat("html", "main_text")) <= max_page_bytes)
-    sample = bounded_sample(usable.distinct(), max_pages, ["html", "main_text"]).collect()
+    small_enough = F.octet_length("html") + F.octet_length("main_text") <= max_page_bytes
+    usable = labelled_pages.select("html", "main_text").where(small_enough).distinct()
+    sample = bounded_sample(usable, max_pages, usable.columns).collect()
     if not sample:
         raise ValueError("There is no labelled page to learn from")
-    pages = [parse_page(row.html) for row in sample]
-    seen = Counter(feature for nodes in pages for feature in set().union(*node_features(nodes)))
-    common = (feature for feature, count in seen.items() if count >= min(_MIN_FEATURE_PAGES, len(pages)))
-    vocabulary = {feature: no for no, feature in enumerate(sorted(common, key=repr))}
-    labels = np.concatenate([_node_labels(nodes, row.main_text) for nodes, row in zip(pages, sample)])
-    return ContentModel(vocabulary, fit_tree_model(_trees(pages, vocabulary), labels, len(_STATES), len(_EDGE_KINDS)))
+    return _fitted(sample)
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, min_marginal: float = 0.5) -> DataFrame:

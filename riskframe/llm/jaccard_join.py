@@ -25,8 +25,8 @@ from riskframe.llm.documents import keyed_texts, once_each, type_of
 from riskframe.llm.groups import lookup, unbounded, with_summary
 from riskframe.llm.lsh_forest import Forest, search
 from riskframe.llm.minhash import shingles, signature
-from riskframe.llm.workers import map_batches
 from riskframe.llm.workspace import Store, stored, workspace
+from riskframe.workers import map_batches
 
 _LINKS = {
     "text_no": "bigint",

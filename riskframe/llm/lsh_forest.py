@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.groups import with_summary
 from riskframe.llm.minhash import LABEL_TYPE, fold
-from riskframe.llm.workers import map_batches, portions
 from riskframe.llm.workspace import Store
+from riskframe.workers import map_batches, portions
 
 _log = logging.getLogger(__name__)
 

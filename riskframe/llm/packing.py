@@ -19,9 +19,9 @@ from riskframe.llm.bin_slack import plan_windows
 from riskframe.llm.documents import keyed_texts, type_of
 from riskframe.llm.groups import numbered_within
 from riskframe.llm.tokenizing import END_ID, ID_TYPE, encoded_portions, worker_encoder
-from riskframe.llm.workers import binary_cells, map_batches
 from riskframe.llm.workspace import stored
 from riskframe.operators.frames import small_table
+from riskframe.workers import binary_cells, map_batches
 
 CAPACITY = 1024
 

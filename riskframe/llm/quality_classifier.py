@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees
 from riskframe.llm.groups import bounded_sample
 from riskframe.llm.text_statistics import STATISTICS, statistics_matrix
-from riskframe.llm.workers import map_batches, supply_library
+from riskframe.workers import map_batches, supply_library
 
 MIN_SCORE = 0.3
 

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from riskframe.llm.documents import annotated, keyed_texts, type_of
-from riskframe.llm.workers import map_batches
 from riskframe.llm.workspace import stored
+from riskframe.workers import map_batches
 
 # A line feed, a full-width stop, or a stop that white space follows, perhaps after closing quotes.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’)\]]*\s)\s*""")

@@ -25,9 +25,9 @@ from riskframe.execution import shuffle_tasks
 from riskframe.llm.bit_packing import pack, unpack
 from riskframe.llm.documents import keyed_texts, type_of
 from riskframe.llm.tokenizing import END_ID, ID_TYPE, encoded_portions, worker_encoder
-from riskframe.llm.workers import binary_cells, map_batches, portions
 from riskframe.llm.workspace import PARQUET_OPTIONS
 from riskframe.sources.tables import read_table, table_path, write_table
+from riskframe.workers import binary_cells, map_batches, portions
 
 _BLOCKS, _PARTS = "token_blocks", "token_parts"
 _IDS_PER_PORTION = 2**20

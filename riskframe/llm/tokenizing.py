@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from riskframe.llm.workers import binary_cells, portions
+from riskframe.workers import binary_cells, portions
 
 END_ID = 0
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
