@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -130,10 +131,12 @@ def test_metrics_are_one_document_per_run_and_a_rerun_replaces_them(spark, tiny_
     evaluate_models(spark, tiny_dir, str(store))
     report = metrics_report(spark, awkward_dir, str(store))
     documents = [json.loads(file.read_text()) for file in (store / "metrics.json").glob("part-*")]
+    (written_at,) = (document["trained_at"] for document in documents if document["run_id"] == "")
+    assert timedelta(0) <= datetime.now(UTC) - datetime.fromisoformat(written_at) < timedelta(minutes=10)
     assert {document["run_id"]: (document["trained_at"], len(document["models"])) for document in documents} == {
         "20250101_000000": ("2025-01-01T00:00:00+00:00", 5),
         "20250202_000000": ("2025-02-02T00:00:00+00:00", 2),
-        "": (None, 1),
+        "": (written_at, 1),
     }
     assert_rows(stored_metrics_report(spark, str(store)), report)
 
