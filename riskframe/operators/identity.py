@@ -6,6 +6,7 @@ expensive step of most jobs. :class:`Payments` lets each job make only as much o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -14,23 +15,30 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import checkpointed, concurrently, input_bytes
+from riskframe.execution import checkpointed, concurrently, shuffle_tasks, stage
 from riskframe.functions.columns import quoted
-from riskframe.operators.skew import MAX_BROADCAST_KEYS, Splits, left_join, plan_splits, repeated_key_counts
+from riskframe.operators.bloom import perhaps_among
+from riskframe.operators.skew import MIN_PART_ROWS, Splits, left_join, plan_splits, repeated_key_counts
 from riskframe.schema import KEY
 
-# Spark broadcasts identities in files of up to this size, so no key has to be counted beforehand.
-UNCHECKED_BYTES = 512 * 1024
+# A row that the join multiplies is staged once for up to this many copies.
+_COPIES_PER_ROW = 10_000
 
 Transformation = Callable[[DataFrame], DataFrame]
 
 
-class _JoinKeys(NamedTuple):
-    """What the two key columns say about the join. The repeats are None if they were not counted."""
+class _KeyCounts(NamedTuple):
+    """What a table's key column says: the keys that repeat, those of them that are crowded, and the most rows of one."""
 
-    transaction_splits: Splits
-    identity_splits: Splits
-    identity_repeats: DataFrame | None
+    repeats: DataFrame
+    splits: Splits
+    most_rows: int
+
+    @classmethod
+    def of(cls, table: DataFrame, key: str) -> _KeyCounts:
+        repeats = checkpointed(repeated_key_counts(table, key))
+        most_rows = repeats.agg(F.max("count")).first()[0] or 1
+        return cls(repeats, plan_splits(table, key, repeats) if most_rows > MIN_PART_ROWS else {}, most_rows)
 
 
 @dataclass(frozen=True)
@@ -55,18 +63,14 @@ class Payments:
         return dict(self.transactions.dtypes + ([] if self.identities is None else self.identities.dtypes))
 
     @cached_property
-    def _keys(self) -> _JoinKeys:
-        spark = self.transactions.sparkSession
-        broadcasts = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        if broadcasts and input_bytes(self.identities) <= UNCHECKED_BYTES:
-            return _JoinKeys({}, {}, None)
-
-        def of_identities() -> tuple[Splits, DataFrame]:
-            repeats = checkpointed(repeated_key_counts(self.identities, self.key))
-            return plan_splits(self.identities, self.key, repeats), repeats
+    def _keys(self) -> list[_KeyCounts]:
+        steps = [partial(_KeyCounts.of, table, self.key) for table in (self.transactions, self.identities) if table]
+        return concurrently(self.transactions.sparkSession, steps)
 
-        left, right = concurrently(spark, [partial(plan_splits, self.transactions, self.key), of_identities])
-        return _JoinKeys(left, *right)
+    @property
+    def most_rows_per_key(self) -> int:
+        """A bound on the joined rows of any one key."""
+        return math.prod(counts.most_rows for counts in self._keys)
 
     def joined(self, before_join: Transformation | None = None) -> DataFrame:
         """The joined rows. ``before_join`` may filter the transactions, or pack their columns into fewer.
@@ -76,7 +80,7 @@ class Payments:
         rows = before_join(self.transactions) if before_join else self.transactions
         if self.identities is None:
             return rows
-        return left_join(rows, self.identities, self.key, self._keys.transaction_splits, self._keys.identity_splits)
+        return left_join(rows, self.identities, self.key, *(counts.splits for counts in self._keys))
 
     def select(self, *columns: str) -> DataFrame:
         """A few columns of the joined rows."""
@@ -84,7 +88,7 @@ class Payments:
         return self.joined(lambda transactions: transactions.selectExpr(*own)).selectExpr(*map(quoted, columns))
 
     def per_column(self, summarise: Transformation, shared: Sequence[str] = ()) -> DataFrame:
-        """Summarise each joined column on its own, as a rule without shuffling the transactions.
+        """Summarise each joined column on its own, without shuffling the transactions.
 
         ``summarise`` is applied to the transaction columns and to the identity columns, and its results
         are stacked. Both parts have a row for every joined row, and the ``shared`` transaction columns.
@@ -92,19 +96,25 @@ class Payments:
         if self.identities is None:
             return summarise(self.transactions)
         facts = self.select(*shared, *self.identity_columns)
-        return summarise(self._multiplied_transactions()).union(summarise(facts))
+        return summarise(self._multiplied_transactions).union(summarise(facts))
 
+    @cached_property
     def _multiplied_transactions(self) -> DataFrame:
-        """The transaction columns of the join. Only keys with several identity rows make a difference to them."""
-        repeats = self._keys.identity_repeats
-        if repeats is not None and not self._keys.identity_splits:
-            repeated_rows = repeats.agg(F.sum("count")).first()[0]
-            if not repeated_rows:
-                return self.transactions
-            if repeated_rows <= MAX_BROADCAST_KEYS:
-                each_row = F.explode(F.array_repeat(self.key, F.col("count").cast("int"))).alias(self.key)
-                return self.transactions.join(F.broadcast(repeats.select(each_row)), self.key, "left")
-        return self.joined().drop(*self.identity_columns)
+        """The transaction columns of the join: the table as it is, and more copies of a few of its rows.
+
+        Only rows whose key has several identity rows are shuffled, and only once.
+        """
+        own, theirs = self._keys
+        if theirs.most_rows == 1:
+            return self.transactions
+        digest = F.xxhash64(F.col(self.key).cast("string"))
+        counted = left_join(perhaps_among(self.transactions, theirs.repeats, digest), theirs.repeats, self.key, own.splits)
+        runs = counted.withColumn("first_copy", F.expr(f"explode(sequence(1L, count - 1, {_COPIES_PER_ROW}))"))
+        if theirs.splits:
+            runs = runs.repartition(shuffle_tasks(runs.sparkSession))
+        copies = F.expr(f"explode(array_repeat(0, int(least(count - first_copy, {_COPIES_PER_ROW}))))")
+        extra = stage(runs).withColumn("first_copy", copies).drop("count", "first_copy")
+        return self.transactions.unionByName(extra)
 
 
 def join_coverage(transactions: DataFrame, identities: DataFrame, key: str = KEY) -> DataFrame:

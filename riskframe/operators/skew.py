@@ -7,20 +7,18 @@ millions of copies of one row hardly show, and it never splits the right side of
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import checkpointed, shuffle_tasks
-from riskframe.functions.columns import literal
+from riskframe.execution import shuffle_tasks
+from riskframe.functions.columns import quoted
+from riskframe.operators.bloom import perhaps_among
+from riskframe.operators.frames import small_table
 
-# A key that is not among the 1,000 largest holds at most a thousandth of the rows, and is joined as it is.
-MAX_CROWDED_KEYS = 1_000
 MIN_PART_ROWS = 1_000
-
-# Repeated keys, without any other column, are counted and then broadcast up to this many rows.
-MAX_BROADCAST_KEYS = 4_000_000
+_PARTS_PER_TASK = 4
 
 # For each crowded key of a table, the number of parts that its rows are split into.
 Splits = Mapping[object, int]
@@ -32,24 +30,42 @@ def repeated_key_counts(df: DataFrame, key: str) -> DataFrame:
 
 
 def narrow_to_repeats(df: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose key occurs once, if the other keys are few enough to do that without shuffling any row."""
-    repeats = checkpointed(repeated_key_counts(df, key).select(F.col(key).alias("repeated_key")))
-    if repeats.count() > MAX_BROADCAST_KEYS:
-        return df
-    return df.join(F.broadcast(repeats), F.col(key).eqNullSafe(F.col("repeated_key")), "semi")
+    """Drop nearly all rows whose key occurs once, without shuffling any row."""
+    return perhaps_among(df, repeated_key_counts(df, key), F.xxhash64(key))
 
 
 def plan_splits(df: DataFrame, key: str, counts: DataFrame | None = None) -> Splits:
-    """Find the keys with more than a quarter of a task's share of the rows, from the key column alone.
+    """Find all keys with more than a quarter of a task's share of the rows; there are at most four per task.
 
-    A caller that has the :func:`repeated_key_counts` at hand may pass them.
+    Only the key column is read. A caller that has the :func:`repeated_key_counts` at hand may pass them.
     """
     counts = repeated_key_counts(df, key) if counts is None else counts
-    largest = counts.where(F.col("count") > MIN_PART_ROWS).orderBy(F.desc("count")).limit(MAX_CROWDED_KEYS).collect()
-    if not largest:
-        return {}
-    part_rows = max(MIN_PART_ROWS, df.count() / shuffle_tasks(df.sparkSession) / 4)
-    return {value: math.ceil(rows / part_rows) for value, rows in largest if rows > part_rows}
+    part_rows = max(MIN_PART_ROWS, df.count() / shuffle_tasks(df.sparkSession) / _PARTS_PER_TASK)
+    return {value: math.ceil(rows / part_rows) for value, rows in counts.where(F.col("count") > part_rows).collect()}
+
+
+def _with_parts(df: DataFrame, key: str, splits: Splits, name: str) -> DataFrame:
+    """Add the number of parts of each row's key; 1 unless it is crowded."""
+    crowded = small_table(df.sparkSession, splits.items(), f"crowded_key {dict(df.dtypes)[key]}, {name} int")
+    marked = df.join(F.broadcast(crowded), F.col(key).eqNullSafe(F.col("crowded_key")), "left")
+    return marked.drop("crowded_key").fillna(1, [name])
+
+
+def _dealt_out(df: DataFrame, key: str, splits: Splits, salt: str) -> DataFrame:
+    """Deal the rows of crowded keys to their parts in turn, however they are stored.
+
+    Copies cannot be told apart by content, so the salt follows a row's position. Those rows are sorted first,
+    which makes positions the same when a task is run again.
+    """
+    marked = _with_parts(df, key, splits, "parts")
+    turn = F.pmod(F.monotonically_increasing_id() + F.hash(F.spark_partition_id()), F.col("parts")).cast("int")
+    crowded = marked.where("parts > 1").sortWithinPartitions(key, *map(quoted, df.columns)).withColumn(salt, turn)
+    return marked.where("parts = 1").withColumn(salt, F.lit(0)).union(crowded).drop("parts")
+
+
+def _repeated(df: DataFrame, key: str, splits: Splits, salt: str) -> DataFrame:
+    """Repeat each row for every part of its key."""
+    return _with_parts(df, key, splits, f"{salt}s").withColumn(salt, F.expr(f"explode(sequence(0, {salt}s - 1))"))
 
 
 def left_join(
@@ -57,38 +73,30 @@ def left_join(
 ) -> DataFrame:
     """The rows of ``left.join(right, key, "left")``, whatever the splits.
 
-    The rows of a crowded key are salted with the number of a part, and their partners are repeated for
-    every part. Copies cannot be told apart by content, so the salt comes from the partition that holds
-    the row; unlike a random number or a row's position, that is the same when a task is run again.
+    The rows of a crowded key are salted with the number of a part, and their partners are repeated for every part.
     """
-    key_type, salts = dict(left.dtypes)[key], []
+    salts = []
     # A null key matches nothing, and Spark drops such rows from the right side before the shuffle.
     right_splits = {value: count for value, count in (right_splits or {}).items() if value is not None}
-
-    def parts(splits: Splits) -> Column:
-        place = F.array_position(literal(list(splits), f"array<{key_type}>"), F.col(key)).cast("int")
-        return F.coalesce(literal([1, *splits.values()], "array<int>")[place], F.lit(splits.get(None, 1)))
-
-    def own_part(splits: Splits) -> Column:
-        return F.spark_partition_id() % parts(splits)
-
-    def every_part(splits: Splits) -> Column:
-        return F.explode(F.sequence(F.lit(0), parts(splits) - 1))
-
+    if left_splits:
+        left = _dealt_out(left, key, left_splits, "left_salt")
     if right_splits:
-        is_crowded = parts(right_splits) > 1
-        dealt_out = right.where(is_crowded).repartition(shuffle_tasks(right.sparkSession))
-        salted = dealt_out.withColumns({"right_salt": own_part(right_splits), "is_matched": F.lit(True)})
-        right = right.where(~is_crowded).selectExpr("*", "0 as right_salt", "true as is_matched").union(salted)
-        # Broadcasting these rows would leave all of a key's matches to one task again.
-        left, right = left.withColumn("right_salt", every_part(right_splits)), right.hint("merge")
+        left = _repeated(left, key, right_splits, "right_salt")
+        right = _dealt_out(right, key, right_splits, "right_salt").withColumn("is_matched", F.lit(True))
         salts.append("right_salt")
     if left_splits:
-        left = left.withColumn("left_salt", own_part(left_splits))
-        right = right.withColumn("left_salt", every_part(left_splits))
+        right = _repeated(right, key, left_splits, "left_salt").drop("left_salts")
         salts.append("left_salt")
-    joined = left.join(right, [key, *salts], "left")
+    # Broadcasting a side with crowded keys would leave all of a key's matches to one task again.
+    joined = left.join(right.hint("merge") if right_splits else right, [key, *salts], "left")
     if right_splits:
         # A key that is crowded on the right has partners, so a repeat that met an empty part is no result.
-        joined = joined.where(F.col("is_matched").isNotNull() | ~is_crowded).drop("is_matched")
+        joined = joined.where("is_matched or right_salts = 1").drop("is_matched", "right_salts")
     return joined.drop(*salts) if salts else joined
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give rows the other columns of a table with one row per ``keys``, null matching null. Reads ``rows`` often."""
+    key = F.to_json(F.struct(*keys)).alias("lookup_key")
+    keyed, known = rows.select("*", key), table.select(key, *table.drop(*keys).columns)
+    return left_join(keyed, known, "lookup_key", plan_splits(keyed, "lookup_key")).drop("lookup_key")

@@ -6,14 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.cli import JOBS
-from riskframe.operators import identity, skew
+from riskframe.execution import stage
+from riskframe.operators import identity
 from riskframe.operators.cards import recent_activity
 from riskframe.operators.frames import small_table
 from riskframe.operators.identity import Payments
 from riskframe.operators.profile import repeated_keys, value_counts
-from riskframe.operators.skew import left_join
+from riskframe.operators.skew import left_join, plan_splits
 from riskframe.operators.vocabulary import Vocabulary, category_counts, number_categories
 from riskframe.plans import cleaning, cleaning_sql, ingestion, ingestion_sql
+from riskframe.sources.payments import read_labelled
 from tests.support import (
     NO_BROADCASTS,
     assert_matches_sql,
@@ -45,25 +47,27 @@ def test_rows_and_column_summaries_equal_those_of_a_plain_left_join(spark, ident
     assert_rows(payments.per_column(count_values), count_values(plain))
 
 
-@pytest.mark.parametrize(
-    ("identity_keys", "limit", "broadcast_joins", "shuffle_joins"),
-    [("unique", 0, 0, 1), ("repeated", 4_500, 1, 1), ("repeated", 4_499, 0, 2)],
-)
-def test_transactions_are_shuffled_only_when_too_many_keys_repeat(
-    spark, monkeypatch, identity_keys, limit, broadcast_joins, shuffle_joins
-):
-    monkeypatch.setattr(identity, "MAX_BROADCAST_KEYS", limit)
+@pytest.mark.parametrize("identity_keys", IDENTITY_KEYS)
+def test_column_summaries_shuffle_only_the_transactions_whose_key_repeats(spark, monkeypatch, identity_keys):
+    staged = []
+    monkeypatch.setattr(identity, "stage", lambda rows: staged.append(physical_plan(rows)) or stage(rows))
     with settings(spark, NO_BROADCASTS):
-        payments = payments_with(spark, identity_keys)
-        summary = payments.per_column(count_values)
-        plan = physical_plan(summary)
-        assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (broadcast_joins, shuffle_joins)
-        assert_rows(summary, count_values(payments.joined()))
+        plan = physical_plan(payments_with(spark, identity_keys).per_column(lambda part: part.select(part.columns[-1])))
+    wide_part, narrow_part = plan.split("SortMergeJoin")
+    assert "wide" in wide_part and "Exchange" not in wide_part and "wide" not in narrow_part
+    assert len(staged) == (identity_keys != "unique")
+    assert all(plan.count("filter_bits") >= plan.count("AS wide") > 0 for plan in staged)
 
 
-def test_no_task_gets_a_busy_key_of_either_side_whole(spark):
+def test_preparation_joins_the_wide_columns_once(spark, tiny_dir):
+    with settings(spark, NO_BROADCASTS):
+        assert physical_plan(read_labelled(spark, tiny_dir).aligned()).count("Join") == 1
+
+
+@pytest.mark.parametrize("copies", ["id % 3 = 0", "id < 20000"], ids=["scattered", "in one split"])
+def test_no_task_gets_a_busy_key_of_either_side_whole(spark, copies):
     transactions, identities = (
-        spark.range(0, 60_000, 1, 8).selectExpr(f"if(id % 3 = 0, {key}, id) as transaction_id") for key in (1, 2)
+        spark.range(0, 60_000, 1, 3).selectExpr(f"if({copies}, {key}, id) as transaction_id") for key in (50_000, 50_002)
     )
     with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         per_task = Payments(transactions, identities).joined().groupBy(F.spark_partition_id()).count()
@@ -72,6 +76,12 @@ def test_no_task_gets_a_busy_key_of_either_side_whole(spark):
     assert max(rows) < 20_000
 
 
+def test_every_crowded_key_is_split_however_many_there_are(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "400"}):
+        splits = plan_splits(spark.range(1_200 * 1_001).selectExpr("id % 1200 as key"), "key")
+    assert splits == dict.fromkeys(range(1_200), 2)
+
+
 def test_any_splits_leave_the_result_of_a_join_as_it_is(spark):
     left = spark.range(0, 60, 1, 4).selectExpr("nullif(string(id % 6), '5') as key", "id % 2 as own")
     right = spark.range(0, 12, 1, 3).selectExpr("nullif(string(id % 4), '3') as key", "id as other")
@@ -79,13 +89,9 @@ def test_any_splits_leave_the_result_of_a_join_as_it_is(spark):
     assert_rows(joined, left.join(right, "key", "left"))
 
 
-@pytest.mark.parametrize("limit", [1, 2])
-def test_repeats_are_reported_whether_or_not_their_keys_can_be_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", limit)
+def test_repeats_are_reported_with_those_of_the_null_key(spark):
     rows = small_table(spark, [(1, "a"), (1, "a"), (1, ""), (2, "a"), (None, "a"), (None, None)], "key int, a string")
-    report = repeated_keys(rows, "key")
-    assert ("Broadcast" in physical_plan(report)) == (limit == 2)
-    assert_rows(report, [(1, 3, 2, 1), (None, 2, 2, 0)])
+    assert_rows(repeated_keys(rows, "key"), [(1, 3, 2, 1), (None, 2, 2, 0)])
 
 
 def test_a_card_that_pays_twice_a_second_for_days(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -55,3 +56,12 @@ def test_defaults_yield_to_the_session_and_do_not_outlast_their_block(spark):
         with session_defaults(spark, WIDE_ROWS):
             assert (spark.conf.get(chosen), spark.conf.get(other)) == ("1024", WIDE_ROWS[other])
         assert (spark.conf.get(chosen), spark.conf.get(other, None)) == ("1024", None)
+
+
+def test_a_default_stays_until_the_last_of_overlapping_blocks_ends(spark):
+    name = next(iter(WIDE_ROWS))
+    with ExitStack() as later:
+        with session_defaults(spark, WIDE_ROWS):
+            later.enter_context(session_defaults(spark, WIDE_ROWS))
+        assert spark.conf.get(name, None) == WIDE_ROWS[name]
+    assert spark.conf.get(name, None) is None
