@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,29 +49,48 @@ _MODULES = (
     score_streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _MODULES for name in module.__all__
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+JOBS: Jobs = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
+
+# The option, its help and whether it is required, for each folder that a job may take.
+_FOLDERS = {
+    "data_dir": ("--input", "folder of the input tables", True),
+    "upload_dir": ("--uploads", "folder of the uploaded CSV files", True),
+    "output_dir": ("--output", "folder for what the job writes", True),
+    "model_dir": ("--model", "folder that a training job published to", False),
 }
+_SETTING_TYPES = {"int": int, "float": float, "str | None": str}
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option = "--" + parameter.name.replace("_", "-")
+    if parameter.name in _FOLDERS:
+        option, explanation, required = _FOLDERS[parameter.name]
+        command.add_argument(option, dest=parameter.name, required=required, help=explanation)
+    elif parameter.name == "pace":
+        command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="most files a batch")
+        command.add_argument("--poll-seconds", type=int, help="keep running, and look for files at this interval")
+    elif parameter.annotation == "bool":
+        command.add_argument(option, action="store_true")
+    elif parameter.annotation in _SETTING_TYPES:
+        kind = _SETTING_TYPES[parameter.annotation]
+        command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> argparse.Namespace:
     """Read a command line. Each job offers just the options that its function takes."""
-    parser = argparse.ArgumentParser(prog="riskframe", description="Card-fraud scoring jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="riskframe", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        description, takes = inspect.getdoc(job), inspect.signature(job).parameters
+    for name, job in jobs.items():
+        description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
             name, help=summary, description=description, formatter_class=argparse.RawDescriptionHelpFormatter
         )
-        command.add_argument("--input", dest="data_dir", required=True, help="folder of the input tables")
-        if "output_dir" in takes:
-            command.add_argument("--output", dest="output_dir", required=True, help="folder for what the job writes")
-        if "model_dir" in takes:
-            command.add_argument("--model", dest="model_dir", help="folder that a training job published to")
-        if "pace" in takes:
-            command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help="most files a batch")
-            command.add_argument("--poll-seconds", type=int, help="keep running, and look for files at this interval")
+        command.set_defaults(function=job)
+        for parameter in inspect.signature(job).parameters.values():
+            _add_option(command, parameter)
         command.add_argument("--show", type=int, default=PREVIEW_ROWS, metavar="ROWS", help="result rows to print")
         command.add_argument("--save-result", metavar="FOLDER", help="also write the whole result there as JOB.parquet")
     return parser.parse_args(arguments)
@@ -79,19 +98,20 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job and print a preview of its result."""
-    given = {name: value for name, value in vars(options).items() if name in ("data_dir", "output_dir", "model_dir")}
-    if "poll_seconds" in options:
+    takes = inspect.signature(options.function).parameters
+    given = {name: value for name, value in vars(options).items() if name in takes}
+    if "pace" in takes:
         given["pace"] = Pace(options.files_per_batch, options.poll_seconds)
-    result = JOBS[options.job](spark, **given)
+    result = options.function(spark, **given)
     if options.save_result:
         result = write_table(result, options.save_result, options.job)
     if options.show:
         result.show(options.show, truncate=40)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job in a session of its own. Master, memory and other settings come from ``spark-submit``."""
-    options = parse_arguments(arguments)
+    options = parse_arguments(arguments, jobs)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("riskframe").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"riskframe {options.job}").config(map=_SESSION).getOrCreate()

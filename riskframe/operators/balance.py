@@ -16,21 +16,23 @@ SPLIT = "split_name"
 TRAIN = "train"
 HOLDOUT = "holdout"
 WEIGHT = "class_weight"
-TRAIN_PERCENT = 80
+TRAIN_SHARE = 0.80
 
 
-def is_training_sql(key: str = KEY, train_percent: int = TRAIN_PERCENT) -> str:
+def is_training_sql(train_share: float = TRAIN_SHARE, key: str = KEY) -> str:
     """SQL for whether a row is on the training side, decided by the MD5 digest of its key.
 
     Unlike a random split this is the same under any partitioning and after any task retry, and
-    copies of a payment cannot leak from one side to the other.
+    copies of a payment cannot leak from one side to the other. The share counts in whole percent.
     """
-    return f"bigint(conv(substring(md5(string({quoted(key)})), 1, 8), 16, 10)) % 100 < {train_percent}"
+    if not 0 < train_share <= 1:
+        raise ValueError("The training share must be above 0 and at most 1")
+    return f"bigint(conv(substring(md5(string({quoted(key)})), 1, 8), 16, 10)) % 100 < {round(100 * train_share)}"
 
 
-def with_split(df: DataFrame, key: str = KEY, train_percent: int = TRAIN_PERCENT) -> DataFrame:
-    """Add ``split_name``, the side that :func:`is_training_sql` puts each row on."""
-    return df.withColumn(SPLIT, F.expr(f"if({is_training_sql(key, train_percent)}, '{TRAIN}', '{HOLDOUT}')"))
+def with_split(df: DataFrame, is_training: str = is_training_sql()) -> DataFrame:
+    """Add ``split_name``, the side that an SQL condition puts each row on."""
+    return df.withColumn(SPLIT, F.expr(f"if({is_training}, '{TRAIN}', '{HOLDOUT}')"))
 
 
 def training_rows(df: DataFrame) -> DataFrame:

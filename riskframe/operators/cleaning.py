@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 
@@ -25,6 +25,7 @@ from riskframe.schema import UNKNOWN
 MAX_NULL_SHARE = 0.80
 
 _FLOATING_TYPES = ("float", "double")
+_EXACT_IN_DOUBLES = 2**53
 
 
 def sparse_columns(
@@ -40,7 +41,8 @@ def _text_fills(df: DataFrame) -> dict[str, str]:
 
 def _number_fills(df: DataFrame, values: Mapping[str, float]) -> dict[str, str]:
     def filled(name: str, data_type: str) -> str:
-        value = double_sql(values[name]) if data_type == "double" else f"{data_type}({double_sql(values[name])})"
+        number = values[name] if isinstance(values[name], int) else double_sql(values[name])
+        value = f"{data_type}({number})"
         given = f"coalesce({quoted(name)}, {value})"
         return f"nanvl({given}, {value})" if data_type in _FLOATING_TYPES else given
 
@@ -85,9 +87,20 @@ def collect_medians(number_counts: DataFrame, columns: Iterable[str]) -> dict[st
     return {name: medians.get(name, 0.0) for name in columns}
 
 
+def with_exact_integers(
+    medians: Mapping[str, float], types: Mapping[str, str], rows_with: Callable[..., DataFrame]
+) -> dict[str, float | int]:
+    """Fit those medians again, as integers, that a double may have rounded. ``rows_with`` selects their columns."""
+    rounded = [name for name, median in medians.items() if types[name] == "bigint" and abs(median) >= _EXACT_IN_DOUBLES]
+    if not rounded:
+        return dict(medians)
+    return {**medians, **collect_medians(checkpointed(value_counts(rows_with(*rounded), rounded, "bigint")), rounded)}
+
+
 def fit_medians(df: DataFrame, columns: list[str]) -> dict[str, float]:
     """The values for :func:`fill_numbers`, from one pass over the rows."""
-    return collect_medians(checkpointed(value_counts(df, columns, "double")), columns)
+    medians = collect_medians(checkpointed(value_counts(df, columns, "double")), columns)
+    return with_exact_integers(medians, dict(df.dtypes), lambda *_: df)
 
 
 def typical_values(payments: Payments, exclude: Collection[str] = ()) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate
 
 from pyspark.ml import Pipeline
@@ -12,12 +11,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import checkpointed, concurrently
+from riskframe.execution import checkpointed
 from riskframe.functions.columns import literal
 from riskframe.functions.features import FEATURES
 from riskframe.operators.balance import SPLIT, WEIGHT, ClassSizes, holdout_rows, training_rows
 from riskframe.operators.frames import small_table
-from riskframe.operators.identity import Payments
 from riskframe.operators.preparation import CATEGORICAL, LabelledData
 from riskframe.operators.vocabulary import Vocabulary, number_categories
 from riskframe.schema import KEY, LABEL
@@ -27,7 +25,7 @@ ROW_COLUMNS = (KEY, SPLIT, LABEL, WEIGHT)
 # Every partition sends its own histogram of every tree node, so small fits want few partitions.
 _FEW_PARTITIONS = 8
 _MIN_PARTITION_ROWS = 2_000
-MAX_PARTITION_ROWS = 200_000
+_MAX_PARTITION_ROWS = 200_000
 _RUNS_PER_PARTITION = 16
 
 
@@ -64,7 +62,7 @@ class TreeVectors(Vectors):
 
 def tree_arrays(data: LabelledData) -> DataFrame:
     """Each row's tree inputs as the array ``features``."""
-    return data.preparation.with_tree_inputs(data.aligned()).select(*ROW_COLUMNS, "features")
+    return data.preparation.with_tree_inputs(data.aligned()).select(*ROW_COLUMNS, *data.carried, "features")
 
 
 def tree_vectors(data: LabelledData) -> TreeVectors:
@@ -78,15 +76,9 @@ def tree_vectors(data: LabelledData) -> TreeVectors:
     ]
     attributes = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(inputs)}}
     vector = array_to_vector(F.col("features")).alias("features", metadata=attributes)
-    steps = [partial(tree_arrays, data), partial(_largest_key_rows, data.payments)]
-    rows = arrange_by_content(*concurrently(data.category_counts.sparkSession, steps), training_size)
-    most_categories = max((slot["num_vals"] for slot in nominal), default=1)
-    return TreeVectors(checkpointed(rows.select(*ROW_COLUMNS, vector)), data.class_sizes, most_categories)
-
-
-def _largest_key_rows(payments: Payments) -> int:
-    # Grouping by the key itself would reuse the partitioning of the identity join, and keep it from being split.
-    return payments.select(KEY).groupBy(F.xxhash64(KEY)).count().selectExpr("zeroifnull(max(count))").first()[0]
+    rows = arrange_by_content(tree_arrays(data), data.payments.most_rows_per_key, training_size)
+    vectors = checkpointed(rows.select(*ROW_COLUMNS, *data.carried, vector))
+    return TreeVectors(vectors, data.class_sizes, max((slot["num_vals"] for slot in nominal), default=1))
 
 
 def arrange_by_content(rows: DataFrame, largest_key_rows: int, training_size: int) -> DataFrame:
@@ -98,7 +90,7 @@ def arrange_by_content(rows: DataFrame, largest_key_rows: int, training_size: in
     Where a key has very many rows, equal rows travel as runs with a count and are restored on arrival.
     """
     few = min(_FEW_PARTITIONS, training_size // _MIN_PARTITION_ROWS)
-    partitions = max(few, training_size // MAX_PARTITION_ROWS + 1)
+    partitions = max(few, training_size // _MAX_PARTITION_ROWS + 1)
     run = training_size // (partitions * _RUNS_PER_PARTITION) + 1
     if largest_key_rows > run:
         counted = rows.groupBy(*rows.columns).count()
@@ -106,7 +98,8 @@ def arrange_by_content(rows: DataFrame, largest_key_rows: int, training_size: in
         runs = runs.withColumn("copies", F.expr(f"int(least(count - start, {run}))"))
     else:
         runs = rows.selectExpr("*", "0L as start", "1 as copies")
-    arranged = runs.repartition(partitions, KEY, "start", "features").sortWithinPartitions(KEY, "features")
+    digested = runs.withColumn("digest", F.xxhash64(KEY, "features"))
+    arranged = digested.repartition(partitions, "digest", "start").sortWithinPartitions("digest")
     return arranged.withColumn("copy", F.expr("explode_outer(array_repeat(0, copies))")).select(*rows.columns)
 
 
@@ -130,14 +123,15 @@ def linear_vectors(data: LabelledData) -> LinearVectors:
     encoded = {name: no for no, name in enumerate(categorical) if sizes[name]}
     inputs = indexed.select(
         *ROW_COLUMNS,
+        *data.carried,
         dense.alias("dense", metadata={"ml_attr": {"num_attrs": len(continuous)}}),
-        *(indexes[no].alias(name, metadata=_nominal(sizes[name] + 1)) for name, no in encoded.items()),
+        *(indexes[no].alias(f"{name}_index", metadata=_nominal(sizes[name] + 1)) for name, no in encoded.items()),
     )
     blocks, size = [f"{name}_indicators" for name in encoded], len(continuous) + sum(sizes.values())
-    encoder = OneHotEncoder(inputCols=list(encoded), outputCols=blocks, dropLast=True)
+    encoder = OneHotEncoder(inputCols=[f"{name}_index" for name in encoded], outputCols=blocks, dropLast=True)
     assembler = VectorAssembler(inputCols=["dense", *blocks], outputCol="unscaled")
     assembled = Pipeline(stages=[encoder, assembler]).fit(inputs).transform(inputs)
-    unscaled = checkpointed(assembled.select(*ROW_COLUMNS, "unscaled"))
+    unscaled = checkpointed(assembled.select(*ROW_COLUMNS, *data.carried, "unscaled"))
     if data.class_sizes.total:
         scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=False).fit(training_rows(unscaled))
     else:

@@ -19,8 +19,15 @@ from pyspark.sql import functions as F
 from riskframe.execution import checkpointed, concurrently, spread
 from riskframe.functions.columns import NUMERIC_TYPES, quoted
 from riskframe.functions.features import FEATURES, all_features
-from riskframe.operators.balance import ClassSizes, is_training_sql, with_class_weights, with_split
-from riskframe.operators.cleaning import add_features, collect_medians, fill_gaps, sparse_columns
+from riskframe.operators.balance import TRAIN_SHARE, ClassSizes, is_training_sql, with_class_weights, with_split
+from riskframe.operators.cleaning import (
+    MAX_NULL_SHARE,
+    add_features,
+    collect_medians,
+    fill_gaps,
+    sparse_columns,
+    with_exact_integers,
+)
 from riskframe.operators.identity import Payments
 from riskframe.operators.profile import expression_counts
 from riskframe.operators.vectors import filled_numbers, filled_texts
@@ -121,68 +128,98 @@ def align_side_by_side(payments: Payments, preparations: Mapping[str, Preparatio
     return joined.select(*keep, *starmap(aligned, preparations.items()))
 
 
+@dataclass(frozen=True)
+class TrainingRules:
+    """Which rows are for training, as an SQL condition on one transaction column, and which columns are too sparse.
+
+    Null shares are taken over all rows, unless ``null_shares_of_training`` keeps the hold-out out of that too.
+    """
+
+    is_training: str = is_training_sql()
+    split_column: str = KEY
+    max_null_share: float = MAX_NULL_SHARE
+    null_shares_of_training: bool = False
+
+    @classmethod
+    def of(cls, max_null_share: float = MAX_NULL_SHARE, train_share: float = TRAIN_SHARE) -> TrainingRules:
+        """The rules for a split by key."""
+        if not 0 <= max_null_share <= 1:
+            raise ValueError("The null share must be between 0 and 1")
+        return cls(is_training_sql(train_share), max_null_share=max_null_share)
+
+
 @dataclass(frozen=True)
 class LabelledData:
     """Labelled payments, and what was learned from their training side.
 
-    ``category_counts`` covers all training categories of the kept columns, rare ones included.
+    ``category_counts`` covers all training categories of the kept columns, rare ones included. The ``carried``
+    columns stay with a row, unfilled, when it becomes a model input.
     """
 
     payments: Payments
+    rules: TrainingRules
     preparation: Preparation
     class_sizes: ClassSizes
     category_counts: DataFrame
+    carried: Sequence[str] = ()
 
     def weighted(self, rows: DataFrame) -> DataFrame:
-        """Add the split and the class weight to rows with a key and a label."""
-        return with_class_weights(with_split(rows), self.class_sizes)
+        """Add the split and the class weight to rows with a label and the column that they are split by."""
+        return with_class_weights(with_split(rows, self.rules.is_training), self.class_sizes)
 
     def aligned(self) -> DataFrame:
-        """All payments in aligned form, with their key, label, split and class weight."""
-        return self.weighted(self.preparation.align(self.payments, (KEY, LABEL)))
+        """All payments in aligned form, with their key, label, split, class weight and carried columns."""
+        keep = dict.fromkeys((KEY, LABEL, self.rules.split_column, *self.carried))
+        return self.weighted(self.preparation.align(self.payments, list(keep)))
 
 
-def fit_preparation(payments: Payments, categorical: Sequence[str] = CATEGORICAL_COLUMNS) -> LabelledData:
-    """Split labelled payments and learn their preparation.
+def fit_preparation(
+    payments: Payments, rules: TrainingRules = TrainingRules(), categorical: Sequence[str] = CATEGORICAL_COLUMNS
+) -> LabelledData:
+    """Split labelled payments, and learn medians, categories and class sizes from the training rows.
 
-    Null shares are taken over all rows; medians, categories and class sizes over training rows only.
     Numbers and categories are counted side by side, and only per-column results are collected.
     """
-    types = {name: kind for name, kind in payments.types.items() if name not in (KEY, LABEL)}
+
+    def training_rows(*columns: str) -> DataFrame:
+        return payments.select(rules.split_column, *columns).where(rules.is_training)
+
+    types = {name: kind for name, kind in payments.types.items() if name not in (KEY, LABEL, rules.split_column)}
     numeric = [name for name, kind in types.items() if kind in NUMERIC_TYPES]
     categorical = [name for name in categorical if types.get(name) == "string"]
-    texts = payments.select(KEY, *categorical).where(is_training_sql())
+    learn_numbers = partial(_learn_numbers, payments, rules, list(types), numeric)
+    learn_categories = partial(_learn_categories, training_rows(*categorical), categorical)
     (medians, (null_shares, sizes)), (counts, categories) = concurrently(
-        texts.sparkSession,
-        [partial(_learn_numbers, payments, list(types), numeric), partial(_learn_categories, texts, categorical)],
+        payments.transactions.sparkSession, [learn_numbers, learn_categories]
     )
-    dropped = sparse_columns(null_shares)
+    dropped = sparse_columns(null_shares, rules.max_null_share)
+    kept_medians = {name: median for name, median in medians.items() if name not in dropped}
     preparation = Preparation(
-        medians={name: median for name, median in medians.items() if name not in dropped},
+        medians=with_exact_integers(kept_medians, types, training_rows),
         categories={name: known for name, known in categories.items() if name not in dropped},
         dropped=dropped,
     )
     kept_counts = counts.where(F.col("column_name").isin(list(preparation.categories)))
-    return LabelledData(payments, preparation, sizes, kept_counts)
+    return LabelledData(payments, rules, preparation, sizes, kept_counts)
 
 
-def _learn_numbers(payments: Payments, columns: Sequence[str], numeric: Sequence[str]) -> list:
+def _learn_numbers(payments: Payments, rules: TrainingRules, columns: Sequence[str], numeric: Sequence[str]) -> list:
     """The training medians, and the null shares with the class sizes, from one pass over the payments."""
-    counts = checkpointed(payments.per_column(_count_numbers, shared=[KEY]))
-    training = counts.where("training_count > 0").selectExpr("column_name", "value", "training_count as row_count")
-    steps = [partial(collect_medians, training, numeric), partial(_null_shares_and_class_sizes, counts, columns)]
-    return concurrently(counts.sparkSession, steps)
+    counts = checkpointed(payments.per_column(partial(_count_numbers, rules=rules), shared=[rules.split_column]))
+    training = counts.where("training_count > 0").withColumn("row_count", F.col("training_count"))
+    shares = partial(_null_shares_and_class_sizes, training if rules.null_shares_of_training else counts, columns)
+    return concurrently(counts.sparkSession, [partial(collect_medians, training, numeric), shares])
 
 
-def _count_numbers(rows: DataFrame) -> DataFrame:
+def _count_numbers(rows: DataFrame, rules: TrainingRules) -> DataFrame:
     """Value counts of all columns but the key, each with its ``training_count``. Values of other types count as 0."""
     values = {
         name: f"double({quoted(name)})" if kind in NUMERIC_TYPES else f"if({quoted(name)} is null, null, 0D)"
         for name, kind in rows.dtypes
-        if name != KEY
+        if name not in (KEY, rules.split_column)
     }
     in_training = F.count_if("is_training").alias("training_count")
-    return expression_counts(rows, values, "double", {"is_training": is_training_sql()}, [in_training])
+    return expression_counts(rows, values, "double", {"is_training": rules.is_training}, [in_training])
 
 
 def _null_shares_and_class_sizes(numbers: DataFrame, columns: Sequence[str]) -> tuple[dict[str, float], ClassSizes]:

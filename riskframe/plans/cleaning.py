@@ -13,6 +13,7 @@ from riskframe.functions.columns import numeric_columns, text_columns
 from riskframe.functions.features import FEATURES
 from riskframe.operators.balance import (
     SPLIT,
+    TRAIN_SHARE,
     WEIGHT,
     ClassSizes,
     split_balance,
@@ -21,6 +22,7 @@ from riskframe.operators.balance import (
     with_split,
 )
 from riskframe.operators.cleaning import (
+    MAX_NULL_SHARE,
     fill_numbers,
     fill_text,
     fit_medians,
@@ -30,6 +32,7 @@ from riskframe.operators.cleaning import (
     typical_values,
 )
 from riskframe.operators.frames import small_table
+from riskframe.operators.preparation import TrainingRules
 from riskframe.operators.profile import null_counts
 from riskframe.schema import AMOUNT, KEY, LABEL, TIME, UNKNOWN
 from riskframe.sources.folders import job_folder
@@ -51,15 +54,17 @@ __all__ = [
 log = logging.getLogger(__name__)
 
 
-def drop_sparse_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def drop_sparse_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_null_share: float = MAX_NULL_SHARE
+) -> DataFrame:
     """Write ``train_dense``, the joined training data without its mostly null columns, and say which stayed.
 
-    A column goes if more than 80% of it is null; at exactly 80% it stays, and NaN is not null. ``kept_no``
-    is a column's place in the written table, from 1.
+    A column goes if more than ``max_null_share`` of it is null; at exactly that share it stays, and NaN is not
+    null. ``kept_no`` is a column's place in the written table, from 1.
     """
     payments = read_payments(spark, data_dir, "train")
     null_shares = dict(payments.per_column(null_counts).select("column_name", "null_share").collect())
-    dense = payments.joined(spread).drop(*sparse_columns(null_shares))
+    dense = payments.joined(spread).drop(*sparse_columns(null_shares, max_null_share))
     write_table(dense, job_folder(spark, output_dir, "drop_sparse_columns"), "train_dense")
     kept_no = {name: place for place, name in enumerate(dense.columns, 1)}
     rows = [(name, share, name in kept_no, kept_no.get(name)) for name, share in null_shares.items()]
@@ -109,7 +114,8 @@ def impute_median_train_only(spark: SparkSession, data_dir: str, output_dir: str
     folder = job_folder(spark, output_dir, "impute_median_train_only")
     rows = with_split(read_table(spark, data_dir, "train_transaction"))
     medians = fit_medians(training_rows(rows), numeric_columns(rows, exclude=(KEY, LABEL)))
-    stored = small_table(spark, medians.items(), "column_name string, median_value double").coalesce(1)
+    listed = [(name, float(median), str(median)) for name, median in medians.items()]
+    stored = small_table(spark, listed, "column_name string, median_value double, median_text string").coalesce(1)
     imputed = fill_numbers(spread(rows).withColumn("imputed_cells", missing_numbers(medians)), medians)
     written, _ = concurrently(
         spark, [partial(write_table, imputed, folder, "train_imputed"), partial(write_table, stored, folder, "medians")]
@@ -135,7 +141,13 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_class_weights(training, ClassSizes.count(training)).select(KEY, LABEL, WEIGHT)
 
 
-def prepare_training_data(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_training_data(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_null_share: float = MAX_NULL_SHARE,
+    train_share: float = TRAIN_SHARE,
+) -> DataFrame:
     """Join, clean, split, impute, derive features and weight the classes, learning from training rows only.
 
     Writes ``prepared`` with a partition per side, ``preparation`` with the medians and dropped columns,
@@ -143,7 +155,7 @@ def prepare_training_data(spark: SparkSession, data_dir: str, output_dir: str |
     columns; a source that was dropped shows as 0 or unknown, which is how it counted.
     """
     folder = job_folder(spark, output_dir, "prepare_training_data")
-    data = read_labelled(spark, data_dir)
+    data = read_labelled(spark, data_dir, TrainingRules.of(max_null_share, train_share))
     rows = data.weighted(data.preparation.clean(data.payments.joined(spread)))
     write_rows = partial(write_table, rows, folder, "prepared", [SPLIT])
     prepared, _ = concurrently(spark, [write_rows, partial(save_preparation, spark, data.preparation, folder)])

@@ -6,6 +6,7 @@ KEY = "transaction_id"
 LABEL = "is_fraud"
 TIME = "transaction_dt"
 AMOUNT = "transaction_amt"
+PRODUCT = "product_cd"
 
 # The text that stands in for a missing category.
 UNKNOWN = "Unknown"

@@ -41,8 +41,9 @@ def save_preparation(spark: SparkSession, preparation: Preparation, folder: str,
     entries = [(name, kind, slot_no) for slot_no, name, kind in preparation.inputs]
     entries += [(name, "time", None) for name in preparation.medians if name == TIME]
     entries += [(name, "dropped", None) for name in preparation.dropped]
+    medians = {name: float(median) for name, median in preparation.medians.items()}
     rows = [
-        (row_no, name, kind, slot_no, preparation.medians.get(name), preparation.categories.get(name), forest_id)
+        (row_no, name, kind, slot_no, medians.get(name), preparation.categories.get(name), forest_id)
         for row_no, (name, kind, slot_no) in enumerate(entries)
     ]
     write_table(small_table(spark, rows, _SCHEMA).coalesce(1), folder, _PREPARATION)

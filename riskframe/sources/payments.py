@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.execution import concurrently
 from riskframe.operators.identity import Payments
-from riskframe.operators.preparation import LabelledData, ModelInput, fit_preparation
+from riskframe.operators.preparation import LabelledData, ModelInput, TrainingRules, fit_preparation
 from riskframe.operators.serving import InputLayout, Template, collect_inputs
 from riskframe.sources.model_store import load_preparation, version_folder
 from riskframe.sources.tables import has_table, read_table
@@ -32,9 +32,9 @@ def read_payments(spark: SparkSession, data_dir: str, dataset: str) -> Payments:
     return Payments(read_table(spark, data_dir, stored).drop(HAS_IDENTITY))
 
 
-def read_labelled(spark: SparkSession, data_dir: str) -> LabelledData:
+def read_labelled(spark: SparkSession, data_dir: str, rules: TrainingRules = TrainingRules()) -> LabelledData:
     """The labelled payments with their identities, and the preparation learned from them."""
-    return fit_preparation(read_payments(spark, data_dir, "train"))
+    return fit_preparation(read_payments(spark, data_dir, "train"), rules)
 
 
 def read_template(spark: SparkSession, data_dir: str, columns: Collection[str] | None = None) -> Template:
