@@ -9,28 +9,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.functions.decisions import prediction_label, probability_or_zero
 from riskframe.operators.summaries import score_totals
 from riskframe.schema import KEY, UNKNOWN
 from riskframe.sources.folders import job_folder
 from riskframe.sources.tables import table_path
-from riskframe.streaming.sinks import KeyedTable, read_sink
+from riskframe.streaming.sinks import ChangeLog, KeyedTable, read_sink
 from riskframe.streaming.streams import Pace, checkpoint_folder, first_deliveries, read_stream, run_stream
 
-__all__ = ["stream_summary", "stream_latest_score"]
+__all__ = ["stream_summary", "stream_latest_score", "stored_latest_scores"]
 
 LATE_AFTER = "interval 1 hour"
+COMPACT_EVERY = 200
 
-# Payments that are scored together have nearby ids. Runs of 2^20 ids share a bucket, so a batch touches few.
-_ID_RUN_BITS = 20
-_ID_BUCKETS = 1_024
-
-
-def _maintain(table: KeyedTable, changes: DataFrame, checkpoint: str, pace: Pace) -> DataFrame:
-    writer = changes.writeStream.outputMode("update").foreachBatch(partial(table.upsert, checkpoint=checkpoint))
-    run_stream(changes.sparkSession, writer, checkpoint, pace)
-    return read_sink(changes.sparkSession, table.path, changes.schema)
+_LATEST_SCORES = (
+    "transaction_id bigint, score_id bigint, batch_id bigint, scored_at timestamp_ntz, probability double,"
+    " prediction_label string"
+)
 
 
 def stream_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -48,7 +45,14 @@ def stream_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     # A group's row count only ever grows, so it tells the newer of two versions.
     month = 100 * F.year("scored_day") + F.month("scored_day")
     table = KeyedTable(table_path(folder, "daily_summary"), ["scored_day", "product_cd"], ["total_rows"], month)
-    return _maintain(table, totals, checkpoint_folder(folder, "stream_summary"), pace)
+    checkpoint = checkpoint_folder(folder, "stream_summary")
+    writer = totals.writeStream.outputMode("update").foreachBatch(partial(table.upsert, checkpoint=checkpoint))
+    run_stream(spark, writer, checkpoint, pace)
+    return read_sink(spark, table.path, totals.schema)
+
+
+def _latest_scores(folder: str) -> ChangeLog:
+    return ChangeLog(table_path(folder, "latest_scores"), [KEY], ["scored_at", "score_id"], COMPACT_EVERY)
 
 
 def stream_latest_score(
@@ -57,7 +61,8 @@ def stream_latest_score(
     """Keep ``latest_scores``, each payment's most recent score and label, current. The table is the only state.
 
     The most recent score is the one with the greatest ``scored_at`` and then ``score_id``, so an old score
-    that arrives late replaces nothing.
+    that arrives late replaces nothing. Batches are appended and compacted now and then, so read the table
+    with ``stored_latest_scores``.
     """
     folder = job_folder(spark, output_dir, "stream_latest_score")
     scores = read_stream(spark, data_dir, "served_scores", pace).select(
@@ -65,6 +70,11 @@ def stream_latest_score(
         probability_or_zero().alias("probability"),
         prediction_label().alias("prediction_label"),
     )
-    bucket = F.pmod(F.shiftright(KEY, _ID_RUN_BITS), _ID_BUCKETS)
-    table = KeyedTable(table_path(folder, "latest_scores"), [KEY], ["scored_at", "score_id"], bucket)
-    return _maintain(table, scores, checkpoint_folder(folder, "stream_latest_score"), pace)
+    writer = scores.writeStream.foreachBatch(_latest_scores(folder).upsert)
+    run_stream(spark, writer, checkpoint_folder(folder, "stream_latest_score"), pace)
+    return stored_latest_scores(spark, folder)
+
+
+def stored_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment's most recent score, from the folder that ``stream_latest_score`` writes to."""
+    return _latest_scores(data_dir).read(spark, StructType.fromDDL(_LATEST_SCORES))

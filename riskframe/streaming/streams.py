@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.execution import session_defaults
@@ -22,6 +20,9 @@ SCHEMAS = {
     ),
 }
 
+# However often one id is delivered, at most this many of its rows reach the task that owns it.
+_DELIVERY_LANES = 1_024
+
 # Ids are remembered for good, so their state belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,18 +54,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> Da
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Keep the first row of each value of an integer key, however late a copy or a first delivery comes.
+    """Keep the first row of each key of a stream of files, however late a copy or a first delivery comes.
 
-    There is no watermark, since one would drop late rows and forget old ids; the state is one id per row.
+    Rows are first thinned within lanes that follow from their place in their file, so a storm of redeliveries of
+    one key is spread over all tasks. There is no watermark, since one would drop late rows and forget old ids;
+    the state is two entries per id, and one per further lane that its copies took.
     """
-
-    # The stateful step shuffles every row to its key's task. Thinning each Arrow batch beforehand
-    # keeps a storm of redeliveries of one key from landing there in full.
-    def without_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates([key])
+    lane = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), _DELIVERY_LANES).cast("smallint")
+    return stream.withColumn("lane", lane).dropDuplicates([key, "lane"]).drop("lane").dropDuplicates([key])
 
 
 def checkpoint_folder(folder: str, job: str) -> str:

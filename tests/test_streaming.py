@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskframe.operators.frames import small_table
 from riskframe.streaming import requests, requests_sql, scores, scores_sql
-from riskframe.streaming.sinks import KeyedTable
-from riskframe.streaming.streams import Pace
+from riskframe.streaming.sinks import ChangeLog, KeyedTable
+from riskframe.streaming.streams import Pace, first_deliveries, read_stream
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, assert_rows, deliver
+from tests.support import assert_matches_sql, assert_rows, deliver, physical_plan
 
 STREAMS = {
     "dedup": (requests.stream_dedup, "score_requests", requests_sql.STREAM_DEDUP_SQL),
@@ -43,7 +45,7 @@ def test_shuffled_arrivals_over_several_runs(spark, awkward_dir, tmp_path, strea
 
 @pytest.mark.parametrize(
     ("stream", "owner", "step"),
-    [("validate", requests, "append_batch"), ("summary", KeyedTable, "upsert"), ("latest", KeyedTable, "upsert")],
+    [("validate", requests, "append_batch"), ("summary", KeyedTable, "upsert"), ("latest", ChangeLog, "upsert")],
 )
 def test_a_batch_that_dies_after_writing_is_not_doubled(spark, awkward_dir, tmp_path, monkeypatch, stream, owner, step):
     job, table, sql = STREAMS[stream]
@@ -80,6 +82,34 @@ def test_an_upsert_rewrites_only_its_buckets_and_repairs_a_torn_one(spark, tmp_p
     assert sorted((path / "bucket=0").iterdir()) == untouched
 
 
+def test_a_small_batch_leaves_a_large_log_alone_until_it_is_compacted(spark, tmp_path):
+    log = ChangeLog(str(tmp_path), ["id"], ["version"], compact_every=2)
+
+    def upsert(batch_no: int, keys: int) -> None:
+        log.upsert(spark.range(keys).withColumn("version", F.lit(batch_no)), batch_no)
+
+    upsert(0, 50_000)
+    snapshot = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*")}
+    upsert(1, 10)
+    assert all(file.stat().st_mtime_ns == written for file, written in snapshot.items())
+    assert spark.read.parquet(str(tmp_path)).count() == 50_010
+
+    upsert(2, 0)
+    for file in tmp_path.glob("generation=1/*/part-*"):
+        file.unlink()
+    for batch_no, keys in ((2, 0), (3, 4), (3, 4), (4, 1)):
+        upsert(batch_no, keys)
+    versions = log.read(spark, StructType.fromDDL("id bigint, version int")).groupBy("version").count()
+    assert_rows(versions, [(0, 49_990), (1, 6), (3, 3), (4, 1)])
+    assert spark.read.parquet(str(tmp_path / "generation=0")).count() == 50_000
+
+
+def test_redeliveries_are_thinned_without_python_before_they_meet(spark, tiny_dir):
+    plan = physical_plan(first_deliveries(read_stream(spark, tiny_dir, "score_requests", Pace()), "request_id"))
+    assert re.findall(r"hashpartitioning\(request_id#\d+L, (lane)?", plan) == ["", "lane"]
+    assert "Arrow" not in plan
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, tiny_dir):
     before = spark.conf.getAll
     requests.stream_dedup(spark, tiny_dir)
