@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers match a field of any length in linear time and constant stack.
 _FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+_CLOSED_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open. A quote opens one only at a field's start."""
+    return line.contains('"') & ~line.rlike(rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z")
+
+
+def closed(line: Column) -> Column:
+    """A record with its closing quote added if its file was cut off inside a quoted field."""
+    return F.when(ends_inside_quotes(line), F.concat(line, F.lit('"'))).otherwise(line)
 
 
 def _unquote(field: Column) -> Column:
@@ -25,7 +36,7 @@ def _quote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """A line's fields, unquoted and untrimmed; an empty field is empty text."""
-    raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    raw_fields = F.regexp_extract_all(F.concat(closed(line), F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(line, ","))
 
 

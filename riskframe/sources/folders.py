@@ -71,6 +71,12 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

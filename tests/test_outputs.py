@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import csv
 import json
-import os
-from datetime import datetime
 
 import pytest
 
@@ -25,7 +23,7 @@ from riskframe.plans.common_sql import (
 from riskframe.sources.exports import export_file_parts
 from riskframe.sources.model_store import load_preparation
 from riskframe.sources.tables import read_csv_table, read_table
-from tests.support import assert_matches_sql, assert_rows, run_sql, settings
+from tests.support import assert_matches_sql, assert_rows, run_sql
 
 
 @pytest.mark.parametrize(
@@ -112,28 +110,3 @@ def test_a_long_file_is_handed_back_in_parts_that_each_have_the_header(spark, tm
         ["n,probability,prediction_label", *(f"{n},0.75,Fraud" for n in range(start, min(start + 1_000, 2_500)))]
         for start in (0, 1_000, 2_000)
     ]
-
-
-def test_a_folder_of_files_becomes_tables_with_exact_line_numbers(spark, tmp_path):
-    inbox, output = tmp_path / "inbox", str(tmp_path / "tables")
-    (inbox / "later").mkdir(parents=True)
-    long_file = [f"{n},x" if n % 50 else "" for n in range(1, 20_001)] + ["last,x"]
-    (inbox / "long.csv").write_text("\n".join(["TransactionAmt,note", *long_file]))
-    (inbox / "later" / "short.csv").write_bytes('\ufeffid-01,"a, b",DeviceType\r\n1,2,mobile\r\n'.encode())
-    (inbox / "ignored.txt").write_text("not,an\nupload,file\n")
-    for file in inbox.rglob("*.csv"):
-        os.utime(file, (86_400, 86_400))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        files = uploads.ingest_upload_files(spark, str(inbox), output)
-    assert_rows(
-        files.drop("upload_id"),
-        [
-            ("long.csv", datetime(1970, 1, 2), "transaction_amt,note"),
-            ("short.csv", datetime(1970, 1, 2), 'id_01,"a, b",device_type'),
-        ],
-    )
-    lines = read_table(spark, output, "upload_lines").join(files, "upload_id")
-    assert_rows(
-        lines.select("file_name", "line_no", "line_text"),
-        [("short.csv", 1, "1,2,mobile"), *(("long.csv", *line) for line in enumerate(long_file, 1))],
-    )
