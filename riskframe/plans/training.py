@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.execution import checkpointed, concurrently
+from riskframe.execution import checkpointed, concurrently, spread, stage
 from riskframe.functions.decisions import prediction
-from riskframe.operators.balance import is_training_sql
+from riskframe.functions.features import SECONDS_PER_DAY
+from riskframe.operators.balance import TRAIN_SHARE
 from riskframe.operators.classifiers import (
     boosted_trees,
     coefficient_table,
@@ -22,18 +23,23 @@ from riskframe.operators.classifiers import (
     random_forest,
     with_probability,
 )
+from riskframe.operators.cleaning import MAX_NULL_SHARE
+from riskframe.operators.curves import class_counts, curve_points, curve_table
 from riskframe.operators.encoding import TreeVectors, Vectors, linear_vectors, tree_vectors
 from riskframe.operators.frames import small_table, stack
-from riskframe.operators.metrics import COUNTS, MODEL_NAMES, RATIOS, evaluate
-from riskframe.operators.preparation import LabelledData
+from riskframe.operators.identity import Payments
+from riskframe.operators.metrics import COUNTS, MODEL_NAMES, RATIOS, evaluate, evaluate_segments, sweep_thresholds
+from riskframe.operators.preparation import LabelledData, TrainingRules, fit_preparation
 from riskframe.operators.scoring import Scorer, score_side_by_side
+from riskframe.operators.skew import look_up
 from riskframe.operators.tuning import ForestGrid, Trial, best_trial, cross_validate
-from riskframe.schema import KEY, LABEL
-from riskframe.sources.folders import job_folder
+from riskframe.plans.evaluation import MODEL
+from riskframe.schema import AMOUNT, KEY, LABEL, PRODUCT, TIME, UNKNOWN
+from riskframe.sources.folders import child, job_folder
 from riskframe.sources.metrics_store import load_metrics, save_metrics
 from riskframe.sources.model_store import load_scorer, new_run_id, publish, save_scorer, version_folder
-from riskframe.sources.payments import read_labelled
-from riskframe.sources.tables import write_table
+from riskframe.sources.payments import read_labelled, read_payments
+from riskframe.sources.tables import append_table, write_table
 
 __all__ = [
     "score_logistic",
@@ -46,17 +52,27 @@ __all__ = [
     "tune_random_forest",
     "publish_model_run",
     "train_end_to_end",
+    "analyze_training_run",
+    "backtest_by_period",
 ]
 
+# The raw values that are stored beside a hold-out score, for the reports by segment.
+_SEGMENT_SOURCES = (AMOUNT, PRODUCT, "device_type")
+_PERIODS_AT_A_TIME = 3
+
 _TRIALS = (
     "num_trees int, max_depth int, min_leaf_rows int, subsample_pct int, "
     "train_rows bigint, fold_pr_auc array<double>, mean_pr_auc double, is_best boolean"
 )
+_PERIOD_SIZES = "period_no int, train_rows bigint, train_fraud bigint, input_count int"
+
+
+def _scored_holdout(estimator: Estimator, vectors: Vectors) -> DataFrame:
+    return with_probability(estimator.fit(vectors.training), vectors.holdout)
 
 
 def _holdout_scores(estimator: Estimator, vectors: Vectors) -> DataFrame:
-    scored = with_probability(estimator.fit(vectors.training), vectors.holdout)
-    return scored.select(KEY, LABEL, "probability", prediction().alias("prediction"))
+    return _scored_holdout(estimator, vectors).select(KEY, LABEL, "probability", prediction().alias("prediction"))
 
 
 def _forest_scorer(data: LabelledData) -> Scorer:
@@ -168,7 +184,7 @@ def publish_model_run(spark: SparkSession, data_dir: str, output_dir: str | None
     copies = (version_folder(folder), version_folder(folder, run_id))
     latest, run = concurrently(spark, [partial(load_scorer, spark, copy) for copy in copies])
     scorers = {"fitted_probability": fitted, "latest_probability": latest, "run_probability": run}
-    holdout = replace(data.payments, transactions=data.payments.transactions.where(f"not {is_training_sql()}"))
+    holdout = replace(data.payments, transactions=data.payments.transactions.where(f"not {data.rules.is_training}"))
     return score_side_by_side(holdout, scorers).select(KEY, F.lit(run_id).alias("run_id"), *scorers)
 
 
@@ -179,30 +195,49 @@ def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None, fol
     return load_scorer(spark, version_folder(model_dir or folder))
 
 
+def _candidates(data: LabelledData) -> tuple[list[tuple[Estimator, Vectors]], TreeVectors]:
+    """The four classifiers, each with its kind of vectors, and the trees' vectors."""
+    with_sources = replace(data, carried=_SEGMENT_SOURCES)
+    steps = [partial(linear_vectors, with_sources), partial(tree_vectors, with_sources)]
+    linear, tree = concurrently(data.category_counts.sparkSession, steps)
+    if tree.holdout.isEmpty():
+        raise ValueError("There are no hold-out rows to evaluate the models on")
+    trees = [(estimator, tree) for estimator in (decision_tree(), random_forest(), boosted_trees())]
+    return [(logistic_regression(data.class_sizes), linear), *trees], tree
+
+
+def _store_holdout_scores(candidates: list[tuple[Estimator, Vectors]], run_id: str, folder: str) -> DataFrame:
+    """Fit the classifiers, add their scores to the folder's ``holdout_scores``, and return this run's from there."""
+
+    def scores(estimator: Estimator, vectors: Vectors) -> DataFrame:
+        return checkpointed(_scored_holdout(estimator, vectors))
+
+    fitted = concurrently(candidates[0][1].rows.sparkSession, [partial(scores, *candidate) for candidate in candidates])
+    named = stack(dict(zip(MODEL_NAMES, fitted)), "model_name").withColumn("run_id", F.lit(run_id))
+    stored = append_table(named.select(KEY, *MODEL, *_SEGMENT_SOURCES, LABEL, "probability"), folder, "holdout_scores")
+    return stored.where(F.col("run_id") == run_id)
+
+
 def train_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, grid: ForestGrid = ForestGrid()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grid: ForestGrid = ForestGrid(),
+    max_null_share: float = MAX_NULL_SHARE,
+    train_share: float = TRAIN_SHARE,
 ) -> DataFrame:
     """The whole training job: prepare, fit and evaluate four classifiers, then tune and publish the forest.
 
-    The output folder becomes a model folder, with ``metrics.json`` and ``tuning`` beside the models.
-    The returned metrics are the stored ones; the forest's describe it before tuning.
+    The output folder becomes a model folder, with ``metrics.json``, ``tuning`` and the ``holdout_scores`` of all
+    runs beside the models, so the evaluation jobs can read it. The returned metrics are the stored ones; the
+    forest's describe it before tuning.
     """
-    folder = job_folder(spark, output_dir, "train_end_to_end")
-    run_id = new_run_id()
-    data = read_labelled(spark, data_dir)
-    linear, tree = concurrently(spark, [partial(linear_vectors, data), partial(tree_vectors, data)])
-    if tree.holdout.isEmpty():
-        raise ValueError("There are no hold-out rows to evaluate the models on")
-
-    def stored_scores(estimator: Estimator, vectors: Vectors) -> DataFrame:
-        return checkpointed(_holdout_scores(estimator, vectors))
+    folder, run_id = job_folder(spark, output_dir, "train_end_to_end"), new_run_id()
+    data = read_labelled(spark, data_dir, TrainingRules.of(max_null_share, train_share))
+    candidates, tree = _candidates(data)
 
     def compare_classifiers() -> None:
-        candidates = [(logistic_regression(data.class_sizes), linear)]
-        candidates += [(estimator, tree) for estimator in (decision_tree(), random_forest(), boosted_trees())]
-        scores = concurrently(spark, [partial(stored_scores, *candidate) for candidate in candidates])
-        metrics = evaluate(stack(dict(zip(MODEL_NAMES, scores)), "model_name"), ["model_name"])
-        save_metrics(metrics.withColumn("run_id", F.lit(run_id)), folder)
+        save_metrics(evaluate(_store_holdout_scores(candidates, run_id, folder), MODEL), folder)
 
     _, (_, winner) = concurrently(spark, [compare_classifiers, partial(_tune, data, tree, grid, folder)])
     publish(spark, winner, folder, run_id)
@@ -215,3 +250,76 @@ def train_end_to_end(
         *RATIOS,
         *COUNTS,
     )
+
+
+def analyze_training_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_null_share: float = MAX_NULL_SHARE,
+    train_share: float = TRAIN_SHARE,
+) -> DataFrame:
+    """Fit the four classifiers, keep their hold-out scores, and derive the reports on them.
+
+    Scores are added to ``holdout_scores``, beside those of earlier runs. ``metrics.json``, ``score_curves``,
+    ``threshold_sweep`` and ``segment_metrics`` go to ``reports/<run id>``. Returns each score with the ``tp`` and
+    ``fp`` of flagging from its probability up, its model's ``pr_auc`` and ``best_threshold_pct``, and the
+    model's recall for the payment's product.
+    """
+    folder, run_id = job_folder(spark, output_dir, "analyze_training_run"), new_run_id()
+    candidates, _ = _candidates(read_labelled(spark, data_dir, TrainingRules.of(max_null_share, train_share)))
+    scores, report_dir = _store_holdout_scores(candidates, run_id, folder), child(folder, "reports", run_id)
+    reports = {
+        "score_curves": curve_table(curve_points(scores, MODEL), MODEL),
+        "threshold_sweep": sweep_thresholds(scores, MODEL),
+        "segment_metrics": evaluate_segments(scores, MODEL),
+    }
+    writes = [partial(write_table, report, report_dir, name) for name, report in reports.items()]
+    curves, sweep, segments, _ = concurrently(spark, [*writes, partial(save_metrics, evaluate(scores, MODEL), report_dir)])
+
+    points = curves.selectExpr("model_name", "threshold as probability", "tp", "fp")
+    best = sweep.where("is_best").selectExpr("model_name", "threshold_pct as best_threshold_pct")
+    per_model = load_metrics(spark, report_dir).select("model_name", "pr_auc").join(best, "model_name")
+    products = segments.where(F.col("segment_kind") == PRODUCT).join(per_model, "model_name")
+    per_product = products.selectExpr(*per_model.columns, "segment", "fraud_recall as product_recall")
+    rows = scores.select(*MODEL, KEY, LABEL, *_SEGMENT_SOURCES, "probability")
+    on_curves = stage(look_up(rows, points, ["model_name", "probability"]))
+    in_segments = on_curves.withColumn("segment", F.coalesce(PRODUCT, F.lit(UNKNOWN)))
+    return look_up(in_segments, per_product, ["model_name", "segment"]).drop("segment")
+
+
+def backtest_by_period(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period_days: int = 30
+) -> DataFrame:
+    """Retrain the forest on all earlier payments every 30 days, and judge it on the period that follows.
+
+    A random hold-out flatters a model that will only ever see the future; this does not. Nothing of a period or a
+    later one reaches its model, not even a null share. Negative times belong to period 0, and rows without a
+    time take no part. One row per period with payments whose past holds both classes; the scores behind the
+    metrics are written as ``backtest_scores``.
+    """
+    folder = job_folder(spark, output_dir, "backtest_by_period")
+    joined = read_payments(spark, data_dir, "train").joined(lambda rows: spread(rows.where(f"{TIME} is not null")))
+    dated = stage(joined.selectExpr("*", f"int(greatest({TIME}, 0) div {period_days * SECONDS_PER_DAY}) as period_no"))
+    periods = sorted(class_counts(dated, ["period_no"]).collect())
+    testable = [
+        period.period_no
+        for at, period in enumerate(periods)
+        if any(past.fraud for past in periods[:at]) and any(past.legit for past in periods[:at])
+    ]
+
+    def test(period_no: int) -> tuple[tuple, DataFrame]:
+        rules = TrainingRules(f"period_no < {period_no}", "period_no", null_shares_of_training=True)
+        data = fit_preparation(Payments(dated.where(F.col("period_no") <= period_no)), rules)
+        scored = _scored_holdout(random_forest(), tree_vectors(data)).select(F.lit(period_no), KEY, LABEL, "probability")
+        sizes = period_no, data.class_sizes.total, data.class_sizes.fraud, len(data.preparation.inputs)
+        return sizes, checkpointed(scored)
+
+    tests = concurrently(spark, [partial(test, period_no) for period_no in reversed(testable)], _PERIODS_AT_A_TIME)
+    no_scores = small_table(spark, [], f"period_no int, {KEY} bigint, {LABEL} int, probability double")
+    scores = write_table(reduce(DataFrame.union, (own for _, own in tests), no_scores), folder, "backtest_scores")
+    sizes = small_table(spark, (own for own, _ in tests), _PERIOD_SIZES)
+    return sizes.join(evaluate(scores, ["period_no"]), "period_no").selectExpr(
+        *("period_no", "train_rows", "train_fraud", "tp + fp + fn + tn as holdout_rows", "tp + fn as holdout_fraud"),
+        *("input_count", "tp", "fp", "fn", "tn", "fraud_precision", "fraud_recall", "roc_auc", "pr_auc"),
+    )

@@ -43,6 +43,11 @@ def test_fraud_scores_higher_on_holdout_rows(spark, sample_dir, job, least_area)
     assert share_of_ordered_pairs(holdout_scores(getattr(training, job), spark, sample_dir)) > least_area
 
 
+@pytest.mark.parametrize(("job", "least_area"), [("score_logistic", 0.8), ("score_forest", 0.85), ("score_gbt", 0.8)])
+def test_fraud_scores_much_higher_given_a_thousand_frauds(spark, large_dir, job, least_area):
+    assert share_of_ordered_pairs(holdout_scores(getattr(training, job), spark, large_dir)) > least_area
+
+
 def test_a_single_tree_recalls_both_classes_given_a_thousand_frauds(spark, large_dir):
     scores = holdout_scores(training.score_tree, spark, large_dir)
     assert (scores.prediction == scores.is_fraud).groupby(scores.is_fraud).mean().mean() > 0.65
