@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from riskframe.execution import shuffle_tasks
 from riskframe.functions.columns import literal
-from riskframe.functions.csv_text import cell_at, field_position, join_fields, split_fields
+from riskframe.functions.csv_text import cell_at, closed, field_position, join_fields, split_fields
 from riskframe.functions.numbers import DECIMAL_TEXT, parse_integer, parse_number
 from riskframe.operators.frames import small_table
 from riskframe.operators.ordered import BLOCK, block_offsets
 from riskframe.operators.preparation import ENGINEERED, NUMERIC, ModelInput
 from riskframe.operators.serving import InputLayout
-from riskframe.schema import AMOUNT, FIRST_SURROGATE_ID, KEY, TIME, UNKNOWN
+from riskframe.schema import AMOUNT, FIRST_SURROGATE_ID, KEY, PRODUCT, TIME, UNKNOWN
 
 LINE_KEY = ("upload_id", "line_no")
 FIRST_BLOCK_LINES = 128
@@ -172,7 +172,10 @@ def infer_column_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def align_lines(lines: DataFrame, headers: DataFrame, layout: InputLayout, keep: Sequence[str] = ()) -> DataFrame:
-    """The lines that are read, in a model's aligned form. A missing amount or time is 0, not the template's."""
+    """The lines that are read, in a model's aligned form. A missing amount or time is 0, not the template's.
+
+    ``keep`` may also name the amount and the product, which come as the line gives them, without defaults.
+    """
     defaults = [0.0 if name == AMOUNT else default for name, default in layout.number_defaults.items()]
     places = {"number_places": _positions(layout.number_defaults), "category_places": _positions(layout.categorical)}
     fields = F.col("fields")
@@ -182,7 +185,9 @@ def align_lines(lines: DataFrame, headers: DataFrame, layout: InputLayout, keep:
 
     numbers = F.zip_with("number_places", literal(defaults, "array<double>"), number)
     categories = F.transform("category_places", lambda place: F.coalesce(cell_at(fields, place), F.lit(UNKNOWN)))
-    return with_transaction_ids(read_lines(lines, headers, **places)).select(
+    read = read_lines(lines, headers, **places, product_place=field_position(F.col("column_names"), PRODUCT))
+    given = {AMOUNT: parse_number(_cell(AMOUNT)), PRODUCT: cell_at(fields, F.col("product_place"))}
+    return with_transaction_ids(read.withColumns(given)).select(
         *LINE_KEY,
         *keep,
         KEY,
@@ -227,7 +232,7 @@ def scored_file_lines(scored: DataFrame, headers: DataFrame, part_lines: int = P
     """
     index, width, fields = F.col("line_index"), F.col("column_count"), split_fields(F.col("line_text"))
     part = F.expr(f"line_index div {part_lines}").alias("part")
-    original = F.when(F.size(fields) == width, F.col("line_text")).otherwise(join_fields(fields, width))
+    original = F.when(F.size(fields) == width, closed(F.col("line_text"))).otherwise(join_fields(fields, width))
     text = F.concat_ws(",", original, F.col("probability").cast("string"), "prediction_label")
     body = scored.select("upload_id", part, index, text.alias("text"))
 

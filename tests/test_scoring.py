@@ -9,14 +9,16 @@ import math
 import random
 import re
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.linalg import Vectors
 
 from riskframe import cli
+from riskframe.operators.reasons import COLUMN_GROUPS
 from riskframe.operators.requests import FORM
-from riskframe.plans import scoring
+from riskframe.plans import dashboard, scoring
 from riskframe.plans.common_sql import TEST_JOINED, TEST_JOINED_TYPES
 from riskframe.plans.encoding_sql import PREPARE_TREE_SQL
 from riskframe.plans.requests import serving_schema
@@ -28,7 +30,7 @@ from riskframe.sources.payments import read_template
 from riskframe.sources.tables import read_csv_table, read_table
 from riskframe.streaming.requests import stream_score
 from tests.awkward import START, awkward_tables
-from tests.support import assert_rows, deliver, run_sql, write_tables
+from tests.support import arrow_table, assert_rows, deliver, run_sql, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -147,10 +149,9 @@ def test_a_what_if_is_the_template_with_the_form_fields(spark, channels_dir, mod
     wanted = scoring.score_test_batch(spark, as_tables, model_dir=model_dir)
     found = scoring.score_what_if(spark, channels_dir, model_dir=model_dir)
     assert found.columns == ["request_id", "record_no", "probability", "prediction_label", "band"]
-    assert_rows(
-        found.drop("request_id", "band"),
-        wanted.selectExpr("transaction_id + 1", "bround(probability, 4)", "prediction_label"),
-    )
+    bands = ("low", "medium", "high")
+    expected = [(key + 1, round(p, 4), label, bands[(p >= 0.25) + (p >= 0.75)]) for key, p, label in wanted.collect()]
+    assert_rows(found.drop("request_id"), expected)
 
 
 def test_the_fill_effect_equals_scoring_rows_that_were_filled_by_hand(spark, awkward_dir, model_dir, scorer, tmp_path):
@@ -186,6 +187,50 @@ def test_files_are_handed_back_in_order_with_their_results(spark, awkward_dir, m
             assert (float(fields[-2]), fields[-1]) == (line.probability, line.prediction_label)
 
 
+def test_a_folder_is_scored_logged_and_summarised_once_however_often_it_is_run(spark, tiny_dir, model_dir, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "out"
+    inbox.mkdir()
+    payments = 'note,transaction_amt,product_cd\r\n"two\nlines",10,W\r\n\r\nx,NA,\ny,20,C\ny,20,C\nz,30,"cut, off\n'
+    for upload_id, text in enumerate([payments, "", "a-b,a_b\n1,2", "transaction_amt\n"]):
+        (inbox / f"{upload_id}.csv").write_bytes(text.encode())
+    for _ in range(2):
+        figures = scoring.score_upload_folder(spark, tiny_dir, str(inbox), str(output), model_dir)
+
+    (file,) = (output / "scored_uploads" / "upload_id=0").glob("*/part-*")
+    with file.open(newline="") as text:
+        _, *body = csv.reader(text)
+    assert [fields[:3] for fields in (body[0], body[-1])] == [["two\nlines", "10", "W"], ["z", "30", "cut, off\n"]]
+    scores = [float(fields[3]) for fields in body]
+    flagged, bands = sum(p > 0.5 for p in scores), [(p >= 0.25) + (p >= 0.75) for p in scores]
+    totals = (5, flagged, 20.0 * flagged, 20.0)
+    unscored = [(*file, 0, 0, None, None, 0, 0, 0, None) for file in ((1, "no_header"), (2, "name_clash"), (3, "scored"))]
+    assert_rows(figures, [(0, "scored", *totals, *map(bands.count, range(3)), sum(scores) / 5), *unscored])
+    assert_rows(dashboard.batch_summary(spark, str(output)), [(0, *totals)])
+    log = read_table(spark, str(output), "served_scores")
+    assert log.dtypes == read_table(spark, tiny_dir, "served_scores").dtypes
+    assert log.select("score_id").distinct().count() == 5
+
+
+def test_reasons_equal_scoring_rows_that_were_made_typical_by_hand(spark, model_dir, scorer, payments, tmp_path):
+    typical = scorer.preparation.medians | {name: known[0] for name, known in scorer.preparation.categories.items()}
+    groups = [{name: typical[name] for name in names if name in typical} for names in COLUMN_GROUPS.values()]
+    rows = [*payments[:5], payments[5] | typical]
+    variants = [row | group for row in rows for group in [{}, *groups]]
+    variants = [row | {"transaction_id": no} for no, row in enumerate(variants)]
+    by_hand = write_tables(tmp_path / "variants", test_transaction=variants, test_identity=variants)
+    scores = [row.probability for row in sorted(scoring.score_test_batch(spark, by_hand, model_dir=model_dir).collect())]
+    expected = []
+    for no, row in enumerate(rows):
+        actual, *others = scores[12 * no : 12 * no + 12]
+        effects = [actual - other for other in others]
+        changed = [sum(row[name] != value for name, value in group.items()) for group in groups]
+        reason = list(COLUMN_GROUPS)[effects.index(max(effects))] if max(effects) > 0 else None
+        expected.append((no, actual, changed, effects, reason))
+    assert expected[-1][2:] == ([0] * 11, [0.0] * 11, None)
+    folder = write_tables(tmp_path / "rows", test_transaction=rows, test_identity=rows)
+    assert_rows(scoring.score_reasons(spark, folder, model_dir=model_dir), expected)
+
+
 def test_every_request_is_answered_or_quarantined(spark, awkward_dir, model_dir, tmp_path):
     scored = scoring.score_request_records(spark, awkward_dir, str(tmp_path), model_dir)
     keys = ["request_id", "record_no", "transaction_id"]
@@ -201,16 +246,21 @@ def test_every_request_is_answered_or_quarantined(spark, awkward_dir, model_dir,
     assert_rows(quarantined, [(own["request_id"], own["reason"]) for own in verdicts if not own["accepted"]])
 
 
-def test_a_resumed_stream_scores_like_the_batch_job(spark, awkward_dir, model_dir, tmp_path):
+def test_a_resumed_stream_keeps_its_model_and_scores_like_the_batch_job(spark, awkward_dir, model_dir, scorer, tmp_path):
     inbox, streamed, batch = tmp_path / "in", str(tmp_path / "streamed"), str(tmp_path / "batch")
     requests = awkward_tables()["score_requests"]
     random.Random(2).shuffle(requests)
     deliver(inbox, "score_requests", requests[::2])
     for name in ("test_transaction", "test_identity"):
         pq.write_table(pq.read_table(f"{awkward_dir}/{name}.parquet"), inbox / f"{name}.parquet")
-    stream_score(spark, str(inbox), streamed, model_dir)
+    models = str(shutil.copytree(model_dir, tmp_path / "models"))
+    stream_score(spark, str(inbox), streamed, models)
+
+    shuffled = {name: known[::-1] for name, known in scorer.preparation.categories.items()}
+    publish(spark, replace(scorer, preparation=replace(scorer.preparation, categories=shuffled)), models, "newer")
+    pq.write_table(arrow_table("test_transaction", []), inbox / "test_transaction.parquet")
     deliver(inbox, "score_requests", requests[1::2])
-    found = stream_score(spark, str(inbox), streamed, model_dir)
+    found = stream_score(spark, str(inbox), streamed, models)
     assert_rows(found.drop("received_at"), scoring.score_request_records(spark, awkward_dir, batch, model_dir))
     rejected = read_table(spark, streamed, "rejected_requests").drop("batch_no")
     assert_rows(rejected, read_table(spark, batch, "quarantined_requests"))
