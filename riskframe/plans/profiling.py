@@ -8,10 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.execution import concurrently
+from riskframe.execution import concurrently, spread
+from riskframe.functions.columns import NUMERIC_TYPES, numeric_columns
 from riskframe.functions.features import EMAIL_CARD_FEATURES, SOURCES, TIME_FEATURES
 from riskframe.operators.balance import balance_by_value
 from riskframe.operators.cleaning import MAX_NULL_SHARE, add_features, fill_text
+from riskframe.operators.correlation import pairwise_correlations
 from riskframe.operators.curves import column_areas
 from riskframe.operators.frames import stack
 from riskframe.operators.profile import (
@@ -24,6 +26,7 @@ from riskframe.operators.profile import (
     table_shape,
     text_profile,
 )
+from riskframe.operators.vectors import raw_numbers
 from riskframe.operators.vocabulary import MAX_BINS
 from riskframe.schema import CATEGORICAL_COLUMNS, DATASETS, KEY, LABEL, RAW_TABLES
 from riskframe.sources.payments import read_payments
@@ -40,6 +43,7 @@ __all__ = [
     "fraud_rate_by_category",
     "fraud_rate_by_feature",
     "column_signal",
+    "column_correlations",
 ]
 
 DISCRETE_FEATURES = (*TIME_FEATURES, "high_amount", *EMAIL_CARD_FEATURES)
@@ -166,3 +170,16 @@ def column_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     areas = column_areas(read_payments(spark, data_dir, "train"))
     return areas.withColumn("separation", F.abs(2 * F.col("roc_auc") - 1))
+
+
+def column_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair of numeric training columns, to find inputs that say the same.
+
+    Nothing is imputed: each pair is measured on its own ``shared_rows``, where neither is null or NaN. The
+    correlation is null if a column is constant there, and shown as 0 below a billionth.
+    """
+    payments = read_payments(spark, data_dir, "train")
+    own = numeric_columns(payments.transactions, exclude=(KEY, LABEL))
+    added = [name for name in payments.identity_columns if payments.types[name] in NUMERIC_TYPES]
+    joined = payments.joined(lambda transactions: spread(transactions.select(KEY, raw_numbers(own).alias("numbers"))))
+    return pairwise_correlations(joined.select(F.concat("numbers", raw_numbers(added)).alias("numbers")), own + added)
