@@ -28,7 +28,7 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
-    """From edges of ``node`` and ``other``: each ``node`` that reaches a lower one, with the lowest as ``component``."""
+    """From edges of ``node`` and ``other``: each ``node`` that reaches lower ones, the lowest as ``component``."""
     downward = edges.where("node != other").selectExpr("greatest(node, other) as node", "least(node, other) as other")
     edges = store(downward.distinct())
     while not _only_stars(edges):

@@ -53,7 +53,8 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
         return F.when(first + len(mask) <= F.size("words"), F.xxhash64(F.lit(int(mask, 2)), *under_ones))
 
     places = F.sequence(F.lit(0), F.greatest(F.size("words") - family.window, F.lit(0)))
-    return hashed.withColumn("place", F.explode(places)).withColumn("seed", F.explode(F.array(*map(seed, family.masks))))
+    seeds = F.array(*map(seed, family.masks))
+    return hashed.withColumn("place", F.explode(places)).withColumn("seed", F.explode(seeds))
 
 
 def _agreeing_stretch(family: SeedFamily) -> Column:

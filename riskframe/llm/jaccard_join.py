@@ -55,7 +55,7 @@ def _shingle_sets(texts: dict[int, bytes], size: int) -> dict[int, int]:
 
 
 def _tile_links(members: list[dict], forest: Forest) -> Iterator[tuple]:
-    """Check a tile's candidates. Linked texts also name a ``leader``: one edge each keeps the tile's groups connected."""
+    """Check a tile's candidates. A linked text also names a ``leader``; that one edge keeps its group connected."""
     sets = _shingle_sets({member["text_no"]: member["text"] for member in members}, forest.shingle_words)
     sizes = {text_no: bits.bit_count() for text_no, bits in sets.items()}
     copies = {member["text_no"]: member["copies"] for member in members}
@@ -119,9 +119,8 @@ def similar_pairs(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
         names = texts.select("text_no", "first")
         own = lookup(links, names, ["text_no"], ["partners"]).select(F.col("first").alias("own"), F.inline("partners"))
         pairs = lookup(own, names, ["text_no"], ["own"])
-        return stored(
-            pairs.selectExpr("least(own, first).doc_id as doc_id", "greatest(own, first).doc_id as other_doc_id", "jaccard")
-        )
+        ids = "least(own, first).doc_id as doc_id", "greatest(own, first).doc_id as other_doc_id"
+        return stored(pairs.selectExpr(*ids, "jaccard"))
 
 
 def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -135,9 +134,9 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataF
     with workspace(documents.sparkSession) as store:
         members, texts, links = _join(documents, forest, store)
         components = connected_components(links.selectExpr("text_no as node", "leader as other"), store)
-        degrees = links.groupBy("text_no").agg(*(F.sum(name).alias(name) for name in ("linked_texts", "linked_documents")))
+        sums = (F.sum(name).alias(name) for name in ("linked_texts", "linked_documents"))
         placed = (
-            texts.join(unbounded(degrees), "text_no", "left")
+            texts.join(unbounded(links.groupBy("text_no").agg(*sums)), "text_no", "left")
             .join(unbounded(components.withColumnRenamed("node", "text_no")), "text_no", "left")
             .selectExpr(
                 "digest",

@@ -23,11 +23,8 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.split("text", "\n"), lambda line, no: F.struct(no.alias("no"), F.btrim(line, F.lit(_MARGINS)).alias("text"))
     )
     filled = F.posexplode(F.filter(numbered, lambda line: line["text"] != "")).alias("place", "line")
-    return (
-        keyed_texts(documents)
-        .select("doc", filled)
-        .selectExpr("doc", "place", "line.no as line_no", "xxhash64(line.text) as high", "xxhash64(1, line.text) as low")
-    )
+    digest = "xxhash64(line.text) as high", "xxhash64(1, line.text) as low"
+    return keyed_texts(documents).select("doc", filled).selectExpr("doc", "place", "line.no as line_no", *digest)
 
 
 def _stretches(documents: DataFrame, min_lines: int, store: Store) -> DataFrame:

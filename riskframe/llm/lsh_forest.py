@@ -162,10 +162,11 @@ def _walk(forest: Forest, prefix: int, searched: int | None, batch: pa.RecordBat
         misses, owners = (forest.miss_chance(similarity, each) for each in forest.prefixes), involved.searchsorted(left)
         unseen = [np.bincount(owners, (miss / (1 - miss))[agreement], len(involved)) for miss in misses]
         text_nos = tiles["members"].flatten().field("text_no")
+        bounds = np.append(left.searchsorted(involved), len(left))
         yield {
             "tile_no": tiles["tile_no"].take(tiles["members"].value_parent_indices().take(involved)),
             "text_no": text_nos.take(involved),
-            "partners": pa.ListArray.from_arrays(np.append(left.searchsorted(involved), len(left)), text_nos.take(right)),
+            "partners": pa.ListArray.from_arrays(bounds, text_nos.take(right)),
             "unseen": list(np.transpose(unseen)),
         }
 

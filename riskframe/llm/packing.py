@@ -26,7 +26,7 @@ from riskframe.workers import binary_cells, map_batches
 CAPACITY = 1024
 
 _BLOCKS_PER_TASK = 4
-_SEATS = "length bigint, first_no bigint, pieces bigint, per_sequence bigint, first_sequence bigint, first_offset bigint"
+_SEATS = "length bigint, first_no bigint, pieces bigint, per_sequence int, first_sequence bigint, first_offset int"
 
 
 def _cut_pieces(tokenizer_file: str, end_id: int, capacity: int, batch: pa.RecordBatch) -> Iterator[dict]:

@@ -100,9 +100,11 @@ def adaptive_limits(measures: DataFrame, spreads: float, min_group: int) -> Data
     fewer than ``min_group`` texts takes its language's quartiles; if that is too small too, it has no limits.
     """
 
+    def sketched(signal: Signal) -> Column:
+        return F.percentile_approx(signal.value(), [0.25, 0.75], _SKETCH_ACCURACY).alias(signal.name)
+
     def quartiles(name: str) -> Column:
-        sketches = (F.percentile_approx(each.value(), [0.25, 0.75], _SKETCH_ACCURACY).alias(each.name) for each in SIGNALS)
-        return F.when(F.count_if(F.col("n_words") > 0) >= min_group, F.struct(*sketches)).alias(name)
+        return F.when(F.count_if(F.col("n_words") > 0) >= min_group, F.struct(*map(sketched, SIGNALS))).alias(name)
 
     def fences(signal: Signal) -> Column:
         lower, upper = (F.coalesce("own", "inherited")[signal.name][at] for at in (0, 1))

@@ -7,7 +7,7 @@ A task holds single sequences at most: suffixes that begin alike are never broug
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,11 +39,12 @@ def _doubled(sequences: DataFrame, store: Store) -> DataFrame:
     )
     longest = sequences.agg(F.max(F.size("symbols"))).first()[0] or 0
     along, pair = Window.partitionBy("sequence").orderBy("offset"), ["rank", "next_rank"]
+    rank_pairs = partial(in_order, order=pair, name="deeper")
     depth, finished = 1, []
     while depth < longest:
         finished.append(suffixes.where(F.col("length") <= depth))
         unsettled = suffixes.where(F.col("length") > depth)
-        ranked = with_summary(unsettled, pair, ["sequence", "offset"], then=lambda pairs: in_order(pairs, pair, "deeper"))
+        ranked = with_summary(unsettled, pair, ["sequence", "offset"], then=rank_pairs)
         depth *= 2
         step = {
             "ranks": F.array_append("ranks", F.col("deeper")),

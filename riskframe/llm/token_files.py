@@ -122,7 +122,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, count: int) -
         low, high = max(start - part.start, 0), start + count - part.start
         blocks = read_table(spark, folder, _BLOCKS).where(F.col("part") == part.part)
         first = blocks.where(F.col("offset") <= low).agg(F.max("offset")).first()[0]
-        for block in sorted(blocks.where(F.col("offset").between(first, high - 1)).collect(), key=lambda row: row.offset):
+        touched = blocks.where(F.col("offset").between(first, high - 1))
+        for block in sorted(touched.collect(), key=lambda row: row.offset):
             skip = max(low - block.offset, 0)
             wanted.append(unpack(bytes(block.packed), block.bits, skip, min(high - block.offset, block.n_ids) - skip))
     return np.concatenate(wanted)

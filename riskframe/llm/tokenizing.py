@@ -71,6 +71,7 @@ class Encoder:
 
     def _is_plain_byte_level(self) -> bool:
         model, splitter = self._tokenizer.model, self._tokenizer.pre_tokenizer
+        special = self._tokenizer.get_added_tokens_decoder().values()
         return (
             self._tokenizer.normalizer is None
             and isinstance(splitter, pre_tokenizers.ByteLevel)
@@ -78,10 +79,8 @@ class Encoder:
             and not splitter.add_prefix_space
             and isinstance(model, models.BPE)
             and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
-            and all(
-                token.content.isascii() and not (" " in token.content or token.lstrip or token.rstrip or token.single_word)
-                for token in self._tokenizer.get_added_tokens_decoder().values()
-            )
+            and all(token.content.isascii() and " " not in token.content for token in special)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in special)
         )
 
     def _cut(self, data: np.ndarray) -> np.ndarray:
@@ -136,7 +135,9 @@ def worker_encoder(tokenizer_file: str, end_id: int) -> Encoder:
     return Encoder(tokenizer_file, end_id)
 
 
-def encoded_portions(encoder: Encoder, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def encoded_portions(
+    encoder: Encoder, batch: pa.RecordBatch
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """A few megabytes of a batch at a time, with the ids and bounds of its column ``text``."""
     for portion in portions(batch, pc.binary_length(batch["text"]), _PORTION_BYTES):
         yield portion, *encoder.encode(portion["text"])

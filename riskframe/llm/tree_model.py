@@ -46,7 +46,7 @@ def _normalised(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Logarithmic potentials: ``unary`` by state and feature, ``pairwise`` by child state, parent state and edge kind."""
+    """Log potentials: ``unary`` by state and feature, ``pairwise`` by child state, parent state and edge kind."""
 
     unary: np.ndarray
     pairwise: np.ndarray
@@ -59,7 +59,8 @@ class TreeModel:
         roots, *lower = trees.levels
         # Upward: a node sums itself out and sends the result. What it keeps is its law given the parent's state.
         for nodes in reversed(lower):
-            edges[:, :, nodes], messages = _normalised(self.pairwise[:, :, trees.edge_kinds[nodes]] + below[:, None, nodes])
+            joint = self.pairwise[:, :, trees.edge_kinds[nodes]] + below[:, None, nodes]
+            edges[:, :, nodes], messages = _normalised(joint)
             for received, message in zip(below, messages):
                 np.add.at(received, trees.parents[nodes], message)
         # Downward: the parent's belief, which holds all the evidence from elsewhere, weighs those laws.

@@ -52,9 +52,8 @@ def test_overlaps_with_random_substitutions_equal_those_of_all_alignments(spark)
 
 
 def test_the_job_equals_trying_all_alignments(spark, tiny_dir):
-    rows, items = given_rows(tiny_dir, "documents", "doc_id", "text"), given_rows(tiny_dir, "benchmark", "item_id", "text")
-    leaks = defaultdict(set)
-    for no, item, *_ in all_overlaps(rows, items):
+    rows, leaks = given_rows(tiny_dir, "documents", "doc_id", "text"), defaultdict(set)
+    for no, item, *_ in all_overlaps(rows, given_rows(tiny_dir, "benchmark", "item_id", "text")):
         leaks[no].add(item)
     assert leaks
     found = find_benchmark_leaks(spark, tiny_dir).select("doc_id", "contaminated", "item_ids")
@@ -72,7 +71,8 @@ def test_odd_rows_in_both_tables(spark):
 
 def test_empty_tables(spark):
     assert contamination_report(table(spark, []), small_table(spark, [(1, prose(1, 20))], ITEMS)).isEmpty()
-    assert_rows(contamination_report(table(spark, [(1, prose(1, 20))]), small_table(spark, [], ITEMS)), [(1, False, [], 0)])
+    without_items = contamination_report(table(spark, [(1, prose(1, 20))]), small_table(spark, [], ITEMS))
+    assert_rows(without_items, [(1, False, [], 0)])
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

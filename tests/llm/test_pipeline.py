@@ -13,8 +13,8 @@ from tests.llm.corpus import id_list, odd_rows, plain_ids, prose, table
 
 
 def data_folder(spark, folder, rows, labels, items) -> str:
-    documents = table(spark, rows).withColumns({"n_chars": F.length("text").cast("bigint"), "removed_lines": F.lit("x")})
-    write_table(documents, str(folder), "documents")
+    more = {"n_chars": F.length("text").cast("bigint"), "removed_lines": F.lit("x")}
+    write_table(table(spark, rows).withColumns(more), str(folder), "documents")
     write_table(small_table(spark, labels, "doc_id bigint, quality int"), str(folder), "labels")
     write_table(small_table(spark, items, "item_id bigint, text string"), str(folder), "benchmark")
     return str(folder)

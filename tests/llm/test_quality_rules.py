@@ -26,8 +26,8 @@ def test_counts_worked_out_by_hand(spark):
         " ".join(map(str, range(10, 59))): (49, 98, 0, 0, 0, True),
         " ".join(map(str, range(10, 60))): (50, 100, 0, 0, 0, False),
     }
-    verdicts = rule_verdicts(without_origin(spark, enumerate(cases)))
-    assert_rows(verdicts.select("doc_id", *COUNTS, "base_failed"), [(no, *row) for no, row in enumerate(cases.values())])
+    verdicts = rule_verdicts(without_origin(spark, enumerate(cases))).select("doc_id", *COUNTS, "base_failed")
+    assert_rows(verdicts, [(no, *row) for no, row in enumerate(cases.values())])
     on_the_limit = [(words, f"{half} {prose('rest', words)} {half}") for words in (29, 30)]
     assert_rows(rule_verdicts(without_origin(spark, on_the_limit)).select("doc_id", "kept"), [(29, False), (30, True)])
 
@@ -37,8 +37,8 @@ def test_the_job_matches_sql_and_keeps_good_documents(spark, sample_dir):
     assert_rows(verdicts.select(*expected.column_names), expected)
     assert verdicts.where("base_failed and kept").isEmpty()
     kept = dict(verdicts.where("not base_failed").select("doc_id", "kept").collect())
-    labels = [(kept[no], quality) for no, quality in given_rows(sample_dir, "labels", "doc_id", "quality") if no in kept]
-    good, bad = ([stays for stays, quality in labels if quality == label] for label in (1, 0))
+    labels = dict(given_rows(sample_dir, "labels", "doc_id", "quality"))
+    good, bad = ([stays for no, stays in kept.items() if labels.get(no) == label] for label in (1, 0))
     assert sum(good) / len(good) > 0.97 and sum(bad) / len(bad) < 0.5
 
 

@@ -26,7 +26,8 @@ def test_shares_follow_weights_and_only_a_changed_shard_gains_or_loses(spark):
     rows = spark.range(20_000).select(*(winning_shard(F.col("id"), layout) for layout in layouts)).collect()
     shares = {shard: count / len(rows) for shard, count in Counter(row[0] for row in rows).items()}
     assert shares == pytest.approx({0: 1 / 8, 1: 2 / 8, 5: 5 / 8}, abs=0.01)
-    assert all(grown in (old, 2) and (shrunk == old or old == 1) and heavy in (old, 1) for old, grown, shrunk, heavy in rows)
+    for old, grown, shrunk, reweighted in rows:
+        assert grown in (old, 2) and old in (shrunk, 1) and reweighted in (old, 1)
     assert sum(row[1] == 2 for row in rows) / len(rows) == pytest.approx(0.2, abs=0.01)
 
 

@@ -39,7 +39,8 @@ def test_another_kind_of_tokenizer_encodes_whole_texts():
 def test_packing_wastes_no_bit_and_unpacks_from_anywhere(bits):
     values = np.append(np.random.default_rng(bits).integers(0, 2**bits, 100), 2**bits - 1)
     packed = pack(values, bits)
-    assert packed == sum(int(value) << bits * at for at, value in enumerate(values)).to_bytes(-(-101 * bits // 8), "little")
+    as_one_number = sum(int(value) << bits * at for at, value in enumerate(values))
+    assert packed == as_one_number.to_bytes(-(-101 * bits // 8), "little")
     for first, count in ((0, 101), (7, 30), (100, 1), (8, 0)):
         assert unpack(packed, bits, first, count).tolist() == values[first : first + count].tolist()
     with pytest.raises(ValueError, match="do not fit"):
