@@ -28,7 +28,7 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 
 class _KeyCounts(NamedTuple):
-    """What a table's key column says: the keys that repeat, those of them that are crowded, and the most rows of one."""
+    """A table's keys that repeat, those of them that are crowded, and the most rows of one."""
 
     repeats: DataFrame
     splits: Splits
@@ -107,8 +107,8 @@ class Payments:
         own, theirs = self._keys
         if theirs.most_rows == 1:
             return self.transactions
-        digest = F.xxhash64(F.col(self.key).cast("string"))
-        counted = left_join(perhaps_among(self.transactions, theirs.repeats, digest), theirs.repeats, self.key, own.splits)
+        likely = perhaps_among(self.transactions, theirs.repeats, F.xxhash64(F.col(self.key).cast("string")))
+        counted = left_join(likely, theirs.repeats, self.key, own.splits)
         runs = counted.withColumn("first_copy", F.expr(f"explode(sequence(1L, count - 1, {_COPIES_PER_ROW}))"))
         if theirs.splits:
             runs = runs.repartition(shuffle_tasks(runs.sparkSession))

@@ -54,7 +54,7 @@ def _divergence(served: Column, baseline: Column) -> Column:
 
 
 def input_drift(aligned: DataFrame, layout: InputLayout, baseline: Payments, period: str) -> DataFrame:
-    """Per ``period`` and ``column_name``: the ``record_count``, its ``outside_records`` and the stability index ``psi``.
+    """Per ``period`` and ``column_name``: ``record_count``, ``outside_records`` and the stability index ``psi``.
 
     Inputs without values of their kind in the baseline are left out. Only the deciles are collected; categories
     may be as many as the rows, and meet in a join of their counts.
@@ -97,5 +97,5 @@ def input_drift(aligned: DataFrame, layout: InputLayout, baseline: Payments, per
         per_bin.groupBy(period, "column_name", "record_count")
         .agg(F.sum("odd").alias("outside_records"), F.sum(correction).alias("corrections"))
         .join(shares.groupBy("column_name").agg(F.sum(if_empty).alias("start")), "column_name")
-        .selectExpr(period, "column_name", "record_count", "outside_records", "greatest(start + corrections, 0D) as psi")
+        .selectExpr("* except (start, corrections)", "greatest(start + corrections, 0D) as psi")
     )

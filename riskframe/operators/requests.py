@@ -145,7 +145,8 @@ def form_records(records: DataFrame) -> DataFrame:
     """Records as typed form fields with defaults, their other ``extra_keys``, and the ``record`` that holds those."""
     extra_keys = F.sort_array(F.array_except(F.json_object_keys("record"), literal(list(FORM), "array<string>")))
     forms = records.withColumn("form", _texts(_preceded_by(_default_members()), FORM))
-    return forms.select(*RECORD_KEY, *_form_values(), extra_keys.alias("extra_keys"), unguarded("record").alias("record"))
+    as_sent = unguarded("record").alias("record")
+    return forms.select(*RECORD_KEY, *_form_values(), extra_keys.alias("extra_keys"), as_sent)
 
 
 def align_records(records: DataFrame, layout: InputLayout, keep: Sequence[str] = ()) -> DataFrame:

@@ -275,7 +275,8 @@ def analyze_training_run(
         "segment_metrics": evaluate_segments(scores, MODEL),
     }
     writes = [partial(write_table, report, report_dir, name) for name, report in reports.items()]
-    curves, sweep, segments, _ = concurrently(spark, [*writes, partial(save_metrics, evaluate(scores, MODEL), report_dir)])
+    writes.append(partial(save_metrics, evaluate(scores, MODEL), report_dir))
+    curves, sweep, segments, _ = concurrently(spark, writes)
 
     points = curves.selectExpr("model_name", "threshold as probability", "tp", "fp")
     best = sweep.where("is_best").selectExpr("model_name", "threshold_pct as best_threshold_pct")
@@ -311,9 +312,9 @@ def backtest_by_period(
     def test(period_no: int) -> tuple[tuple, DataFrame]:
         rules = TrainingRules(f"period_no < {period_no}", "period_no", null_shares_of_training=True)
         data = fit_preparation(Payments(dated.where(F.col("period_no") <= period_no)), rules)
-        scored = _scored_holdout(random_forest(), tree_vectors(data)).select(F.lit(period_no), KEY, LABEL, "probability")
+        scored = _scored_holdout(random_forest(), tree_vectors(data))
         sizes = period_no, data.class_sizes.total, data.class_sizes.fraud, len(data.preparation.inputs)
-        return sizes, checkpointed(scored)
+        return sizes, checkpointed(scored.select(F.lit(period_no), KEY, LABEL, "probability"))
 
     tests = concurrently(spark, [partial(test, period_no) for period_no in reversed(testable)], _PERIODS_AT_A_TIME)
     no_scores = small_table(spark, [], f"period_no int, {KEY} bigint, {LABEL} int, probability double")

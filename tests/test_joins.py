@@ -67,7 +67,8 @@ def test_preparation_joins_the_wide_columns_once(spark, tiny_dir):
 @pytest.mark.parametrize("copies", ["id % 3 = 0", "id < 20000"], ids=["scattered", "in one split"])
 def test_no_task_gets_a_busy_key_of_either_side_whole(spark, copies):
     transactions, identities = (
-        spark.range(0, 60_000, 1, 3).selectExpr(f"if({copies}, {key}, id) as transaction_id") for key in (50_000, 50_002)
+        spark.range(0, 60_000, 1, 3).selectExpr(f"if({copies}, {key}, id) as transaction_id")
+        for key in (50_000, 50_002)
     )
     with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         per_task = Payments(transactions, identities).joined().groupBy(F.spark_partition_id()).count()

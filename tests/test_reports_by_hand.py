@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import date, datetime
 
@@ -64,10 +65,9 @@ def test_segment_metrics(report):
 
 
 def test_score_calibration(report):
-    assert_rows(
-        report(evaluation.score_calibration),
-        [(9, 1, 1, 0.9, 1.0, 0.01), (8, 2, 1, 0.8, 0.5, 0.34), (3, 1, 1, 0.3, 1.0, 0.49), (2, 2, 0, 0.225, 0.0, 0.05125)],
-    )
+    expected = [(9, 1, 1, 0.9, 1.0, 0.01), (8, 2, 1, 0.8, 0.5, 0.34)]
+    expected += [(3, 1, 1, 0.3, 1.0, 0.49), (2, 2, 0, 0.225, 0.0, 0.05125)]
+    assert_rows(report(evaluation.score_calibration), expected)
 
 
 def test_alert_budget(spark, tmp_path):
@@ -134,12 +134,13 @@ def test_input_drift(spark, tmp_path):
 
     counts = [0.0] * 6 + [1.0] * 3 + [4.0, math.nan, None]
     payments = [{"transaction_id": no, "c1": c1, "card4": "visa" if no % 4 else None} for no, c1 in enumerate(counts)]
-    body = '[{"c1": 0.5, "card4": "visa"}, {"c1": 9, "card4": "x"}, {"c1": 4, "card4": "y"}, {"c1": 1, "card4": "visa"}]'
+    body = json.dumps([{"c1": c1, "card4": card} for c1, card in ((0.5, "visa"), (9, "x"), (4, "y"), (1, "visa"))])
+    inputs = ["c1", "card4_idx", "c2", "c1_idx"]
     folder = write_tables(
         tmp_path,
         train_transaction=payments,
         score_requests=[{"request_id": 1, "received_at": datetime(2025, 1, 1, 23), "request_body": body}] * 2,
-        model_inputs=[{"input_no": no, "input_name": name} for no, name in enumerate(["c1", "card4_idx", "c2", "c1_idx"])],
+        model_inputs=[{"input_no": no, "input_name": name} for no, name in enumerate(inputs)],
     )
     assert_rows(
         requests.monitor_request_inputs(spark, folder),

@@ -203,7 +203,8 @@ def test_a_folder_is_scored_logged_and_summarised_once_however_often_it_is_run(s
     scores = [float(fields[3]) for fields in body]
     flagged, bands = sum(p > 0.5 for p in scores), [(p >= 0.25) + (p >= 0.75) for p in scores]
     totals = (5, flagged, 20.0 * flagged, 20.0)
-    unscored = [(*file, 0, 0, None, None, 0, 0, 0, None) for file in ((1, "no_header"), (2, "name_clash"), (3, "scored"))]
+    statuses = enumerate(["no_header", "name_clash", "scored"], start=1)
+    unscored = [(*file, 0, 0, None, None, 0, 0, 0, None) for file in statuses]
     assert_rows(figures, [(0, "scored", *totals, *map(bands.count, range(3)), sum(scores) / 5), *unscored])
     assert_rows(dashboard.batch_summary(spark, str(output)), [(0, *totals)])
     log = read_table(spark, str(output), "served_scores")
@@ -218,8 +219,8 @@ def test_reasons_equal_scoring_rows_that_were_made_typical_by_hand(spark, model_
     variants = [row | group for row in rows for group in [{}, *groups]]
     variants = [row | {"transaction_id": no} for no, row in enumerate(variants)]
     by_hand = write_tables(tmp_path / "variants", test_transaction=variants, test_identity=variants)
-    scores = [row.probability for row in sorted(scoring.score_test_batch(spark, by_hand, model_dir=model_dir).collect())]
-    expected = []
+    scored = scoring.score_test_batch(spark, by_hand, model_dir=model_dir)
+    scores, expected = [row.probability for row in sorted(scored.collect())], []
     for no, row in enumerate(rows):
         actual, *others = scores[12 * no : 12 * no + 12]
         effects = [actual - other for other in others]
@@ -246,7 +247,7 @@ def test_every_request_is_answered_or_quarantined(spark, awkward_dir, model_dir,
     assert_rows(quarantined, [(own["request_id"], own["reason"]) for own in verdicts if not own["accepted"]])
 
 
-def test_a_resumed_stream_keeps_its_model_and_scores_like_the_batch_job(spark, awkward_dir, model_dir, scorer, tmp_path):
+def test_a_resumed_stream_keeps_its_model_and_scores_like_a_batch(spark, awkward_dir, model_dir, scorer, tmp_path):
     inbox, streamed, batch = tmp_path / "in", str(tmp_path / "streamed"), str(tmp_path / "batch")
     requests = awkward_tables()["score_requests"]
     random.Random(2).shuffle(requests)

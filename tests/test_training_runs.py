@@ -62,14 +62,17 @@ def test_a_backtest_learns_from_the_past_alone(spark, tmp_path, empty_dir):
     def payments(period: int, count: int, fraud_amount: float | None, **more) -> list[dict]:
         """Amounts of 1 and 900 in turn; those equal to ``fraud_amount`` are fraud."""
         amounts = enumerate([1.0, 900.0] * (count // 2), start=1000 * period)
-        when = {"transaction_dt": period * PERIOD, **more}
-        return [{"transaction_id": no, "transaction_amt": a, "is_fraud": int(a == fraud_amount)} | when for no, a in amounts]
+        fields = ("transaction_id", "transaction_amt", "is_fraud", "transaction_dt")
+        return [dict(zip(fields, (no, own, int(own == fraud_amount), period * PERIOD)), **more) for no, own in amounts]
 
     rows = [*payments(-1, 4, None), *payments(1, 60, 900), *payments(2, 40, 900, c1=1.0), *payments(4, 10, 1)]
     folder = write_tables(tmp_path, train_transaction=[*rows, {"transaction_id": 7, "is_fraud": 1}])
     assert_rows(
         training.backtest_by_period(spark, folder, folder),
-        [(2, 64, 30, 40, 20, 13, 20, 0, 0, 20, 1.0, 1.0, 1.0, 1.0), (4, 104, 50, 10, 5, 14, 0, 5, 5, 0, 0.0, 0.0, 0.0, 0.25)],
+        [
+            (2, 64, 30, 40, 20, 13, 20, 0, 0, 20, 1.0, 1.0, 1.0, 1.0),
+            (4, 104, 50, 10, 5, 14, 0, 5, 5, 0, 0.0, 0.0, 0.0, 0.25),
+        ],
     )
     assert_rows(read_table(spark, folder, "backtest_scores").groupBy("period_no").count(), [(2, 40), (4, 10)])
     assert training.backtest_by_period(spark, empty_dir).isEmpty()
