@@ -60,12 +60,11 @@ def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def once_each(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row of each document that ``wanted`` lists under ``doc``."""
+    """One row of each document that ``wanted`` lists, once, under ``doc``. Repeats are thinned before the shuffle."""
     key, copy = unused_name(documents, "doc"), unused_name(documents, "copy_no")
-    listed = unbounded(wanted.select(F.col("doc").alias(key)))
-    rows = documents.withColumn(key, document_key()).join(listed, key, "left_semi")
-    numbered = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(F.lit(0))))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    place = F.row_number().over(Window.partitionBy(key).orderBy(F.col(key)["variant"]))
+    single = documents.withColumn(key, document_key()).withColumn(copy, place).where(F.col(copy) == 1)
+    return single.join(unbounded(wanted.select(F.col("doc").alias(key))), key).drop(key, copy)
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

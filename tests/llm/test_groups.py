@@ -18,7 +18,7 @@ UNMERGED = NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false", "spark.sql.sh
 
 
 def test_a_crowded_group_is_summarised_whole_but_spread_over_tasks(spark):
-    rows = spark.range(0, 6000, 1, 1).withColumn("key", F.expr("if(id < 4000, -1, id div 2)"))
+    rows = spark.range(0, 6000, 1, 2).withColumn("key", F.expr("if(id < 4000, -1, id div 2)"))
     with settings(spark, UNMERGED):
         summarised = with_summary(rows, ["key"], ["id"], F.count("*").alias("size"))
         found = summarised.withColumn("task", F.spark_partition_id()).collect()
