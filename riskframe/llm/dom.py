@@ -68,6 +68,8 @@ class _TreeBuilder(HTMLParser):
         self._run, self._run_hints, self._link_chars = [], [], 0
 
     def _leave(self) -> str:
+        if not self._unseen_depth:
+            self._end_run()
         tag = self.nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1
         self._unseen_depth -= tag in _UNSEEN
@@ -81,10 +83,9 @@ class _TreeBuilder(HTMLParser):
         self._unseen_depth += tag in _UNSEEN
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _UNSEEN:
-            self._enter(tag, ())
-        elif self._unseen_depth:
-            return
+        if tag in _UNSEEN or self._unseen_depth:
+            if tag not in _INLINE and tag not in _VOID:
+                self._enter(tag, ())
         elif tag in _INLINE:
             self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
             if not self._run:
@@ -99,9 +100,7 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in _INLINE:
             self._in_link &= tag != "a"
-        elif self._open_tags[tag] and (tag in _UNSEEN or not self._unseen_depth):
-            if not self._unseen_depth:
-                self._end_run()
+        elif self._open_tags[tag]:
             while self._leave() != tag:
                 pass
 

@@ -54,6 +54,7 @@ def model(spark):
         ("<p><b>one<br>two<br><p>three</div></span>four", ["one", "two", "threefour"]),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", ["a", "b", "c", "d", "e"]),
         ("a<svg><text>no</text></svg><noscript><p>no</p></noscript>b <![odd]>c", ["ab c"]),
+        ("<div>a<video><div>no</div>never closed</div>b", ["a", "b"]),
         ('1 < 2 <p>cut <a href="of', ["1 < 2", "cut"]),
     ],
 )
