@@ -7,17 +7,20 @@ Keys must not be null; wrap one that may be in a struct.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.execution import shuffle_tasks
+from riskframe.operators.frames import small_table
 
 _SALT = "salt"
 
 # A group's summary lists the salts of its rows; this keeps that list to a few kilobytes.
 _MAX_LISTED_SALTS = 2048
+_BLOCKS_PER_TASK = 4
 _SAMPLE_MARGIN = 2
 
 
@@ -34,7 +37,7 @@ def unbounded(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
-def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
+def _salted(rows: DataFrame, spread_by: Sequence[str], salts: Column | int) -> DataFrame:
     return rows.withColumn(_SALT, (uniform(*spread_by) * salts).cast("int"))
 
 
@@ -65,12 +68,19 @@ def in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
 
 
-def numbered_within(rows: DataFrame, key: str, spread_by: Sequence[str], name: str, blocks: int) -> DataFrame:
+def numbered_within(
+    rows: DataFrame, key: str, spread_by: Sequence[str], name: str, sizes: Mapping[int, float]
+) -> DataFrame:
     """Number each group's rows from 0 without gaps, in a shuffled order that follows from ``spread_by``.
 
-    A group is cut into ``blocks`` along that order, and only their sizes meet. Reads ``rows`` twice.
+    ``sizes`` lists every group with its rough size, in any unit. A group is cut along that order into blocks in
+    proportion to it, and only the blocks' counts meet. Reads ``rows`` twice.
     """
-    salted = _salted(rows, spread_by, blocks)
+    spark, total = rows.sparkSession, sum(sizes.values())
+    all_blocks = _BLOCKS_PER_TASK * shuffle_tasks(spark)
+    blocks = ((group, math.ceil(all_blocks * size / total)) for group, size in sizes.items())
+    sized = rows.join(F.broadcast(small_table(spark, blocks, f"{key} bigint, blocks int")), key)
+    salted = _salted(sized, spread_by, F.col("blocks")).drop("blocks")
     before = F.sum("count").over(Window.partitionBy(key).orderBy(_SALT)) - F.col("count")
     offsets = salted.groupBy(key, _SALT).count().select(key, _SALT, before.alias(name))
     place = F.row_number().over(Window.partitionBy(key, _SALT).orderBy(uniform(*spread_by), *spread_by))

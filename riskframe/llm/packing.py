@@ -14,7 +14,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import shuffle_tasks
 from riskframe.llm.bin_slack import plan_windows
 from riskframe.llm.documents import keyed_texts, type_of
 from riskframe.llm.groups import numbered_within
@@ -25,7 +24,6 @@ from riskframe.workers import binary_cells, map_batches
 
 CAPACITY = 1024
 
-_BLOCKS_PER_TASK = 4
 _SEATS = "length bigint, first_no bigint, pieces bigint, per_sequence int, first_sequence bigint, first_offset int"
 
 
@@ -74,9 +72,10 @@ def pack_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     schema = f"doc {type_of(texts, 'doc')}, start bigint, length bigint, doc_tokens bigint, ids binary"
     cut = map_batches(texts, partial(_cut_pieces, tokenizer_file, end_id, capacity), schema)
     pieces = stored(cut.withColumn("ids_crc32", F.crc32("ids")))
-    seats = small_table(spark, _seats(capacity, dict(pieces.groupBy("length").count().collect())), _SEATS)
+    counts = dict(pieces.groupBy("length").count().collect())
+    seats = small_table(spark, _seats(capacity, counts), _SEATS)
     return (
-        numbered_within(pieces, "length", ["doc", "start"], "piece_no", _BLOCKS_PER_TASK * shuffle_tasks(spark))
+        numbered_within(pieces, "length", ["doc", "start"], "piece_no", counts)
         .join(F.broadcast(seats), "length")
         .where("piece_no >= first_no and piece_no < first_no + pieces")
         .selectExpr(

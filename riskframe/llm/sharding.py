@@ -13,13 +13,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import shuffle_tasks
 from riskframe.functions.columns import literal, quoted
 from riskframe.llm.groups import numbered_within, uniform
 from riskframe.sources.tables import write_table
 
-_BLOCKS_PER_TASK = 4
-
 
 def equal_shards(count: int) -> dict[int, float]:
     """The weights of shards 0 to ``count - 1`` that are all of one size."""
@@ -54,10 +51,7 @@ def assign_shards(records: DataFrame, weights: Mapping[int, float], key: str = "
         winning_shard(identity, weights).alias("shard"),
         F.xxhash64(identity.cast("string"), *content).alias("draw"),
     )
-    blocks = math.ceil(
-        _BLOCKS_PER_TASK * shuffle_tasks(records.sparkSession) * max(weights.values()) / sum(weights.values())
-    )
-    slotted = numbered_within(placed, "shard", ["draw"], "slot", blocks)
+    slotted = numbered_within(placed, "shard", ["draw"], "slot", weights)
     return slotted.withColumn("record", F.col("record").dropFields("shard", "slot")).select("record.*", "shard", "slot")
 
 

@@ -28,7 +28,8 @@ def test_a_crowded_group_is_summarised_whole_but_spread_over_tasks(spark):
 
 def test_numbers_are_gapless_and_do_not_depend_on_the_blocks(spark):
     rows = spark.range(500).withColumn("key", F.expr("if(id < 400, 0, id % 3)"))
-    few, many = (sorted(numbered_within(rows, "key", ["id"], "no", blocks).collect()) for blocks in (1, 37))
+    guesses = {0: 1, 1: 99, 2: 99}, {0: 13, 1: 1, 2: 1}
+    few, many = (sorted(numbered_within(rows, "key", ["id"], "no", sizes).collect()) for sizes in guesses)
     assert few == many
     for key, size in Counter(row.key for row in many).items():
         assert sorted(row.no for row in many if row.key == key) == list(range(size))
