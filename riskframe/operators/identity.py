@@ -64,7 +64,8 @@ class Payments:
 
     @cached_property
     def _keys(self) -> list[_KeyCounts]:
-        steps = [partial(_KeyCounts.of, table, self.key) for table in (self.transactions, self.identities) if table]
+        tables = (table for table in (self.transactions, self.identities) if table is not None)
+        steps = [partial(_KeyCounts.of, table, self.key) for table in tables]
         return concurrently(self.transactions.sparkSession, steps)
 
     @property

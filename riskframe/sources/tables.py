@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.execution import WIDE_ROWS, cached, session_defaults, stage
+from riskframe.execution import WIDE_ROWS, session_defaults, stage
 from riskframe.schema import RAW_TABLES
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.folders import child, exists
@@ -57,7 +58,8 @@ def append_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     return read_table(df.sparkSession, folder, name)
 
 
-def write_routed(df: DataFrame, passes: Column, folder: str, passed: str, failed: str) -> tuple[DataFrame, DataFrame]:
-    """Write the rows that pass a check to one table and the rest to another, checking each row once."""
-    with cached(df):
-        return write_table(df.where(passes), folder, passed), write_table(df.where(~passes), folder, failed)
+def write_routed(df: DataFrame, passes: Column, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Write a table in one pass with the partitions ``outcome=accepted`` and ``outcome=quarantined``; return both."""
+    outcome = F.when(passes, "accepted").otherwise("quarantined")
+    written = write_table(df.withColumn("outcome", outcome), folder, name, ["outcome"])
+    return tuple(written.where(F.col("outcome") == side).drop("outcome") for side in ("accepted", "quarantined"))

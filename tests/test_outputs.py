@@ -97,7 +97,7 @@ def test_the_schema_document_lists_inputs_and_defaults(spark, tiny_dir, tmp_path
 
 def test_every_filled_line_is_either_valid_or_quarantined(spark, awkward_dir, tmp_path):
     quarantined = uploads.quarantine_upload_lines(spark, awkward_dir, str(tmp_path))
-    both = quarantined.union(read_table(spark, str(tmp_path), "valid_lines")).drop("reason")
+    both = quarantined.union(spark.read.parquet(f"{tmp_path}/judged_lines.parquet/outcome=accepted")).drop("reason")
     assert_matches_sql(both, "FROM upload_lines WHERE trim(line_text) != ''", awkward_dir)
 
 

@@ -32,6 +32,8 @@ from riskframe.streaming.requests import stream_score
 from tests.awkward import START, awkward_tables
 from tests.support import arrow_table, assert_rows, deliver, run_sql, write_tables
 
+QUARANTINE = "judged_requests.parquet/outcome=quarantined"
+
 
 @pytest.fixture(scope="module")
 def published(spark, tiny_dir, tmp_path_factory):
@@ -243,7 +245,7 @@ def test_every_request_is_answered_or_quarantined(spark, awkward_dir, model_dir,
     assert sorted((own["request_id"], [result["record_no"] for result in own["results"]]) for own in answers) == sorted(
         (own["request_id"], list(range(1, own["record_count"] + 1))) for own in verdicts if own["accepted"]
     )
-    quarantined = read_table(spark, str(tmp_path), "quarantined_requests").select("request_id", "reason")
+    quarantined = spark.read.parquet(f"{tmp_path}/{QUARANTINE}").select("request_id", "reason")
     assert_rows(quarantined, [(own["request_id"], own["reason"]) for own in verdicts if not own["accepted"]])
 
 
@@ -264,7 +266,7 @@ def test_a_resumed_stream_keeps_its_model_and_scores_like_a_batch(spark, awkward
     found = stream_score(spark, str(inbox), streamed, models)
     assert_rows(found.drop("received_at"), scoring.score_request_records(spark, awkward_dir, batch, model_dir))
     rejected = read_table(spark, streamed, "rejected_requests").drop("batch_no")
-    assert_rows(rejected, read_table(spark, batch, "quarantined_requests"))
+    assert_rows(rejected, spark.read.parquet(f"{batch}/{QUARANTINE}"))
 
 
 def test_without_a_model_folder_the_same_forest_is_fitted_first(spark, tiny_dir, model_dir):
