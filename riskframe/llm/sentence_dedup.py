@@ -16,9 +16,10 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from riskframe.llm.documents import annotated, keyed_texts, type_of
 from riskframe.llm.workspace import stored
@@ -27,6 +28,7 @@ from riskframe.workers import map_batches
 # A line feed, a full-width stop, or a stop that white space follows, perhaps after closing quotes.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’)\]]*\s)\s*""")
 _CLAUSE_END = re.compile(r"[,;:]\s+")
+_WORD = re.compile(r"\S+")
 _SPANS_PER_BATCH = 100_000
 
 
@@ -37,16 +39,34 @@ class SpanRule:
     It takes ``sentences`` of them, and more until it has ``min_words``, as a few short ones repeat by chance.
     It ends sooner once it has ``enough_words``. A sentence of over ``long_sentence`` words counts as its
     clauses, so that a passage is also found where it was pasted into the middle of one.
+
+    A clause that is still that long, as in a transcript without punctuation, is cut before the word that
+    hashes lowest among every ``phrase_words`` in a row. Copies are thus cut alike whatever surrounds them, and
+    in such text no repeat of ``enough_words + 2 * phrase_words`` words goes unnoticed.
     """
 
     sentences: int = 3
     min_words: int = 16
     enough_words: int = 24
     long_sentence: int = 20
+    phrase_words: int = 13
 
     def __post_init__(self) -> None:
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("A span needs a sentence and a word, and enough_words may not be below min_words")
+        if not 1 <= self.phrase_words <= self.long_sentence:
+            raise ValueError("A phrase needs a word, and phrase_words may not be above long_sentence")
+
+    def _phrases(self, text: str, start: int, end: int) -> Iterator[tuple[int, int, list[str]]]:
+        words = text[start:end].split()
+        if len(words) <= self.long_sentence:
+            yield start, end, words
+            return
+        hashes = np.fromiter((xxh3_64_intdigest(word.encode()) for word in words), np.uint64)
+        lowest = sliding_window_view(hashes, self.phrase_words).argmin(axis=1)
+        cuts = sorted({0, *(lowest + np.arange(len(lowest))).tolist(), len(words)})
+        places = [start, *[word.start() for word in _WORD.finditer(text, start, end)][1:], end]
+        yield from ((places[left], places[right], words[left:right]) for left, right in pairwise(cuts))
 
     def split(self, text: str) -> Iterator[tuple[int, int, list[str]]]:
         """The start, end and words of each sentence; the white space after it belongs to it."""
@@ -54,7 +74,8 @@ class SpanRule:
             words = text[start:end].split()
             if len(words) > self.long_sentence:
                 cuts = dict.fromkeys([start, *(stop.end() for stop in _CLAUSE_END.finditer(text, start, end)), end])
-                yield from ((left, right, text[left:right].split()) for left, right in pairwise(cuts))
+                for left, right in pairwise(cuts):
+                    yield from self._phrases(text, left, right)
             elif words:
                 yield start, end, words
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from riskframe.llm.jobs import dedup_passages
@@ -32,6 +34,29 @@ def test_sentences_end_at_stops_line_breaks_and_the_commas_of_long_ones():
     assert sentences == ['Pi is 3.14, "no?"', "Yes!", "New line", "好。", f"好 {'x ' * 15}y,", " ".join("z" * 9)]
 
 
+@pytest.mark.parametrize("vocabulary", [1, 3, 5000])
+def test_fifty_equal_words_without_punctuation_always_share_a_span(vocabulary):
+    draw = random.Random(vocabulary)
+
+    def words(count: int) -> list[str]:
+        return [f"w{draw.randrange(vocabulary)}" for _ in range(count)]
+
+    for _ in range(300):
+        passage = words(50)
+        texts = [gap.join([*words(draw.randrange(40)), *passage, *words(draw.randrange(40))]) for gap in (" ", " \t")]
+        first, second = ({digest for _, _, digest in SpanRule().spans(text)} for text in texts)
+        assert first & second
+        assert "".join(texts[1][start:end] for start, end, _ in SpanRule().split(texts[1])) == texts[1]
+
+
+def test_only_copied_words_go_from_text_without_punctuation(spark):
+    passage, a, b, c = (prose(name, 80, sentence=1000) for name in ("passage", "a", "b", "c"))
+    rows = [(1, f"{a} {passage}"), (2, f"{b} {passage} {c}")]
+    texts = dict(remove_repeated_passages(table(spark, rows)).select("doc_id", "text").collect())
+    assert texts[1] == rows[0][1] and texts[2].startswith(b) and texts[2].endswith(c)
+    assert len(texts[2].split()) < 2 * 80 + 2 * SpanRule().phrase_words
+
+
 @pytest.mark.parametrize(
     ("text", "cut", "rest"),
     [("A. B. C.", (3, 6), "A. C."), ("A. B.\nC.", (3, 6), "A.\nC."), ("A. B.", (3, 5), "A."), ("A.\nB.", (0, 3), "B.")],
