@@ -14,13 +14,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.execution import shuffle_tasks
+from riskframe.llm.workspace import stored
 from riskframe.operators.frames import small_table
 
-_SALT = "salt"
+_SALT, _DRAW = "salt", "order_draw"
 
 # A group's summary lists the salts of its rows; this keeps that list to a few kilobytes.
 _MAX_LISTED_SALTS = 2048
 _BLOCKS_PER_TASK = 4
+# So many rows that tie are no burden to one task.
+_FEW_TIES = 1000
 _SAMPLE_MARGIN = 2
 
 
@@ -68,23 +71,41 @@ def in_order(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
 
 
+def _drawn(rows: DataFrame, spread_by: Sequence[str], all_blocks: int) -> DataFrame:
+    """Add a :func:`uniform` draw. Rows that agree in ``spread_by`` share it, unless they could overfill a block.
+
+    At most ``all_blocks`` values can each hold a block's share of the rows, which bounds what is collected.
+    Their rows draw by position and are written down, so that every read and every retry sees the same draws.
+    """
+    drawn = rows.withColumn(_DRAW, uniform(*spread_by))
+    ties = drawn.groupBy(_DRAW).count().where(F.col("count") > _FEW_TIES)
+    commonest = [row[_DRAW] for row in ties.orderBy(F.desc("count"), _DRAW).limit(all_blocks).collect()]
+    if not commonest:
+        return drawn
+    crowded = F.col(_DRAW).isin(commonest)
+    redrawn = drawn.where(crowded).withColumn(_DRAW, uniform(_DRAW, F.monotonically_increasing_id()))
+    return drawn.where(~crowded).unionByName(stored(redrawn))
+
+
 def numbered_within(
     rows: DataFrame, key: str, spread_by: Sequence[str], name: str, sizes: Mapping[int, float]
 ) -> DataFrame:
     """Number each group's rows from 0 without gaps, in a shuffled order that follows from ``spread_by``.
 
     ``sizes`` lists every group with its rough size, in any unit. A group is cut along that order into blocks in
-    proportion to it, and only the blocks' counts meet. Reads ``rows`` twice.
+    proportion to it, and only the blocks' counts meet. A crowd of rows that agree in ``spread_by`` is scattered
+    over its group, in a way that depends on how the input is split. Reads ``rows`` three times.
     """
     spark, total = rows.sparkSession, sum(sizes.values())
     all_blocks = _BLOCKS_PER_TASK * shuffle_tasks(spark)
     blocks = ((group, math.ceil(all_blocks * size / total)) for group, size in sizes.items())
-    sized = rows.join(F.broadcast(small_table(spark, blocks, f"{key} bigint, blocks int")), key)
-    salted = _salted(sized, spread_by, F.col("blocks")).drop("blocks")
+    plan = F.broadcast(small_table(spark, blocks, f"{key} bigint, blocks int"))
+    sized = _drawn(rows, spread_by, all_blocks).join(plan, key)
+    salted = sized.withColumn(_SALT, (F.col(_DRAW) * F.col("blocks")).cast("int")).drop("blocks")
     before = F.sum("count").over(Window.partitionBy(key).orderBy(_SALT)) - F.col("count")
     offsets = salted.groupBy(key, _SALT).count().select(key, _SALT, before.alias(name))
-    place = F.row_number().over(Window.partitionBy(key, _SALT).orderBy(uniform(*spread_by), *spread_by))
-    return salted.join(unbounded(offsets), [key, _SALT]).withColumn(name, F.col(name) + place - 1).drop(_SALT)
+    place = F.row_number().over(Window.partitionBy(key, _SALT).orderBy(_DRAW, *spread_by))
+    return salted.join(unbounded(offsets), [key, _SALT]).withColumn(name, F.col(name) + place - 1).drop(_SALT, _DRAW)
 
 
 def bounded_sample(rows: DataFrame, limit: int, by: Sequence[str]) -> DataFrame:

@@ -63,8 +63,9 @@ def pack_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPAC
     without gaps. One count per length is collected, and the plan that is broadcast is bounded by ``capacity``.
 
     A null or empty text is a piece of just the end id. Every row is packed, repeated or not, and null ids are
-    kept. Pieces of equal length take their seats in the order of a hash. No other column is read, and an empty
-    table gives no rows. ``tokenizer_file`` must be readable on every executor.
+    kept. Pieces of equal length take their seats in the order of a hash, and a crowd of repeats is scattered
+    among them. No other column is read, and an empty table gives no rows. ``tokenizer_file`` must be readable
+    on every executor.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")

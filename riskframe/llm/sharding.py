@@ -41,8 +41,9 @@ def assign_shards(records: DataFrame, weights: Mapping[int, float], key: str = "
 
     Slots follow a hash of the key and of the ``text``, if there is one, so a shard comes out shuffled, and
     the same way on any cluster. Every row gets a slot of its own: rows that share a key, or whose key is
-    null, share a shard, and repeated rows lie next to each other. Columns named ``shard`` or ``slot`` are
-    replaced, all others pass through, and an empty table stays empty.
+    null, share a shard, and repeated rows lie next to each other. Only a crowd of over a thousand repeats is
+    scattered over its shard, whose order then also depends on how the input is split. Columns named ``shard``
+    or ``slot`` are replaced, all others pass through, and an empty table stays empty.
     """
     identity = F.col(quoted(key))
     content = ["text"] if "text" in records.columns else []

@@ -35,6 +35,15 @@ def test_numbers_are_gapless_and_do_not_depend_on_the_blocks(spark):
         assert sorted(row.no for row in many if row.key == key) == list(range(size))
 
 
+def test_a_crowd_of_equal_rows_is_numbered_by_many_tasks(spark):
+    rows = spark.range(0, 9000, 1, 1).selectExpr("if(id < 6000, -1, id) as id", "0L as key")
+    with settings(spark, UNMERGED):
+        found = numbered_within(rows, "key", ["id"], "no", {0: 1}).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.no for row in found) == list(range(9000))
+    assert sum(row.id == -1 for row in found) == 6000
+    assert max(Counter(row.task for row in found).values()) < 1000
+
+
 def test_a_sample_is_bounded_and_repeatable(spark):
     first, second = (bounded_sample(spark.range(0, 5000, 1, parts), 100, ["id"]).collect() for parts in (1, 7))
     assert len(first) == 100 and first == second

@@ -71,6 +71,12 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
     assert Counter(map(read_back, pieces)) == Counter(expected)
 
 
+def test_a_crowd_of_repeated_rows_is_packed_whole(spark):
+    rows = [(no, prose(no, no)) for no in range(40)] + [(77, "same")] * 3000
+    pieces = pack_pieces(table(spark, rows), default_tokenizer_file(), capacity=100).collect()
+    assert sum(sequence_sizes(pieces, 100)) == sum(len(plain_ids(text)) for _, text in rows)
+
+
 def test_the_job_pads_little_and_writes_its_sequences(spark, sample_dir, tmp_path):
     sizes = sequence_sizes(pack_documents(spark, sample_dir, str(tmp_path)).collect(), 1024)
     assert sum(sizes) / (1024 * len(sizes)) > 0.99

@@ -56,6 +56,14 @@ def test_odd_rows_each_get_a_slot(spark):
     assert Counter(assign_shards(narrow_ids, equal_shards(4)).collect()) == Counter(rows)
 
 
+def test_a_crowd_of_repeated_rows_keeps_its_shard_and_its_columns(spark):
+    assigned = assign_shards(table(spark, odd_rows() + [(None, None)] * 3000), equal_shards(4))
+    assert_extras_intact(assigned.where("doc_id is null and text is null"))
+    rows = assigned.collect()
+    assert len(rows) == len(odd_rows()) + 3000 and len({row.shard for row in rows if row.doc_id is None}) == 1
+    assert_gapless(rows)
+
+
 def test_an_empty_table_and_impossible_weights(spark, tmp_path):
     assert write_shards(table(spark, []), str(tmp_path), equal_shards(3)).isEmpty()
     for weights in ({}, {0: 0.0}, {0: float("nan")}):
