@@ -7,7 +7,8 @@ import pytest
 
 from riskframe import cli
 from riskframe.operators.classifiers import boosted_trees
-from riskframe.plans import cleaning, evaluation, training
+from riskframe.operators.reasons import COLUMN_GROUPS
+from riskframe.plans import cleaning, evaluation, scoring, training
 from riskframe.plans.common_sql import TRAIN_JOINED
 from riskframe.sources.model_store import load_preparation
 from riskframe.sources.tables import append_table, read_table
@@ -76,3 +77,16 @@ def test_a_backtest_learns_from_the_past_alone(spark, tmp_path, empty_dir):
     )
     assert_rows(read_table(spark, folder, "backtest_scores").groupBy("period_no").count(), [(2, 40), (4, 10)])
     assert training.backtest_by_period(spark, empty_dir).isEmpty()
+
+
+def test_a_backtest_ranks_fraud_high_in_every_period_with_enough_of_it(spark, large_dir):
+    periods = training.backtest_by_period(spark, large_dir).collect()
+    areas = [row.roc_auc for row in periods if min(row.train_fraud, row.holdout_fraud) >= 100]
+    assert areas and min(areas) > 0.75
+
+
+def test_signals_raise_the_scores_of_flagged_payments_and_unchanged_groups_do_nothing(spark, large_dir):
+    reasons = scoring.score_reasons(spark, large_dir).toPandas()
+    effects, changed = np.stack(reasons.effects), np.stack(reasons.changed_columns)
+    assert effects[reasons.probability > 0.5, list(COLUMN_GROUPS).index("signals")].mean() > 0
+    assert not effects[changed == 0].any()
