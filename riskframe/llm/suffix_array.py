@@ -77,18 +77,19 @@ def _with_common_prefixes(indexed: DataFrame, sequences: DataFrame) -> DataFrame
     equal_ranks = "size(filter(zip_with(ranks, other.ranks, (own, others) -> own = others), equal -> equal))"
     pairs = indexed.join(unbounded(earlier), "index", "left").selectExpr(
         "index",
-        "sequence",
-        "offset",
-        "coalesce(other.sequence, sequence) as other_sequence",
-        "coalesce(other.offset, 0) as other_offset",
+        "struct(sequence, offset) as own",
+        "struct(other.sequence, other.offset) as other",
         f"case when other is null then 0 when before = other.before then null"
         f" else shiftleft(1, {equal_ranks}) - 1 end as at_most",
     )
+    sides = pairs.withColumn("side", F.expr("explode(if(at_most > 0, array(own, other), array(own)))"))
+    # The prefixes are cut out before they meet. Comparing them within the join would copy a sequence once per suffix.
     compared = (
-        pairs.join(unbounded(sequences.selectExpr("sequence as other_sequence", "symbols")), "other_sequence")
-        .selectExpr("index", "sequence", "offset", "at_most", "slice(symbols, other_offset + 1, at_most) as others")
-        .join(unbounded(sequences.select("sequence", "symbols")), "sequence")
-        .withColumn("equal", F.expr("zip_with(slice(symbols, offset + 1, at_most), others, (a, b) -> a <=> b)"))
+        sides.join(unbounded(sequences), F.col("side.sequence") == F.col("sequence"))
+        .selectExpr("index", "own.*", "slice(symbols, side.offset + 1, at_most) as prefix")
+        .groupBy("index", "sequence", "offset")
+        .agg(F.min("prefix").alias("lower"), F.max("prefix").alias("higher"))
+        .withColumn("equal", F.expr("zip_with(lower, higher, (a, b) -> a <=> b)"))
         .selectExpr("index", "sequence", "offset", "offset + array_position(equal || array(false), false) - 1 as reach")
     )
     so_far = Window.partitionBy("sequence").orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)

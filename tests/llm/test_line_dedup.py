@@ -70,6 +70,12 @@ def test_blank_lines_margins_overlaps_and_odd_rows(spark):
     assert_rows(cleaned.select("doc_id", "text", "removed_runs"), expected)
 
 
+def test_a_copy_of_sixty_thousand_lines_goes_as_one_run(spark):
+    log = "\n".join(f"entry {no}" for no in range(60_000))
+    cleaned = remove_repeated_lines(table(spark, [(1, log), (2, f"before\n{log}\nafter")]))
+    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), [(1, log, 0), (2, "before\nafter", 60_000)])
+
+
 def test_the_job_equals_one_pass(spark, sample_dir):
     expected = one_pass(given_rows(sample_dir, "documents", "doc_id", "text"), 2)
     assert_rows(dedup_lines(spark, sample_dir).drop("removed_runs"), expected)
