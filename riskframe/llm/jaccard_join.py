@@ -2,6 +2,8 @@
 
 Equal texts are reduced to one before the search, so a million copies cost no more pairs than a single text.
 The forest proposes partners among the distinct texts, and every proposal is checked on the shingles themselves.
+A crowd of near copies is checked against one hub rather than pair by pair: Jaccard distance is a metric, so
+texts within half the allowed distance of the hub are all linked, and their links can be counted unseen.
 
 Words are separated by ASCII white space and compared as they are. A text shorter than a shingle is similar
 only to texts of the same words; null, empty and blank texts are thus all alike. Repeated rows are one
@@ -23,9 +25,10 @@ from pyspark.sql import functions as F
 from riskframe.llm.components import connected_components
 from riskframe.llm.documents import keyed_texts, once_each, type_of
 from riskframe.llm.groups import lookup, unbounded, with_summary
-from riskframe.llm.lsh_forest import Forest, search
+from riskframe.llm.lsh_forest import Forest, hub_candidates, plant, search
 from riskframe.llm.minhash import shingles, signature
 from riskframe.llm.workspace import Store, stored, workspace
+from riskframe.operators.bloom import perhaps_among
 from riskframe.workers import map_batches
 
 _LINKS = {
@@ -36,6 +39,8 @@ _LINKS = {
     "leader": "bigint",
 }
 _LINK_ROWS_PER_BATCH = 2048
+# More than floating point can be off in a distance.
+_ROUNDING = 1e-12
 
 
 def _signed(forest: Forest, batch: pa.RecordBatch) -> Iterator[dict]:
@@ -88,8 +93,33 @@ def _verified(forest: Forest, batch: pa.RecordBatch) -> Iterator[dict]:
             rows = []
 
 
-def _join(documents: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The documents with their text's ``digest``, the distinct texts, and the links between those by tile."""
+def _links(candidates: DataFrame, texts: DataFrame, bodies: DataFrame, forest: Forest) -> DataFrame:
+    """Bring each tile's texts together, and keep the candidates that are similar enough."""
+    wanted = candidates.join(unbounded(texts.select("text_no", "digest", "copies")), "text_no")
+    tiles = (
+        wanted.join(unbounded(bodies.drop("doc").dropDuplicates(["digest"])), "digest")
+        .groupBy("tile_no")
+        .agg(F.collect_list(F.struct("text_no", "copies", "partners", "text")).alias("members"))
+    )
+    return map_batches(tiles, partial(_verified, forest), ", ".join(f"{name} {kind}" for name, kind in _LINKS.items()))
+
+
+def _with_clans(
+    texts: DataFrame, leaves: DataFrame, bodies: DataFrame, forest: Forest, radius: float, store: Store
+) -> DataFrame:
+    """Add each text's ``clan``: its hub if that is nearer than ``radius`` in Jaccard distance, and else itself."""
+    crowded = leaves.where("crowded").select("text_no")
+    if radius <= 0 or crowded.isEmpty():
+        return texts.withColumn("clan", F.col("text_no"))
+    likely = perhaps_among(bodies, texts.join(unbounded(crowded), "text_no", "left_semi"), F.xxhash64("digest"))
+    spokes = _links(hub_candidates(leaves, forest, store), texts, likely, forest)
+    near = spokes.select("text_no", F.explode("partners").alias("hub")).where(1 - F.col("hub.jaccard") < radius)
+    clans = store(near.selectExpr("text_no", "hub.text_no as clan"))
+    return texts.join(unbounded(clans), "text_no", "left").withColumn("clan", F.coalesce("clan", "text_no"))
+
+
+def _join(documents: DataFrame, forest: Forest, radius: float, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The documents with their text's ``digest``, the distinct texts with their ``clan``, and links across clans."""
     bodies = keyed_texts(documents).selectExpr("doc", "unhex(md5(text)) as digest", "binary(text) as text")
     schema = f"doc {type_of(bodies, 'doc')}, digest binary, size int, signature binary"
     signed = store(map_batches(bodies.withColumn("size", F.length("text")), partial(_signed, forest), schema))
@@ -98,15 +128,17 @@ def _join(documents: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame
     distinct = signed.drop("doc").dropDuplicates(["digest"]).join(unbounded(holders), "digest")
     texts = store(distinct.withColumn("text_no", F.monotonically_increasing_id()))
 
-    candidates, _ = search(texts, forest, store)
-    wanted = candidates.join(unbounded(texts.select("text_no", "digest", "copies")), "text_no")
-    tiles = (
-        wanted.join(unbounded(bodies.drop("doc").dropDuplicates(["digest"])), "digest")
-        .groupBy("tile_no")
-        .agg(F.collect_list(F.struct("text_no", "copies", "partners", "text")).alias("members"))
-    )
-    schema = ", ".join(f"{name} {kind}" for name, kind in _LINKS.items())
-    return members, texts, store(map_batches(tiles, partial(_verified, forest), schema))
+    leaves = store(plant(texts, forest))
+    in_clans = _with_clans(texts, leaves, bodies, forest, radius, store)
+    candidates, _ = search(in_clans, leaves, forest, store)
+    return members, in_clans, store(_links(candidates, texts, bodies, forest))
+
+
+def _with_components(texts: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """Add the ``component`` that texts share if a chain of links joins them."""
+    edges = links.selectExpr("text_no as node", "leader as other").union(texts.select("text_no", "clan"))
+    components = unbounded(connected_components(edges, store).withColumnRenamed("node", "text_no"))
+    return texts.join(components, "text_no", "left").withColumn("component", F.coalesce("component", "text_no"))
 
 
 def similar_pairs(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -115,7 +147,7 @@ def similar_pairs(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
     A text goes by its first document; :func:`similarity_classes` says whose copy each of the others is.
     """
     with workspace(documents.sparkSession) as store:
-        _, texts, links = _join(documents, forest, store)
+        _, texts, links = _join(documents, forest, 0, store)
         names = texts.select("text_no", "first")
         own = lookup(links, names, ["text_no"], ["partners"]).select(F.col("first").alias("own"), F.inline("partners"))
         pairs = lookup(own, names, ["text_no"], ["own"])
@@ -132,20 +164,19 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataF
     - ``first_copy_id``: the first document with exactly its text.
     """
     with workspace(documents.sparkSession) as store:
-        members, texts, links = _join(documents, forest, store)
-        components = connected_components(links.selectExpr("text_no as node", "leader as other"), store)
+        members, texts, links = _join(documents, forest, (1 - forest.threshold) / 2 - _ROUNDING, store)
         sums = (F.sum(name).alias(name) for name in ("linked_texts", "linked_documents"))
-        placed = (
-            texts.join(unbounded(links.groupBy("text_no").agg(*sums)), "text_no", "left")
-            .join(unbounded(components.withColumnRenamed("node", "text_no")), "text_no", "left")
-            .selectExpr(
-                "digest",
-                "first",
-                "copies",
-                "coalesce(component, text_no) as component",
-                "copies - 1 + coalesce(linked_documents, 0) as n_links",
-                "coalesce(linked_texts, 0) as n_text_links",
-            )
+        linked = _with_components(texts, links, store).join(
+            unbounded(links.groupBy("text_no").agg(*sums)), "text_no", "left"
+        )
+        clan_sizes = F.count("*").alias("clan_texts"), F.sum("copies").alias("clan_documents")
+        placed = with_summary(store(linked.drop("signature")), ["clan"], ["digest"], *clan_sizes).selectExpr(
+            "digest",
+            "first",
+            "copies",
+            "component",
+            "clan_documents - 1 + coalesce(linked_documents, 0) as n_links",
+            "clan_texts - 1 + coalesce(linked_texts, 0) as n_text_links",
         )
         totals = F.min("first").alias("class_first"), F.sum("copies").alias("class_size")
         classes = with_summary(store(placed), ["component"], ["digest"], *totals)
@@ -164,5 +195,11 @@ def similarity_classes(documents: DataFrame, forest: Forest = Forest()) -> DataF
 
 
 def drop_near_duplicates(documents: DataFrame, forest: Forest = Forest()) -> DataFrame:
-    """One row, with all its columns, of the first document of each of the :func:`similarity_classes`."""
-    return once_each(documents, similarity_classes(documents, forest).where("kept"))
+    """One row, with all its columns, of the first document of each of the :func:`similarity_classes`.
+
+    No links are counted here, so any text that is linked to a hub is spared the comparison with the others that are.
+    """
+    with workspace(documents.sparkSession) as store:
+        _, texts, links = _join(documents, forest, 1 - forest.threshold + _ROUNDING, store)
+        firsts = _with_components(texts, links, store).groupBy("component").agg(F.min("first").alias("doc"))
+        return once_each(documents, stored(firsts.select("doc")))

@@ -7,6 +7,9 @@ starts with whole paths and shortens the prefix until the recall that it estimat
 No search needs to go above the depth at which even pairs right at the threshold reach the target, so the
 tries are stored as their subtrees from there down. A large subtree is cut into blocks, and each pair of
 blocks is a *tile* of bounded size. Pairs exist only within a task; rows hold one text and its partners.
+
+Tiles alone would compare all pairs in a crowd of near copies. So each of its texts is first offered to a *hub*,
+the most typical text around. Those that prove close to one hub form a *clan*, within which nothing is searched.
 """
 
 from __future__ import annotations
@@ -20,16 +23,17 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.groups import with_summary
+from riskframe.llm.groups import lookup, unbounded, with_summary
 from riskframe.llm.minhash import LABEL_TYPE, fold
 from riskframe.llm.workspace import Store
 from riskframe.workers import map_batches, portions
 
 _log = logging.getLogger(__name__)
 
+_SUBTREE = ["root", "tree"]
 _MEMBERS_PER_PORTION = 16_384
 # The part of the allowed misses that may be spent on dismissing pairs by their signatures.
 _DISMISSED_SHARE = 0.01
@@ -87,34 +91,91 @@ class Forest:
         return sum(int(fewer <= (1 - self.target_recall) * _DISMISSED_SHARE) for fewer in accumulate(chances))
 
 
-def _tiles(texts: DataFrame, forest: Forest) -> DataFrame:
-    """The subtrees with more than one text, as tiles whose ``members`` are sorted by their path in ``tree``."""
+def _blocks(texts: Column, size: Column, forest: Forest) -> Column:
+    """The number of blocks for so many texts of that total size."""
+    return F.least(F.ceil(F.greatest(texts / forest.block_texts, size / forest.block_bytes)), texts).cast("int")
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("text_no"), F.col(blocks)).cast("int")
+
+
+def plant(texts: DataFrame, forest: Forest) -> DataFrame:
+    """The leaves of a forest of texts with a distinct ``text_no``, a ``signature`` and a ``size`` in bytes.
+
+    A text has a row for each subtree that it shares with others, with the subtree's ``n_texts`` and whether it is
+    too ``crowded`` for one block.
+    """
     path_bytes, root_bytes = (labels * LABEL_TYPE.itemsize for labels in (forest.depth, forest.prefixes[-1]))
-    path_start = F.col("tree") * path_bytes + 1
-    leaves = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))).select(
-        F.xxhash64(F.substring("signature", path_start, root_bytes)).alias("root"), "tree", "text_no", "size"
-    )
-    needed = F.ceil(F.greatest(F.count("*") / forest.block_texts, F.sum("size") / forest.block_bytes))
-    in_company = with_summary(
-        leaves,
-        ["root", "tree"],
+    root = F.xxhash64(F.substring("signature", F.col("tree") * path_bytes + 1, root_bytes))
+    leaves = texts.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
+    return with_summary(
+        leaves.select(root.alias("root"), "tree", "text_no", "size"),
+        _SUBTREE,
         ["text_no"],
-        F.when(F.count("*") > 1, F.least(needed, F.count("*")).cast("int")).alias("blocks"),
-        then=lambda subtrees: subtrees.where("blocks is not null"),
+        F.count("*").alias("n_texts"),
+        (_blocks(F.count("*"), F.sum("size"), forest) > 1).alias("crowded"),
+        then=lambda subtrees: subtrees.where("n_texts > 1"),
+    )
+
+
+def hub_candidates(leaves: DataFrame, forest: Forest, store: Store) -> DataFrame:
+    """Rows like those of :func:`search` that pair each text of a crowded subtree with a single hub.
+
+    The more company a text has over all trees, the nearer it is to the middle of its crowd. A text's hub is the
+    one with the most company in any of its subtrees.
+    """
+    crowds = leaves.where("crowded").groupBy("text_no", "size")
+    ranked = crowds.agg(F.sum("n_texts").alias("company"), F.collect_list(F.struct(*_SUBTREE)).alias("subtrees"))
+    members = ranked.select("text_no", "size", "company", F.inline("subtrees"))
+    led = with_summary(members, _SUBTREE, ["text_no"], F.max(F.struct("company", "text_no")).alias("best"))
+    hubs = store(led.groupBy("text_no", "size").agg(F.max("best")["text_no"].alias("hub")).where("hub != text_no"))
+    sized = with_summary(hubs, ["hub"], ["text_no"], _blocks(F.count("*"), F.sum("size"), forest).alias("blocks"))
+    tile_no = F.struct("hub", _block_among("blocks").alias("block")).alias("tile_no")
+    followers = store(sized.select(tile_no, "text_no", F.array("hub").alias("partners")))
+    return followers.union(followers.select("tile_no").distinct().select("tile_no", "tile_no.hub", F.array()))
+
+
+def _layouts(members: DataFrame, forest: Forest) -> DataFrame:
+    """Per subtree: a large clan that is set ``apart`` in ``clan_blocks``, and the ``mixed_blocks`` of the rest."""
+    texts, size = F.col("texts"), F.col("size")
+    clans = members.groupBy(*_SUBTREE, "clan").agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
+    large = F.when(_blocks(texts, size, forest) > 1, F.struct("texts", "size", "clan"))
+    totals = clans.groupBy(*_SUBTREE).agg(
+        F.sum(texts).alias("texts"), F.sum(size).alias("size"), F.max(large).alias("largest")
+    )
+    clan_texts, clan_size = F.zeroifnull("largest.texts"), F.zeroifnull("largest.size")
+    return totals.where(texts > clan_texts).select(
+        *_SUBTREE,
+        F.col("largest.clan").alias("apart"),
+        _blocks(clan_texts, clan_size, forest).alias("clan_blocks"),
+        _blocks(texts - clan_texts, size - clan_size, forest).alias("mixed_blocks"),
+    )
+
+
+def _tiles(texts: DataFrame, leaves: DataFrame, forest: Forest) -> DataFrame:
+    """The subtrees as tiles whose ``members`` are sorted by their path in ``tree``. Blocks of one clan never meet."""
+    members = leaves.join(unbounded(texts.select("text_no", "clan")), "text_no")
+    apart, mixed = F.col("clan") == F.col("apart"), F.col("mixed_blocks")
+    place = F.struct(
+        *_SUBTREE,
+        F.when(apart, mixed + _block_among("clan_blocks")).otherwise(_block_among("mixed_blocks")).alias("block"),
+        F.when(apart, mixed).otherwise(mixed + F.col("clan_blocks")).alias("faced_blocks"),
     )
     dealt = (
-        in_company.groupBy("text_no")
-        .agg(F.collect_list(F.struct("root", "tree", "blocks")).alias("subtrees"))
-        .join(texts.select("text_no", "signature"), "text_no")
-        .select("text_no", "signature", F.inline("subtrees"))
-        .withColumn("block", F.pmod(F.xxhash64("text_no"), F.col("blocks")).cast("int"))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        lookup(members, _layouts(members, forest), _SUBTREE, ["text_no"])
+        .groupBy("text_no", "clan")
+        .agg(F.collect_list(place).alias("places"))
+        .join(unbounded(texts.select("text_no", "signature")), "text_no")
+        .select("text_no", "clan", "signature", F.inline("places"))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("faced_blocks") - 1)))
     )
-    member = F.struct(F.substring("signature", path_start, path_bytes).alias("path"), "text_no", "block", "signature")
+    path_bytes = forest.depth * LABEL_TYPE.itemsize
+    path = F.substring("signature", F.col("tree") * path_bytes + 1, path_bytes).alias("path")
     sides = F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high")
     return (
-        dealt.groupBy("root", "tree", *sides)
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        dealt.groupBy(*_SUBTREE, *sides)
+        .agg(F.sort_array(F.collect_list(F.struct(path, "text_no", "clan", "block", "signature"))).alias("members"))
         .selectExpr("monotonically_increasing_id() as tile_no", "tree", "low = high as one_block", "members")
     )
 
@@ -137,11 +198,11 @@ def _new_pairs(forest: Forest, prefix: int, searched: int | None, tiles: pa.Reco
     by_depth = signatures.reshape(-1, forest.trees, forest.depth).transpose(2, 0, 1)
     nodes, deeper_nodes = (fold(by_depth[:length], by_depth.shape[1:]) for length in (prefix, searched))
     tree, block = tiles["tree"].to_numpy()[tile_of], members.field("block").to_numpy()
-    one_block = tiles["one_block"].to_numpy(zero_copy_only=False)[tile_of]
+    one_block, clan = tiles["one_block"].to_numpy(zero_copy_only=False)[tile_of], members.field("clan").to_numpy()
     own_node, min_agreement = nodes[np.arange(len(members)), tree], forest.min_agreement
     for sides in _neighbours(np.append((own_node[1:] == own_node[:-1]) & (tile_of[1:] == tile_of[:-1]), False)):
         pairs = np.array(sides)
-        pairs = pairs[:, one_block[pairs[0]] | np.not_equal(*block[pairs])]
+        pairs = pairs[:, (one_block[pairs[0]] | np.not_equal(*block[pairs])) & np.not_equal(*clan[pairs])]
         pairs = pairs[:, np.equal(*nodes[pairs]).argmax(axis=1) == tree[pairs[0]]]
         if searched:
             pairs = pairs[:, ~np.equal(*deeper_nodes[pairs]).any(axis=1)]
@@ -184,13 +245,13 @@ def _sufficient_prefix(candidates: DataFrame, forest: Forest) -> int:
     return forest.prefixes[-1]
 
 
-def search(texts: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame, int]:
-    """Find the candidates among texts with a distinct ``text_no``, a ``signature`` and a ``size`` in bytes.
+def search(texts: DataFrame, leaves: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame, int]:
+    """Find the candidates among texts that differ in ``clan``, given the leaves that :func:`plant` made of them.
 
     Returns rows of ``tile_no``, ``text_no`` and ``partners``, and the prefix length at which the search ended.
     Both texts of a pair have a row in the tile where it is listed.
     """
-    tiles, found = store(_tiles(texts, forest)), []
+    tiles, found = store(_tiles(texts, leaves, forest)), []
     schema = "tile_no bigint, text_no bigint, partners array<bigint>, unseen array<double>"
     prefix, searched = forest.depth, None
     while searched is None or prefix < searched:
