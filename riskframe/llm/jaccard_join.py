@@ -114,8 +114,8 @@ def _with_clans(
     likely = perhaps_among(bodies, texts.join(unbounded(crowded), "text_no", "left_semi"), F.xxhash64("digest"))
     spokes = _links(hub_candidates(leaves, forest, store), texts, likely, forest)
     near = spokes.select("text_no", F.explode("partners").alias("hub")).where(1 - F.col("hub.jaccard") < radius)
-    clans = store(near.selectExpr("text_no", "hub.text_no as clan"))
-    return texts.join(unbounded(clans), "text_no", "left").withColumn("clan", F.coalesce("clan", "text_no"))
+    clans = unbounded(near.selectExpr("text_no", "hub.text_no as clan"))
+    return store(texts.join(clans, "text_no", "left").withColumn("clan", F.coalesce("clan", "text_no")))
 
 
 def _join(documents: DataFrame, forest: Forest, radius: float, store: Store) -> tuple[DataFrame, DataFrame, DataFrame]:
