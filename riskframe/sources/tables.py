@@ -43,11 +43,13 @@ def read_csv_table(spark: SparkSession, folder: str, name: str, one_line_records
     return read_csv(spark, path, RAW_TABLES.get(name), one_line_records)
 
 
-def write_table(df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a Parquet table in place of an earlier one of that name, and return it as read from there."""
-    path = table_path(folder, name)
+def write_table(
+    df: DataFrame, folder: str, name: str, partition_by: Sequence[str] = (), replace: bool = True
+) -> DataFrame:
+    """Write a Parquet table and return it as read from there. Without ``replace``, an earlier one is an error."""
+    path, mode = table_path(folder, name), "overwrite" if replace else "errorifexists"
     with session_defaults(df.sparkSession, WIDE_ROWS):
-        df.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+        df.write.option("partitionOverwriteMode", "static").parquet(path, mode, list(partition_by))
     written = df.sparkSession.read.schema(df.schema).parquet(path)
     return written.to(df.schema.toNullable()) if partition_by else written
 
