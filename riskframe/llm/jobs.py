@@ -136,7 +136,7 @@ def pack_documents(
     """
     pieces = pack_pieces(read_table(spark, data_dir, "documents"), tokenizer_file or default_tokenizer_file())
     if output_dir:
-        write_table(assemble_sequences(pieces), output_dir, "sequences")
+        write_table(assemble_sequences(pieces), output_dir, "sequences", replace=False)
     return pieces.drop("ids")
 
 

@@ -57,6 +57,9 @@ def assign_shards(records: DataFrame, weights: Mapping[int, float], key: str = "
 
 
 def write_shards(records: DataFrame, folder: str, weights: Mapping[int, float], key: str = "doc_id") -> DataFrame:
-    """Write the table ``shards``, a folder per shard with files in slot order, and return it as read from there."""
+    """Write the table ``shards``, a folder per shard with files in slot order, and return it as read from there.
+
+    A folder that already holds that table is refused and left as it is.
+    """
     slotted = assign_shards(records, weights, key).sortWithinPartitions("shard", "slot")
-    return write_table(slotted, folder, "shards", partition_by=["shard"])
+    return write_table(slotted, folder, "shards", partition_by=["shard"], replace=False)

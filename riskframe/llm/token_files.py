@@ -67,6 +67,7 @@ def write_token_files(
     ``tokenizer_file`` must be readable on every executor. A new block begins about every ``block_ids`` ids;
     a longer document makes a longer block. A null or empty text is just the end id. Every row is written,
     repeated or not, and null ids come first. No other column is read, and an empty table gives empty files.
+    A folder that already holds token files is refused and left as it is.
     """
     spark = documents.sparkSession
     # Repeated rows tie in everything else; the partition they come from lets a range end between them.
@@ -79,9 +80,10 @@ def write_token_files(
         f"part int, offset bigint, n_ids bigint, doc_ids array<{type_of(rows, 'doc_id')}>,"
         " doc_offsets array<bigint>, bits int, packed binary",
     )
-    blocks.write.options(**PARQUET_OPTIONS).parquet(table_path(folder, _BLOCKS), "overwrite")
+    blocks.write.options(**PARQUET_OPTIONS).parquet(table_path(folder, _BLOCKS))
     sizes = read_table(spark, folder, _BLOCKS).groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
-    write_table(sizes.withColumn("start", F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")), folder, _PARTS)
+    start = F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")
+    write_table(sizes.withColumn("start", start), folder, _PARTS, replace=False)
 
 
 def _unpacked_documents(batch: pa.RecordBatch) -> Iterator[dict]:

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from riskframe.llm.jobs import shard_documents
@@ -64,6 +65,13 @@ def test_a_crowd_of_repeated_rows_keeps_its_shard_and_its_columns(spark):
     assert_gapless(rows)
 
 
+def test_earlier_shards_are_never_replaced(spark, tmp_path):
+    written = write_shards(table(spark, [(1, "first")]), str(tmp_path), equal_shards(2))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(table(spark, [(2, "second")]), str(tmp_path), equal_shards(2))
+    assert [row.text for row in written.collect()] == ["first"]
+
+
 def test_an_empty_table_and_impossible_weights(spark, tmp_path):
     assert write_shards(table(spark, []), str(tmp_path), equal_shards(3)).isEmpty()
     for weights in ({}, {0: 0.0}, {0: float("nan")}):
