@@ -79,8 +79,8 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def dedup_lines(spark: SparkSession, data_dir: str, min_lines: int = 2) -> DataFrame:
-    """Delete the later copies of every run of lines that repeats in the corpus.
+def dedup_lines(spark: SparkSession, data_dir: str, min_lines: int = 1) -> DataFrame:
+    """Delete the later copies of every line and every run of lines that repeats in the corpus.
 
     One row per document: its remaining ``text``, the number of ``removed_lines`` and the ``removed_runs``.
     """

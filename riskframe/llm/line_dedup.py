@@ -1,4 +1,4 @@
-"""Deleting later copies of runs of lines, such as licences, menus and quoted mails, across a whole corpus.
+"""Deleting later copies of lines and runs of lines, such as licences, menus and quoted mails, across a whole corpus.
 
 Every line that occurs twice gets an id. A line that occurs once can be in no repeat, so such lines cut the
 documents into stretches of ids, and the suffix array of those stretches shows all repeated runs at once.
@@ -49,7 +49,7 @@ def _stretches(documents: DataFrame, min_lines: int, store: Store) -> DataFrame:
     return store(in_order(stretches, ["doc", "single_lines_before"], "sequence"))
 
 
-def repeated_line_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def repeated_line_runs(documents: DataFrame, min_lines: int = 1) -> DataFrame:
     """The maximal runs of lines that are later copies: ``doc``, ``first_line`` and ``last_line``, from 0."""
     if min_lines < 1:
         raise ValueError("A run has at least one line")
@@ -69,7 +69,7 @@ def repeated_line_runs(documents: DataFrame, min_lines: int = 2) -> DataFrame:
         return stored(runs.selectExpr("doc", "line_nos[start] as first_line", "line_nos[stop - 1] as last_line"))
 
 
-def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, min_lines: int = 1) -> DataFrame:
     """Delete every run of ``min_lines`` or more lines that also begins at an earlier place in the corpus.
 
     Earlier means in an earlier document, or further up in the same one; the first copy stays. Lines end at a

@@ -8,11 +8,11 @@ import random
 import pytest
 
 from riskframe.llm.jobs import dedup_lines
-from riskframe.llm.line_dedup import remove_repeated_lines
+from riskframe.llm.line_dedup import remove_repeated_lines, repeated_line_runs
 from riskframe.llm.suffix_array import suffix_array
 from riskframe.llm.workspace import stored
 from riskframe.operators.frames import small_table
-from tests.llm.corpus import assert_extras_intact, given_rows, odd_rows, table
+from tests.llm.corpus import assert_extras_intact, given_rows, odd_rows, prose, table
 from tests.support import assert_rows, settings
 
 UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -53,18 +53,34 @@ def test_random_runs_of_few_lines_equal_one_pass(spark, min_lines):
     assert_rows(cleaned.select("doc_id", "text", "removed_lines"), one_pass(rows, min_lines))
 
 
-def test_blank_lines_margins_overlaps_and_odd_rows(spark):
+def test_a_lone_common_line_and_a_copied_one_line_document_stay_only_once(spark):
+    notice, paragraph = prose("notice", 6), prose("paragraph", 60)
+    pages = [(no, f"above {no}\n{notice}\nbelow {no}") for no in range(200)]
+    with settings(spark, UNMERGED):
+        documents = table(spark, [*pages, (200, paragraph), (201, paragraph)])
+        cleaned, runs = remove_repeated_lines(documents), repeated_line_runs(documents)
+    later_pages = [(no, f"above {no}\nbelow {no}", 1) for no in range(1, 200)]
+    expected = [(*pages[0], 0), *later_pages, (200, paragraph, 0), (201, "", 1)]
+    assert_rows(cleaned.select("doc_id", "text", "removed_lines"), expected)
+    assert_rows(runs.select("first_line", "last_line"), [(0, 0), *[(1, 1)] * 199])
+
+
+@pytest.mark.parametrize(
+    ("options", "lone_rest", "lone_runs"),
+    [({}, "alone\n\n\n", [(0, 0), (2, 2)]), ({"min_lines": 2}, "a\nalone\nc\n\n\n", [])],
+)
+def test_blank_lines_margins_overlaps_and_odd_rows(spark, options, lone_rest, lone_runs):
     cases = [
         (1, "a\nb\nc\n\n\nown", "a\nb\nc\n\n\nown", []),
         (2, "x\n\n a \r\n\nb\nc\n\ny\na\nb", "x\n\n\ny", [(2, 5), (8, 9)]),
-        (3, "a\nalone\nc\n\n\n", "a\nalone\nc\n\n\n", []),
+        (3, "a\nalone\nc\n\n\n", lone_rest, lone_runs),
         (4, "r\nr\nr\nr", "r", [(1, 3)]),
         (5, "b\nc", "", [(0, 1)]),
         (6, "n\nm", "", [(0, 1)]),
         (None, "n\nm", "n\nm", []),
         *((no, text, text, []) for no, text in odd_rows()),
     ]
-    cleaned = remove_repeated_lines(table(spark, [(no, text) for no, text, *_ in cases]))
+    cleaned = remove_repeated_lines(table(spark, [(no, text) for no, text, *_ in cases]), **options)
     assert_extras_intact(cleaned)
     expected = [(no, rest, [{"first_line": a, "last_line": b} for a, b in runs]) for no, _, rest, runs in cases]
     assert_rows(cleaned.select("doc_id", "text", "removed_runs"), expected)
@@ -76,9 +92,10 @@ def test_a_copy_of_sixty_thousand_lines_goes_as_one_run(spark):
     assert_rows(cleaned.select("doc_id", "text", "removed_lines"), [(1, log, 0), (2, "before\nafter", 60_000)])
 
 
-def test_the_job_equals_one_pass(spark, sample_dir):
-    expected = one_pass(given_rows(sample_dir, "documents", "doc_id", "text"), 2)
-    assert_rows(dedup_lines(spark, sample_dir).drop("removed_runs"), expected)
+@pytest.mark.parametrize(("options", "min_lines"), [({}, 1), ({"min_lines": 2}, 2)])
+def test_the_job_equals_one_pass(spark, sample_dir, options, min_lines):
+    expected = one_pass(given_rows(sample_dir, "documents", "doc_id", "text"), min_lines)
+    assert_rows(dedup_lines(spark, sample_dir, **options).drop("removed_runs"), expected)
 
 
 def test_an_empty_table(spark):
