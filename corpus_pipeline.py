@@ -27,10 +27,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and recount ``n_chars``. A document that loses all its words goes."""
+    """Delete every later copy of a line and recount ``n_chars``. A document that loses all its words goes."""
     wrapped = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
     untouched = F.col("removed_lines") == 0
-    cleaned = remove_repeated_lines(wrapped).where(untouched | F.col("text").rlike(f"[^{SPACES}]"))
+    cleaned = remove_repeated_lines(wrapped, min_lines=1).where(untouched | F.col("text").rlike(f"[^{SPACES}]"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text")))

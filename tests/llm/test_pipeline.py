@@ -57,5 +57,17 @@ def test_every_stage_acts_and_clean_documents_come_through(spark, tmp_path, monk
     assert set(packed) == {row.doc_id for row in tables[-1]}
 
 
+def test_a_long_line_that_distinct_documents_share_is_packed_once(spark, tmp_path):
+    own, shared = {no: prose(no, 60 + 5 * no) for no in range(30)}, prose("shared", 55)
+    clean = own | {no: f"{own[no]}\n{shared}" for no in range(0, 30, 3)}
+    junk = {no + 100: text.replace(" ", "$$$ ") for no, text in clean.items()}
+    labels = [(no, int(no in clean)) for no in clean | junk]
+    folder = data_folder(spark, tmp_path, (clean | junk).items(), labels, [(1, prose("item", 25))])
+    packed = defaultdict(list)
+    for piece in sorted(corpus_pipeline.run(spark, folder).collect(), key=lambda piece: piece.start):
+        packed[piece.doc_id] += id_list(piece.ids)
+    assert packed == {no: plain_ids(text) for no, text in (own | {0: clean[0]}).items()}
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [], [])).isEmpty()
