@@ -188,10 +188,13 @@ def publish_model_run(spark: SparkSession, data_dir: str, output_dir: str | None
     return score_side_by_side(holdout, scorers).select(KEY, F.lit(run_id).alias("run_id"), *scorers)
 
 
-def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None, folder: str) -> Scorer:
+def serving_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None, folder: str, one_line_records: bool = False
+) -> Scorer:
     """Load the latest model of ``model_dir``. If none is named, fit the forest and save it in ``folder`` first."""
     if model_dir is None:
-        save_scorer(spark, _forest_scorer(read_labelled(spark, data_dir)), version_folder(folder))
+        data = read_labelled(spark, data_dir, one_line_records=one_line_records)
+        save_scorer(spark, _forest_scorer(data), version_folder(folder))
     return load_scorer(spark, version_folder(model_dir or folder))
 
 
@@ -225,15 +228,18 @@ def train_end_to_end(
     grid: ForestGrid = ForestGrid(),
     max_null_share: float = MAX_NULL_SHARE,
     train_share: float = TRAIN_SHARE,
+    one_line_records: bool = False,
 ) -> DataFrame:
     """The whole training job: prepare, fit and evaluate four classifiers, then tune and publish the forest.
 
     The output folder becomes a model folder, with ``metrics.json``, ``tuning`` and the ``holdout_scores`` of all
     runs beside the models, so the evaluation jobs can read it. The returned metrics are the stored ones; the
     forest's describe it before tuning.
+
+    A CSV file is parsed by one task. Where no value holds a line break, ``one_line_records`` lets files be split.
     """
     folder, run_id = job_folder(spark, output_dir, "train_end_to_end"), new_run_id()
-    data = read_labelled(spark, data_dir, TrainingRules.of(max_null_share, train_share))
+    data = read_labelled(spark, data_dir, TrainingRules.of(max_null_share, train_share), one_line_records)
     candidates, tree = _candidates(data)
 
     def compare_classifiers() -> None:

@@ -18,23 +18,27 @@ from riskframe.sources.tables import has_table, read_table
 HAS_IDENTITY = "has_identity"
 
 
-def read_dataset(spark: SparkSession, data_dir: str, dataset: str) -> tuple[DataFrame, DataFrame]:
+def read_dataset(
+    spark: SparkSession, data_dir: str, dataset: str, one_line_records: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The transaction table and the identity table of ``train`` or ``test``."""
     names = (f"{dataset}_transaction", f"{dataset}_identity")
-    return tuple(concurrently(spark, [partial(read_table, spark, data_dir, name) for name in names]))
+    return tuple(concurrently(spark, [partial(read_table, spark, data_dir, name, one_line_records) for name in names]))
 
 
-def read_payments(spark: SparkSession, data_dir: str, dataset: str) -> Payments:
+def read_payments(spark: SparkSession, data_dir: str, dataset: str, one_line_records: bool = False) -> Payments:
     """The payments of ``train`` or ``test``: the raw tables or, in a folder without them, their stored join."""
     stored = f"{dataset}_joined"
     if has_table(spark, data_dir, f"{dataset}_transaction") or not has_table(spark, data_dir, stored):
-        return Payments(*read_dataset(spark, data_dir, dataset))
-    return Payments(read_table(spark, data_dir, stored).drop(HAS_IDENTITY))
+        return Payments(*read_dataset(spark, data_dir, dataset, one_line_records))
+    return Payments(read_table(spark, data_dir, stored, one_line_records).drop(HAS_IDENTITY))
 
 
-def read_labelled(spark: SparkSession, data_dir: str, rules: TrainingRules = TrainingRules()) -> LabelledData:
+def read_labelled(
+    spark: SparkSession, data_dir: str, rules: TrainingRules = TrainingRules(), one_line_records: bool = False
+) -> LabelledData:
     """The labelled payments with their identities, and the preparation learned from them."""
-    return fit_preparation(read_payments(spark, data_dir, "train"), rules)
+    return fit_preparation(read_payments(spark, data_dir, "train", one_line_records), rules)
 
 
 def read_template(spark: SparkSession, data_dir: str, columns: Collection[str] | None = None) -> Template:

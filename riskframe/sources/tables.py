@@ -23,15 +23,16 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     return any(exists(spark, table_path(folder, name, file_format)) for file_format in ("parquet", "csv"))
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, one_line_records: bool = False) -> DataFrame:
     """Read a table from Parquet or, failing that, from CSV.
 
-    Jobs read a table several times and a few columns at a time, so CSV is parsed once and staged.
+    Jobs read a table several times and a few columns at a time, so CSV is parsed once and staged. That takes
+    one task per file, unless ``one_line_records`` promises that no value holds a line break.
     """
     if exists(spark, table_path(folder, name)):
         return spark.read.parquet(table_path(folder, name))
     if exists(spark, table_path(folder, name, "csv")):
-        return stage(read_csv_table(spark, folder, name))
+        return stage(read_csv_table(spark, folder, name, one_line_records))
     raise FileNotFoundError(f"Input {name} is missing: {folder} has neither {name}.parquet nor {name}.csv")
 
 
