@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +104,21 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def on_disk(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once onto the executors' disks, and free them and their shuffle files when the block ends.
+
+    A checkpoint and the shuffles behind it stay until the driver happens to collect garbage, so a loop piles them up.
+    """
+    df.persist(StorageLevel.DISK_ONLY)
+    try:
+        lineage = df.rdd
+        yield df
+    finally:
+        df.unpersist(blocking=True)
+    lineage.cleanShuffleDependencies(blocking=True)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, cutting their lineage and keeping their partitions and order."""
     shared_folder(df.sparkSession)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -35,7 +36,7 @@ def _nominal(values: int) -> dict:
 
 @dataclass(frozen=True)
 class Vectors:
-    """Checkpointed training and hold-out rows with a ``features`` vector, ready for a classifier."""
+    """Stored training and hold-out rows with a ``features`` vector, ready for a classifier."""
 
     rows: DataFrame
     class_sizes: ClassSizes
@@ -75,8 +76,11 @@ def tree_arrays(data: LabelledData) -> DataFrame:
     return data.preparation.with_tree_inputs(data.aligned()).select(*ROW_COLUMNS, *data.carried, "features")
 
 
-def tree_vectors(data: LabelledData) -> TreeVectors:
-    """The tree inputs as vectors whose category indexes are marked as unordered."""
+def tree_vectors(data: LabelledData, store: Callable[[DataFrame], DataFrame] = checkpointed) -> TreeVectors:
+    """The tree inputs as vectors whose category indexes are marked as unordered.
+
+    ``store`` keeps them for the fits, and must preserve their partitions and order.
+    """
     inputs, training_size = data.preparation.inputs, data.class_sizes.total
     # MLlib wants no more categories than rows; a set that small has nothing in the last bucket anyway.
     nominal = [
@@ -87,7 +91,7 @@ def tree_vectors(data: LabelledData) -> TreeVectors:
     attributes = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(inputs)}}
     vector = array_to_vector(F.col("features")).alias("features", metadata=attributes)
     rows = arrange_by_content(tree_arrays(data), data.payments.most_rows_per_key, training_size)
-    vectors = checkpointed(rows.select(*ROW_COLUMNS, *data.carried, vector))
+    vectors = store(rows.select(*ROW_COLUMNS, *data.carried, vector))
     return TreeVectors(vectors, data.class_sizes, max((slot["num_vals"] for slot in nominal), default=1))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -9,7 +10,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.execution import checkpointed, concurrently, spread, stage
+from riskframe.execution import checkpointed, concurrently, on_disk, spread, stage
 from riskframe.functions.decisions import prediction
 from riskframe.functions.features import SECONDS_PER_DAY
 from riskframe.operators.balance import TRAIN_SHARE
@@ -322,11 +323,14 @@ def backtest_by_period(
     def test(period_no: int) -> tuple[tuple, DataFrame]:
         rules = TrainingRules(f"period_no < {period_no}", "period_no", null_shares_of_training=True)
         data = fit_preparation(Payments(dated.where(F.col("period_no") <= period_no)), rules)
-        scored = _scored_holdout(random_forest(), tree_vectors(data))
         sizes = period_no, data.class_sizes.total, data.class_sizes.fraud, len(data.preparation.inputs)
-        return sizes, checkpointed(scored.select(F.lit(period_no), KEY, LABEL, "probability"))
+        with ExitStack() as held:
+            vectors = tree_vectors(data, lambda rows: held.enter_context(on_disk(rows)))
+            scored = _scored_holdout(random_forest(), vectors)
+            return sizes, checkpointed(scored.select(F.lit(period_no), KEY, LABEL, "probability"))
 
-    tests = concurrently(spark, [partial(test, period_no) for period_no in reversed(testable)], _PERIODS_AT_A_TIME)
+    at_a_time = fits_at_a_time(spark, sum(period.fraud + period.legit for period in periods), _PERIODS_AT_A_TIME)
+    tests = concurrently(spark, [partial(test, period_no) for period_no in reversed(testable)], at_a_time)
     no_scores = small_table(spark, [], f"period_no int, {KEY} bigint, {LABEL} int, probability double")
     scores = write_table(reduce(DataFrame.union, (own for _, own in tests), no_scores), folder, "backtest_scores")
     sizes = small_table(spark, (own for own, _ in tests), _PERIOD_SIZES)

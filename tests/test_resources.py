@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
 import pytest
+from pyspark import SparkFiles
 
+from riskframe.execution import on_disk
 from riskframe.operators import encoding
 from riskframe.operators.classifiers import boosted_trees
 from riskframe.plans import training
@@ -42,3 +45,32 @@ def test_fits_that_fill_the_cluster_take_turns(spark, payments_dir, monkeypatch)
     moments = [moment for span in spans for moment in span]
     assert len(spans) == 4 and moments == sorted(moments)
     assert [encoding.fits_at_a_time(spark, rows, 4) for rows in (0, 25, 50, 51, 10**9)] == [4, 4, 2, 1, 1]
+
+
+def test_a_backtest_frees_the_vectors_of_a_period_before_the_next(spark, payments_dir, monkeypatch):
+    fit, vector_rows, held = training._scored_holdout, [], []
+
+    def watched_fit(estimator, vectors):
+        vector_rows.append(vectors.rows)
+        held.append([rows.storageLevel.useDisk for rows in vector_rows])
+        return fit(estimator, vectors)
+
+    monkeypatch.setattr(training, "_scored_holdout", watched_fit)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(encoding, "_MAX_PARTITION_ROWS", 50)
+    assert training.backtest_by_period(spark, payments_dir).count() == 2
+    assert held == [[True], [False, True]]
+    assert not any(rows.storageLevel.useDisk for rows in vector_rows)
+
+
+def test_rows_kept_on_disk_leave_no_files_behind(spark):
+    def block_files() -> set[Path]:
+        local_dir = Path(SparkFiles.getRootDirectory()).parents[1]
+        return {file for kind in ("shuffle", "rdd") for file in local_dir.glob(f"blockmgr-*/*/{kind}_*")}
+
+    earlier = block_files()
+    with on_disk(spark.range(0, 100, 1, 2).repartition(3, "id")) as rows:
+        assert len(rows.collect()) == 100
+        own = block_files() - earlier
+    assert {file.name.split("_")[0] for file in own} == {"shuffle", "rdd"}
+    assert not own & block_files()
