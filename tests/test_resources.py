@@ -12,7 +12,9 @@ from riskframe.execution import on_disk
 from riskframe.operators import encoding
 from riskframe.operators.classifiers import boosted_trees
 from riskframe.plans import training
-from tests.support import write_tables
+from riskframe.sources import exports
+from riskframe.sources.csv_files import read_csv
+from tests.support import assert_rows, write_tables
 
 MONTH = 30 * 86_400
 
@@ -74,3 +76,13 @@ def test_rows_kept_on_disk_leave_no_files_behind(spark):
         own = block_files() - earlier
     assert {file.name.split("_")[0] for file in own} == {"shuffle", "rdd"}
     assert not own & block_files()
+
+
+def test_a_long_partition_is_exported_as_files_that_tasks_can_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "CSV_CELLS_PER_FILE", 200, raising=False)
+    rows = spark.range(0, 450, 1, 1).selectExpr("id", "concat('two', chr(10), 'lines, ', id) as note")
+    exports.export_csv(rows, str(tmp_path), "notes")
+    read_back = read_csv(spark, str(tmp_path / "notes.csv"), dict(rows.dtypes))
+    assert_rows(read_back, rows)
+    per_file = read_back.selectExpr("input_file_name() as file").groupBy("file").count()
+    assert sorted(row["count"] for row in per_file.collect()) == [50, 100, 100, 100, 100]
