@@ -27,6 +27,10 @@ MAX_TREE_CATEGORIES = MAX_BINS - 1
 
 HEAD_CATEGORIES = 512
 
+# The join key of a row that is found in the head. Most rows are, so one key for them all would be crowded, and
+# splitting it would sort them and compute them twice. The keys of categories begin with "=", so none equals this.
+_NO_PARTNER = "string(hash(spark_partition_id(), categories))"
+
 
 def category_counts(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """``row_count`` per ``column_name`` and ``category``; null counts as the unknown category."""
@@ -122,10 +126,12 @@ class Vocabulary:
         for no, (name, size) in enumerate(self.sizes.items()):
             if size > len(self.heads[name]):
                 in_head = f"{indexes[no]} < {len(self.heads[name])}"
-                wanted = f"if({in_head}, null, categories[{no}]) as category"
-                splits = plan_splits(placed.selectExpr(wanted), "category")
-                tail = self._tail(name).toDF("category", f"tail_{no}")
-                encoded = left_join(encoded.selectExpr("*", wanted), tail, "category", splits).drop("category")
+                wanted = f"if({in_head}, null, '=' || categories[{no}])"
+                splits = plan_splits(placed.selectExpr(f"{wanted} as category"), "category")
+                crowded = {category: parts for category, parts in splits.items() if category is not None}
+                tail = self._tail(name).selectExpr("'=' || category as category", f"category_no as tail_{no}")
+                keyed = encoded.selectExpr("*", f"coalesce({wanted}, {_NO_PARTNER}) as category")
+                encoded = left_join(keyed, tail, "category", crowded).drop("category")
                 indexes[no] = f"if({in_head}, {indexes[no]}, coalesce(tail_{no}, {size}))"
         return encoded.select(*df.columns, array_of(indexes, "int").alias("indexes"))
 

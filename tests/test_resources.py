@@ -11,10 +11,12 @@ from pyspark import SparkFiles
 from riskframe.execution import on_disk
 from riskframe.operators import encoding
 from riskframe.operators.classifiers import boosted_trees
+from riskframe.operators.frames import small_table
+from riskframe.operators.vocabulary import Vocabulary
 from riskframe.plans import training
 from riskframe.sources import exports
 from riskframe.sources.csv_files import read_csv
-from tests.support import assert_rows, write_tables
+from tests.support import NO_BROADCASTS, assert_rows, physical_plan, settings, write_tables
 
 MONTH = 30 * 86_400
 
@@ -86,3 +88,17 @@ def test_a_long_partition_is_exported_as_files_that_tasks_can_share(spark, tmp_p
     assert_rows(read_back, rows)
     per_file = read_back.selectExpr("input_file_name() as file").groupBy("file").count()
     assert sorted(row["count"] for row in per_file.collect()) == [50, 100, 100, 100, 100]
+
+
+def test_rows_with_common_categories_are_read_once_and_not_sorted(spark):
+    entries = [("device", category, no) for no, category in enumerate(["common", "0", "=0", ""])]
+    table = small_table(spark, entries, "column_name string, category string, category_no int")
+    rare = "array('0', '=0', '', 'unseen')"
+    rows = spark.range(0, 8_000, 1, 8).selectExpr("id", f"array(nvl(get({rare}, int(id)), 'common')) as categories")
+    indexed = Vocabulary.of(table, ["device"], head_size=1).with_indexes(rows)
+    plan = physical_plan(indexed)
+    assert plan.count("Range (") == 1 and "Sort" not in plan
+    assert_rows(indexed.selectExpr("id", "indexes[0]"), [(no, no + 1 if no < 4 else 0) for no in range(8_000)])
+    with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        per_task = indexed.selectExpr("spark_partition_id() as task", "indexes").groupBy("task", "indexes").count()
+        assert max(row["count"] for row in per_task.collect()) <= 4_000
