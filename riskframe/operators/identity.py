@@ -24,21 +24,26 @@ from riskframe.schema import KEY
 # A row that the join multiplies is staged once for up to this many copies.
 _COPIES_PER_ROW = 10_000
 
+# The rows of either table for one task of the wide join: few enough to hash, or to sort for a partitioned write.
+_ROWS_PER_JOIN_TASK = 100_000
+
 Transformation = Callable[[DataFrame], DataFrame]
 
 
 class _KeyCounts(NamedTuple):
-    """A table's keys that repeat, those of them that are crowded, and the most rows of one."""
+    """A table's keys that repeat, those of them that are crowded, the most rows of one, and the rows of all."""
 
     repeats: DataFrame
     splits: Splits
     most_rows: int
+    all_rows: int
 
     @classmethod
     def of(cls, table: DataFrame, key: str) -> _KeyCounts:
         repeats = checkpointed(repeated_key_counts(table, key))
         most_rows = repeats.agg(F.max("count")).first()[0] or 1
-        return cls(repeats, plan_splits(table, key, repeats) if most_rows > MIN_PART_ROWS else {}, most_rows)
+        splits = plan_splits(table, key, repeats) if most_rows > MIN_PART_ROWS else {}
+        return cls(repeats, splits, most_rows, table.count())
 
 
 @dataclass(frozen=True)
@@ -76,17 +81,23 @@ class Payments:
     def joined(self, before_join: Transformation | None = None) -> DataFrame:
         """The joined rows. ``before_join`` may filter the transactions, or pack their columns into fewer.
 
-        There is no broadcast hint: Spark chooses by the tables' sizes. Crowded keys of either table are split.
+        Sorting the wide rows would spill them to disk, so they stream past hashed identities, in more tasks as the
+        tables grow. Crowded keys of either table are split.
         """
         rows = before_join(self.transactions) if before_join else self.transactions
         if self.identities is None:
             return rows
-        return left_join(rows, self.identities, self.key, *(counts.splits for counts in self._keys))
+        return self._with_identities(rows, max(counts.all_rows for counts in self._keys) // _ROWS_PER_JOIN_TASK + 1)
+
+    def _with_identities(self, rows: DataFrame, hash_tasks: int | None = None) -> DataFrame:
+        own, theirs = self._keys
+        return left_join(rows, self.identities, self.key, own.splits, theirs.splits, hash_tasks)
 
     def select(self, *columns: str) -> DataFrame:
-        """A few columns of the joined rows."""
+        """A few columns of the joined rows. These are narrow, so Spark chooses the join by the tables' sizes."""
         own = [quoted(name) for name in self.transactions.columns if name == self.key or name in columns]
-        return self.joined(lambda transactions: transactions.selectExpr(*own)).selectExpr(*map(quoted, columns))
+        rows = self.transactions.selectExpr(*own)
+        return (rows if self.identities is None else self._with_identities(rows)).selectExpr(*map(quoted, columns))
 
     def per_column(self, summarise: Transformation, shared: Sequence[str] = ()) -> DataFrame:
         """Summarise each joined column on its own, without shuffling the transactions.

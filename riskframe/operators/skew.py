@@ -69,11 +69,19 @@ def _repeated(df: DataFrame, key: str, splits: Splits, salt: str) -> DataFrame:
 
 
 def left_join(
-    left: DataFrame, right: DataFrame, key: str, left_splits: Splits, right_splits: Splits | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_splits: Splits,
+    right_splits: Splits | None = None,
+    hash_tasks: int | None = None,
 ) -> DataFrame:
     """The rows of ``left.join(right, key, "left")``, whatever the splits.
 
     The rows of a crowded key are salted with the number of a part, and their partners are repeated for every part.
+
+    ``hash_tasks`` says how many tasks it takes for each to hold its share of ``right`` in memory; ``left`` then
+    streams past unsorted. Crowded keys on the right could overfill such a share, so there the tasks sort and merge.
     """
     salts = []
     # A null key matches nothing, and Spark drops such rows from the right side before the shuffle.
@@ -87,8 +95,14 @@ def left_join(
     if left_splits:
         right = _repeated(right, key, left_splits, "left_salt").drop("left_salts")
         salts.append("left_salt")
+    if hash_tasks:
+        # Where the session has partitions enough, naming no number leaves Spark free to merge small ones.
+        tasks = [hash_tasks] if hash_tasks > shuffle_tasks(left.sparkSession) else []
+        left, right = (side.repartition(*tasks, key, *salts) for side in (left, right))
     # Broadcasting a side with crowded keys would leave all of a key's matches to one task again.
-    joined = left.join(right.hint("merge") if right_splits else right, [key, *salts], "left")
+    if right_splits or hash_tasks:
+        right = right.hint("merge" if right_splits else "shuffle_hash")
+    joined = left.join(right, [key, *salts], "left")
     if right_splits:
         # A key that is crowded on the right has partners, so a repeat that met an empty part is no result.
         joined = joined.where("is_matched or right_salts = 1").drop("is_matched", "right_salts")

@@ -9,13 +9,14 @@ import pytest
 from pyspark import SparkFiles
 
 from riskframe.execution import on_disk
-from riskframe.operators import encoding
+from riskframe.operators import encoding, identity
 from riskframe.operators.classifiers import boosted_trees
 from riskframe.operators.frames import small_table
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.plans import training
 from riskframe.sources import exports
 from riskframe.sources.csv_files import read_csv
+from riskframe.sources.payments import read_labelled, read_payments
 from tests.support import NO_BROADCASTS, assert_rows, physical_plan, settings, write_tables
 
 MONTH = 30 * 86_400
@@ -102,3 +103,16 @@ def test_rows_with_common_categories_are_read_once_and_not_sorted(spark):
     with settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         per_task = indexed.selectExpr("spark_partition_id() as task", "indexes").groupBy("task", "indexes").count()
         assert max(row["count"] for row in per_task.collect()) <= 4_000
+
+
+def test_wide_rows_meet_their_identities_unsorted(spark, payments_dir):
+    with settings(spark, NO_BROADCASTS):
+        data = read_labelled(spark, payments_dir)
+        for rows in (data.payments.joined(), encoding.tree_arrays(data)):
+            plan = physical_plan(rows)
+            assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+
+
+def test_more_payments_are_joined_by_more_tasks(spark, payments_dir, monkeypatch):
+    monkeypatch.setattr(identity, "_ROWS_PER_JOIN_TASK", 3, raising=False)
+    assert read_payments(spark, payments_dir, "train").joined().rdd.getNumPartitions() >= 40
