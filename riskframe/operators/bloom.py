@@ -15,6 +15,15 @@ def perhaps_among(rows: DataFrame, wanted: DataFrame, digest: Column) -> DataFra
     What is broadcast is bounded whatever the size of ``wanted``. Of the other rows about 0.5% pass at ten
     million keys, and ever more beyond that.
     """
+    return _filtered(rows, wanted, digest, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, digest: Column) -> DataFrame:
+    """Exactly the rows that :func:`perhaps_among` leaves out."""
+    return _filtered(rows, wanted, digest, "left_anti")
+
+
+def _filtered(rows: DataFrame, wanted: DataFrame, digest: Column, how: str) -> DataFrame:
     cell = digest.bitwiseAND(MAX_CELLS - 1)
     bits = F.lit(0)
     for shift in (40, 48, 56):
@@ -22,4 +31,4 @@ def perhaps_among(rows: DataFrame, wanted: DataFrame, digest: Column) -> DataFra
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
     cells = wanted.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bits).alias("filter_bits"))
     passes = (cell == F.col("filter_cell")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-    return rows.join(F.broadcast(cells), passes, "left_semi")
+    return rows.join(F.broadcast(cells), passes, how)

@@ -15,9 +15,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.execution import checkpointed, concurrently, shuffle_tasks, stage
+from riskframe.execution import checkpointed, concurrently, shuffle_tasks, spread, stage
 from riskframe.functions.columns import quoted
-from riskframe.operators.bloom import perhaps_among
+from riskframe.operators.bloom import perhaps_among, surely_not_among
 from riskframe.operators.skew import MIN_PART_ROWS, Splits, left_join, plan_splits, repeated_key_counts
 from riskframe.schema import KEY
 
@@ -78,16 +78,38 @@ class Payments:
         """A bound on the joined rows of any one key."""
         return math.prod(counts.most_rows for counts in self._keys)
 
-    def joined(self, before_join: Transformation | None = None) -> DataFrame:
+    def joined(self, before_join: Transformation | None = None, even_tasks: bool = False) -> DataFrame:
         """The joined rows. ``before_join`` may filter the transactions, or pack their columns into fewer.
 
         Sorting the wide rows would spill them to disk, so they stream past hashed identities, in more tasks as the
         tables grow. Crowded keys of either table are split.
+
+        Where most payments have no identity, those stay in the task that reads them and only the others are
+        shuffled. ``even_tasks`` shuffles them all, for rows that will be cached or that take much work each.
         """
         rows = before_join(self.transactions) if before_join else self.transactions
         if self.identities is None:
             return rows
-        return self._with_identities(rows, max(counts.all_rows for counts in self._keys) // _ROWS_PER_JOIN_TASK + 1)
+        own, theirs = self._keys
+        if even_tasks or not self._most_can_stay:
+            return self._with_identities(rows, max(own.all_rows, theirs.all_rows) // _ROWS_PER_JOIN_TASK + 1)
+        digest = F.xxhash64(self.key)
+        likely = perhaps_among(rows, self.identities, digest)
+        joined = self._with_identities(likely, theirs.all_rows // _ROWS_PER_JOIN_TASK + 1)
+        return joined.unionByName(surely_not_among(rows, self.identities, digest), allowMissingColumns=True)
+
+    @cached_property
+    def _most_can_stay(self) -> bool:
+        """Whether enough payments can be spared the shuffle to pay for reading the transactions twice.
+
+        Equal keys have equal digests only within one type, and a table of few row groups is shuffled anyway.
+        """
+        own, theirs = self._keys
+        return (
+            own.all_rows > max(2 * theirs.all_rows, _ROWS_PER_JOIN_TASK)
+            and self.transactions.select(self.key).dtypes == self.identities.select(self.key).dtypes
+            and spread(self.transactions) is self.transactions
+        )
 
     def _with_identities(self, rows: DataFrame, hash_tasks: int | None = None) -> DataFrame:
         own, theirs = self._keys

@@ -115,7 +115,7 @@ def align_side_by_side(payments: Payments, preparations: Mapping[str, Preparatio
         others = (quoted(name) for name in transactions.columns if name not in packed)
         return spread(transactions.select(*others, *arrays))
 
-    joined = payments.joined(pack)
+    joined = payments.joined(pack, even_tasks=True)
 
     def aligned(name: str, preparation: Preparation) -> Column:
         trailing = preparation.filled_numbers(preparation.numeric_inputs[len(leading[name]) :], joined)

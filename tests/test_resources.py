@@ -9,9 +9,10 @@ import pytest
 from pyspark import SparkFiles
 
 from riskframe.execution import on_disk
-from riskframe.operators import encoding, identity
+from riskframe.operators import bloom, encoding, identity
 from riskframe.operators.classifiers import boosted_trees
 from riskframe.operators.frames import small_table
+from riskframe.operators.identity import Payments
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.plans import training
 from riskframe.sources import exports
@@ -116,3 +117,24 @@ def test_wide_rows_meet_their_identities_unsorted(spark, payments_dir):
 def test_more_payments_are_joined_by_more_tasks(spark, payments_dir, monkeypatch):
     monkeypatch.setattr(identity, "_ROWS_PER_JOIN_TASK", 3, raising=False)
     assert read_payments(spark, payments_dir, "train").joined().rdd.getNumPartitions() >= 40
+
+
+def test_payments_without_an_identity_stay_in_the_task_that_reads_them(spark, monkeypatch):
+    monkeypatch.setattr(identity, "_ROWS_PER_JOIN_TASK", 100)
+    transactions = spark.range(0, 4_000, 1, 4).selectExpr("id as transaction_id", "id div 1000 as read_by")
+    identities = spark.range(0, 4_000, 4).selectExpr("id as transaction_id", "id as fact")
+    joined = Payments(transactions, identities).joined().selectExpr("*", "spark_partition_id() as task").collect()
+    assert len(joined) == 4_000
+    assert len({(row.read_by, row.task) for row in joined if row.fact is None}) == 4
+
+
+@pytest.mark.parametrize(("key_type", "filter_cells"), [("bigint", 2**22), ("bigint", 16), ("double", 2**22)])
+def test_sparing_payments_the_shuffle_loses_and_doubles_none(spark, monkeypatch, key_type, filter_cells):
+    monkeypatch.setattr(identity, "_ROWS_PER_JOIN_TASK", 1_000)
+    monkeypatch.setattr(bloom, "MAX_CELLS", filter_cells)
+    transactions = spark.range(6_000).selectExpr("id as own", "if(id % 4 = 0, 4, nullif(id div 3, 1)) transaction_id")
+    keys = f"{key_type}(if(id % 2 = 0, 8, nullif(id div 4 * 5, 5))) as transaction_id"
+    identities = spark.range(2_400).selectExpr(keys, "id as fact")
+    joined, plain = Payments(transactions, identities).joined(), transactions.join(identities, "transaction_id", "left")
+    assert joined.dtypes == plain.dtypes
+    assert_rows(joined, plain)
