@@ -71,9 +71,9 @@ def fits_at_a_time(spark: SparkSession, training_size: int, most: int) -> int:
     return max(1, min(most, room // max(training_size, 1)))
 
 
-def tree_arrays(data: LabelledData) -> DataFrame:
-    """Each row's tree inputs as the array ``features``."""
-    return data.preparation.with_tree_inputs(data.aligned()).select(*ROW_COLUMNS, *data.carried, "features")
+def tree_arrays(data: LabelledData, even_tasks: bool = True) -> DataFrame:
+    """Each row's tree inputs as the array ``features``. Rows that are only written out need no ``even_tasks``."""
+    return data.preparation.with_tree_inputs(data.aligned(even_tasks)).select(*ROW_COLUMNS, *data.carried, "features")
 
 
 def tree_vectors(data: LabelledData, store: Callable[[DataFrame], DataFrame] = checkpointed) -> TreeVectors:

@@ -82,9 +82,9 @@ class Preparation:
         """The named columns of a table as an array. Gaps and absent columns take the medians."""
         return filled_numbers({name: self.medians.get(name, 0.0) for name in names}, dict(df.dtypes))
 
-    def align(self, payments: Payments, keep: Sequence[str]) -> DataFrame:
+    def align(self, payments: Payments, keep: Sequence[str], even_tasks: bool = True) -> DataFrame:
         """The joined payments in aligned form, with the columns in ``keep``."""
-        return align_side_by_side(payments, {"aligned": self}, keep).select(*keep, "aligned.*")
+        return align_side_by_side(payments, {"aligned": self}, keep, even_tasks).select(*keep, "aligned.*")
 
     def continuous_inputs(self) -> Column:
         """For an aligned row: its numbers followed by the features, an undefined feature being 0."""
@@ -98,10 +98,13 @@ class Preparation:
         return indexed.withColumn("features", features).drop(TIME, "numbers", "categories", "indexes")
 
 
-def align_side_by_side(payments: Payments, preparations: Mapping[str, Preparation], keep: Sequence[str]) -> DataFrame:
+def align_side_by_side(
+    payments: Payments, preparations: Mapping[str, Preparation], keep: Sequence[str], even_tasks: bool = True
+) -> DataFrame:
     """Align the joined payments to several preparations in one pass, into a struct named after each.
 
     The transactions' numbers are packed first, so that the join copies one array and not hundreds of fields.
+    ``even_tasks`` is that of :meth:`Payments.joined`.
     """
     leading = {
         name: list(takewhile(lambda column: column not in payments.identity_columns, preparation.numeric_inputs))
@@ -115,7 +118,7 @@ def align_side_by_side(payments: Payments, preparations: Mapping[str, Preparatio
         others = (quoted(name) for name in transactions.columns if name not in packed)
         return spread(transactions.select(*others, *arrays))
 
-    joined = payments.joined(pack, even_tasks=True)
+    joined = payments.joined(pack, even_tasks)
 
     def aligned(name: str, preparation: Preparation) -> Column:
         trailing = preparation.filled_numbers(preparation.numeric_inputs[len(leading[name]) :], joined)
@@ -167,10 +170,10 @@ class LabelledData:
         """Add the split and the class weight to rows with a label and the column that they are split by."""
         return with_class_weights(with_split(rows, self.rules.is_training), self.class_sizes)
 
-    def aligned(self) -> DataFrame:
+    def aligned(self, even_tasks: bool = True) -> DataFrame:
         """All payments in aligned form, with their key, label, split, class weight and carried columns."""
         keep = dict.fromkeys((KEY, LABEL, self.rules.split_column, *self.carried))
-        return self.weighted(self.preparation.align(self.payments, list(keep)))
+        return self.weighted(self.preparation.align(self.payments, list(keep), even_tasks))
 
 
 def fit_preparation(

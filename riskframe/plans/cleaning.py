@@ -38,7 +38,7 @@ from riskframe.schema import AMOUNT, KEY, LABEL, TIME, UNKNOWN
 from riskframe.sources.folders import job_folder
 from riskframe.sources.model_store import save_preparation
 from riskframe.sources.payments import read_labelled, read_payments
-from riskframe.sources.tables import read_table, write_table
+from riskframe.sources.tables import read_table, write_sides, write_table
 
 __all__ = [
     "drop_sparse_columns",
@@ -102,7 +102,7 @@ def train_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     rows = with_split(spread(read_table(spark, data_dir, "train_transaction")))
     folder = job_folder(spark, output_dir, "train_holdout_split")
-    return write_table(rows, folder, "train_split", [SPLIT]).select(KEY, LABEL, SPLIT)
+    return write_sides(rows, folder, "train_split", SPLIT).select(KEY, LABEL, SPLIT)
 
 
 def impute_median_train_only(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,7 +157,7 @@ def prepare_training_data(
     folder = job_folder(spark, output_dir, "prepare_training_data")
     data = read_labelled(spark, data_dir, TrainingRules.of(max_null_share, train_share))
     rows = data.weighted(data.preparation.clean(data.payments.joined(spread)))
-    write_rows = partial(write_table, rows, folder, "prepared", [SPLIT])
+    write_rows = partial(write_sides, rows, folder, "prepared", SPLIT)
     prepared, _ = concurrently(spark, [write_rows, partial(save_preparation, spark, data.preparation, folder)])
     for side in write_table(split_balance(prepared), folder, "prepared_balance").collect():
         log.info("Prepared %s: %d rows, fraud rate %s", side.split_name, side.total_rows, side.fraud_rate)

@@ -31,7 +31,7 @@ from riskframe.schema import CATEGORICAL_COLUMNS, KEY, LABEL, TIME
 from riskframe.sources.folders import job_folder
 from riskframe.sources.model_store import save_preparation
 from riskframe.sources.payments import read_labelled, read_payments
-from riskframe.sources.tables import read_table, write_table
+from riskframe.sources.tables import read_table, write_sides, write_table
 
 __all__ = [
     "category_index",
@@ -146,7 +146,7 @@ def prepare_tree(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     folder = job_folder(spark, output_dir, "prepare_tree")
     data = read_labelled(spark, data_dir)
-    write_vectors = partial(write_table, tree_arrays(data), folder, "tree_vectors", [SPLIT])
+    write_vectors = partial(write_sides, tree_arrays(data, even_tasks=False), folder, "tree_vectors", SPLIT)
     return concurrently(spark, [write_vectors, partial(save_preparation, spark, data.preparation, folder)])[0]
 
 
@@ -159,4 +159,4 @@ def prepare_linear(spark: SparkSession, data_dir: str, output_dir: str | None =
     vectors = linear_vectors(read_labelled(spark, data_dir))
     sparse = {"vector_size": F.lit(vectors.size), **non_zero_entries("features")}
     rows = vectors.rows.withColumns(sparse).select(*ROW_COLUMNS, *sparse)
-    return write_table(rows, job_folder(spark, output_dir, "prepare_linear"), "linear_vectors", [SPLIT])
+    return write_sides(rows, job_folder(spark, output_dir, "prepare_linear"), "linear_vectors", SPLIT)

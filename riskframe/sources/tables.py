@@ -12,6 +12,9 @@ from riskframe.schema import RAW_TABLES
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.folders import child, exists
 
+# A task sorts the rest of its rows by partition once it has this many files open, so two sides need three.
+_BOTH_SIDES_OPEN = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     """Where a folder keeps the named table."""
@@ -55,6 +58,12 @@ def write_table(
     return written.to(df.schema.toNullable()) if partition_by else written
 
 
+def write_sides(df: DataFrame, folder: str, name: str, side: str) -> DataFrame:
+    """Write a table partitioned by a column of two values, without sorting its rows, which would spill wide ones."""
+    with session_defaults(df.sparkSession, _BOTH_SIDES_OPEN):
+        return write_table(df, folder, name, [side])
+
+
 def append_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Add rows to a Parquet table, making it if need be, and return the whole table as read from there."""
     df.write.parquet(table_path(folder, name), "append")

@@ -15,6 +15,7 @@ from riskframe.operators.frames import small_table
 from riskframe.operators.identity import Payments
 from riskframe.operators.vocabulary import Vocabulary
 from riskframe.plans import training
+from riskframe.plans.encoding import prepare_linear, prepare_tree
 from riskframe.sources import exports
 from riskframe.sources.csv_files import read_csv
 from riskframe.sources.payments import read_labelled, read_payments
@@ -138,3 +139,15 @@ def test_sparing_payments_the_shuffle_loses_and_doubles_none(spark, monkeypatch,
     joined, plain = Payments(transactions, identities).joined(), transactions.join(identities, "transaction_id", "left")
     assert joined.dtypes == plain.dtypes
     assert_rows(joined, plain)
+
+
+@pytest.mark.parametrize("job", [prepare_tree, prepare_linear])
+def test_vectors_reach_the_files_of_their_side_unsorted(spark, payments_dir, tmp_path, job):
+    vectors = job(spark, payments_dir, str(tmp_path))
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(5)
+    plans = [latest.apply(no).physicalPlanDescription() for no in range(latest.size())]
+    (write,) = (plan for plan in plans if "WriteFiles" in plan and "_vectors.parquet" in plan)
+    assert "Sort" not in write
+    assert sorted(side.name for side in tmp_path.glob("*/split_name=*")) == ["split_name=holdout", "split_name=train"]
+    assert vectors.count() == 120
