@@ -24,6 +24,9 @@ from riskframe.schema import KEY
 # A row that the join multiplies is staged once for up to this many copies.
 _COPIES_PER_ROW = 10_000
 
+# Up to this many repeated keys are broadcast with their counts, which takes about as much room as a Bloom filter.
+_BROADCAST_KEYS = 1_000_000
+
 # The rows of either table for one task of the wide join: few enough to hash, or to sort for a partitioned write.
 _ROWS_PER_JOIN_TASK = 100_000
 
@@ -31,9 +34,10 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 
 class _KeyCounts(NamedTuple):
-    """A table's keys that repeat, those of them that are crowded, the most rows of one, and the rows of all."""
+    """A table's keys that repeat, their number, the crowded ones, the most rows of one, and the rows of all."""
 
     repeats: DataFrame
+    repeated_keys: int
     splits: Splits
     most_rows: int
     all_rows: int
@@ -41,9 +45,9 @@ class _KeyCounts(NamedTuple):
     @classmethod
     def of(cls, table: DataFrame, key: str) -> _KeyCounts:
         repeats = checkpointed(repeated_key_counts(table, key))
-        most_rows = repeats.agg(F.max("count")).first()[0] or 1
+        repeated_keys, most_rows = repeats.agg(F.count("*"), F.coalesce(F.max("count"), F.lit(1))).first()
         splits = plan_splits(table, key, repeats) if most_rows > MIN_PART_ROWS else {}
-        return cls(repeats, splits, most_rows, table.count())
+        return cls(repeats, repeated_keys, splits, most_rows, table.count())
 
 
 @dataclass(frozen=True)
@@ -136,11 +140,17 @@ class Payments:
     def _multiplied_transactions(self) -> DataFrame:
         """The transaction columns of the join: the table as it is, and more copies of a few of its rows.
 
-        Only rows whose key has several identity rows are shuffled, and only once.
+        Where few keys repeat and none is crowded, rows are copied as they are read. Otherwise, or if the session has
+        turned broadcast joins off, an extra pass shuffles just the rows whose key has several identity rows, once.
         """
         own, theirs = self._keys
         if theirs.most_rows == 1:
             return self.transactions
+        broadcasts = not self.transactions.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        if broadcasts and theirs.repeated_keys <= _BROADCAST_KEYS and not theirs.splits:
+            counted = self.transactions.join(F.broadcast(theirs.repeats), self.key, "left")
+            copied = counted.withColumn("count", F.expr("explode_outer(array_repeat(0, int(count)))"))
+            return copied.selectExpr(*map(quoted, self.transactions.columns))
         likely = perhaps_among(self.transactions, theirs.repeats, F.xxhash64(F.col(self.key).cast("string")))
         counted = left_join(likely, theirs.repeats, self.key, own.splits)
         runs = counted.withColumn("first_copy", F.expr(f"explode(sequence(1L, count - 1, {_COPIES_PER_ROW}))"))

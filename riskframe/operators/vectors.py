@@ -63,4 +63,6 @@ def non_zero_entries(vector: str) -> dict[str, Column]:
     indices, values = (F.unwrap_udt(vector)[part] for part in ("indices", "values"))
     # A dense vector has no indices: its values sit at their own places.
     slots = F.transform(values, lambda x, at: F.when(x == 0, -1).otherwise(F.coalesce(F.get(indices, at), at)))
-    return {"slots": F.array_remove(slots, -1), "slot_values": F.array_remove(values, 0.0)}
+    # Spark interprets that entry by entry. A sparse vector that stores no zero has its slots ready.
+    ready = F.when(~F.array_contains(values, 0.0), indices)
+    return {"slots": F.coalesce(ready, F.array_remove(slots, -1)), "slot_values": F.array_remove(values, 0.0)}

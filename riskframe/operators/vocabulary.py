@@ -88,11 +88,18 @@ def with_positions(df: DataFrame, known: Sequence[Sequence[str]]) -> DataFrame:
     Places count from 0, and a value that is not listed gets the length of the list.
     """
 
-    def place(listed: Column, category: Column) -> Column:
-        # The lists are in order of frequency, so a search mostly ends within the first entries.
-        return F.pmod(F.array_position(listed, category) - 1, F.size(listed) + 1).cast("int")
-
-    return df.withColumn("indexes", F.zip_with(literal(list(known), "array<array<string>>"), "categories", place))
+    def lookup(listed: Sequence[str]) -> Column:
+        entries = [{"category": category, "place": listed.index(category)} for category in dict.fromkeys(listed)]
+        places = F.map_from_entries(literal(entries, "array<struct<category: string, place: int>>"))
+        return F.struct(places, F.lit(len(listed)))
+
+    def place(own: Column, category: Column) -> Column:
+        # The entries are in order of frequency, so a search mostly ends within the first ones. Inside a lambda
+        # a map is searched much faster than an array.
+        return F.when(category.isNotNull(), F.coalesce(F.try_element_at(own["places"], category), own["unlisted"]))
+
+    lookups = F.array(*map(lookup, known)).cast("array<struct<places: map<string, int>, unlisted: int>>")
+    return df.withColumn("indexes", F.zip_with(lookups, "categories", place))
 
 
 @dataclass(frozen=True)

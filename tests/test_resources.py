@@ -7,13 +7,15 @@ from pathlib import Path
 
 import pytest
 from pyspark import SparkFiles
+from pyspark.ml.linalg import Vectors
 
 from riskframe.execution import on_disk
 from riskframe.operators import bloom, encoding, identity
 from riskframe.operators.classifiers import boosted_trees
 from riskframe.operators.frames import small_table
 from riskframe.operators.identity import Payments
-from riskframe.operators.vocabulary import Vocabulary
+from riskframe.operators.vectors import non_zero_entries
+from riskframe.operators.vocabulary import Vocabulary, with_positions
 from riskframe.plans import training
 from riskframe.plans.encoding import prepare_linear, prepare_tree
 from riskframe.sources import exports
@@ -151,3 +153,36 @@ def test_vectors_reach_the_files_of_their_side_unsorted(spark, payments_dir, tmp
     assert "Sort" not in write
     assert sorted(side.name for side in tmp_path.glob("*/split_name=*")) == ["split_name=holdout", "split_name=train"]
     assert vectors.count() == 120
+
+
+@pytest.mark.parametrize(("broadcast_keys", "passes"), [(100, 1), (2, 2)])
+def test_a_few_repeated_identities_cost_no_extra_pass(spark, monkeypatch, broadcast_keys, passes):
+    monkeypatch.setattr(identity, "_BROADCAST_KEYS", broadcast_keys, raising=False)
+    transactions = spark.range(60).selectExpr("id as wide", "nullif(id div 2, 1) as transaction_id")
+    identities = spark.range(31).selectExpr("nullif(id div 3, 2) as transaction_id", "id as fact")
+    parts = []
+    Payments(transactions, identities).per_column(lambda part: parts.append(part) or part.select(part.columns[0]))
+    assert_rows(parts[0], transactions.join(identities, "transaction_id", "left").select(*transactions.columns))
+    plan = physical_plan(parts[0].select("*"))
+    assert plan.count("Range (") + plan.count("FileScan") == passes
+
+
+def test_categories_are_placed_by_constant_maps(spark):
+    given = [(1, ["", "x"]), (2, ["a", ""]), (3, ["A", None]), (4, ["b", "b"])]
+    placed = with_positions(small_table(spark, given, "no int, categories array<string>"), [["b", "", "a"], []])
+    assert_rows(placed.select("no", "indexes"), [(1, [1, 0]), (2, [2, 0]), (3, [3, None]), (4, [0, 0])])
+    rows = spark.range(1).selectExpr("array(string(id)) as categories")
+    plan = physical_plan(with_positions(rows, [["0"]]))
+    assert "array_position" not in plan and "map_from_entries" not in plan
+    assert with_positions(rows.selectExpr("slice(categories, 1, 0) as categories"), []).first().indexes == []
+
+
+def test_a_sparse_vector_is_searched_for_its_slots_only_if_it_stores_a_zero(spark):
+    sparse = [Vectors.sparse(4, [1, 3], values) for values in ([2.0, 5.0], [0.0, 5.0], [2.0, -0.0])]
+    vectors = [*sparse, Vectors.sparse(4, [], []), Vectors.dense(0, 2, 0, 5), Vectors.dense(1, 2)]
+    rows = spark.createDataFrame(list(enumerate(vectors)), ["no", "vector"])
+    entries = rows.withColumns(non_zero_entries("vector")).drop("vector")
+    assert "array_contains" in physical_plan(entries)
+    both = [1, 3], [2.0, 5.0]
+    wanted = [both, ([3], [5.0]), ([1], [2.0]), ([], []), both, ([0, 1], [1.0, 2.0])]
+    assert_rows(entries, [(no, *own) for no, own in enumerate(wanted)])
