@@ -10,10 +10,11 @@ from pyspark import SparkFiles
 from pyspark.ml.linalg import Vectors
 
 from riskframe.execution import on_disk
-from riskframe.operators import bloom, encoding, identity
+from riskframe.operators import bloom, encoding, identity, reasons
 from riskframe.operators.classifiers import boosted_trees
 from riskframe.operators.frames import small_table
 from riskframe.operators.identity import Payments
+from riskframe.operators.preparation import Preparation
 from riskframe.operators.vectors import non_zero_entries
 from riskframe.operators.vocabulary import Vocabulary, with_positions
 from riskframe.plans import training
@@ -186,3 +187,12 @@ def test_a_sparse_vector_is_searched_for_its_slots_only_if_it_stores_a_zero(spar
     both = [1, 3], [2.0, 5.0]
     wanted = [both, ([3], [5.0]), ([1], [2.0]), ([], []), both, ([0, 1], [1.0, 2.0])]
     assert_rows(entries, [(no, *own) for no, own in enumerate(wanted)])
+
+
+def test_making_a_group_typical_walks_only_its_own_columns(spark):
+    preparation = Preparation({"a": 1.0, "b": 2.0, "c": 3.0, "d": 4.0}, {"e": ["x"], "f": ["y"]}, [])
+    row = spark.range(1).selectExpr("0D transaction_dt", "array(id, 9D, 3D, 9D) numbers", "array('p', 'q') categories")
+    scattered = row.select(*reasons._made_typical(preparation, ["a", "c", "d", "f"])).first()
+    assert scattered == ((0.0, [1.0, 9.0, 3.0, 4.0], ["p", "y"]), 3)
+    plan = physical_plan(row.select(*(part.alias("own") for part in reasons._made_typical(preparation, ["b"]))))
+    assert plan.count("zip_with") == plan.count("zip_with([2.0], slice(") == 1
