@@ -280,3 +280,19 @@ def test_the_command_line_exports_all_scores_and_previews_twenty(spark, channels
     exported = read_csv_table(spark, str(tmp_path), "test_scores")
     assert exported.count() == 30
     assert_rows(exported, read_table(spark, str(tmp_path), "test_scores"))
+
+
+def test_requests_from_one_file_are_scored_by_all_cores(spark, model_dir, tmp_path, monkeypatch):
+    score, per_task = scoring.Scorer.score_requests, []
+
+    def watched_score(scorer, judged, template):
+        tasks = judged.selectExpr("spark_partition_id() as task").groupBy("task").count()
+        per_task.extend(row["count"] for row in tasks.collect())
+        return score(scorer, judged, template)
+
+    monkeypatch.setattr(scoring.Scorer, "score_requests", watched_score)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    requests = [{"request_id": no, "received_at": START, "request_body": json.dumps([{}] * 100)} for no in range(42)]
+    data_dir = write_tables(tmp_path, score_requests=requests)
+    assert scoring.score_request_records(spark, data_dir, model_dir=model_dir).count() == 4_200
+    assert per_task == [14, 14, 14]
