@@ -92,21 +92,27 @@ def tree_vectors(data: LabelledData, store: Callable[[DataFrame], DataFrame] = c
         if kind == CATEGORICAL
     ]
     attributes = {"ml_attr": {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(inputs)}}
-    rows = arrange_by_content(tree_arrays(data), data.payments.most_rows_per_key, training_size)
-    dense = rows.select("*", array_to_vector(F.col("features")).alias("dense", metadata=attributes))
-    both = VectorAssembler(inputCols=["dense"], outputCol="compact").transform(dense)
-    vector = F.when(F.col(SPLIT) == TRAIN, F.col("compact")).otherwise(F.col("dense"))
-    vectors = store(both.select(*ROW_COLUMNS, *data.carried, vector.alias("features", metadata=attributes)))
+
+    def as_vectors(rows: DataFrame) -> DataFrame:
+        dense = rows.select("*", array_to_vector(F.col("features")).alias("dense", metadata=attributes))
+        both = VectorAssembler(inputCols=["dense"], outputCol="compact").transform(dense)
+        vector = F.when(F.col(SPLIT) == TRAIN, F.col("compact")).otherwise(F.col("dense"))
+        return both.select(*rows.drop("features").columns, vector.alias("features", metadata=attributes))
+
+    vectors = store(arrange_by_content(tree_arrays(data), data.payments.most_rows_per_key, training_size, as_vectors))
     return TreeVectors(vectors, data.class_sizes, max((slot["num_vals"] for slot in nominal), default=1))
 
 
-def arrange_by_content(rows: DataFrame, largest_key_rows: int, training_size: int) -> DataFrame:
+def arrange_by_content(
+    rows: DataFrame, largest_key_rows: int, training_size: int, pack: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Give rows with ``features`` evenly filled partitions and an order that follow from their content alone.
 
     MLlib draws its samples by partition and position. With both fixed, a seed gives the same trees
     whatever the input's order and the cluster's size, and after the loss of an executor.
 
     Where a key has very many rows, equal rows travel as runs with a count and are restored on arrival.
+    ``pack`` may give the features a smaller form, in which they are then shuffled and sorted; the order is the same.
     """
     few = min(_FEW_PARTITIONS, training_size // _MIN_PARTITION_ROWS)
     partitions = max(few, training_size // _MAX_PARTITION_ROWS + 1)
@@ -118,7 +124,8 @@ def arrange_by_content(rows: DataFrame, largest_key_rows: int, training_size: in
     else:
         runs = rows.selectExpr("*", "0L as start", "1 as copies")
     digested = runs.withColumn("digest", F.xxhash64(KEY, "features"))
-    arranged = digested.repartition(partitions, "digest", "start").sortWithinPartitions("digest")
+    packed = pack(digested) if pack else digested
+    arranged = packed.repartition(partitions, "digest", "start").sortWithinPartitions("digest")
     return arranged.withColumn("copy", F.expr("explode_outer(array_repeat(0, copies))")).select(*rows.columns)
 
 

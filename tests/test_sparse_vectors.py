@@ -11,13 +11,13 @@ from pyspark.ml.linalg import DenseVector, SparseVector
 from pyspark.sql import functions as F
 
 from riskframe.operators.classifiers import boosted_trees, loss_curve, random_forest, with_probability
-from riskframe.operators.encoding import tree_vectors
+from riskframe.operators.encoding import arrange_by_content, tree_vectors
 from riskframe.sources.payments import read_labelled
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, physical_plan, write_tables
 
 
 @pytest.fixture(scope="module")
-def vectors(spark, tmp_path_factory):
+def data(spark, tmp_path_factory):
     rng = random.Random(3)
     payments = [
         {"transaction_id": no, "is_fraud": no % 2, "transaction_amt": 1.0 + no, "product_cd": rng.choice("WCH")}
@@ -25,7 +25,12 @@ def vectors(spark, tmp_path_factory):
         for no in range(150)
     ]
     data_dir = write_tables(tmp_path_factory.mktemp("zeros"), train_transaction=payments)
-    return tree_vectors(read_labelled(spark, data_dir))
+    return read_labelled(spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def vectors(data):
+    return tree_vectors(data)
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +52,21 @@ def test_a_forest_is_that_of_the_dense_vectors(vectors, dense):
 
 def test_boosting_losses_are_those_of_the_dense_vectors(vectors, dense):
     assert_rows(*(loss_curve(boosted_trees(iterations=2).fit(own.training), own) for own in (vectors, dense)))
+
+
+def test_vectors_are_shuffled_and_sorted_in_their_compact_form(data):
+    plan = physical_plan(tree_vectors(data, store=lambda rows: rows).rows)
+    after_the_shuffle, before_it = plan.split("Exchange", 1)
+    assert "UDF(" in before_it and "UDF(" not in after_the_shuffle
+
+
+@pytest.mark.parametrize("largest_key_rows", [1, 10_000])
+def test_packing_changes_neither_partitions_nor_order(spark, largest_key_rows):
+    rows = spark.range(300).selectExpr("id % 70 as transaction_id", "array(0D, double(id % 3)) as features")
+
+    def pack(own):
+        return own.withColumn("features", array_to_vector(F.col("features")))
+
+    early = arrange_by_content(rows, largest_key_rows, 8_000, pack).rdd.glom().collect()
+    assert len(early) == 4 and sum(map(len, early)) == 300
+    assert early == pack(arrange_by_content(rows, largest_key_rows, 8_000)).rdd.glom().collect()
